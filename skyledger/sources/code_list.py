@@ -7,6 +7,30 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import CODE_LOOKUP
 
+# The weather codes that the archive service uses and their descriptions: the list to start from.
+STANDARD_CODES = {
+    0: "Clear sky",
+    1: "Slightly cloudy",
+    2: "Partly cloudy",
+    3: "Overcast",
+    45: "Light fog",
+    48: "Dense fog",
+    51: "Light drizzle",
+    53: "Moderate drizzle",
+    55: "Heavy drizzle",
+    61: "Light rain",
+    63: "Moderate rain",
+    65: "Heavy rain",
+    71: "Light snowfall",
+    73: "Moderate snowfall",
+    75: "Heavy snowfall",
+    80: "Light rain showers",
+    81: "Moderate rain showers",
+    82: "Heavy rain showers",
+    95: "Light or moderate thunderstorm",
+    99: "Severe thunderstorm",
+}
+
 # Quotes inside a text are doubled, and spaces around it belong to it.
 _CSV_OPTIONS = {
     "header": "true",
@@ -17,6 +41,11 @@ _CSV_OPTIONS = {
 }
 
 
+def standard_code_list(spark: SparkSession) -> DataFrame:
+    """``STANDARD_CODES`` as a code list."""
+    return spark.createDataFrame(list(STANDARD_CODES.items()), CODE_LOOKUP.ddl)
+
+
 def write_code_list(lookup: DataFrame, path: str) -> None:
     """Write a code list as CSV to the new folder ``path``."""
     lookup.select(*CODE_LOOKUP.columns).write.options(**_CSV_OPTIONS).csv(path, quoteAll=True)

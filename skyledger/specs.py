@@ -1,8 +1,9 @@
 """Plain SQL statements of what the queries return.
 
 The ``.sql`` files beside the code are written for DuckDB, for clarity instead of scale, and the tests
-compare each query with its statement. A line ``-- uses: a, b`` makes the statements in ``a.sql`` and
-``b.sql`` available as tables. Timestamps come back as UTC clock times without a zone.
+compare each query with its statement. In a statement, ``{readings}`` stands for the rows of
+``readings.sql``, and ``{months_of(readings)}`` for those of ``months_of.sql`` with the readings as its
+table ``input``. Timestamps come back as UTC clock times without a zone.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    uses = re.search(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE)
-    used = uses.group(1).split(", ") if uses else []
-    return [*dict.fromkeys(each for direct in used for each in _with_dependencies(direct)), name]
-
-
 def spec_sql(name: str) -> str:
     """The statement in ``<name>.sql``, ready to run over views named like the input tables."""
-    parts = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in _with_dependencies(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    parts: dict[str, str] = {}
+
+    def include(mention: str) -> str:
+        statement, _, argument = mention.partition("(")
+        text = _statements()[statement].replace("FROM input", f"FROM {{{argument[:-1]}}}")
+        parts[mention] = re.sub(r"\{([a-z_()]+)\}", lambda found: include(found.group(1)), text)
+        return f'"{mention}"'
+
+    result = include(name)
+    return "WITH " + ", ".join(f'"{part}" AS (\n{text})' for part, text in parts.items()) + f"\nSELECT * FROM {result}"
