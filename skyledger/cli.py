@@ -1,0 +1,354 @@
+"""The command line: one subcommand per job, and ``report`` for the queries that only read."""
+
+from __future__ import annotations
+
+import argparse
+import datetime as dt
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.climate import anomalies, days, events, storms, wind
+from skyledger.forecast import analogs, conditions, cycles, outlook, precipitation, regimes, temperature, unusual
+from skyledger.jobs import daily, exports, incremental, raw_upkeep
+from skyledger.jobs.backfill import run_backfill
+from skyledger.jobs.direct import load_direct
+from skyledger.jobs.extract_load import load_extracts
+from skyledger.jobs.first_setup import set_up
+from skyledger.jobs.history import build_history
+from skyledger.jobs.migration import add_extra_fields
+from skyledger.jobs.promotion import compare_monthly
+from skyledger.jobs.seed import load_code_list
+from skyledger.plans.models import FACT, MODELS, build_models, monthly_weather
+from skyledger.plans.staging import RAW, StagingRules, clean_readings
+from skyledger.plans.star import build_star
+from skyledger.quality import answers, gaps, integrity, loads, profile, routes, suspects
+from skyledger.reports import dashboard, periods, places, series
+from skyledger.schemas import API_RESPONSES, ARCHIVE_SERIES, DIRECT_RESPONSES, LOCATIONS, WEATHER_EXTRAS, Table
+from skyledger.session import build_session
+from skyledger.sources.code_list import read_code_list, standard_code_list
+from skyledger.sources.database import LOAD_MODES, Database
+from skyledger.sources.extracts import read_extract_files
+from skyledger.sources.landed import read_input
+from skyledger.sources.responses import read_answer_files
+from skyledger.streaming.alerts import follow_snowstorms
+from skyledger.streaming.frost import follow_frost
+from skyledger.streaming.monitor import follow_loads
+from skyledger.streaming.readings import follow_months, follow_responses
+from skyledger.warehouse.layout import Layout
+from skyledger.warehouse.target import Target
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        monthly_weather,
+        dashboard.dashboard_refresh,
+        dashboard.range_scorecards,
+        periods.local_day_summary,
+        periods.diurnal_profile,
+        periods.seasonal_summary,
+        periods.approx_temperature_quantiles,
+        places.box_range_extract,
+        places.area_rollup,
+        places.nearest_locations,
+        series.series_head_tail,
+        series.six_hour_resample,
+        series.rolling_weather,
+        series.measure_extremes,
+        series.measure_correlations,
+        answers.response_field_drift,
+        answers.series_audit,
+        gaps.refetch_plan,
+        gaps.gap_interpolation,
+        integrity.unmatched_codes,
+        loads.load_freshness,
+        loads.clock_shifted_loads,
+        profile.raw_column_profile,
+        profile.top_temperatures,
+        profile.duplicate_hours,
+        profile.approx_coverage_counts,
+        routes.backfill_daily_reconcile,
+        suspects.suspect_temperatures,
+        suspects.area_outliers,
+        anomalies.monthly_anomalies,
+        anomalies.hourly_anomalies,
+        anomalies.warming_trend,
+        days.record_days,
+        days.weather_spells,
+        days.winter_indicators,
+        events.condition_frequency,
+        events.weather_episodes,
+        events.peak_precipitation,
+        storms.storm_systems,
+        wind.wind_rose,
+        wind.wind_chill_exposure,
+        analogs.analog_days,
+        conditions.condition_outlook,
+        conditions.condition_imputation,
+        cycles.seasonal_cycle_fit,
+        outlook.monthly_outlook,
+        precipitation.precipitation_forecast,
+        regimes.day_regimes,
+        temperature.temperature_forecast,
+        unusual.unusual_days,
+    )
+}
+
+
+def _instant(text: str) -> dt.datetime:
+    instant = dt.datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
+
+
+# A command takes the options that its parameters name. Those without a default are required.
+OPTIONS: dict[str, dict] = {
+    "bounds": {"type": float, "nargs": 2, "metavar": ("MIN", "MAX"), "help": "plausible temperatures in °C"},
+    "data": {"help": "folder of input tables, each as <name>.parquet"},
+    "end": {"type": dt.date.fromisoformat, "help": "last UTC day, inclusive"},
+    "extras_landing": {"help": "folder in which cloud, wind and pressure files land"},
+    "files": {"help": "file, folder or pattern to read"},
+    "lag_days": {"type": int, "help": "days from the day to load to the run date"},
+    "landing": {"help": "folder in which Parquet files land"},
+    "location_id": {"type": int, "help": "location that the files describe"},
+    "mode": {"choices": list(LOAD_MODES), "help": "what happens to the rows that the table has"},
+    "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
+    "out": {"help": "folder to write to"},
+    "prod": {"help": "name of the target to compare with"},
+    "run_date": {"type": dt.date.fromisoformat, "help": "day of the run; today in UTC by default"},
+    "select": {"nargs": "+", "choices": MODELS, "help": "models to build; all by default"},
+    "since": {"type": _instant, "help": "also take rows ingested from this instant on"},
+    "start": {"type": dt.date.fromisoformat, "help": "first UTC day"},
+    "table": {"help": "table name"},
+    "timezone": {"help": "IANA name of the answers' time zone"},
+    "url": {"help": "JDBC address; the login is taken from SKYLEDGER_DB_USER and SKYLEDGER_DB_PASSWORD"},
+}
+COMMANDS: dict[str, Callable] = {}
+
+
+def _command(run: Callable) -> Callable:
+    COMMANDS[run.__name__.strip("_").replace("_", "-")] = run
+    return run
+
+
+@_command
+def _setup(target: Target, data: str, start: dt.date, end: dt.date):
+    """Set up a new target: code list, backfill, daily loads and models."""
+    return set_up(target, data, start, end)
+
+
+@_command
+def _seed(target: Target, files: str | None = None):
+    """Load the code list from CSV, or the standard one."""
+    load_code_list(target, read_code_list(target.spark, files) if files else standard_code_list(target.spark))
+
+
+@_command
+def _backfill(target: Target, data: str, start: dt.date, end: dt.date, table: str = RAW.name):
+    """Replace the raw table with the landed range answers."""
+    return run_backfill(target, read_input(target.spark, data, ARCHIVE_SERIES), start, end, table)
+
+
+@_command
+def _daily(target: Target, data: str, run_date: dt.date | None = None, lag_days: int = daily.LAG_DAYS):
+    """Load the day that is due and rebuild the models."""
+    today = dt.datetime.now(dt.timezone.utc).date()
+    return daily.run_daily(target, read_input(target.spark, data, API_RESPONSES), run_date or today, lag_days)
+
+
+@_command
+def _catch_up(target: Target, data: str):
+    """Load every outstanding day."""
+    return daily.catch_up(target, read_input(target.spark, data, API_RESPONSES))
+
+
+@_command
+def _load_direct(target: Target, data: str):
+    """Load the landed direct answers."""
+    return load_direct(target, read_input(target.spark, data, DIRECT_RESPONSES))
+
+
+@_command
+def _load_json(target: Target, files: str, location_id: int, timezone: str):
+    """Load one location's answers from JSON files."""
+    return load_direct(target, read_answer_files(target.spark, files, location_id, timezone))
+
+
+@_command
+def _load_csv(target: Target, files: str, location_id: int):
+    """Load one location's CSV extracts into a fresh table."""
+    return load_extracts(target, read_extract_files(target.spark, files, location_id))
+
+
+@_command
+def _build(target: Target, select: Sequence[str] = MODELS, bounds: Sequence[float] = ()):
+    """Build the models."""
+    build_models(target, select, StagingRules(*bounds))
+
+
+@_command
+def _merge(target: Target, since: dt.datetime | None = None):
+    """Bring the fact and monthly tables up to date without rebuilding them."""
+    incremental.merge_fact(target, since)
+    incremental.refresh_monthly(target, since)
+
+
+@_command
+def _star(target: Target, data: str):
+    """Build the dimensional model."""
+    build_star(target, read_input(target.spark, data, LOCATIONS))
+
+
+@_command
+def _history(target: Target):
+    """Build the history of each hour's values."""
+    build_history(target)
+
+
+@_command
+def _test(target: Target, data: str):
+    """Run the key, relationship and range tests; exit with status 1 if any fails."""
+    results = integrity.run_model_tests(target, read_input(target.spark, data, LOCATIONS))
+    results.show(truncate=False)
+    if not results.where("NOT passed").isEmpty():
+        raise SystemExit(1)
+
+
+@_command
+def _diff(target: Target, root: str, prod: str = "prod"):
+    """List the months that promoting this target would change."""
+    return compare_monthly(Target(target.spark, root, prod), target)
+
+
+@_command
+def _clean(target: Target):
+    """Check the raw table, delete its temperature outliers and check it again."""
+    return raw_upkeep.check_and_clean(target)
+
+
+@_command
+def _reload(target: Target, data: str):
+    """Replace the raw rows that the landed range answers cover."""
+    raw_upkeep.reload_ranges(target, read_input(target.spark, data, ARCHIVE_SERIES))
+
+
+@_command
+def _compact(target: Target):
+    """Rewrite the raw table without exact repeats."""
+    raw_upkeep.compact_raw(target, target.layout)
+
+
+@_command
+def _migrate(target: Target, data: str, table: str = FACT.name):
+    """Add cloud, wind and pressure to an hourly table."""
+    add_extra_fields(target, Table(table, {}), read_input(target.spark, data, WEATHER_EXTRAS))
+
+
+@_command
+def _show(target: Target, table: str):
+    """Print a table's schema and some of its rows."""
+    rows = target.read(Table(table, {}))
+    print(rows.schema.toDDL())
+    return rows
+
+
+@_command
+def _publish(target: Target, table: str, url: str, mode: str = "replace"):
+    """Copy a table to a relational database."""
+    login = {key: value for key in ("user", "password") if (value := os.environ.get(f"SKYLEDGER_DB_{key.upper()}"))}
+    Database(url, login).write(target.read(Table(table, {})), table, mode)
+
+
+@_command
+def _export_json(target: Target, out: str):
+    """Export the readings as one JSON document per location and day."""
+    return exports.export_documents(clean_readings(target.read(RAW)), out)
+
+
+@_command
+def _export_csv(spark: SparkSession, data: str, start: dt.date, end: dt.date, out: str):
+    """Export the eight-variable range answers as CSV."""
+    return exports.export_csv(read_input(spark, data, ARCHIVE_SERIES), start, end, out)
+
+
+@_command
+def _follow_responses(target: Target, landing: str):
+    """Stream landed daily answers into the raw and hourly tables."""
+    follow_responses(target, landing)
+
+
+@_command
+def _follow_months(target: Target, landing: str):
+    """Stream landed raw rows into the monthly summary."""
+    follow_months(target, landing)
+
+
+@_command
+def _follow_loads(target: Target, landing: str):
+    """Stream landed raw rows into the load monitor."""
+    follow_loads(target, landing)
+
+
+@_command
+def _follow_frost(target: Target, landing: str):
+    """Stream landed raw rows into the frost periods."""
+    follow_frost(target, landing)
+
+
+@_command
+def _follow_snowstorms(target: Target, landing: str, extras_landing: str):
+    """Stream the snow and wind feeds into alerts."""
+    follow_snowstorms(target, landing, extras_landing)
+
+
+@_command
+def _report(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    out: str | None = None,
+):
+    """Run a report over the input tables; show its first rows, or write all to a new Parquet folder."""
+    dates = {key: day for key, day in (("start", start), ("end", end)) if day}
+    if not dates.keys() <= inspect.signature(REPORTS[name]).parameters.keys():
+        raise SystemExit(f"{name} takes no date range")
+    rows = REPORTS[name](spark, data, **dates)
+    return rows.write.parquet(out) if out else rows
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all ``COMMANDS``."""
+    parser = argparse.ArgumentParser(prog="skyledger", description="Hourly weather observations on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, run in COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for key, parameter in inspect.signature(run).parameters.items():
+            if key == "target":
+                command.add_argument("--root", required=True, help="folder that holds the targets")
+                command.add_argument("--target", default="dev", help="name of the target; dev by default")
+                command.add_argument("--size-gb", type=float, help="expected size of the raw table, for its layout")
+            elif key in OPTIONS:
+                usage = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                command.add_argument("--" + key.replace("_", "-"), **OPTIONS[key], **usage)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A job that fails raises, so the process ends with a non-zero status."""
+    values = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
+    values["spark"] = spark = SparkSession.getActiveSession() or build_session()
+    if "target" in values:
+        layout = Layout.for_size(int(values["size_gb"] * 2**30)) if values["size_gb"] else None
+        values["target"] = Target(spark, values["root"], values["target"], layout)
+    run = COMMANDS[values["command"]]
+    result = run(**{key: values[key] for key in inspect.signature(run).parameters})
+    if isinstance(result, DataFrame):
+        result.show(truncate=False)
+    elif result is not None:
+        print(result)

@@ -21,9 +21,3 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def keep_greatest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the ``precedence`` columns, compared in turn, nulls lowest."""
     return top_per_group(rows, keys, [F.desc_nulls_last(name) for name in precedence], 1).drop("place")
-
-
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The complete keys that occur more than once, with their ``row_count``."""
-    counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)

@@ -126,4 +126,4 @@ def _check_bodies(
     hours = F.when(F.col("_reason").isNull(), F.arrays_zip(clocks.alias("clock"), *values))
     verdict = F.struct(F.col("_reason").alias("reason"), hours.alias("hours"))
     judged = with_costly_column(parsed.withColumn("_reason", reason), "_verdict", verdict)
-    return judged.select(*responses.columns, "_verdict.*")
+    return judged.select(*responses.drop("reason", "hours").columns, "_verdict.*")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
@@ -146,3 +149,27 @@ def assert_same_result(actual: DataFrame | pa.Table, expected: DataFrame | pa.Ta
     actual, expected = to_arrow(actual), to_arrow(expected)
     assert actual.schema == expected.schema, f"found\n{actual.schema}\nexpected\n{expected.schema}"
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to fail, because that ``call`` of the function ``owner.name`` raises ``Stopped``."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stop_or_go_on(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped by the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, stop_or_go_on)
+        yield
+
+
+def data_files(rows: DataFrame) -> set[str]:
+    """The files behind a stored table. A rewritten file has a new name."""
+    return set(rows.inputFiles())
