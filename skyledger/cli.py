@@ -22,9 +22,10 @@ from skyledger.jobs.history import build_history
 from skyledger.jobs.migration import add_extra_fields
 from skyledger.jobs.promotion import compare_monthly
 from skyledger.jobs.seed import load_code_list
-from skyledger.plans.models import FACT, MODELS, build_models, monthly_weather
-from skyledger.plans.staging import RAW, StagingRules, clean_readings
+from skyledger.plans.models import MODELS, build_models, monthly_weather
+from skyledger.plans.staging import StagingRules, clean_readings
 from skyledger.plans.star import build_star
+from skyledger.plans.tables import FACT, RAW
 from skyledger.quality import answers, gaps, integrity, loads, profile, routes, suspects
 from skyledger.reports import dashboard, periods, places, series
 from skyledger.schemas import API_RESPONSES, ARCHIVE_SERIES, DIRECT_RESPONSES, LOCATIONS, WEATHER_EXTRAS, Table

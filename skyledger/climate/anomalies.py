@@ -10,6 +10,7 @@ from skyledger.functions.values import exceeds
 from skyledger.operators.quantiles import quantile, with_ranks
 from skyledger.plans.staging import load_readings
 from skyledger.schemas import HOUR_KEY
+from skyledger.sources.landed import Inputs
 
 FLAT_SLOPE = 1e-9
 
@@ -76,16 +77,16 @@ def seasonal_trend(months: DataFrame, min_hours: int = 48, min_pairs: int = 6) -
     )
 
 
-def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each month's mean temperature against the location's normal for that calendar month."""
-    return compare_with_normals(monthly_means(load_readings(spark, data_dir, "temperature")))
+    return compare_with_normals(monthly_means(load_readings(spark, inputs, "temperature")))
 
 
-def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The hours that were unusually warm or cold for their place, month and time of day."""
-    return unusual_hours(load_readings(spark, data_dir, "temperature"))
+    return unusual_hours(load_readings(spark, inputs, "temperature"))
 
 
-def warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def warming_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each location's temperature trend, robust to seasons, gaps and odd months."""
-    return seasonal_trend(monthly_means(load_readings(spark, data_dir, "temperature")))
+    return seasonal_trend(monthly_means(load_readings(spark, inputs, "temperature")))

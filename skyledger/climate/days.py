@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_day
 from skyledger.plans.staging import load_readings
+from skyledger.sources.landed import Inputs
 
 MIN_READINGS_PER_DAY = 20
 # Thresholds in °C, and in mm for a dry day.
@@ -85,16 +86,16 @@ def summarise_winters(readings: DataFrame) -> DataFrame:
     )
 
 
-def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The days that broke a location's heat or cold record for their calendar day."""
-    return broken_records(load_readings(spark, data_dir, "temperature"))
+    return broken_records(load_readings(spark, inputs, "temperature"))
 
 
-def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_spells(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Heat waves, cold snaps and dry spells."""
-    return spells(load_readings(spark, data_dir, "temperature", "precipitation"))
+    return spells(load_readings(spark, inputs, "temperature", "precipitation"))
 
 
-def winter_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def winter_indicators(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Planning figures for cold climates, winter by winter."""
-    return summarise_winters(load_readings(spark, data_dir, "temperature", "snowfall"))
+    return summarise_winters(load_readings(spark, inputs, "temperature", "snowfall"))

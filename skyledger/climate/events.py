@@ -11,6 +11,7 @@ from skyledger.functions.times import HOUR, elapsed, month_start, utc_day, utc_y
 from skyledger.functions.weather import condition
 from skyledger.operators.timeblocks import TimeBlocks, with_previous_time
 from skyledger.plans.staging import load_readings
+from skyledger.sources.landed import Inputs
 
 
 def count_conditions(readings: DataFrame) -> DataFrame:
@@ -57,16 +58,16 @@ def yearly_peaks(readings: DataFrame, spans: Sequence[int] = (1, 6, 24)) -> Data
     )
 
 
-def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_frequency(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How often each condition occurs at each location, month by month."""
-    return count_conditions(load_readings(spark, data_dir, "weather_code"))
+    return count_conditions(load_readings(spark, inputs, "weather_code"))
 
 
-def weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_episodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Storm, snow, rain and fog events with their duration and amount."""
-    return episodes(load_readings(spark, data_dir, "weather_code", "precipitation"))
+    return episodes(load_readings(spark, inputs, "weather_code", "precipitation"))
 
 
-def peak_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_precipitation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each year's heaviest precipitation in 1, 6 and 24 hours, for drainage planning."""
-    return yearly_peaks(load_readings(spark, data_dir, "precipitation"))
+    return yearly_peaks(load_readings(spark, inputs, "precipitation"))

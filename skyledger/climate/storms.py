@@ -29,7 +29,7 @@ from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
 from skyledger.plans.staging import load_readings
 from skyledger.schemas import LOCATIONS
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 
 
 @dataclass(frozen=True)
@@ -116,6 +116,6 @@ def _cubes_in_reach(wet: DataFrame, grid: _Grid) -> DataFrame:
     return near.where(add_up(gap**2 for gap in gaps) <= grid.link_km**2).select(place, "cube")
 
 
-def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_systems(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The connected systems of heavy precipitation."""
-    return track_systems(load_readings(spark, data_dir, "precipitation"), read_input(spark, data_dir, LOCATIONS))
+    return track_systems(load_readings(spark, inputs, "precipitation"), read_input(spark, inputs, LOCATIONS))

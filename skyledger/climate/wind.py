@@ -10,6 +10,7 @@ from skyledger.functions.weather import wind_chill, wind_sector
 from skyledger.operators.timeblocks import TimeBlocks
 from skyledger.plans.staging import load_extras, load_readings
 from skyledger.schemas import HOUR_KEY
+from skyledger.sources.landed import Inputs
 
 SEVERE_CHILL = -20.0
 
@@ -51,12 +52,12 @@ def summarise_chill(readings: DataFrame, winds: DataFrame) -> DataFrame:
     )
 
 
-def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_rose(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How often and how hard the wind blows from each direction at each location."""
-    return summarise_sectors(load_extras(spark, data_dir, "wind_speed_10m", "wind_direction_10m"))
+    return summarise_sectors(load_extras(spark, inputs, "wind_speed_10m", "wind_direction_10m"))
 
 
-def wind_chill_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_chill_exposure(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Exposure to cold per location and month, from temperature and the latest known wind."""
-    readings = load_readings(spark, data_dir, "temperature")
-    return summarise_chill(readings, load_extras(spark, data_dir, "wind_speed_10m"))
+    readings = load_readings(spark, inputs, "temperature")
+    return summarise_chill(readings, load_extras(spark, inputs, "wind_speed_10m"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import HOUR, midnight, slot_start, utc_day
 from skyledger.operators.similar import CourseSearch
 from skyledger.plans.staging import DEFAULT_RULES, load_readings
+from skyledger.sources.landed import Inputs
 
 DAY_SEARCH = CourseSearch(length=24, limit=DEFAULT_RULES.max_temperature)
 
@@ -36,6 +37,6 @@ def find_analogs(readings: DataFrame, day: dt.date, count: int = 5, search: Cour
     )
 
 
-def analog_days(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 4, 5)) -> DataFrame:
+def analog_days(spark: SparkSession, inputs: Inputs, day: dt.date = dt.date(2025, 4, 5)) -> DataFrame:
     """Five analogs for each location's ``day``."""
-    return find_analogs(load_readings(spark, data_dir, "temperature"), day)
+    return find_analogs(load_readings(spark, inputs, "temperature"), day)

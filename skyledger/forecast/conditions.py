@@ -12,8 +12,10 @@ from skyledger.forecast.temperature import TRAIN_UNTIL
 from skyledger.functions.weather import CONDITIONS, condition
 from skyledger.operators.regression import Binned, fit_log_odds
 from skyledger.operators.timeblocks import TimeBlocks
-from skyledger.plans.staging import STAGED_MEASURES, load_readings
+from skyledger.plans.staging import load_readings
+from skyledger.plans.tables import STAGED_MEASURES
 from skyledger.schemas import HOUR_KEY
+from skyledger.sources.landed import Inputs
 
 _STATES = range(len(CONDITIONS))
 
@@ -93,11 +95,11 @@ def _with_power(chains: DataFrame, steps: int) -> DataFrame:
     return _with_power(_with_power(chains, half), rest).withColumn(f"after_{steps}", product)
 
 
-def condition_imputation(spark: SparkSession, data_dir: str, train_until: dt.datetime = TRAIN_UNTIL) -> DataFrame:
+def condition_imputation(spark: SparkSession, inputs: Inputs, train_until: dt.datetime = TRAIN_UNTIL) -> DataFrame:
     """A condition for every reading without a usable code, and for the recent ones as a backtest."""
-    return impute_conditions(load_readings(spark, data_dir, *STAGED_MEASURES), train_until)
+    return impute_conditions(load_readings(spark, inputs, *STAGED_MEASURES), train_until)
 
 
-def condition_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_outlook(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each location's odds of each condition 1, 6 and 24 hours on."""
-    return project_conditions(transition_counts(load_readings(spark, data_dir, "weather_code")))
+    return project_conditions(transition_counts(load_readings(spark, inputs, "weather_code")))

@@ -14,6 +14,7 @@ from skyledger.operators.joins import join_lookup
 from skyledger.operators.regression import cross_sums, solve
 from skyledger.operators.reuse import materialise
 from skyledger.plans.staging import load_readings
+from skyledger.sources.landed import Inputs
 
 ORIGIN = midnight(dt.date(2020, 1, 1))
 TERMS = ("constant", "years", "year_sine", "year_cosine", "day_sine", "day_cosine")
@@ -89,6 +90,6 @@ def _first_fits(design: DataFrame) -> DataFrame:
     return records.where("qualifies").select("location_id", "hours", "gram", solve("gram", "moments").alias("weights"))
 
 
-def seasonal_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_cycle_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each location's temperature split into level, trend, yearly cycle and daily cycle."""
-    return fit_cycles(load_readings(spark, data_dir, "temperature"))
+    return fit_cycles(load_readings(spark, inputs, "temperature"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import day_start, utc_day
 from skyledger.operators.reuse import materialise
 from skyledger.plans.staging import load_readings
+from skyledger.sources.landed import Inputs
 
 # How many months of evidence it takes to believe half of a location's offset, and half of a calendar
 # month's peculiarity. Precipitation varies far more by chance than from place to place.
@@ -122,6 +123,6 @@ def _error_bands(estimated: DataFrame, coverage: float) -> DataFrame:
     return reliable.groupBy("measure").agg(F.map_from_entries(F.collect_list(F.struct("support", "band"))).alias("bands"))
 
 
-def monthly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_outlook(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each location's mean temperature and total precipitation for the next twelve months, with 80% bands."""
-    return extend_series(monthly_series(load_readings(spark, data_dir, "temperature", "precipitation")))
+    return extend_series(monthly_series(load_readings(spark, inputs, "temperature", "precipitation")))

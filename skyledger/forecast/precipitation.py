@@ -12,6 +12,7 @@ from skyledger.operators.regression import Binned, fit_log_odds
 from skyledger.operators.timeblocks import TimeBlocks
 from skyledger.plans.staging import load_readings
 from skyledger.schemas import HOUR_KEY
+from skyledger.sources.landed import Inputs
 
 LEAD_HOURS = 3
 MEMORY_HOURS = 9
@@ -55,7 +56,7 @@ def backtest_precipitation(readings: DataFrame, train_until: dt.datetime = TRAIN
     return cases.select(*HOUR_KEY, "wet", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
-def precipitation_forecast(spark: SparkSession, data_dir: str, train_until: dt.datetime = TRAIN_UNTIL) -> DataFrame:
+def precipitation_forecast(spark: SparkSession, inputs: Inputs, train_until: dt.datetime = TRAIN_UNTIL) -> DataFrame:
     """The backtest of the three-hour precipitation forecast."""
-    readings = load_readings(spark, data_dir, "temperature", "humidity", "precipitation")
+    readings = load_readings(spark, inputs, "temperature", "humidity", "precipitation")
     return backtest_precipitation(readings, train_until)

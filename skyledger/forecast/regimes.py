@@ -11,6 +11,7 @@ from skyledger.climate.days import full_days
 from skyledger.functions.weather import wet_share
 from skyledger.operators.reuse import materialise
 from skyledger.plans.staging import load_readings
+from skyledger.sources.landed import Inputs
 
 FEATURES = ("avg_temperature", "temperature_range", "avg_humidity", "wet_share")
 
@@ -43,6 +44,6 @@ def cluster_days(days: DataFrame, regimes: int = 6, seed: int = 1) -> DataFrame:
     return model.transform(points).drop("features")
 
 
-def day_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_regimes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every full day with its features and its one of six weather types."""
-    return cluster_days(day_features(load_readings(spark, data_dir, "temperature", "humidity", "precipitation")))
+    return cluster_days(day_features(load_readings(spark, inputs, "temperature", "humidity", "precipitation")))

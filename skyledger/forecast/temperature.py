@@ -14,6 +14,7 @@ from skyledger.operators.regression import fit_ridge
 from skyledger.operators.timeblocks import TimeBlocks
 from skyledger.plans.staging import load_readings
 from skyledger.schemas import HOUR_KEY
+from skyledger.sources.landed import Inputs
 
 TRAIN_UNTIL = midnight(dt.date(2024, 1, 1))
 LEAD_HOURS = 24
@@ -75,7 +76,7 @@ def backtest_temperature(readings: DataFrame, train_until: dt.datetime = TRAIN_U
     return cases.select(*HOUR_KEY, "actual", "baseline", (F.col("baseline") + change).alias("predicted"))
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, train_until: dt.datetime = TRAIN_UNTIL) -> DataFrame:
+def temperature_forecast(spark: SparkSession, inputs: Inputs, train_until: dt.datetime = TRAIN_UNTIL) -> DataFrame:
     """The backtest of the day-ahead temperature forecast."""
-    readings = load_readings(spark, data_dir, "temperature", "soil_temperature", "humidity")
+    readings = load_readings(spark, inputs, "temperature", "soil_temperature", "humidity")
     return backtest_temperature(readings, train_until)

@@ -15,6 +15,7 @@ from skyledger.functions.times import utc_day
 from skyledger.functions.values import add_up
 from skyledger.operators.regression import solve
 from skyledger.plans.staging import load_extras, load_readings
+from skyledger.sources.landed import Inputs
 
 # The day-to-day spread assumed of each measure until a location's own record says more; that of
 # precipitation is on the scale of log(1 + mm). The assumption weighs as much as ``PRIOR_DAYS`` days.
@@ -99,7 +100,7 @@ def _covariance() -> Column:
     return F.expr("array(" + ", ".join(entry(*row, *column) for row in measures for column in measures) + ")")
 
 
-def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every full day, ranked within its location by how unusual its weather was."""
-    readings = load_readings(spark, data_dir, "temperature", "humidity", "precipitation")
-    return rank_days(daily_weather(readings, load_extras(spark, data_dir, "wind_speed_10m", "pressure_msl")))
+    readings = load_readings(spark, inputs, "temperature", "humidity", "precipitation")
+    return rank_days(daily_weather(readings, load_extras(spark, inputs, "wind_speed_10m", "pressure_msl")))

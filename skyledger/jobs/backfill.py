@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.daily import FINISHED_DAYS
 from skyledger.jobs.report import LoadReport
-from skyledger.plans.staging import RAW
+from skyledger.plans.tables import RAW
 from skyledger.schemas import ARCHIVE_SERIES, WEATHER_DATA, Table
 from skyledger.sources.landed import read_input
 from skyledger.sources.series import expand_days, sound_hourly_series, unsound_series
@@ -22,6 +22,7 @@ BACKFILL_END = dt.date(2025, 4, 6)
 SERIES_REJECTS = Table(
     "rejected_series",
     {"series_id": "bigint", "location_id": "bigint", "fetched_at": "timestamp", "reason": "string"},
+    "The range answers that can't be turned into rows, and why.",
 )
 
 

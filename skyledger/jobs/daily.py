@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.report import LoadReport
 from skyledger.operators.reuse import cached
-from skyledger.plans.models import MONTHLY, build_models
-from skyledger.plans.staging import RAW, RAW_LINEAGE
+from skyledger.plans.models import build_models
+from skyledger.plans.tables import MONTHLY, RAW, RAW_LINEAGE
 from skyledger.schemas import API_RESPONSES, CODE_LOOKUP, WEATHER_DATA, Table
 from skyledger.sources.landed import read_input
 from skyledger.sources.responses import check_daily_responses, hourly_rows, rejected
@@ -33,8 +33,13 @@ RESPONSE_REJECTS = Table(
         "reason": "string",
         "preview": "string",
     },
+    "The daily answers that can't be loaded, and why.",
+)
+FINISHED_DAYS = Table(
+    "finished_days",
+    {"search_day": "date", "responses": "bigint"},
+    "The days that a catch-up has finished, with the number of answers that each had by then.",
 )
-FINISHED_DAYS = Table("finished_days", {"search_day": "date", "responses": "bigint"})
 
 
 def due_day(run_date: dt.date, lag_days: int = LAG_DAYS) -> dt.date:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.report import LoadReport
 from skyledger.operators.reuse import cached
-from skyledger.plans.staging import RAW_LINEAGE
+from skyledger.plans.tables import RAW_LINEAGE
 from skyledger.schemas import DIRECT_RESPONSES, EXTRA_MEASURES, HOUR_COLUMNS, MEASURES, Table, doubles
 from skyledger.sources.landed import read_input
 from skyledger.sources.responses import check_direct_responses, hourly_rows, rejected
@@ -14,7 +14,12 @@ from skyledger.warehouse.changes import append_missing
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
-DIRECT_HOURS = Table("direct_weather_data", RAW_LINEAGE | HOUR_COLUMNS | doubles(MEASURES + EXTRA_MEASURES), "date")
+DIRECT_HOURS = Table(
+    "direct_weather_data",
+    RAW_LINEAGE | HOUR_COLUMNS | doubles(MEASURES + EXTRA_MEASURES),
+    "The hours of the good direct answers, uncleaned.",
+    dated_by="date",
+)
 DIRECT_REJECTS = Table(
     "rejected_direct_responses",
     {
@@ -24,6 +29,7 @@ DIRECT_REJECTS = Table(
         "reason": "string",
         "preview": "string",
     },
+    "The direct answers that can't be loaded, and why.",
 )
 
 

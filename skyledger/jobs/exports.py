@@ -1,26 +1,49 @@
 """Publishing data as CSV and JSON files.
 
-Each export lives in a subfolder of its own, so replacing it touches nothing else in the given folder.
+An export is written to a new edition, a subfolder of the given folder, and replaces the earlier one when the
+file ``LATEST`` is made to name it. A failed export thus leaves the earlier one whole, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_day
 from skyledger.operators.reuse import scratch_folder
-from skyledger.plans.staging import RAW_NAMES, load_readings
+from skyledger.plans.staging import load_readings
+from skyledger.plans.tables import RAW_NAMES
 from skyledger.schemas import ARCHIVE_SERIES, EXTRACT_MEASURES, MEASURES
 from skyledger.sources.extracts import read_export, write_export
 from skyledger.sources.landed import read_input
 from skyledger.sources.series import expand_days, sound_series, unsound_series
+from skyledger.warehouse.files import Files, new_edition
 
-CSV_FOLDER = "weather_extract_csv"
-CSV_REJECTS_FOLDER = "weather_extract_rejects"
-DOCUMENTS_FOLDER = "weather_documents_jsonl"
+LATEST_FILE = "LATEST"
+# The parts of an edition.
+CSV_FOLDER = "csv"
+REJECTS_FOLDER = "rejected_series"
+DOCUMENTS_FOLDER = "documents"
+
+
+def latest_export(spark: SparkSession, folder: str) -> str:
+    """The edition that holds the current export in ``folder``."""
+    edition = Files(spark).read_text(f"{folder}/{LATEST_FILE}")
+    if edition is None:
+        raise FileNotFoundError(f"{folder} holds no finished export")
+    return f"{folder}/{edition}"
+
+
+@contextmanager
+def _next_export(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new edition to write to, which becomes the current one unless the ``with`` block fails."""
+    edition = new_edition()
+    yield f"{folder}/{edition}"
+    Files(spark).write_text(f"{folder}/{LATEST_FILE}", edition)
 
 
 def export_csv(series: DataFrame, start: dt.date, end: dt.date, folder: str) -> str:
@@ -28,10 +51,11 @@ def export_csv(series: DataFrame, start: dt.date, end: dt.date, folder: str) ->
 
     The unsound series are listed beside it with their reasons.
     """
-    unsound_series(series).write.parquet(f"{folder}/{CSV_REJECTS_FOLDER}", "overwrite")
     extracts = sound_series(series.where(F.array_contains("variables", "sunshine_duration")))
-    write_export(expand_days(extracts, start, end, EXTRACT_MEASURES), f"{folder}/{CSV_FOLDER}")
-    return f"{folder}/{CSV_FOLDER}"
+    with _next_export(series.sparkSession, folder) as edition:
+        unsound_series(series).write.parquet(f"{edition}/{REJECTS_FOLDER}")
+        write_export(expand_days(extracts, start, end, EXTRACT_MEASURES), f"{edition}/{CSV_FOLDER}")
+    return f"{edition}/{CSV_FOLDER}"
 
 
 def hourly_documents(readings: DataFrame) -> DataFrame:
@@ -53,8 +77,9 @@ def hourly_documents(readings: DataFrame) -> DataFrame:
 
 def export_documents(readings: DataFrame, folder: str) -> str:
     """Write ``hourly_documents`` one per line, each with its location and day; return the files' folder."""
-    hourly_documents(readings).write.json(f"{folder}/{DOCUMENTS_FOLDER}", "overwrite")
-    return f"{folder}/{DOCUMENTS_FOLDER}"
+    with _next_export(readings.sparkSession, folder) as edition:
+        hourly_documents(readings).write.json(f"{edition}/{DOCUMENTS_FOLDER}")
+    return f"{edition}/{DOCUMENTS_FOLDER}"
 
 
 def csv_extract_export(

@@ -17,8 +17,17 @@ from skyledger.warehouse.target import Target
 
 log = logging.getLogger(__name__)
 
-EXTRACT_ROWS = Table("extract_weather_data", {"file_id": "bigint"} | EXPORT_COLUMNS, "date")
-LINE_REJECTS = Table("rejected_lines", EXTRACT_LINES.columns | {"file_path": "string", "reason": "string"})
+EXTRACT_ROWS = Table(
+    "extract_weather_data",
+    {"file_id": "bigint"} | EXPORT_COLUMNS,
+    "The good lines of the CSV extracts, typed.",
+    dated_by="date",
+)
+LINE_REJECTS = Table(
+    "rejected_lines",
+    EXTRACT_LINES.columns | {"file_path": "string", "reason": "string"},
+    "The extract lines that can't be loaded, and why.",
+)
 
 
 def load_extracts(target: Target, lines: DataFrame) -> LoadReport:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.jobs.backfill import BACKFILL_END, BACKFILL_START, run_backfill
 from skyledger.jobs.daily import catch_up
 from skyledger.jobs.report import LoadReport
-from skyledger.plans.models import FACT, build_models
+from skyledger.plans.models import build_models
+from skyledger.plans.tables import FACT
 from skyledger.schemas import API_RESPONSES, ARCHIVE_SERIES, CODE_LOOKUP
 from skyledger.sources.landed import read_input
 from skyledger.warehouse.sandbox import sandbox

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.values import nan_to_null
 from skyledger.operators.dedupe import keep_greatest
-from skyledger.operators.versions import has_crowded_key, versions
-from skyledger.plans.staging import DEFAULT_RULES, RAW, RAW_NAMES
+from skyledger.operators.sizes import crowded_keys
+from skyledger.operators.versions import versions
+from skyledger.plans.staging import DEFAULT_RULES, StagingRules, staging_rules
+from skyledger.plans.tables import RAW, RAW_NAMES
 from skyledger.schemas import HOUR_COLUMNS, HOUR_KEY, Table, doubles
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
@@ -16,24 +18,25 @@ TRACKED = ("temperature", "precipitation")
 HISTORY = Table(
     "weather_history",
     {**HOUR_COLUMNS, "version": "int", **doubles(TRACKED), "valid_from": "timestamp", "valid_to": "timestamp"},
-    "date",
+    "Each version of an hour's values and the load times between which it held.",
+    dated_by="date",
 )
 
 
-def revisions(raw: DataFrame) -> DataFrame:
+def revisions(raw: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
     """One row per hour and version: each load that changes its temperature or precipitation opens one.
 
     Loads are filtered and reduced as in the staging model, so an hour's last version is its reading.
     """
     values = (nan_to_null(raw_name).alias(name) for name, raw_name in RAW_NAMES.items())
-    accepted = raw.where(DEFAULT_RULES.accepted).select(*HOUR_KEY, "ingested_at", *values)
+    accepted = raw.where(rules.accepted).select(*HOUR_KEY, "ingested_at", *values)
     loads = keep_greatest(accepted, [*HOUR_KEY, "ingested_at"], list(RAW_NAMES))
-    return versions(loads, HOUR_KEY, "ingested_at", TRACKED, crowded=has_crowded_key(accepted, HOUR_KEY))
+    return versions(loads, HOUR_KEY, "ingested_at", TRACKED, crowded=not crowded_keys(accepted, HOUR_KEY).isEmpty())
 
 
 def build_history(target: Target) -> int:
     """Replace ``weather_history`` from the target's raw table and return its row count."""
-    return target.replace(HISTORY, revisions(target.read(RAW)))
+    return target.replace(HISTORY, revisions(target.read(RAW), staging_rules(target)))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,22 +17,20 @@ from skyledger.functions.times import day_start, midnight, month_start, utc_day
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import cached
 from skyledger.plans.models import (
-    CODE_DIMENSION,
-    FACT,
-    MONTH_KEY,
-    MONTHLY,
+    MERGED_UNTIL,
     MONTHLY_INPUTS,
     build_code_dimension,
     describe_codes,
+    end_of_ingestion,
     summarise_months,
 )
-from skyledger.plans.staging import DEFAULT_RULES, RAW, STAGED_MEASURES, clean_readings
+from skyledger.plans.staging import clean_readings, staging_rules
+from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTH_KEY, MONTHLY, RAW, STAGED_MEASURES
 from skyledger.schemas import CODE_LOOKUP, HOUR_KEY, Table
 from skyledger.warehouse.changes import upsert
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
-MERGED_UNTIL = "merged_until"
 FIRST_BUILD_UNTIL = midnight(dt.date(2025, 4, 1))
 
 
@@ -42,9 +40,10 @@ def merge_fact(target: Target, since: dt.datetime | None = None, until: dt.datet
     The first call builds the table. Later calls mark rows ``'inserted'`` or ``'updated'`` in the column
     ``change``, which stays null for rows that are as the last full build left them.
     """
+    rules = staging_rules(target)
 
     def facts(raw: DataFrame) -> DataFrame:
-        return describe_codes(clean_readings(raw, *STAGED_MEASURES), target.read(CODE_DIMENSION))
+        return describe_codes(clean_readings(raw, *STAGED_MEASURES, rules=rules), target.read(CODE_DIMENSION))
 
     def update(new_rows: DataFrame) -> None:
         # The new rows were ingested after all others, so their winners are the overall winners.
@@ -59,13 +58,14 @@ def refresh_monthly(target: Target, since: dt.datetime | None = None, until: dt.
 
     The first call builds the table. Later calls set the column ``refreshed`` on the months they replace.
     """
+    rules = staging_rules(target)
 
     def months(raw: DataFrame) -> DataFrame:
-        return summarise_months(clean_readings(raw, *MONTHLY_INPUTS))
+        return summarise_months(clean_readings(raw, *MONTHLY_INPUTS, rules=rules))
 
     def update(new_rows: DataFrame) -> None:
         target.add_columns(MONTHLY, {"refreshed": "boolean"})
-        with cached(touched_months(new_rows.where(DEFAULT_RULES.accepted))) as touched:
+        with cached(touched_months(new_rows.where(rules.accepted))) as touched:
             recomputed = months(read_months(target, RAW, touched)).withColumn("refreshed", F.lit(True))
             upsert(target, MONTHLY, recomputed, MONTH_KEY)
 
@@ -101,7 +101,7 @@ def _bring_up_to_date(
         raw = raw.where(F.col("ingested_at") >= (since or dt.datetime.fromisoformat(recorded)))
     if until and recorded and until < dt.datetime.fromisoformat(recorded):
         raise ValueError(f"{table.name} already holds rows ingested until {recorded}")
-    until = until or _end_of_ingestion(raw)
+    until = until or end_of_ingestion(raw)
     if until:
         raw = raw.where(F.col("ingested_at") < until)
     if not is_built:
@@ -112,12 +112,6 @@ def _bring_up_to_date(
         target.set_property(table, MERGED_UNTIL, until.isoformat())
 
 
-def _end_of_ingestion(raw: DataFrame) -> dt.datetime | None:
-    """The first instant after every row's ``ingested_at``; None without rows."""
-    latest = raw.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
-    return None if latest is None else midnight(dt.date(1970, 1, 1)) + dt.timedelta(microseconds=latest + 1)
-
-
 def _mark_changes(stored: DataFrame, facts: DataFrame) -> DataFrame:
     measures = F.struct(*STAGED_MEASURES)
     before = stored.select(*HOUR_KEY, measures.alias("before"), "change")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.staging import STAGED_MEASURES, STAGING, latest_extras, load_readings
+from skyledger.plans.staging import latest_extras, load_readings
+from skyledger.plans.tables import STAGED_MEASURES, STAGING
 from skyledger.schemas import EXTRA_MEASURES, HOUR_KEY, WEATHER_EXTRAS, Table, doubles
 from skyledger.sources.landed import read_input
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
-HOURLY = Table("hourly_weather", STAGING.columns, "date")
+HOURLY = Table("hourly_weather", STAGING.columns, "The readings, stored.", dated_by="date")
 
 
 def add_extra_fields(target: Target, table: Table, extras: DataFrame) -> None:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.models import MONTH_KEY, MONTHLY, build_models
-from skyledger.plans.staging import RAW, StagingRules
+from skyledger.plans.models import build_models
+from skyledger.plans.staging import StagingRules
+from skyledger.plans.tables import MONTH_KEY, MONTHLY, RAW
 from skyledger.schemas import CODE_LOOKUP
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target

@@ -12,7 +12,8 @@ from skyledger.functions.times import DAY, SECOND, slot, utc_year
 from skyledger.functions.values import floor_div, nan_to_null
 from skyledger.operators.dedupe import keep_greatest
 from skyledger.operators.reuse import cached
-from skyledger.plans.staging import DEFAULT_RULES, RAW, RAW_LINEAGE, StagingRules
+from skyledger.plans.staging import DEFAULT_RULES, StagingRules
+from skyledger.plans.tables import RAW, RAW_LINEAGE
 from skyledger.quality.profile import completeness, ranked_temperatures
 from skyledger.schemas import ARCHIVE_SERIES, MEASURES, WEATHER_DATA, Table, doubles
 from skyledger.sources.landed import read_input
@@ -30,6 +31,7 @@ QUALITY_CHECKS = Table(
         **dict.fromkeys(["total_records", "valid_temperature", "valid_rain", "valid_snowfall"], "bigint"),
         **doubles(["min_temperature", "max_temperature"]),
     },
+    "The raw table's completeness and extremes before and after the latest cleaning.",
 )
 
 

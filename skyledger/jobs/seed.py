@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.reuse import scratch_folder
-from skyledger.plans.models import CODE_DIMENSION, build_code_dimension
+from skyledger.plans.models import build_code_dimension
+from skyledger.plans.tables import CODE_DIMENSION
 from skyledger.schemas import CODE_LOOKUP
 from skyledger.sources.code_list import read_code_list, write_code_list
 from skyledger.sources.landed import read_input

@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import DAY, slot
+from skyledger.operators.sizes import ROWS_PER_TASK, crowded_keys, estimated_bytes
+
+# Below this size a second shuffle costs less than the sample that it takes to avoid it.
+LARGE_INPUT_BYTES = 1 << 30
+MAX_HOT_SERIES = 1000
+STRETCH_LENGTH = 32 * DAY
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in a new column ``place``.
@@ -21,3 +29,34 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def keep_greatest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the ``precedence`` columns, compared in turn, nulls lowest."""
     return top_per_group(rows, keys, [F.desc_nulls_last(name) for name in precedence], 1).drop("place")
+
+
+def keep_greatest_per_instant(rows: DataFrame, series: str, time: str, precedence: Sequence[str]) -> DataFrame:
+    """``keep_greatest`` per time series and instant, by the plan that suits the size of ``rows``."""
+    if estimated_bytes(rows) < LARGE_INPUT_BYTES:
+        return keep_greatest(rows, [series, time], precedence)
+    return keep_greatest_in_stretches(rows, series, time, precedence)
+
+
+def keep_greatest_in_stretches(
+    rows: DataFrame, series: str, time: str, precedence: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """``keep_greatest`` per time series and instant, leaving each month or so of a series in one task.
+
+    A shuffle by instant scatters a series over all tasks. With thousands of them, a later aggregation by
+    day or month finds nothing to combine and shuffles every row again; after this one it sends only totals.
+
+    A series that is reloaded so often that a stretch would swamp its task is first reduced by instant.
+    If very many are, all rows go that way.
+    """
+    stretched = rows.withColumn("_stretch", slot(time, STRETCH_LENGTH))
+    crowded = crowded_keys(stretched, [series, "_stretch"], rows_per_task).select(series).distinct()
+    hot = [row[series] for row in crowded.take(MAX_HOT_SERIES + 1)]
+    if len(hot) > MAX_HOT_SERIES or None in hot:
+        return keep_greatest(rows, [series, time], precedence)
+    if hot:
+        is_hot = F.col(series).isNotNull() & F.col(series).isin(hot)
+        reduced = keep_greatest(stretched.where(is_hot), [series, time], precedence)
+        stretched = stretched.where(~is_hot).unionByName(reduced)
+    together = stretched.repartition(series, "_stretch")
+    return keep_greatest(together, [series, "_stretch", time], precedence).drop("_stretch")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import SECOND, slot
 
-ROWS_PER_TASK = 1_000_000
 BLOCK_LENGTH = 60 * SECOND
 
 
@@ -26,13 +25,6 @@ def versions(
     return numbered.select(*keys, F.col("version").cast("int"), "state.*", "valid_from", "valid_to")
 
 
-def has_crowded_key(rows: DataFrame, keys: Sequence[str], limit: int = ROWS_PER_TASK) -> bool:
-    """Whether some key seems to have more than ``limit`` rows. An estimate, for choosing between plans."""
-    fraction = min(1.0, 100 / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return not counts.where(F.col("count") > limit * fraction).isEmpty()
-
-
 def _number_changes(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("valid_from")
     repeats = F.lag("state").over(in_order).eqNullSafe(F.col("state"))

@@ -2,38 +2,30 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import month_start
+from skyledger.functions.times import midnight, month_start
 from skyledger.operators.joins import join_lookup
-from skyledger.plans.staging import DEFAULT_RULES, RAW, STAGING, StagingRules, load_readings, publish_staging
-from skyledger.schemas import CODE_LOOKUP, Table, doubles
+from skyledger.plans.staging import StagingRules, load_readings, publish_staging, staging_rules
+from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTHLY, RAW, STAGING
+from skyledger.schemas import CODE_LOOKUP
+from skyledger.sources.landed import Inputs
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
 log = logging.getLogger(__name__)
 
-CODE_DIMENSION = Table("dim_weather_codes", CODE_LOOKUP.columns)
-FACT = Table("fact_weather_data", STAGING.columns | CODE_DIMENSION.columns, "date")
-MONTHLY = Table(
-    "dm_monthly_weather",
-    {
-        "location_id": "bigint",
-        "date_month": "timestamp",
-        **doubles(["total_rain", "totalsnowfall", "max_weather_code", "avg_temperature", "avg_humidity"]),
-        "hours": "bigint",
-    },
-    "date_month",
-)
-MONTH_KEY = ["location_id", "date_month"]
 MONTHLY_INPUTS = ("temperature", "rain", "snowfall", "weather_code", "humidity")
 
 # In build order: each model reads only the sources and the models before it.
 MODELS = (STAGING.name, CODE_DIMENSION.name, FACT.name, MONTHLY.name)
+# A property of the fact and monthly tables: they reflect all raw rows ingested before that instant.
+MERGED_UNTIL = "merged_until"
 
 
 def code_dimension(lookup: DataFrame) -> DataFrame:
@@ -74,25 +66,37 @@ def build_code_dimension(target: Target) -> None:
     target.replace(CODE_DIMENSION, code_dimension(lookup))
 
 
+def end_of_ingestion(raw: DataFrame) -> dt.datetime | None:
+    """The first instant after every row's ``ingested_at``; None without rows."""
+    latest = raw.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    return None if latest is None else midnight(dt.date(1970, 1, 1)) + dt.timedelta(microseconds=latest + 1)
+
+
 def build_fact(target: Target) -> None:
     """Replace ``fact_weather_data`` from the target's staging view and code dimension."""
+    until = end_of_ingestion(target.read(RAW))
     target.replace(FACT, describe_codes(target.read(STAGING), target.read(CODE_DIMENSION)))
+    if until:
+        target.set_property(FACT, MERGED_UNTIL, until.isoformat())
 
 
 def build_monthly(target: Target) -> None:
     """Replace ``dm_monthly_weather`` from the target's stored fact table."""
     target.replace(MONTHLY, summarise_months(target.read(FACT)))
+    if until := target.get_property(FACT, MERGED_UNTIL):
+        target.set_property(MONTHLY, MERGED_UNTIL, until)
 
 
-def build_models(target: Target, select: Collection[str] = MODELS, rules: StagingRules = DEFAULT_RULES) -> None:
+def build_models(target: Target, select: Collection[str] = MODELS, rules: StagingRules | None = None) -> None:
     """Build the selected models in dependency order and leave the others as they are.
 
-    A model that fails raises: it keeps its previous rows, and the models after it are not built.
+    Without ``rules``, the target keeps its staging rules. A model that fails raises: it keeps its previous
+    rows, and the models after it are not built.
     """
     if unknown := sorted(set(select) - set(MODELS)):
         raise ValueError(f"unknown models {', '.join(unknown)}; choose from {', '.join(MODELS)}")
     if STAGING.name in select:
-        publish_staging(target, rules)
+        publish_staging(target, rules or staging_rules(target))
     if CODE_DIMENSION.name in select:
         build_code_dimension(target)
     if FACT.name in select:
@@ -101,9 +105,9 @@ def build_models(target: Target, select: Collection[str] = MODELS, rules: Stagin
         build_monthly(target)
 
 
-def monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly summary straight from the raw table in ``data_dir``, without storing anything."""
-    return summarise_months(load_readings(spark, data_dir, *MONTHLY_INPUTS)).drop("hours")
+def monthly_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The monthly summary straight from the readings, without storing anything."""
+    return summarise_months(load_readings(spark, inputs, *MONTHLY_INPUTS)).drop("hours")
 
 
 def model_build(spark: SparkSession, data_dir: str, target_name: str = "prod") -> DataFrame:

@@ -7,7 +7,9 @@ rest the latest load wins, and within one load the greatest measures in column o
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,37 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import nan_to_null
-from skyledger.operators.dedupe import keep_greatest
-from skyledger.schemas import (
-    EXTRA_MEASURES,
-    HOUR_COLUMNS,
-    HOUR_KEY,
-    WEATHER_DATA,
-    WEATHER_EXTRAS,
-    Table,
-    doubles,
-)
-from skyledger.sources.landed import read_input
+from skyledger.operators.dedupe import keep_greatest_per_instant
+from skyledger.plans.tables import FACT, RAW, RAW_NAMES, STAGING
+from skyledger.schemas import EXTRA_MEASURES, HOUR_KEY, WEATHER_DATA, WEATHER_EXTRAS
+from skyledger.sources.landed import Inputs, read_input
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
-# The name of each measure in a reading, and its name in the raw table.
-RAW_NAMES = {
-    "temperature": "temperature_2m",
-    "rain": "rain",
-    "snowfall": "snowfall",
-    "weather_code": "weather_code",
-    "soil_temperature": "soil_temperature_0_to_7cm",
-    "humidity": "relative_humidity_2m",
-    "precipitation": "precipitation",
-}
-STAGED_MEASURES = tuple(name for name in RAW_NAMES if name != "soil_temperature")
 PRECEDENCE = ("ingested_at", *RAW_NAMES)
-
-# Rows from daily answers remember where they came from, which lets a rerun skip them.
-RAW_LINEAGE = {"response_id": "bigint", "hour_index": "int"}
-RAW = Table(WEATHER_DATA.name, WEATHER_DATA.columns | RAW_LINEAGE, "date", optional=tuple(RAW_LINEAGE))
-STAGING = Table("stg_weather_data", HOUR_COLUMNS | doubles(STAGED_MEASURES))
+RULES_PROPERTY = "rules"
 
 
 @dataclass(frozen=True)
@@ -96,17 +76,27 @@ def _latest(rows: DataFrame, raw_names: Mapping[str, str], columns: Sequence[str
     deciding = names[: max((names.index(name) + 1 for name in columns if name in raw_names), default=0)]
     values = (nan_to_null(raw_names[name]).alias(name) for name in deciding)
     candidates = rows.select(*HOUR_KEY, "ingested_at", *values)
-    return keep_greatest(candidates, HOUR_KEY, ["ingested_at", *deciding]).select(*HOUR_KEY, *columns)
+    winners = keep_greatest_per_instant(candidates, "location_id", "date", ["ingested_at", *deciding])
+    return winners.select(*HOUR_KEY, *columns)
+
 
+def load_readings(
+    spark: SparkSession, inputs: Inputs, *columns: str, days: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
+    """``clean_readings`` of the raw table among ``inputs``, or of an inclusive range of its UTC ``days``.
 
-def load_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``clean_readings`` of the raw table in ``data_dir``."""
-    return clean_readings(read_input(spark, data_dir, WEATHER_DATA), *columns)
+    A target's fact table holds the readings already, so it serves whenever it has the ``columns``.
+    """
+    if not isinstance(inputs, Target):
+        return clean_readings(read_input(spark, inputs, WEATHER_DATA, days), *columns)
+    if columns and set(columns) <= set(FACT.columns) and inputs.exists(FACT):
+        return read_input(spark, inputs, FACT, days).select(*HOUR_KEY, *columns)
+    return clean_readings(read_input(spark, inputs, WEATHER_DATA, days), *columns, rules=staging_rules(inputs))
 
 
-def load_extras(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``latest_extras`` of the cloud, wind and pressure table in ``data_dir``."""
-    return latest_extras(read_input(spark, data_dir, WEATHER_EXTRAS), *columns)
+def load_extras(spark: SparkSession, inputs: Inputs, *columns: str) -> DataFrame:
+    """``latest_extras`` of the cloud, wind and pressure table among ``inputs``."""
+    return latest_extras(read_input(spark, inputs, WEATHER_EXTRAS), *columns)
 
 
 def publish_staging(target: Target, rules: StagingRules = DEFAULT_RULES) -> None:
@@ -117,7 +107,7 @@ def publish_staging(target: Target, rules: StagingRules = DEFAULT_RULES) -> None
     values = ", ".join(f"nanvl({raw}, NULL) AS {name}" for name, raw in RAW_NAMES.items())
     order = ", ".join(f"{name} DESC NULLS LAST" for name in PRECEDENCE)
     target.publish_view(
-        STAGING.name,
+        STAGING,
         f"""
         WITH accepted AS (
             SELECT location_id, date, ingested_at, {values}
@@ -129,9 +119,18 @@ def publish_staging(target: Target, rules: StagingRules = DEFAULT_RULES) -> None
         )
         SELECT {", ".join(STAGING.columns)} FROM ranked WHERE place = 1
         """,
+        {RULES_PROPERTY: json.dumps(dataclasses.asdict(rules), default=str)},
     )
 
 
+def staging_rules(target: Target) -> StagingRules:
+    """The rules under which the target's staging view was published; the default ones if it has none."""
+    if not target.exists(STAGING):
+        return DEFAULT_RULES
+    fields = json.loads(target.get_property(STAGING, RULES_PROPERTY))
+    return StagingRules(**fields | {"since": dt.date.fromisoformat(fields["since"])})
+
+
 def staged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view over the raw table in ``data_dir`` and return its rows."""
     target = sandbox(spark, data_dir, mount=(RAW,))

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_start, utc_day
 from skyledger.operators.joins import join_lookup
-from skyledger.plans.models import CODE_DIMENSION, build_code_dimension, describe_codes
-from skyledger.plans.staging import RAW, clean_readings
+from skyledger.plans.models import build_code_dimension, describe_codes
+from skyledger.plans.staging import clean_readings, staging_rules
+from skyledger.plans.tables import CODE_DIMENSION, RAW
 from skyledger.schemas import CODE_LOOKUP, LOCATIONS, Table
 from skyledger.sources.landed import read_input
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
 CALENDAR_PARTS = ("iso_year", "iso_week", "weekday", "quarter")
-DATE_DIMENSION = Table("dim_date", {"date_key": "int", "day": "date"} | dict.fromkeys(CALENDAR_PARTS, "int"))
-LOCATION_DIMENSION = Table("dim_location", LOCATIONS.columns)
+DATE_DIMENSION = Table(
+    "dim_date",
+    {"date_key": "int", "day": "date"} | dict.fromkeys(CALENDAR_PARTS, "int"),
+    "Every day of the record with its ISO 8601 week and its quarter.",
+)
+LOCATION_DIMENSION = Table("dim_location", LOCATIONS.columns, "One row per listed location.")
 DAILY_FACT = Table(
     "fact_daily_weather",
     {
@@ -27,7 +32,8 @@ DAILY_FACT = Table(
         "avg_temperature": "double",
         "main_code": "int",
     },
-    "day_start",
+    "One row per location and UTC day with readings.",
+    dated_by="day_start",
 )
 
 
@@ -69,7 +75,7 @@ def build_star(target: Target, locations: DataFrame) -> None:
     """Replace the three dimensions and the daily fact table from the target's raw table and code list."""
     build_code_dimension(target)
     target.replace(LOCATION_DIMENSION, locations)
-    readings = clean_readings(target.read(RAW), "temperature", "weather_code")
+    readings = clean_readings(target.read(RAW), "temperature", "weather_code", rules=staging_rules(target))
     target.replace(DAILY_FACT, daily_facts(readings, target.read(CODE_DIMENSION)))
     target.replace(DATE_DIMENSION, date_dimension(target.read(DAILY_FACT)))
 

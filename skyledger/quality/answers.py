@@ -10,7 +10,7 @@ from skyledger.functions.strict_json import parse_object
 from skyledger.functions.values import let, nan_to_null
 from skyledger.operators.joins import join_lookup
 from skyledger.schemas import ARCHIVE_SERIES, DIRECT_RESPONSES, EXTRA_MEASURES, LOCATIONS, MEASURES
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 from skyledger.sources.responses import OK
 from skyledger.sources.series import check_series
 
@@ -53,11 +53,11 @@ def audit_series(series: DataFrame, locations: DataFrame) -> DataFrame:
     return placed.select("series_id", "location_id", "verdict", "points", offset)
 
 
-def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_field_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which hourly variables the service sends, how complete they are, and since when."""
-    return hourly_fields(read_input(spark, data_dir, DIRECT_RESPONSES))
+    return hourly_fields(read_input(spark, inputs, DIRECT_RESPONSES))
 
 
-def series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Audit every landed range answer."""
-    return audit_series(read_input(spark, data_dir, ARCHIVE_SERIES), read_input(spark, data_dir, LOCATIONS))
+    return audit_series(read_input(spark, inputs, ARCHIVE_SERIES), read_input(spark, inputs, LOCATIONS))

@@ -9,7 +9,7 @@ from skyledger.functions.times import HOUR, elapsed, slot, utc_day, utc_hour
 from skyledger.operators.timeblocks import TimeBlocks
 from skyledger.plans.staging import DEFAULT_RULES, load_readings
 from skyledger.schemas import WEATHER_DATA
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 
 
 def incomplete_ranges(hours: DataFrame) -> DataFrame:
@@ -63,11 +63,11 @@ def fill_gaps(readings: DataFrame, *measures: str, max_gap_hours: int = 7) -> Da
     )
 
 
-def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def refetch_plan(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The date ranges to request again. Any accepted raw row gives its hour a reading, so none is chosen."""
-    return incomplete_ranges(read_input(spark, data_dir, WEATHER_DATA).where(DEFAULT_RULES.accepted))
+    return incomplete_ranges(read_input(spark, inputs, WEATHER_DATA).where(DEFAULT_RULES.accepted))
 
 
-def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_interpolation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Temperature and humidity with short gaps filled in."""
-    return fill_gaps(load_readings(spark, data_dir, "temperature", "humidity"), "temperature", "humidity")
+    return fill_gaps(load_readings(spark, inputs, "temperature", "humidity"), "temperature", "humidity")

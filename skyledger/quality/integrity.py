@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_lookup
 from skyledger.plans.models import code_dimension, code_problems, describe_codes
-from skyledger.plans.staging import RAW, STAGED_MEASURES, clean_readings, load_readings
+from skyledger.plans.staging import clean_readings, load_readings
+from skyledger.plans.tables import RAW, STAGED_MEASURES
 from skyledger.schemas import CODE_LOOKUP, HOUR_KEY, LOCATIONS, Table
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
-TEST_RESULTS = Table("model_test_results", {"test_name": "string", "failures": "bigint", "passed": "boolean"})
+TEST_RESULTS = Table(
+    "model_test_results",
+    {"test_name": "string", "failures": "bigint", "passed": "boolean"},
+    "The outcome of the latest key, relationship and range tests.",
+)
 
 
 def count_failures(rows: DataFrame, **tests: Column) -> DataFrame:
@@ -69,6 +74,6 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model_tests(target, read_input(spark, data_dir, LOCATIONS))
 
 
-def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_codes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The codes that the keeper of the code list should add."""
-    return unlisted_codes(load_readings(spark, data_dir, "weather_code"), read_input(spark, data_dir, CODE_LOOKUP))
+    return unlisted_codes(load_readings(spark, inputs, "weather_code"), read_input(spark, inputs, CODE_LOOKUP))

@@ -13,7 +13,7 @@ from skyledger.jobs.daily import LAG_DAYS, due_day
 from skyledger.operators.quantiles import quantile_of_large_groups
 from skyledger.plans.staging import DEFAULT_RULES
 from skyledger.schemas import HOUR_KEY, LOCATIONS, WEATHER_DATA
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 
 LATE_AFTER_HOURS = 72
 MAX_SHIFT_HOURS = 12
@@ -92,13 +92,13 @@ def _with_sightings(points: DataFrame) -> DataFrame:
 
 
 def load_freshness(
-    spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2025, 4, 8), lag_days: int = LAG_DAYS
+    spark: SparkSession, inputs: Inputs, run_date: dt.date = dt.date(2025, 4, 8), lag_days: int = LAG_DAYS
 ) -> DataFrame:
     """Whether the daily job has kept each location up to date as of ``run_date``."""
-    raw, locations = read_input(spark, data_dir, WEATHER_DATA), read_input(spark, data_dir, LOCATIONS)
+    raw, locations = read_input(spark, inputs, WEATHER_DATA), read_input(spark, inputs, LOCATIONS)
     return freshness(raw, locations, due_day(run_date, lag_days))
 
 
-def clock_shifted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_shifted_loads(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The loads that seem to have stored local clock time as UTC."""
-    return shifted_loads(read_input(spark, data_dir, WEATHER_DATA))
+    return shifted_loads(read_input(spark, inputs, WEATHER_DATA))

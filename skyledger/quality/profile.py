@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_year
 from skyledger.functions.values import nan_to_null
-from skyledger.plans.staging import RAW_NAMES
+from skyledger.plans.tables import RAW_NAMES
 from skyledger.schemas import HOUR_KEY, MEASURES, WEATHER_DATA
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 
 COUNTED = ("temperature", "rain", "snowfall")
 COMPLETENESS_COLUMNS = dict.fromkeys(["total_records", *(f"valid_{name}" for name in COUNTED)], "bigint")
@@ -122,22 +122,22 @@ def estimate_coverage(raw: DataFrame) -> DataFrame:
     return years.groupBy("year").agg(*figures).unionByName(years.agg(F.lit(0).alias("year"), *figures))
 
 
-def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Profile the seven measures of the raw table."""
-    return profile_columns(read_input(spark, data_dir, WEATHER_DATA), MEASURES)
+    return profile_columns(read_input(spark, inputs, WEATHER_DATA), MEASURES)
 
 
-def top_temperatures(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_temperatures(spark: SparkSession, inputs: Inputs, count: int = 10) -> DataFrame:
     """The highest and the lowest temperatures of the raw table, where outliers show first."""
-    raw = read_input(spark, data_dir, WEATHER_DATA)
+    raw = read_input(spark, inputs, WEATHER_DATA)
     return ranked_temperatures(raw, "highest", count).unionByName(ranked_temperatures(raw, "lowest", count))
 
 
-def duplicate_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_hours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The hours that the raw table holds more than once."""
-    return repeated_hours(read_input(spark, data_dir, WEATHER_DATA))
+    return repeated_hours(read_input(spark, inputs, WEATHER_DATA))
 
 
-def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_coverage_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much of the raw table is repeats, estimated in one scan that shuffles only sketches."""
-    return estimate_coverage(read_input(spark, data_dir, WEATHER_DATA))
+    return estimate_coverage(read_input(spark, inputs, WEATHER_DATA))

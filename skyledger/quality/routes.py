@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.backfill import BACKFILL_END, BACKFILL_START, backfill_rows
 from skyledger.schemas import API_RESPONSES, ARCHIVE_SERIES, HOUR_KEY
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 from skyledger.sources.responses import check_daily_responses, hourly_rows
 
 
@@ -34,7 +34,7 @@ def reconcile(backfill: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def backfill_daily_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_daily_reconcile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reconcile the landed range answers with the landed daily answers."""
-    backfill = backfill_rows(read_input(spark, data_dir, ARCHIVE_SERIES), BACKFILL_START, BACKFILL_END)
-    return reconcile(backfill, hourly_rows(check_daily_responses(read_input(spark, data_dir, API_RESPONSES))))
+    backfill = backfill_rows(read_input(spark, inputs, ARCHIVE_SERIES), BACKFILL_START, BACKFILL_END)
+    return reconcile(backfill, hourly_rows(check_daily_responses(read_input(spark, inputs, API_RESPONSES))))

@@ -12,7 +12,7 @@ from skyledger.operators.quantiles import quantile, with_ranks
 from skyledger.operators.timeblocks import TimeBlocks
 from skyledger.plans.staging import load_readings
 from skyledger.schemas import HOUR_KEY, LOCATIONS
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 
 
 def spikes_and_stuck_values(readings: DataFrame, spike_degrees: float = 6.0, stuck_hours: int = 6) -> DataFrame:
@@ -65,12 +65,12 @@ def deviations_from_area(
     )
 
 
-def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_temperatures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The spikes and stuck values among the readings."""
-    return spikes_and_stuck_values(load_readings(spark, data_dir, "temperature"))
+    return spikes_and_stuck_values(load_readings(spark, inputs, "temperature"))
 
 
-def area_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The readings that disagree with the other locations of their area."""
-    readings = load_readings(spark, data_dir, "temperature")
-    return deviations_from_area(readings, read_input(spark, data_dir, LOCATIONS))
+    readings = load_readings(spark, inputs, "temperature")
+    return deviations_from_area(readings, read_input(spark, inputs, LOCATIONS))

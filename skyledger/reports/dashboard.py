@@ -12,7 +12,7 @@ from skyledger.operators.ranges import totals_over_ranges
 from skyledger.operators.totals import Total, over_parts, over_rows
 from skyledger.plans.staging import load_readings
 from skyledger.schemas import REPORT_REQUESTS
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 
 AVERAGED = ("rain", "snowfall", "humidity")
 
@@ -59,13 +59,13 @@ def _figures(*averaged: str) -> list[Column]:
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, start: dt.date = dt.date(2016, 1, 1), end: dt.date = dt.date(2025, 3, 31)
+    spark: SparkSession, inputs: Inputs, start: dt.date = dt.date(2016, 1, 1), end: dt.date = dt.date(2025, 3, 31)
 ) -> DataFrame:
     """The dashboard's figures for an inclusive range of UTC days."""
-    return dashboard_figures(load_readings(spark, data_dir, "temperature", *AVERAGED), start, end)
+    return dashboard_figures(load_readings(spark, inputs, "temperature", *AVERAGED), start, end)
 
 
-def range_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_scorecards(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The scorecards for all date ranges that were chosen on the dashboard."""
-    readings = load_readings(spark, data_dir, "temperature", *AVERAGED)
-    return scorecards(readings, read_input(spark, data_dir, REPORT_REQUESTS))
+    readings = load_readings(spark, inputs, "temperature", *AVERAGED)
+    return scorecards(readings, read_input(spark, inputs, REPORT_REQUESTS))

@@ -11,7 +11,7 @@ from skyledger.operators.joins import join_lookup
 from skyledger.operators.quantiles import quantile, with_ranks
 from skyledger.plans.staging import load_readings
 from skyledger.schemas import LOCATIONS
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 
 SEASONS = ("winter", "spring", "summer", "autumn")
 SEASON_PERCENTILES = (10, 50, 90)
@@ -93,23 +93,23 @@ def temperature_bands(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_day_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each location's weather by its own calendar days."""
-    readings = load_readings(spark, data_dir, "temperature", "precipitation")
-    return summarise_local_days(readings, read_input(spark, data_dir, LOCATIONS))
+    readings = load_readings(spark, inputs, "temperature", "precipitation")
+    return summarise_local_days(readings, read_input(spark, inputs, LOCATIONS))
 
 
-def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def diurnal_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each location's typical course of a day, month by month."""
-    readings = load_readings(spark, data_dir, "temperature", "humidity", "precipitation")
-    return summarise_local_hours(readings, read_input(spark, data_dir, LOCATIONS))
+    readings = load_readings(spark, inputs, "temperature", "humidity", "precipitation")
+    return summarise_local_hours(readings, read_input(spark, inputs, LOCATIONS))
 
 
-def seasonal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each location's seasons, compared with the year before."""
-    return summarise_seasons(load_readings(spark, data_dir, "temperature", "precipitation"))
+    return summarise_seasons(load_readings(spark, inputs, "temperature", "precipitation"))
 
 
-def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_temperature_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Monthly temperature bands for dashboards."""
-    return temperature_bands(load_readings(spark, data_dir, "temperature"))
+    return temperature_bands(load_readings(spark, inputs, "temperature"))

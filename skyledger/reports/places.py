@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_year, within_days
-from skyledger.operators.joins import fits_broadcast, join_lookup
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.neighbours import nearest_neighbours
-from skyledger.plans.staging import RAW_NAMES, clean_readings, load_readings
+from skyledger.operators.sizes import fits_broadcast
+from skyledger.plans.staging import clean_readings, load_readings
+from skyledger.plans.tables import RAW_NAMES
 from skyledger.schemas import LOCATIONS, WEATHER_DATA
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import Inputs, read_input
 
 # In the order of ``grouping_id`` over area and year.
 ROLLUP_LEVELS = ("area_year", "area", "year", "total")
@@ -88,23 +90,23 @@ def roll_up_areas(readings: DataFrame, locations: DataFrame) -> DataFrame:
 
 def box_range_extract(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     box: Box = NORTHERN_EUROPE,
     start: dt.date = dt.date(2023, 1, 1),
     end: dt.date = dt.date(2024, 12, 31),
     variables: Sequence[str] = ("temperature_2m", "soil_temperature_0_to_7cm", "precipitation"),
 ) -> DataFrame:
     """Chosen variables for a geographic box and a date range, one value per row."""
-    raw, locations = read_input(spark, data_dir, WEATHER_DATA), read_input(spark, data_dir, LOCATIONS)
+    raw, locations = read_input(spark, inputs, WEATHER_DATA), read_input(spark, inputs, LOCATIONS)
     return extract_box(raw, locations, box, start, end, variables)
 
 
-def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The weather by area and year, for drill-down."""
-    readings = load_readings(spark, data_dir, "temperature", "precipitation")
-    return roll_up_areas(readings, read_input(spark, data_dir, LOCATIONS))
+    readings = load_readings(spark, inputs, "temperature", "precipitation")
+    return roll_up_areas(readings, read_input(spark, inputs, LOCATIONS))
 
 
-def nearest_locations(spark: SparkSession, data_dir: str, count: int = 3, max_km: float = 50.0) -> DataFrame:
+def nearest_locations(spark: SparkSession, inputs: Inputs, count: int = 3, max_km: float = 50.0) -> DataFrame:
     """Each location's nearest others, which can stand in for it or may be the same place registered twice."""
-    return nearest_neighbours(read_input(spark, data_dir, LOCATIONS), "location_id", count, max_km)
+    return nearest_neighbours(read_input(spark, inputs, LOCATIONS), "location_id", count, max_km)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import SECOND, slot_start
 from skyledger.operators.dedupe import top_per_group
 from skyledger.operators.timeblocks import TimeBlocks
-from skyledger.plans.staging import RAW_NAMES, STAGED_MEASURES, load_readings
+from skyledger.plans.staging import load_readings
+from skyledger.plans.tables import RAW_NAMES, STAGED_MEASURES
 from skyledger.schemas import HOUR_KEY
+from skyledger.sources.landed import Inputs
 
 
 def head_and_tail(readings: DataFrame, count: int = 5) -> DataFrame:
@@ -90,29 +92,29 @@ def _rows_per_location(readings: DataFrame, rows: Sequence[Column]) -> DataFrame
     return readings.groupBy("location_id").agg(F.array(*rows).alias("rows")).select("location_id", F.inline("rows"))
 
 
-def series_head_tail(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def series_head_tail(spark: SparkSession, inputs: Inputs, count: int = 5) -> DataFrame:
     """The first and last readings of every location, for a look at the record after a load."""
-    return head_and_tail(load_readings(spark, data_dir, "temperature", "precipitation"), count)
+    return head_and_tail(load_readings(spark, inputs, "temperature", "precipitation"), count)
 
 
-def six_hour_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+def six_hour_resample(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The readings at the six-hour resolution of the extracts."""
-    return resample(load_readings(spark, data_dir, *STAGED_MEASURES), step_seconds=21_600)
+    return resample(load_readings(spark, inputs, *STAGED_MEASURES), step_seconds=21_600)
 
 
-def rolling_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Temperature swings and accumulated precipitation over the trailing day and week."""
-    return trailing_figures(load_readings(spark, data_dir, "temperature", "precipitation"))
+    return trailing_figures(load_readings(spark, inputs, "temperature", "precipitation"))
 
 
-def measure_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_extremes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each location's extreme temperature, humidity, rain and snowfall."""
     measures = ("temperature", "humidity", "rain", "snowfall")
-    return extremes(load_readings(spark, data_dir, *measures), measures)
+    return extremes(load_readings(spark, inputs, *measures), measures)
 
 
-def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_correlations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How air and soil temperature, humidity and precipitation move together, under their raw names."""
     measures = ("temperature", "soil_temperature", "humidity", "precipitation")
-    readings = load_readings(spark, data_dir, *measures).withColumnsRenamed(RAW_NAMES)
+    readings = load_readings(spark, inputs, *measures).withColumnsRenamed(RAW_NAMES)
     return correlations(readings, [RAW_NAMES[name] for name in measures])

@@ -34,7 +34,7 @@ HOUR_KEY = list(HOUR_COLUMNS)
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its columns, as a mapping from name to SQL type.
+    """A table's name, its columns as a mapping from name to SQL type, and what it holds.
 
     ``dated_by`` names the timestamp that partitions the table when it is stored in a target.
     ``optional`` lists the columns that a writer may leave out; they are then null.
@@ -42,6 +42,7 @@ class Table:
 
     name: str
     columns: dict[str, str]
+    description: str = ""
     dated_by: str | None = None
     optional: tuple[str, ...] = ()
 
@@ -61,11 +62,17 @@ def doubles(names: Iterable[str]) -> dict[str, str]:
     return dict.fromkeys(names, "double")
 
 
-WEATHER_DATA = Table("weather_data", {**HOUR_COLUMNS, **doubles(MEASURES), "ingested_at": "timestamp"})
+WEATHER_DATA = Table(
+    "weather_data",
+    {**HOUR_COLUMNS, **doubles(MEASURES), "ingested_at": "timestamp"},
+    "The raw table: one row per location, hour and load, uncleaned.",
+)
 WEATHER_EXTRAS = Table(
-    "weather_extras", {**HOUR_COLUMNS, **doubles(EXTRA_MEASURES), "ingested_at": "timestamp"}
+    "weather_extras",
+    {**HOUR_COLUMNS, **doubles(EXTRA_MEASURES), "ingested_at": "timestamp"},
+    "Cloud, wind and pressure: one row per location, hour and load, uncleaned.",
 )
-CODE_LOOKUP = Table("weather_codes_lookup", {"code": "int", "description": "string"})
+CODE_LOOKUP = Table("weather_codes_lookup", {"code": "int", "description": "string"}, "The hand-kept code list.")
 LOCATIONS = Table(
     "locations",
     {
@@ -77,6 +84,7 @@ LOCATIONS = Table(
         "elevation": "double",
         "timezone": "string",
     },
+    "The places whose weather is fetched.",
 )
 API_RESPONSES = Table(
     "api_responses",
@@ -88,6 +96,7 @@ API_RESPONSES = Table(
         "fetched_at": "timestamp",
         "content": "string",
     },
+    "The daily answers: one JSON envelope per request for a location's day.",
 )
 DIRECT_RESPONSES = Table(
     "direct_responses",
@@ -99,6 +108,7 @@ DIRECT_RESPONSES = Table(
         "status_code": "int",
         "body": "string",
     },
+    "The direct answers: one bare JSON document per request for some days.",
 )
 ARCHIVE_SERIES = Table(
     "archive_series",
@@ -115,11 +125,27 @@ ARCHIVE_SERIES = Table(
         "variables": "array<string>",
         "series_values": "array<array<double>>",
     },
+    "The range answers: one array per variable on a regular time axis.",
 )
 EXTRACT_LINES = Table(
-    "extract_lines", {"file_id": "bigint", "line_no": "bigint", "location_id": "bigint", "line": "string"}
+    "extract_lines",
+    {"file_id": "bigint", "line_no": "bigint", "location_id": "bigint", "line": "string"},
+    "The lines of CSV extract files.",
 )
 REPORT_REQUESTS = Table(
     "report_requests",
     {"request_id": "bigint", "location_id": "bigint", "start_date": "date", "end_date": "date"},
+    "The inclusive date ranges chosen on the dashboard; a null bound is open.",
+)
+
+INPUT_TABLES = (
+    WEATHER_DATA,
+    WEATHER_EXTRAS,
+    CODE_LOOKUP,
+    LOCATIONS,
+    API_RESPONSES,
+    DIRECT_RESPONSES,
+    ARCHIVE_SERIES,
+    EXTRACT_LINES,
+    REPORT_REQUESTS,
 )

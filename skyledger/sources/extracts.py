@@ -21,8 +21,8 @@ _CSV_OPTIONS = {
 
 
 def write_export(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as CSV files in place of an earlier export; nulls become empty fields."""
-    rows.select(*EXPORT_COLUMNS).write.options(**_CSV_OPTIONS).csv(path, "overwrite")
+    """Write ``rows`` as CSV files to the new folder ``path``; nulls become empty fields."""
+    rows.select(*EXPORT_COLUMNS).write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -1,18 +1,30 @@
-"""Input tables that lie in one folder as ``<name>.parquet``."""
+"""Reading the input tables, from the folder in which they landed or from a target."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.times import within_days
 from skyledger.schemas import Table
 from skyledger.session import tune
+from skyledger.warehouse.target import Target
+
+# Where a query finds its tables: a folder that holds each as ``<name>.parquet``, or a target.
+Inputs = str | Target
 
 
 def input_path(data_dir: str, table: Table) -> str:
-    """The Parquet file or folder of an input table."""
+    """The Parquet file or folder of a landed table."""
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read an input table under its declared schema."""
-    return tune(spark).read.schema(table.ddl).parquet(input_path(data_dir, table))
+def read_input(
+    spark: SparkSession, inputs: Inputs, table: Table, days: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
+    """Read a table under its declared schema; of an hourly one, perhaps only an inclusive range of UTC ``days``."""
+    if isinstance(inputs, Target):
+        return (inputs.read_days(table, *days) if days else inputs.read(table)).select(*table.columns)
+    rows = tune(spark).read.schema(table.ddl).parquet(input_path(inputs, table))
+    return rows.where(within_days("date", *days)) if days else rows

@@ -10,7 +10,12 @@ from skyledger.streaming.landing import drain, read_stream, replay
 from skyledger.warehouse.changes import upsert
 from skyledger.warehouse.target import Target
 
-SNOWSTORM_ALERTS = Table("snowstorm_alerts", HOUR_COLUMNS | doubles(["max_snowfall", "max_wind_speed"]), "date")
+SNOWSTORM_ALERTS = Table(
+    "snowstorm_alerts",
+    HOUR_COLUMNS | doubles(["max_snowfall", "max_wind_speed"]),
+    "The locations and hours with drifting snow.",
+    dated_by="date",
+)
 
 
 def drifting_snow(

@@ -21,7 +21,12 @@ from skyledger.warehouse.target import Target
 
 MAX_GAP_HOURS = 3
 
-FROST_HOURS = Table("frost_hours", HOUR_COLUMNS | {"temperature_2m": "double"}, "date")
+FROST_HOURS = Table(
+    "frost_hours",
+    HOUR_COLUMNS | {"temperature_2m": "double"},
+    "The hours for which frost was ever reported, with the lowest temperature.",
+    dated_by="date",
+)
 FROST_PERIODS = Table(
     "frost_periods",
     {
@@ -31,7 +36,8 @@ FROST_PERIODS = Table(
         "frost_hours": "bigint",
         "min_temperature": "double",
     },
-    "first_hour",
+    "The maximal periods of frost at each location.",
+    dated_by="first_hour",
 )
 
 

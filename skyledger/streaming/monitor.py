@@ -22,6 +22,7 @@ LOAD_MONITOR = Table(
         "late_rows": "bigint",
         "newest_date": "timestamp",
     },
+    "Volume, missing values, outliers and lateness per UTC day of ingestion.",
 )
 
 

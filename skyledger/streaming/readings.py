@@ -12,8 +12,9 @@ from skyledger.jobs.daily import store_responses
 from skyledger.jobs.incremental import read_months, touched_months
 from skyledger.operators.dedupe import keep_greatest
 from skyledger.operators.reuse import cached
-from skyledger.plans.models import MONTH_KEY, MONTHLY, summarise_months
-from skyledger.plans.staging import DEFAULT_RULES, PRECEDENCE, RAW_NAMES, clean_readings
+from skyledger.plans.models import summarise_months
+from skyledger.plans.staging import DEFAULT_RULES, PRECEDENCE, clean_readings
+from skyledger.plans.tables import MONTH_KEY, MONTHLY, RAW_NAMES
 from skyledger.schemas import API_RESPONSES, HOUR_COLUMNS, HOUR_KEY, WEATHER_DATA, Table, doubles
 from skyledger.sources.responses import check_daily_responses, hourly_rows
 from skyledger.streaming.landing import drain, read_stream, replay
@@ -21,7 +22,12 @@ from skyledger.warehouse.changes import upsert
 from skyledger.warehouse.target import Target
 
 # Has every column that decides between two rows of one hour, so a late row can be weighed against it.
-CURRENT_READINGS = Table("current_readings", HOUR_COLUMNS | doubles(RAW_NAMES) | {"ingested_at": "timestamp"}, "date")
+CURRENT_READINGS = Table(
+    "current_readings",
+    HOUR_COLUMNS | doubles(RAW_NAMES) | {"ingested_at": "timestamp"},
+    "The readings among the rows that have streamed in so far.",
+    dated_by="date",
+)
 
 
 def upsert_readings(target: Target, raw: DataFrame) -> None:

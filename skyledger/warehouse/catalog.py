@@ -1,52 +1,55 @@
-"""Definitions of a target's tables and views, kept beside the data and mirrored in Spark's catalog.
+"""A target's entries in Spark's catalog: external Parquet tables and views.
 
-With the definitions in its folder, a target can be opened from any session, with or without a metastore.
+Each entry's definition is also kept beside its data, so a target can be opened from any session, with or
+without a metastore.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import json
 import re
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from skyledger.schemas import to_ddl
 from skyledger.warehouse.files import Files
-from skyledger.warehouse.layout import Layout
+from skyledger.warehouse.layout import UNPARTITIONED, Layout
+
+DEFINITION_FILE = "definition.json"
+FINGERPRINT_PROPERTY = "skyledger.definition"
 
 
 @dataclass(frozen=True)
 class Definition:
-    """What a name stands for: a stored table (``slot``), a mounted one (``mounted``) or a ``view``.
+    """What a name stands for: a table stored in its subfolder ``folder``, a ``mounted`` one, or a ``view``.
 
-    ``pending`` lists periods whose new rows wait in the table's journal.
+    ``rewritten`` gives the subfolder of each partition that has been replaced since the table was written.
     """
 
     columns: dict[str, str] = field(default_factory=dict)
-    slot: str | None = None
+    description: str = ""
+    folder: str | None = None
     mounted: str | None = None
     view: str | None = None
     dated_by: str | None = None
-    layout: Layout | None = None
-    pending: list[int] = field(default_factory=list)
+    layout: Layout = UNPARTITIONED
+    rewritten: dict[int, str] = field(default_factory=dict)
     properties: dict[str, str] = field(default_factory=dict)
 
-    @property
-    def ddl(self) -> str:
-        """The stored schema, period column included."""
-        return to_ddl(self.columns | ({self.layout.grain: "int"} if self.layout else {}))
-
     def to_json(self) -> str:
         """The text that ``from_json`` reads."""
-        return json.dumps(asdict(self), indent=2)
+        return json.dumps(dataclasses.asdict(self), indent=2)
 
     @classmethod
     def from_json(cls, text: str) -> Definition:
         """Read the text that ``to_json`` gives."""
         fields = json.loads(text)
-        return cls(**fields | {"layout": fields["layout"] and Layout(**fields["layout"])})
+        fields["layout"] = Layout(**fields["layout"])
+        fields["rewritten"] = {int(period): folder for period, folder in fields["rewritten"].items()}
+        return cls(**fields)
 
 
 def checked_name(name: str) -> str:
@@ -66,26 +69,27 @@ class Catalog:
         self.database = checked_name(database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.folder)}")
 
-    def attach(self) -> dict[str, Definition]:
-        """Register whatever the session's catalog lacks or has out of date; return all definitions."""
+    def attach(self) -> None:
+        """Register whatever the session's catalog lacks or has out of date, tables before views."""
+        for name, definition in sorted(self.definitions().items(), key=lambda item: item[1].view is not None):
+            if self._registered_fingerprint(name) != self._fingerprint(definition):
+                self._register(name, definition)
+
+    def definitions(self) -> dict[str, Definition]:
+        """All tables and views by name."""
         names = (name for name in self.files.children(self.folder) if name[0].isalpha())
-        found = {name: definition for name in names if (definition := self.get(name))}
-        for name in sorted(found, key=lambda name: found[name].view is not None):
-            entry = self.qualified(name)
-            known = self.spark.catalog.tableExists(entry) and self.spark.catalog.getTable(entry).description
-            if known != self._fingerprint(found[name]):
-                self._register(name, found[name])
-        return found
+        return {name: definition for name in names if (definition := self.get(name))}
 
     def get(self, name: str) -> Definition | None:
         """The current definition of ``name``, if it has one."""
-        text = self.files.read_text(f"{self.folder}/{name}/definition.json")
+        text = self.files.read_text(f"{self.folder}/{name}/{DEFINITION_FILE}")
         return Definition.from_json(text) if text else None
 
     def put(self, name: str, definition: Definition) -> None:
         """Make ``definition`` the current one. This is the moment at which a change takes effect."""
-        self.files.write_text(self.path(name, "definition.json"), definition.to_json())
-        self._register(name, definition)
+        self.files.write_text(self.path(name, DEFINITION_FILE), definition.to_json())
+        if self._registered_fingerprint(name) != self._fingerprint(definition):
+            self._register(name, definition)
 
     def path(self, name: str, part: str) -> str:
         """A file or folder that belongs to ``name``."""
@@ -95,28 +99,60 @@ class Catalog:
         """The name under which SQL finds ``name``."""
         return f"{self.database}.{checked_name(name)}"
 
+    def periods_in(self, name: str, folder: str) -> set[int]:
+        """The partitions that were written to a subfolder of ``name``."""
+        children = self.files.children(self.path(name, folder))
+        return {int(child.partition("=")[2]) for child in children if "=" in child}
+
     def _fingerprint(self, definition: Definition) -> str:
-        return "skyledger " + hashlib.sha256((self.folder + definition.to_json()).encode()).hexdigest()[:16]
+        shown = dataclasses.replace(definition, properties={})
+        return hashlib.sha256((self.folder + shown.to_json()).encode()).hexdigest()[:16]
+
+    def _registered_fingerprint(self, name: str) -> str | None:
+        entry = self.qualified(name)
+        if not self.spark.catalog.tableExists(entry):
+            return None
+        [row] = self.spark.sql(f"SHOW TBLPROPERTIES {entry} ('{FINGERPRINT_PROPERTY}')").collect()
+        return row.value
 
     def _register(self, name: str, definition: Definition) -> None:
-        entry, comment = self.qualified(name), f"COMMENT {_quoted(self._fingerprint(definition))}"
+        entry, grain = self.qualified(name), definition.layout.grain
         if definition.view:
             query = definition.view.replace("{database}", self.database)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {entry} {comment} AS {query}")
-            return
-        # The entry is completed under another name, so that no reader sees it without its partitions.
+            self.spark.sql(f"CREATE OR REPLACE VIEW {entry} {self._notes(definition)} AS {query}")
+        elif not grain:
+            self._create_table(entry, name, definition)
+        else:
+            # The entry is completed under another name, so that no reader sees it without its partitions.
+            draft = f"{entry}__draft"
+            self._create_table(draft, name, definition)
+            self._add_partitions(draft, name, definition)
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {entry}")
+
+    def _create_table(self, entry: str, name: str, definition: Definition) -> None:
+        grain = definition.layout.grain
+        partitioning = f"PARTITIONED BY ({grain} int)" if grain else ""
+        location = _quoted(definition.mounted or self.path(name, definition.folder))
         # All entries are external tables: dropping one leaves its files alone.
-        draft = f"{entry}__draft"
-        location = _quoted(definition.mounted or self.path(name, definition.slot))
-        partitions = f"PARTITIONED BY ({definition.layout.grain})" if definition.layout else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
         self.spark.sql(
-            f"CREATE TABLE {draft} ({definition.ddl}) USING parquet {partitions} LOCATION {location} {comment}"
+            f"CREATE TABLE {entry} ({to_ddl(definition.columns)}) USING parquet {partitioning} "
+            f"LOCATION {location} {self._notes(definition)}"
         )
-        if definition.layout:
-            self.spark.catalog.recoverPartitions(draft)
-        self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {entry}")
+
+    def _add_partitions(self, entry: str, name: str, definition: Definition) -> None:
+        folders = dict.fromkeys(self.periods_in(name, definition.folder), definition.folder) | definition.rewritten
+        clauses = []
+        for period, folder in sorted(folders.items()):
+            partition = f"{definition.layout.grain}={period}"
+            clauses.append(f"PARTITION ({partition}) LOCATION {_quoted(self.path(name, f'{folder}/{partition}'))}")
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {entry} ADD {' '.join(clauses)}")
+
+    def _notes(self, definition: Definition) -> str:
+        fingerprint = f"'{FINGERPRINT_PROPERTY}' = '{self._fingerprint(definition)}'"
+        return f"COMMENT {_quoted(definition.description)} TBLPROPERTIES ({fingerprint})"
 
 
 def _quoted(text: str) -> str:

@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def new_edition() -> str:
+    """The name for a folder that supersedes an earlier one. Names sort by age and are never used twice."""
+    return f"v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:12]}"
+
+
+def is_edition(name: str) -> bool:
+    """Whether ``new_edition`` gave this name."""
+    return re.fullmatch(r"v\d{8}T\d{6}_[0-9a-f]{12}", name) is not None
+
+
 class Files:
     """Lists folders, and reads and writes small text files."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from dataclasses import dataclass
 
@@ -11,38 +12,49 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_day
 
 PERIODS_PER_DECADE = {"year": 10, "month": 120, "day": 3653}
+SMALL_TABLE_BYTES = 1 << 30
 PERIOD_BYTES = 8 << 30
 FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per UTC ``grain``, such as ``month=202504``, whose locations are dealt over files.
+    """One partition per UTC ``grain``, such as ``month=202504``, whose locations are dealt over files.
 
-    A period is what a change has to rewrite, so larger tables want a finer grain.
+    A period is what a change has to rewrite, so larger tables want a finer grain. Without a grain the
+    table is not partitioned, which spares small tables a shuffle and many tiny files.
     """
 
-    grain: str = "month"
+    grain: str | None = "month"
     files_per_period: int = 1
 
     def __post_init__(self) -> None:
-        if self.grain not in PERIODS_PER_DECADE:
+        if self.grain is not None and self.grain not in PERIODS_PER_DECADE:
             raise ValueError(f"grain must be one of {', '.join(PERIODS_PER_DECADE)}, not {self.grain!r}")
 
     @classmethod
     def for_size(cls, size: int) -> Layout:
         """The coarsest layout that keeps periods small for ``size`` bytes spread over a decade."""
+        if size <= SMALL_TABLE_BYTES:
+            return UNPARTITIONED
         fitting = (grain for grain, periods in PERIODS_PER_DECADE.items() if size / periods <= PERIOD_BYTES)
         grain = next(fitting, "day")
-        return cls(grain, max(1, math.ceil(size / PERIODS_PER_DECADE[grain] / FILE_BYTES)))
+        return cls(grain, math.ceil(size / PERIODS_PER_DECADE[grain] / FILE_BYTES))
 
     def period(self, instant: str) -> Column:
         """The period of a timestamp as the number yyyy, yyyyMM or yyyyMMdd; 0 for null."""
         day = utc_day(instant)
-        year = F.year(day)
-        month = year * 100 + F.month(day)
-        numbers = {"year": year, "month": month, "day": month * 100 + F.dayofmonth(day)}
-        return F.coalesce(numbers[self.grain], F.lit(0))
+        number = F.year(day)
+        if self.grain != "year":
+            number = number * 100 + F.month(day)
+        if self.grain == "day":
+            number = number * 100 + F.dayofmonth(day)
+        return F.coalesce(number, F.lit(0))
+
+    def period_of_day(self, day: dt.date) -> int:
+        """The ``period`` that a UTC day falls into."""
+        month = day.year * 100 + day.month
+        return {"year": day.year, "month": month, "day": month * 100 + day.day}[self.grain]
 
     def distribute(self, rows: DataFrame, instant: str) -> DataFrame:
         """Add the period column and bring together the rows of each file.
@@ -52,3 +64,6 @@ class Layout:
         share = F.pmod(F.hash("location_id"), F.lit(self.files_per_period))
         placed = rows.withColumns({self.grain: self.period(instant), "_share": share})
         return placed.hint("rebalance", self.grain, "_share").drop("_share")
+
+
+UNPARTITIONED = Layout(grain=None)

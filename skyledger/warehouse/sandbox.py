@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import SparkSession
 
 from skyledger.operators.reuse import scratch_folder
@@ -31,5 +29,5 @@ def sandbox(
     for table in mount:
         target.mount(table, input_path(data_dir, table))
     for table in copy:
-        target.replace(dataclasses.replace(table, dated_by=None), read_input(spark, data_dir, table))
+        target.replace(table, read_input(spark, data_dir, table))
     return target

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import within_days
 from skyledger.schemas import Table, to_ddl
 from skyledger.session import tune
 from skyledger.warehouse.catalog import Catalog, Definition, checked_name
-from skyledger.warehouse.layout import Layout
+from skyledger.warehouse.files import is_edition, new_edition
+from skyledger.warehouse.layout import UNPARTITIONED, Layout
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +25,9 @@ WHOLE_TABLE = 0
 class Target:
     """An environment such as dev or prod: Parquet tables under ``<root>/<name>``, and views over them.
 
-    SQL finds them in the database ``weather_<name>``. A job that stops midway never costs stored rows:
-
-    * ``replace`` writes to the spare one of a table's two folders and then switches over;
-    * ``replace_periods`` writes to a journal first, and the next job finishes an interrupted copy.
+    SQL finds them in the database ``weather_<name>``. Rows that replace others are written to a new folder,
+    and only then is the table, or the partition, pointed at it. So a job that stops midway costs no stored
+    rows, and queries that are running keep their files. Nothing is deleted: see ``superseded_folders``.
 
     ``layout`` applies to the dated tables that get replaced; without it they keep the layout they have.
     One job at a time may write to a table.
@@ -43,41 +45,54 @@ class Target:
         self.name = checked_name(name)
         self.layout = layout
         self.catalog = Catalog(spark, f"{str(root).rstrip('/')}/{name}", database or f"weather_{name}")
-        for table, definition in self.catalog.attach().items():
-            if definition.pending:
-                self._apply_journal(table, definition)
+        self.catalog.attach()
 
     def exists(self, table: Table) -> bool:
         """Whether the target has a table or view of this name."""
         return self.catalog.get(table.name) is not None
 
+    def table(self, name: str) -> Table:
+        """The table or view ``name`` as it is now, columns added since included."""
+        definition = self._definition(name)
+        return Table(name, definition.columns, definition.description, definition.dated_by)
+
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
-        """Read a table or view by name. With ``periods``, only those folders of a dated table are read."""
-        definition = self._definition(table)
+        """Read a table or view by name. With ``periods``, only those partitions of a dated table are read."""
+        grain = self._definition(table.name).layout.grain
         rows = self.spark.table(self.catalog.qualified(table.name))
-        if not definition.layout:
+        if not grain:
             return rows
         if periods is not None:
-            rows = rows.where(F.col(definition.layout.grain).isin(sorted(periods)))
-        return rows.drop(definition.layout.grain)
+            rows = rows.where(f"{grain} IN ({', '.join(map(str, sorted(periods)))})" if periods else "false")
+        return rows.drop(grain)
+
+    def read_days(self, table: Table, start: dt.date, end: dt.date) -> DataFrame:
+        """Read an inclusive range of UTC days from an hourly table. Other partitions are not listed."""
+        layout = self._definition(table.name).layout
+        rows = self.spark.table(self.catalog.qualified(table.name)).where(within_days("date", start, end))
+        if not layout.grain:
+            return rows
+        in_range = F.col(layout.grain).between(layout.period_of_day(start), layout.period_of_day(end))
+        return rows.where(in_range).drop(layout.grain)
 
     def periods_of(self, table: Table, rows: DataFrame) -> set[int]:
-        """The periods of ``table`` that ``rows`` fall into. The calendar bounds their number.
+        """The partitions of ``table`` that ``rows`` fall into. The calendar bounds their number.
 
-        A table without a layout is the single period ``WHOLE_TABLE``.
+        A table without partitions is the single period ``WHOLE_TABLE``, whatever the rows.
         """
-        definition = self._definition(table)
-        if not definition.layout:
-            return set() if rows.isEmpty() else {WHOLE_TABLE}
+        definition = self._definition(table.name)
+        if not definition.layout.grain:
+            return {WHOLE_TABLE}
         return set(rows.agg(F.collect_set(definition.layout.period(definition.dated_by))).first()[0])
 
     def mount(self, table: Table, path: str) -> None:
         """Show Parquet files from outside the target as a read-only table, without copying them."""
-        self.catalog.put(table.name, Definition(table.columns, mounted=self.catalog.files.qualified(path)))
+        mounted = self.catalog.files.qualified(path)
+        self.catalog.put(table.name, Definition(table.columns, table.description, mounted=mounted))
 
-    def publish_view(self, name: str, query: str) -> None:
+    def publish_view(self, view: Table, query: str, properties: dict[str, str]) -> None:
         """Create or replace a view. ``{database}`` in the query stands for the target's database."""
-        self.catalog.put(name, Definition(view=query))
+        self.catalog.put(view.name, Definition(view.columns, view.description, view=query, properties=properties))
 
     def create_empty(self, table: Table) -> None:
         """Create ``table`` without rows, replacing an older one."""
@@ -85,52 +100,49 @@ class Target:
 
     def replace(self, table: Table, rows: DataFrame, layout: Layout | None = None) -> int:
         """Create or replace ``table`` and return its row count. ``rows`` may be read from it."""
-        old = self._writable(table) if self.exists(table) else Definition()
-        new = Definition(
+        former = self._writable(table).layout if self.exists(table) else Layout()
+        definition = Definition(
             table.columns,
-            slot="b" if old.slot == "a" else "a",
+            table.description,
+            folder=new_edition(),
             dated_by=table.dated_by,
-            layout=(layout or self.layout or old.layout or Layout()) if table.dated_by else None,
-            properties=old.properties,
+            layout=(layout or self.layout or former) if table.dated_by else UNPARTITIONED,
         )
-        count = _write(_conform(rows, table, new), new, self.catalog.path(table.name, new.slot), "overwrite")
-        self.catalog.put(table.name, new)
+        count = self._write(table, definition, rows, definition.folder)
+        self.catalog.put(table.name, definition)
         log.info("%s: replaced %s with %d rows", self.name, table.name, count)
         return count
 
+    def replace_periods(self, table: Table, periods: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` the content of ``periods``, all at once, and keep the others. ``rows`` may read them."""
+        definition, folder = self._writable(table), new_edition()
+        count = self._write(table, definition, rows, folder)
+        if not definition.layout.grain:
+            changed = dataclasses.replace(definition, folder=folder)
+        elif strays := self.catalog.periods_in(table.name, folder) - set(periods):
+            raise ValueError(f"rows for {table.name} fall into periods that are not replaced: {sorted(strays)}")
+        else:
+            changed = dataclasses.replace(definition, rewritten=definition.rewritten | dict.fromkeys(periods, folder))
+        self.catalog.put(table.name, changed)
+        log.info("%s: rewrote %d periods of %s with %d rows", self.name, len(periods), table.name, count)
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` under the table's schema, creating the table if absent; return their number."""
         if not self.exists(table):
             return self.replace(table, rows)
-        definition = self._writable(table)
-        live = self.catalog.path(table.name, definition.slot)
-        count = _write(_conform(rows, table, definition), definition, live, "append")
-        self.refresh(table)
-        log.info("%s: appended %d rows to %s", self.name, count, table.name)
-        return count
+        entry, written = self.catalog.qualified(table.name), Observation()
+        _arrange(rows, table, self._writable(table), written).write.insertInto(entry)
+        # A stream's batch belongs to a session of its own, whose writes this session does not hear of.
+        self.spark.catalog.refreshTable(entry)
+        log.info("%s: appended %d rows to %s", self.name, written.get["rows"], table.name)
+        return written.get["rows"]
 
     def refresh(self, table: Table) -> None:
         """Make the catalog see all files of ``table``, also those of an append that stopped midway."""
-        if self._definition(table).layout:
+        if self._definition(table.name).layout.grain:
             self.spark.catalog.recoverPartitions(self.catalog.qualified(table.name))
         self.spark.catalog.refreshTable(self.catalog.qualified(table.name))
 
-    def replace_periods(self, table: Table, periods: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``periods`` and keep all other periods. ``rows`` may read them."""
-        definition = self._writable(table)
-        rows = _conform(rows, table, definition)
-        stored = self._periods_in(table.name, definition.slot) if definition.layout else {WHOLE_TABLE}
-        untouched = stored - set(periods)
-        if len(untouched) <= len(periods):
-            # Writing everything once is cheaper than taking half of it or more through the journal.
-            whole = rows.unionByName(self.read(table, untouched)) if untouched else rows
-            self.replace(Table(table.name, definition.columns, definition.dated_by), whole, definition.layout)
-            return
-        _write(rows, definition, self.catalog.path(table.name, "journal"), "overwrite")
-        definition = dataclasses.replace(definition, pending=sorted(periods))
-        self.catalog.put(table.name, definition)
-        self._apply_journal(table.name, definition)
-
     def add_columns(self, table: Table, columns: dict[str, str]) -> None:
         """Add those of ``columns`` that the table lacks. No file is rewritten; old rows read as null."""
         definition = self._writable(table)
@@ -139,8 +151,8 @@ class Target:
             self.catalog.put(table.name, dataclasses.replace(definition, columns=definition.columns | added))
 
     def get_property(self, table: Table, key: str) -> str | None:
-        """A note that ``set_property`` left on the table."""
-        return self._definition(table).properties.get(key)
+        """A note that was left on a table or view since it was last replaced."""
+        return self._definition(table.name).properties.get(key)
 
     def set_property(self, table: Table, key: str, value: str) -> None:
         """Keep a note with the table, such as how far it has been brought up to date."""
@@ -148,32 +160,35 @@ class Target:
         properties = definition.properties | {key: value}
         self.catalog.put(table.name, dataclasses.replace(definition, properties=properties))
 
-    def _definition(self, table: Table) -> Definition:
-        definition = self.catalog.get(table.name)
+    def superseded_folders(self, table: Table) -> list[str]:
+        """The folders that ``table`` no longer reads. They may be deleted while no job or query is running."""
+        definition = self._definition(table.name)
+        superseded = []
+        for folder in filter(is_edition, self.catalog.files.children(self.catalog.path(table.name, ""))):
+            if folder != definition.folder and folder not in definition.rewritten.values():
+                superseded.append(folder)
+                continue
+            for period in sorted(self.catalog.periods_in(table.name, folder)):
+                if definition.rewritten.get(period, definition.folder) != folder:
+                    superseded.append(f"{folder}/{definition.layout.grain}={period}")
+        return [self.catalog.path(table.name, folder) for folder in superseded]
+
+    def _definition(self, name: str) -> Definition:
+        definition = self.catalog.get(name)
         if definition is None:
-            raise LookupError(f"target {self.name} has no table or view {table.name}")
-        return self._apply_journal(table.name, definition) if definition.pending else definition
+            raise LookupError(f"target {self.name} has no table or view {name}")
+        return definition
 
     def _writable(self, table: Table) -> Definition:
-        definition = self._definition(table)
-        if not definition.slot:
+        definition = self._definition(table.name)
+        if not definition.folder:
             raise PermissionError(f"{table.name} is read-only in target {self.name}")
         return definition
 
-    def _periods_in(self, name: str, part: str) -> set[int]:
-        folders = self.catalog.files.children(self.catalog.path(name, part))
-        return {int(folder.partition("=")[2]) for folder in folders if "=" in folder}
-
-    def _apply_journal(self, name: str, definition: Definition) -> Definition:
-        grain, live = definition.layout.grain, self.catalog.path(name, definition.slot)
-        journal = self.spark.read.schema(definition.ddl).parquet(self.catalog.path(name, "journal"))
-        journal.write.option("partitionOverwriteMode", "dynamic").parquet(live, "overwrite", grain)
-        for emptied in set(definition.pending) - self._periods_in(name, "journal"):
-            no_rows(self.spark, definition.columns).write.parquet(f"{live}/{grain}={emptied}", "overwrite")
-        log.info("%s: rewrote %d periods of %s", self.name, len(definition.pending), name)
-        definition = dataclasses.replace(definition, pending=[])
-        self.catalog.put(name, definition)
-        return definition
+    def _write(self, table: Table, definition: Definition, rows: DataFrame, folder: str) -> int:
+        path, written = self.catalog.path(table.name, folder), Observation()
+        _arrange(rows, table, definition, written).write.parquet(path, partitionBy=definition.layout.grain)
+        return written.get["rows"]
 
 
 def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
@@ -181,6 +196,16 @@ def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{to_ddl(columns)}>>")))
 
 
+def _arrange(rows: DataFrame, table: Table, definition: Definition, written: Observation) -> DataFrame:
+    """``rows`` in the stored schema and layout. ``written`` counts them on their way to the files."""
+    rows, layout = _conform(rows, table, definition), definition.layout
+    count = F.count("*").alias("rows")
+    if not layout.grain:
+        return rows.observe(written, count)
+    distributed = layout.distribute(rows, definition.dated_by).observe(written, count)
+    return distributed.sortWithinPartitions(layout.grain, "location_id", definition.dated_by)
+
+
 def _conform(rows: DataFrame, table: Table, definition: Definition) -> DataFrame:
     """Cast ``rows`` to the stored schema. Optional columns and those added later may be missing."""
     present = set(rows.columns)
@@ -191,15 +216,3 @@ def _conform(rows: DataFrame, table: Table, definition: Definition) -> DataFrame
     return rows.selectExpr(
         *(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in definition.columns.items())
     )
-
-
-def _write(rows: DataFrame, definition: Definition, path: str, mode: str) -> int:
-    """Write ``rows`` in the definition's layout and count them on the way."""
-    layout, written = definition.layout, Observation()
-    if layout:
-        rows = layout.distribute(rows, definition.dated_by)
-    rows = rows.observe(written, F.count("*").alias("rows"))
-    if layout:
-        rows = rows.sortWithinPartitions(layout.grain, "location_id", definition.dated_by)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, layout and layout.grain)
-    return written.get["rows"]

@@ -16,11 +16,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import schemas
-from skyledger.schemas import MEASURES, Table
+from skyledger.schemas import INPUT_TABLES, MEASURES, Table
 from skyledger.specs import spec_sql
 
-INPUT_TABLES = [value for value in vars(schemas).values() if isinstance(value, Table)]
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

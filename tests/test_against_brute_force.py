@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.climate.storms import storm_systems
 from skyledger.jobs.exports import hourly_json_export
-from skyledger.plans.staging import RAW_NAMES
+from skyledger.plans.tables import RAW_NAMES
 from skyledger.quality.profile import approx_coverage_counts
 from skyledger.reports.periods import approx_temperature_quantiles
 from skyledger.schemas import MEASURES

@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from skyledger.cli import COMMANDS, main
-from skyledger.plans.models import FACT
+from skyledger.plans.tables import FACT
 from skyledger.sources.extracts import HEADER
 from skyledger.warehouse.target import Target
 from tests.support import answer_body, assert_same_result, spec_result

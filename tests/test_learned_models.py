@@ -21,7 +21,17 @@ from skyledger.functions.times import midnight
 from skyledger.functions.weather import CONDITIONS
 from skyledger.plans.staging import clean_readings, load_readings
 from skyledger.schemas import WEATHER_DATA
-from tests.support import assert_same_result, assert_same_rows, at, frame, in_order, raw_row, rows_of, spec_result, to_arrow
+from tests.support import (
+    assert_same_result,
+    assert_same_rows,
+    at,
+    frame,
+    in_order,
+    raw_row,
+    rows_of,
+    spec_result,
+    to_arrow,
+)
 
 CUTOFF = at("2024-01-01")
 KEY = ["location_id", "date"]

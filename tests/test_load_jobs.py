@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from skyledger.jobs.backfill import BACKFILL_END, BACKFILL_START, SERIES_REJECTS, run_backfill
 from skyledger.jobs.daily import FINISHED_DAYS, RESPONSE_REJECTS, catch_up, due_day, outstanding_days, run_daily
 from skyledger.jobs.direct import DIRECT_HOURS, DIRECT_REJECTS, load_direct
-from skyledger.jobs.exports import CSV_REJECTS_FOLDER, export_csv
+from skyledger.jobs.exports import export_csv
 from skyledger.jobs.extract_load import EXTRACT_ROWS, LINE_REJECTS, load_extracts
 from skyledger.jobs.first_setup import set_up
 from skyledger.jobs.report import LoadReport
 from skyledger.jobs.seed import load_code_list
-from skyledger.plans.models import FACT, MONTHLY
-from skyledger.plans.staging import RAW
+from skyledger.plans.tables import FACT, MONTHLY, RAW
 from skyledger.schemas import (
     API_RESPONSES,
     ARCHIVE_SERIES,
@@ -31,16 +30,7 @@ from skyledger.sources.responses import check_daily_responses, hourly_rows
 from skyledger.warehouse.catalog import Catalog
 from skyledger.warehouse.target import Target
 from tests.awkward import LINES
-from tests.support import (
-    NAN,
-    assert_same_result,
-    frame,
-    response_row,
-    rows_of,
-    series_row,
-    spec_result,
-    stopped_at,
-)
+from tests.support import NAN, assert_same_result, frame, response_row, rows_of, series_row, spec_result, stopped_at
 
 RUN_DATE = dt.date(2025, 4, 9)
 

@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import midnight
-from skyledger.jobs.incremental import MERGED_UNTIL, merge_fact, refresh_monthly
+from skyledger.jobs.incremental import merge_fact, refresh_monthly
 from skyledger.jobs.migration import add_extra_fields
 from skyledger.jobs.promotion import TIGHTER_BOUNDS, compare_monthly
 from skyledger.jobs.raw_upkeep import check_and_clean, compact_raw, delete_outliers, reload_ranges
 from skyledger.jobs.seed import load_code_list
 from skyledger.plans import models
-from skyledger.plans.models import CODE_DIMENSION, FACT, MONTHLY, build_models
-from skyledger.plans.staging import RAW, RAW_NAMES, STAGING, clean_readings, load_readings
+from skyledger.plans.models import MERGED_UNTIL, build_models
+from skyledger.plans.staging import clean_readings, load_readings
 from skyledger.plans.star import DATE_DIMENSION, build_star
+from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTHLY, RAW, RAW_NAMES, STAGING
 from skyledger.schemas import ARCHIVE_SERIES, HOUR_KEY, LOCATIONS, WEATHER_DATA, WEATHER_EXTRAS
 from skyledger.sources.code_list import standard_code_list
 from skyledger.warehouse.catalog import Catalog

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import HOUR, elapsed
 from skyledger.operators.components import connected_components
 from skyledger.operators.dedupe import keep_greatest
-from skyledger.operators.joins import fits_broadcast, join_lookup
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.quantiles import quantile_of_large_groups
 from skyledger.operators.ranges import totals_over_ranges
 from skyledger.operators.regression import Binned, fit_log_odds, fit_ridge
 from skyledger.operators.reuse import materialise, scratch_folder
+from skyledger.operators.sizes import crowded_keys, fits_broadcast
 from skyledger.operators.timeblocks import TimeBlocks, with_previous_time
-from skyledger.operators.versions import has_crowded_key, versions
+from skyledger.operators.versions import versions
 from skyledger.schemas import WEATHER_DATA
 from tests.support import assert_same_result, assert_same_rows, at, frame, raw_row, rows_of
 
@@ -92,8 +93,8 @@ def test_versions_of_a_crowded_key_equal_the_plain_ones(spark):
 
 def test_crowded_keys_are_noticed(spark):
     rows = spark.range(90_000).select(F.greatest(F.col("id") - 30_000, F.lit(0)).alias("key"))
-    assert has_crowded_key(rows, ["key"], limit=10_000)
-    assert not has_crowded_key(rows, ["key"], limit=90_000)
+    assert rows_of(crowded_keys(rows, ["key"], limit=10_000)) == [(0,)]
+    assert rows_of(crowded_keys(rows, ["key"], limit=90_000)) == []
 
 
 @pytest.mark.parametrize("fraction", [0.0, 0.1, 0.5, 1.0])

@@ -11,12 +11,7 @@ from skyledger.schemas import API_RESPONSES, ARCHIVE_SERIES, CODE_LOOKUP, DIRECT
 from skyledger.sources.code_list import read_code_list, write_code_list
 from skyledger.sources.database import Database
 from skyledger.sources.extracts import HEADER, check_lines, read_extract_files
-from skyledger.sources.responses import (
-    check_daily_responses,
-    check_direct_responses,
-    hourly_rows,
-    read_answer_files,
-)
+from skyledger.sources.responses import check_daily_responses, check_direct_responses, hourly_rows, read_answer_files
 from skyledger.sources.series import expand_series, sound_series
 from tests.awkward import CODES, ENVELOPES, LINES
 from tests.support import answer_body, at, envelope, frame, in_order, raw_row, response_row, rows_of, series_row

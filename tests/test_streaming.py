@@ -6,8 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.jobs.daily import RESPONSE_REJECTS
-from skyledger.plans.models import MONTHLY
-from skyledger.plans.staging import RAW
+from skyledger.plans.tables import MONTHLY, RAW
 from skyledger.schemas import API_RESPONSES, WEATHER_DATA, WEATHER_EXTRAS
 from skyledger.streaming import alerts, frost, landing, monitor, readings
 from tests.support import Stopped, arrow_table, assert_same_result, at, raw_row, rows_of, spec_result

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.staging import RAW, STAGING, StagingRules, publish_staging
+from skyledger.plans.staging import StagingRules, publish_staging
+from skyledger.plans.tables import RAW, STAGING
 from skyledger.schemas import HOUR_KEY, WEATHER_DATA, Table
 from skyledger.warehouse.catalog import Catalog
 from skyledger.warehouse.changes import append_missing, upsert
