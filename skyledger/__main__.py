@@ -1,6 +1,6 @@
 """Entry point for ``python -m skyledger`` and ``spark-submit``."""
 
-from skyledger.cli import main
+from skyledger.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -41,7 +41,7 @@ def episodes(readings: DataFrame) -> DataFrame:
 def yearly_peaks(readings: DataFrame, spans: Sequence[int] = (1, 6, 24)) -> DataFrame:
     """Per location, UTC year and span in hours, the most precipitation in that span and when it first ended."""
     blocks = TimeBlocks(hours_before=max(spans))
-    sums = {f"sum_{span}": F.sum("precipitation").over(blocks.trailing(span)) for span in spans}
+    sums = {f"sum_{span}": F.sum("precipitation").over(blocks.trailing(span).frame) for span in spans}
 
     def peak(span: int) -> Column:
         # Equal amounts must tie whatever order they were added in. Most are 0 and need no rounding.

@@ -32,7 +32,7 @@ def with_latest_wind(readings: DataFrame, winds: DataFrame, max_age_hours: int =
     blocks = TimeBlocks(hours_before=max_age_hours)
     speeds = winds.where(F.col("wind_speed_10m") >= 0).select(*HOUR_KEY, "wind_speed_10m")
     merged = readings.select(*HOUR_KEY, "temperature").unionByName(speeds, allowMissingColumns=True)
-    latest = F.last("wind_speed_10m", ignorenulls=True).over(blocks.between(max_age_hours, 0))
+    latest = F.last("wind_speed_10m", ignorenulls=True).over(blocks.between(max_age_hours, 0).frame)
     return blocks.annotate(merged, wind_speed_10m=latest).select(*merged.columns).dropna()
 
 

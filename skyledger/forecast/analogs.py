@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, midnight, slot_start, utc_day
+from skyledger.functions.times import midnight
+from skyledger.operators.courses import day_courses
 from skyledger.operators.similar import CourseSearch
 from skyledger.plans.staging import DEFAULT_RULES, load_readings
 from skyledger.sources.landed import Inputs
@@ -15,17 +16,10 @@ from skyledger.sources.landed import Inputs
 DAY_SEARCH = CourseSearch(length=24, limit=DEFAULT_RULES.max_temperature)
 
 
-def day_courses(readings: DataFrame) -> DataFrame:
-    """The 24 temperatures, as the array ``course``, of each location's UTC days that have every full hour."""
-    on_the_hour = readings.where(F.col("date") == slot_start("date", HOUR))
-    by_day = on_the_hour.withColumn("day", utc_day("date")).repartition("location_id", "day")
-    course = F.sort_array(F.collect_list(F.struct("date", "temperature")))["temperature"]
-    return by_day.groupBy("location_id", "day").agg(course.alias("course")).where(F.array_size("course") == 24)
-
-
 def find_analogs(readings: DataFrame, day: dt.date, count: int = 5, search: CourseSearch = DAY_SEARCH) -> DataFrame:
     """For each location's course on ``day``, about the ``count`` nearest earlier courses of any location."""
-    courses = day_courses(readings.where(F.col("date") < midnight(day + dt.timedelta(days=1)))).select(
+    days = day_courses(readings.where(F.col("date") < midnight(day + dt.timedelta(days=1))), "temperature")
+    courses = days.where(F.col("hours") == 24).select(
         F.struct("location_id", "day").alias("id"), "course", (F.col("day") == day).alias("is_query")
     )
     return search.nearest(courses, count).select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.forecast.temperature import TRAIN_UNTIL
+from skyledger.functions.weather import wet_share
 from skyledger.operators.regression import Binned, fit_log_odds
 from skyledger.operators.timeblocks import TimeBlocks
 from skyledger.plans.staging import load_readings
@@ -28,7 +29,7 @@ def precipitation_cases(readings: DataFrame) -> DataFrame:
         known_humidity=blocks.earlier("humidity", LEAD_HOURS),
         amount_before=blocks.earlier("precipitation", LEAD_HOURS + 1),
         humidity_before=blocks.earlier("humidity", LEAD_HOURS + 1),
-        wet_lately=F.avg((F.col("precipitation") > 0).cast("int")).over(blocks.between(MEMORY_HOURS, LEAD_HOURS + 1)),
+        wet_lately=wet_share(F.col("precipitation")).over(blocks.between(MEMORY_HOURS, LEAD_HOURS + 1).frame),
     )
     cases = known.where(F.col("precipitation").isNotNull() & F.col("known_temperature").isNotNull())
     return cases.withColumn("wet", F.col("precipitation") > 0)

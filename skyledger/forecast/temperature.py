@@ -35,8 +35,8 @@ def forecast_cases(readings: DataFrame) -> DataFrame:
         known_humidity=blocks.earlier("humidity", LEAD_HOURS),
         hour_before=blocks.earlier("temperature", LEAD_HOURS + 1),
         day_before=blocks.earlier("temperature", LEAD_HOURS + 24),
-        last_day=F.avg("temperature").over(blocks.between(LEAD_HOURS + 23, LEAD_HOURS)),
-        earlier_days=F.avg("temperature").over(blocks.between(MEMORY_HOURS - 1, LEAD_HOURS + 24)),
+        last_day=blocks.between(LEAD_HOURS + 23, LEAD_HOURS).mean("temperature"),
+        earlier_days=blocks.between(MEMORY_HOURS - 1, LEAD_HOURS + 24).mean("temperature"),
     ).where(F.col("baseline").isNotNull())
     features = (F.coalesce(value, F.lit(0.0)).alias(name) for name, value in _features().items())
     return known.select(*HOUR_KEY, F.col("temperature").alias("actual"), "baseline", *features)

@@ -58,7 +58,7 @@ def rank_days(days: DataFrame) -> DataFrame:
     """
     names = list(PRIOR_SPREAD)
     weighed = _with_departures(days).withColumn("covariance", _covariance())
-    weighed = weighed.withColumn("weights", solve("covariance", "departures"))
+    weighed = weighed.withColumn("weights", solve("covariance", "departures", regular=True))
     shares = F.zip_with("departures", "weights", lambda departure, weight: departure * weight)
     squared = F.greatest(add_up(F.col("shares")[index] for index in range(len(names))), F.lit(0.0))
     measured = add_up(F.col(name).isNotNull().cast("int") for name in names)

@@ -1,6 +1,6 @@
 """Geometry on a spherical Earth.
 
-Grids are laid over three-dimensional positions, where the poles and longitude 180 need no special care.
+Places are handled as three-dimensional positions, where the poles and longitude 180 need no special care.
 """
 
 from __future__ import annotations
@@ -36,29 +36,3 @@ def great_circle_km(one: Column, other: Column) -> Column:
 def chord_km(surface_km: float) -> float:
     """The straight-line distance between two places ``surface_km`` apart along the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)
-
-
-def grid_cell(place: Column, side_km: Column | float) -> Column:
-    """The cube of the grid with the given side that holds ``place``."""
-    return F.struct(*(F.floor(place[axis] / side_km).alias(axis) for axis in AXES))
-
-
-def grid_cells_near(place: Column, side_km: Column | float, reach_km: Column | float) -> Column:
-    """The cubes of the grid that may hold a place within ``reach_km`` of ``place``."""
-
-    def steps(axis: str) -> Column:
-        first, last = place[axis] - reach_km, place[axis] + reach_km
-        return F.sequence(F.floor(first / side_km), F.floor(last / side_km))
-
-    def may_hold_places(cell: Column) -> Column:
-        centre = {axis: (cell[axis] + 0.5) * side_km for axis in AXES}
-        gaps = (F.greatest(F.abs(centre[axis] - place[axis]) - side_km / 2, F.lit(0.0)) for axis in AXES)
-        height = F.sqrt(add_up(value**2 for value in centre.values())) - EARTH_RADIUS_KM
-        # No point of a cube is further from its centre than 0.87 sides.
-        return (F.abs(height) <= 0.87 * side_km) & (add_up(gap**2 for gap in gaps) <= reach_km**2)
-
-    def pillar(x: Column, y: Column) -> Column:
-        cells = F.transform(steps("z"), lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
-        return F.filter(cells, may_hold_places)
-
-    return F.flatten(F.transform(steps("x"), lambda x: F.flatten(F.transform(steps("y"), lambda y: pillar(x, y)))))

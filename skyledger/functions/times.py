@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import floor_div
@@ -63,6 +63,12 @@ def midnight(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
 
 
+def aggregate_instant(rows: DataFrame, aggregate: Column) -> dt.datetime | None:
+    """Compute one timestamp from ``rows``. A collected timestamp would come back in the machine's local time."""
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return None if micros is None else midnight(dt.date(1970, 1, 1)) + dt.timedelta(microseconds=micros)
+
+
 def within_days(column: str, start: dt.date, end: dt.date) -> Column:
     """Whether a timestamp lies in an inclusive range of UTC days, in a form that reaches the scan."""
     return (F.col(column) >= midnight(start)) & (F.col(column) < midnight(end + dt.timedelta(days=1)))

@@ -8,6 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import aggregate_instant
+from skyledger.jobs.incremental import update_models
 from skyledger.jobs.report import LoadReport
 from skyledger.operators.reuse import cached
 from skyledger.plans.models import build_models
@@ -63,17 +65,30 @@ def load_responses(target: Target, responses: DataFrame) -> LoadReport:
         return store_responses(target, checked)
 
 
-def run_daily(target: Target, responses: DataFrame, run_date: dt.date, lag_days: int = LAG_DAYS) -> LoadReport:
-    """The scheduled job: load the day that is due, then rebuild all models. A failed load stops it."""
+def run_daily(
+    target: Target, responses: DataFrame, run_date: dt.date, lag_days: int = LAG_DAYS, incremental: bool = False
+) -> LoadReport:
+    """The scheduled job: load the day that is due, then rebuild all models. A failed load stops it.
+
+    With ``incremental``, models that exist are brought up to date instead, which gives the same rows and is
+    the choice for a large target.
+    """
     day = due_day(run_date, lag_days)
-    report = load_responses(target, responses.where(F.col("search_day") == day))
+    due = responses.where(F.col("search_day") == day)
+    report = load_responses(target, due)
     log.info("%s: appended %d rows, quarantined %d answers", day, report.loaded, report.quarantined)
-    build_models(target)
+    if incremental and target.exists(MONTHLY):
+        update_models(target, since=aggregate_instant(due, F.min("fetched_at")))
+    else:
+        build_models(target)
     return report
 
 
 def outstanding_days(target: Target, responses: DataFrame) -> list[dt.date]:
-    """The days, oldest first, that are not finished or for which more answers have landed since."""
+    """The days, oldest first, that are not finished or for which more answers have landed since.
+
+    The calendar bounds their number.
+    """
     days = _answers_per_day(responses)
     if target.exists(FINISHED_DAYS):
         days = days.join(target.read(FINISHED_DAYS), list(FINISHED_DAYS.columns), "anti")

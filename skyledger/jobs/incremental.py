@@ -2,7 +2,8 @@
 
 Each table carries the property ``merged_until``: it reflects all raw rows ingested before that instant.
 The property moves only after the rows are stored, and storing them twice does no harm, so an interrupted
-update is simply run again. After loading rows with an older ``ingested_at``, pass ``since``.
+update is simply run again. After loading rows with an older ``ingested_at``, pass ``since``. Rows
+that were deleted from the raw table or moved in it go unnoticed; that takes a full build.
 """
 
 from __future__ import annotations
@@ -10,18 +11,19 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_start, midnight, month_start, utc_day
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import cached
 from skyledger.plans.models import (
-    MERGED_UNTIL,
     MONTHLY_INPUTS,
     build_code_dimension,
     describe_codes,
     end_of_ingestion,
+    merged_until,
+    record_merge,
     summarise_months,
 )
 from skyledger.plans.staging import clean_readings, staging_rules
@@ -34,6 +36,12 @@ from skyledger.warehouse.target import Target
 FIRST_BUILD_UNTIL = midnight(dt.date(2025, 4, 1))
 
 
+def update_models(target: Target, since: dt.datetime | None = None) -> None:
+    """Bring the fact and the monthly table up to date, at a cost that follows the new rows' periods."""
+    merge_fact(target, since)
+    refresh_monthly(target, since)
+
+
 def merge_fact(target: Target, since: dt.datetime | None = None, until: dt.datetime | None = None) -> None:
     """Merge the raw rows ingested since the last merge, and before ``until``, into the fact table.
 
@@ -48,7 +56,7 @@ def merge_fact(target: Target, since: dt.datetime | None = None, until: dt.datet
     def update(new_rows: DataFrame) -> None:
         # The new rows were ingested after all others, so their winners are the overall winners.
         target.add_columns(FACT, {"change": "string"})
-        upsert(target, FACT, facts(new_rows), HOUR_KEY, _mark_changes)
+        upsert(target, FACT, facts(new_rows), HOUR_KEY, _mark_change)
 
     _bring_up_to_date(target, FACT, facts, update, since, until)
 
@@ -96,11 +104,10 @@ def _bring_up_to_date(
 ) -> None:
     """Build ``table`` from the raw table, or hand the raw rows that it has not seen to ``update``."""
     raw, is_built = target.read(RAW), target.exists(table)
-    recorded = is_built and target.get_property(table, MERGED_UNTIL)
-    if is_built and (since or recorded):
-        raw = raw.where(F.col("ingested_at") >= (since or dt.datetime.fromisoformat(recorded)))
-    if until and recorded and until < dt.datetime.fromisoformat(recorded):
-        raise ValueError(f"{table.name} already holds rows ingested until {recorded}")
+    if recorded := is_built and merged_until(target, table):
+        if until and until < recorded:
+            raise ValueError(f"{table.name} already holds rows ingested until {recorded}")
+        raw = raw.where(F.col("ingested_at") >= min(since or recorded, recorded))
     until = until or end_of_ingestion(raw)
     if until:
         raw = raw.where(F.col("ingested_at") < until)
@@ -108,19 +115,13 @@ def _bring_up_to_date(
         target.replace(table, build(raw))
     elif until:
         update(raw)
-    if until:
-        target.set_property(table, MERGED_UNTIL, until.isoformat())
-
-
-def _mark_changes(stored: DataFrame, facts: DataFrame) -> DataFrame:
-    measures = F.struct(*STAGED_MEASURES)
-    before = stored.select(*HOUR_KEY, measures.alias("before"), "change")
-    change = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("change").isNull() & ~F.col("before").eqNullSafe(measures), "updated")
-        .otherwise(F.col("change"))
-    )
-    return facts.join(before, HOUR_KEY, "left").withColumn("change", change).drop("before")
+    record_merge(target, table, until)
+
+
+def _mark_change(stored: Column, arrived: Column) -> Column:
+    before, after = (F.struct(*(row[name] for name in STAGED_MEASURES)) for row in (stored, arrived))
+    change = F.when(stored.isNull(), "inserted").when(~before.eqNullSafe(after), "updated")
+    return arrived.withField("change", F.coalesce(stored["change"], change))
 
 
 def fact_incremental_merge(

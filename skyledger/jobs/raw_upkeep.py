@@ -12,6 +12,7 @@ from skyledger.functions.times import DAY, SECOND, slot, utc_year
 from skyledger.functions.values import floor_div, nan_to_null
 from skyledger.operators.dedupe import keep_greatest
 from skyledger.operators.reuse import cached
+from skyledger.operators.sizes import estimated_bytes
 from skyledger.plans.staging import DEFAULT_RULES, StagingRules
 from skyledger.plans.tables import RAW, RAW_LINEAGE
 from skyledger.quality.profile import completeness, ranked_temperatures
@@ -117,15 +118,16 @@ def reload_balance(before: DataFrame, inserted: DataFrame, after: DataFrame) ->
     )
 
 
-def compact_raw(target: Target, layout: Layout | None = None) -> int:
+def compact_raw(target: Target, grain: str = "year") -> int:
     """Rewrite the raw table with NaN as null and exact repeats kept once; return its row count.
 
-    The table is stored by year unless ``layout`` says otherwise. It stays as it was until the rewritten
+    The table is stored in large files, one partition per ``grain``. It stays as it was until the rewritten
     one is complete.
     """
-    rows = target.read(RAW).withColumns({name: nan_to_null(name) for name in MEASURES})
+    raw = target.read(RAW)
+    rows = raw.withColumns({name: nan_to_null(name) for name in MEASURES})
     once = keep_greatest(rows, list(WEATHER_DATA.columns), list(RAW_LINEAGE))
-    return target.replace(RAW, once, layout or Layout("year"))
+    return target.replace(RAW, once, Layout.by(grain, estimated_bytes(raw)))
 
 
 def compaction_balance(before: DataFrame, after: DataFrame) -> DataFrame:

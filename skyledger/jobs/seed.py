@@ -1,15 +1,16 @@
-"""Loading the code list."""
+"""Loading the two hand-kept lists: weather codes and locations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.dedupe import keep_greatest
 from skyledger.operators.reuse import scratch_folder
 from skyledger.plans.models import build_code_dimension
 from skyledger.plans.tables import CODE_DIMENSION
-from skyledger.schemas import CODE_LOOKUP
+from skyledger.schemas import CODE_LOOKUP, LOCATIONS
 from skyledger.sources.code_list import read_code_list, write_code_list
-from skyledger.sources.landed import read_input
+from skyledger.sources.landed import land, open_input, read_input
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
@@ -20,6 +21,13 @@ def load_code_list(target: Target, lookup: DataFrame) -> None:
     build_code_dimension(target)
 
 
+def add_locations(spark: SparkSession, path: str, data_dir: str) -> None:
+    """Add to the locations in ``data_dir`` those of a CSV file, with a header, whose ids are new."""
+    listed = spark.read.csv(path, LOCATIONS.ddl, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    new = listed.join(open_input(spark, data_dir, LOCATIONS), "location_id", "anti")
+    land(keep_greatest(new, ["location_id"], list(LOCATIONS.columns)), data_dir, LOCATIONS)
+
+
 def code_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the code list in ``data_dir`` as CSV, seed a sandbox from that, and return the dimension."""
     target, path = sandbox(spark, data_dir), scratch_folder(spark, "code_list")

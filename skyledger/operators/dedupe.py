@@ -1,4 +1,4 @@
-"""Choosing rows by rank."""
+"""Choosing among rows that stand for the same thing."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, slot
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.reuse import materialise
 from skyledger.operators.sizes import ROWS_PER_TASK, crowded_keys, estimated_bytes
 
 # Below this size a second shuffle costs less than the sample that it takes to avoid it.
@@ -60,3 +62,13 @@ def keep_greatest_in_stretches(
         stretched = stretched.where(~is_hot).unionByName(reduced)
     together = stretched.repartition(series, "_stretch")
     return keep_greatest(together, [series, "_stretch", time], precedence).drop("_stretch")
+
+
+def later_copies(rows: DataFrame, id_column: str, same: Sequence[str]) -> DataFrame:
+    """The rows that agree in the columns ``same`` with one of a lesser id, and the least as ``original_id``.
+
+    The least ids are aggregated and joined back, so a huge group of copies never meets in one task.
+    """
+    groups = rows.groupBy(*same).agg(F.min(id_column).alias("original_id"), F.count("*").alias("members"))
+    originals = materialise(groups.where(F.col("members") > 1).drop("members"), "originals")
+    return join_lookup(rows, originals, same, spread_by=id_column).where(F.col(id_column) != F.col("original_id"))

@@ -1,6 +1,6 @@
 """Exact nearest neighbours on the sphere, however densely the places cluster.
 
-Places are counted in grids whose cubes halve from 32 km to 1 m. The smallest cube that a place shares
+Places are counted in grids whose cubes halve down to a metre. The smallest cube that a place shares
 with enough others bounds the distance to its neighbours, so it searches only the nearby cubes of that
 size. Places at one spot search once, and only the first few of them can be anyone's neighbours.
 """
@@ -12,8 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import great_circle_km, grid_cell, grid_cells_near, position
+from skyledger.functions.geo import great_circle_km, position
 from skyledger.operators.dedupe import top_per_group
+from skyledger.operators.grid import grid_cell, with_cells_near
 
 # Distances count to the metre, so a place up to a metre further off may still tie.
 RESOLUTION_KM = 0.001
@@ -39,9 +40,9 @@ def nearest_neighbours(places: DataFrame, id_column: str, count: int, max_km: fl
         .withColumn("cell", grid_cell(F.col("there"), side))
     )
 
-    reach = side * math.sqrt(3) + 1.01 * RESOLUTION_KM
-    spots = _search_levels(gridded, enough, finest_level).withColumn("here", position())
-    probes = spots.withColumn("cell", F.explode(grid_cells_near(F.col("here"), side, reach)))
+    spots = _search_levels(gridded, enough, finest_level).withColumns({"here": position(), "side": side})
+    reach = F.col("side") * math.sqrt(3) + 1.01 * RESOLUTION_KM
+    probes = with_cells_near(spots, F.col("here"), F.col("side"), reach)
     pairs = probes.join(gridded.drop(*SPOT), ["level", "cell"]).select(*SPOT, "neighbour_id", _distance())
     order = ["distance_km", "neighbour_id"]
     nearest = top_per_group(pairs, SPOT, order, enough).where(F.col("distance_km") <= max_km).drop("place")

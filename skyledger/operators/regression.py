@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +22,22 @@ def cross_sums(left: Sequence[str], right: Sequence[str]) -> Column:
     return F.expr("array(" + ", ".join(f"sum({a} * {b})" for a in left for b in right) + ")")
 
 
-def solve(matrix: Column | str, vector: Column | str) -> Column:
-    """Per row, the solution of a symmetric linear system; the shortest one if there are several."""
+def solve(matrix: Column | str, vector: Column | str, regular: bool = False) -> Column:
+    """Per row, the solution of a symmetric linear system; the shortest one if there are several.
 
-    @F.pandas_udf("array<double>")
-    def solve_batch(matrices: pd.Series, vectors: pd.Series) -> pd.Series:
-        sides = np.stack(vectors)[:, :, None]
-        systems = np.stack(matrices).reshape(len(sides), sides.shape[1], -1)
-        return pd.Series(list((np.linalg.pinv(systems, hermitian=True) @ sides)[:, :, 0]))
+    Matrices that are known to be ``regular`` are solved many times faster.
+    """
+
+    def stacked(arrays: pa.Array) -> np.ndarray:
+        return arrays.flatten().to_numpy().reshape(len(arrays), -1, 1)
+
+    @F.arrow_udf("array<double>")
+    def solve_batch(matrices: pa.Array, vectors: pa.Array) -> pa.Array:
+        sides = stacked(vectors)
+        count, size, _ = sides.shape
+        systems = stacked(matrices).reshape(count, size, size)
+        solutions = np.linalg.solve(systems, sides) if regular else np.linalg.pinv(systems, hermitian=True) @ sides
+        return pa.ListArray.from_arrays(np.arange(count + 1) * size, solutions.ravel())
 
     return solve_batch(matrix, vector)
 

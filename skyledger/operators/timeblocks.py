@@ -17,6 +17,52 @@ from skyledger.functions.values import floor_div
 from skyledger.operators.totals import Total, over_parts, over_rows
 
 BLOCK_LENGTH = 64 * DAY
+# No real measure is this large.
+WILD_FROM = 2000.0
+
+
+@dataclass(frozen=True)
+class Span:
+    """The rows from ``oldest`` to ``newest`` microseconds before the present one, both included.
+
+    Spark goes through a sliding ``frame`` afresh for every row. ``count``, ``sum`` and ``mean`` subtract two
+    running totals instead, so a week costs no more than an hour. Like Spark's aggregates they skip nulls.
+    """
+
+    in_order: WindowSpec
+    oldest: int
+    newest: int
+
+    @property
+    def frame(self) -> WindowSpec:
+        """The span as a window frame, for any other aggregate."""
+        return self.in_order.rangeBetween(-self.oldest, -self.newest)
+
+    def count(self, name: str) -> Column:
+        """The number of values of a column."""
+        return F.count(name).over(self._until_end) - F.count(name).over(self._before_start)
+
+    def sum(self, name: str) -> Column:
+        """The sum of a column; null without values."""
+        # A wild value would swallow the digits of all later totals, so those are listed and added one by one.
+        value = F.col(name)
+        tame, wild = F.when(F.abs(value) < WILD_FROM, value), F.when(F.abs(value) >= WILD_FROM, value)
+        at_end, at_start = (F.zeroifnull(F.sum(tame).over(rows)) for rows in (self._until_end, self._before_start))
+        listed = F.collect_list(wild).over(self._until_end)
+        in_span = F.slice(listed, F.count(wild).over(self._before_start).cast("int") + 1, F.array_size(listed))
+        return F.when(self.count(name) > 0, F.aggregate(in_span, at_end - at_start, lambda total, each: total + each))
+
+    def mean(self, name: str) -> Column:
+        """The mean of a column; null without values."""
+        return F.try_divide(self.sum(name), self.count(name))
+
+    @property
+    def _until_end(self) -> WindowSpec:
+        return self.in_order.rangeBetween(Window.unboundedPreceding, -self.newest)
+
+    @property
+    def _before_start(self) -> WindowSpec:
+        return self.in_order.rangeBetween(Window.unboundedPreceding, -self.oldest - 1)
 
 
 @dataclass(frozen=True)
@@ -43,15 +89,15 @@ class TimeBlocks:
 
     def earlier(self, value: Column | str, hours: int) -> Column:
         """``value`` exactly ``hours`` earlier; null without a row at that instant."""
-        return F.max(value).over(self.between(hours, hours))
+        return F.max(value).over(self.between(hours, hours).frame)
 
-    def between(self, from_hours_ago: int, to_hours_ago: int) -> WindowSpec:
-        """The frame of the rows between two earlier instants, both included."""
-        return self._frame(from_hours_ago * HOUR, to_hours_ago * HOUR)
+    def between(self, from_hours_ago: int, to_hours_ago: int) -> Span:
+        """The rows between two earlier instants, both included."""
+        return self._span(from_hours_ago * HOUR, to_hours_ago * HOUR)
 
-    def trailing(self, hours: int) -> WindowSpec:
-        """The frame of the rows after ``hours`` ago, up to and including the present instant."""
-        return self._frame(hours * HOUR - 1, 0)
+    def trailing(self, hours: int) -> Span:
+        """The rows after ``hours`` ago, up to and including the present instant."""
+        return self._span(hours * HOUR - 1, 0)
 
     def annotate(self, rows: DataFrame, **columns: Column) -> DataFrame:
         """Add window ``columns`` to rows with a time, and the helpers ``_micros`` and ``_block``."""
@@ -96,10 +142,10 @@ class TimeBlocks:
     def _in_order(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_block").orderBy("_micros")
 
-    def _frame(self, oldest: int, newest: int) -> WindowSpec:
+    def _span(self, oldest: int, newest: int) -> Span:
         if oldest > self.hours_before * HOUR:
-            raise ValueError(f"the frame reaches further back than hours_before={self.hours_before}")
-        return self._in_order().rangeBetween(-oldest, -newest)
+            raise ValueError(f"the span reaches further back than hours_before={self.hours_before}")
+        return Span(self._in_order(), oldest, newest)
 
 
 def with_previous_time(

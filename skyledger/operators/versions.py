@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import SECOND, slot
+from skyledger.operators.reuse import materialise
 
 BLOCK_LENGTH = 60 * SECOND
 
@@ -37,7 +38,8 @@ def _number_changes(states: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _number_across_blocks(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number the changes within each block, then correct them from one summary row per block."""
     block_key = [*keys, "block"]
-    local = _number_changes(states.withColumn("block", slot("valid_from", BLOCK_LENGTH)), block_key)
+    in_blocks = states.withColumn("block", slot("valid_from", BLOCK_LENGTH))
+    local = materialise(_number_changes(in_blocks, block_key), "versions")
     blocks = local.groupBy(*block_key).agg(
         F.min_by(F.struct("state", "valid_from", "valid_to"), "version").alias("head"),
         F.max_by("state", "version").alias("last_state"),

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import midnight, month_start
+from skyledger.functions.times import aggregate_instant, month_start
 from skyledger.operators.joins import join_lookup
 from skyledger.plans.staging import StagingRules, load_readings, publish_staging, staging_rules
 from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTHLY, RAW, STAGING
@@ -24,7 +24,6 @@ MONTHLY_INPUTS = ("temperature", "rain", "snowfall", "weather_code", "humidity")
 
 # In build order: each model reads only the sources and the models before it.
 MODELS = (STAGING.name, CODE_DIMENSION.name, FACT.name, MONTHLY.name)
-# A property of the fact and monthly tables: they reflect all raw rows ingested before that instant.
 MERGED_UNTIL = "merged_until"
 
 
@@ -68,23 +67,33 @@ def build_code_dimension(target: Target) -> None:
 
 def end_of_ingestion(raw: DataFrame) -> dt.datetime | None:
     """The first instant after every row's ``ingested_at``; None without rows."""
-    latest = raw.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
-    return None if latest is None else midnight(dt.date(1970, 1, 1)) + dt.timedelta(microseconds=latest + 1)
+    latest = aggregate_instant(raw, F.max("ingested_at"))
+    return latest and latest + dt.timedelta(microseconds=1)
+
+
+def merged_until(target: Target, table: Table) -> dt.datetime | None:
+    """The instant before which ``table`` reflects all ingested raw rows, if that is known."""
+    recorded = target.get_property(table, MERGED_UNTIL)
+    return recorded and dt.datetime.fromisoformat(recorded)
+
+
+def record_merge(target: Target, table: Table, until: dt.datetime | None) -> None:
+    """Note for ``merged_until`` how far ``table`` has come; None notes nothing."""
+    if until:
+        target.set_property(table, MERGED_UNTIL, until.isoformat())
 
 
 def build_fact(target: Target) -> None:
     """Replace ``fact_weather_data`` from the target's staging view and code dimension."""
     until = end_of_ingestion(target.read(RAW))
     target.replace(FACT, describe_codes(target.read(STAGING), target.read(CODE_DIMENSION)))
-    if until:
-        target.set_property(FACT, MERGED_UNTIL, until.isoformat())
+    record_merge(target, FACT, until)
 
 
 def build_monthly(target: Target) -> None:
     """Replace ``dm_monthly_weather`` from the target's stored fact table."""
     target.replace(MONTHLY, summarise_months(target.read(FACT)))
-    if until := target.get_property(FACT, MERGED_UNTIL):
-        target.set_property(MONTHLY, MERGED_UNTIL, until)
+    record_merge(target, MONTHLY, merged_until(target, FACT))
 
 
 def build_models(target: Target, select: Collection[str] = MODELS, rules: StagingRules | None = None) -> None:

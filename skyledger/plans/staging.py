@@ -87,9 +87,7 @@ def load_readings(
 
     A target's fact table holds the readings already, so it serves whenever it has the ``columns``.
     """
-    if not isinstance(inputs, Target):
-        return clean_readings(read_input(spark, inputs, WEATHER_DATA, days), *columns)
-    if columns and set(columns) <= set(FACT.columns) and inputs.exists(FACT):
+    if isinstance(inputs, Target) and columns and set(columns) <= set(FACT.columns) and inputs.exists(FACT):
         return read_input(spark, inputs, FACT, days).select(*HOUR_KEY, *columns)
     return clean_readings(read_input(spark, inputs, WEATHER_DATA, days), *columns, rules=staging_rules(inputs))
 
@@ -123,11 +121,11 @@ def publish_staging(target: Target, rules: StagingRules = DEFAULT_RULES) -> None
     )
 
 
-def staging_rules(target: Target) -> StagingRules:
-    """The rules under which the target's staging view was published; the default ones if it has none."""
-    if not target.exists(STAGING):
+def staging_rules(inputs: Inputs) -> StagingRules:
+    """The rules under which a target's staging view was published; without such a view, the default ones."""
+    if not (isinstance(inputs, Target) and inputs.exists(STAGING)):
         return DEFAULT_RULES
-    fields = json.loads(target.get_property(STAGING, RULES_PROPERTY))
+    fields = json.loads(inputs.get_property(STAGING, RULES_PROPERTY))
     return StagingRules(**fields | {"since": dt.date.fromisoformat(fields["since"])})
 
 

@@ -1,17 +1,29 @@
-"""Missing hours: which to fetch again, and which to fill in."""
+"""Missing hours: how many there are, which to fetch again, and which to fill in."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, elapsed, slot, utc_day, utc_hour
+from skyledger.functions.times import HOUR, elapsed, month_start, slot, utc_day, utc_hour
 from skyledger.operators.timeblocks import TimeBlocks
-from skyledger.plans.staging import DEFAULT_RULES, load_readings
+from skyledger.plans.staging import load_readings, staging_rules
+from skyledger.plans.tables import STAGED_MEASURES
 from skyledger.schemas import WEATHER_DATA
 from skyledger.sources.landed import Inputs, read_input
 
 
+def count_coverage(readings: DataFrame, *measures: str) -> DataFrame:
+    """Per location and UTC month with readings, its ``calendar_hours`` and each measure's number of values."""
+    calendar_hours = 24 * F.dayofmonth(F.last_day(utc_day("date_month")))
+    months = readings.withColumn("date_month", month_start("date")).groupBy("location_id", "date_month")
+    return months.agg(
+        calendar_hours.alias("calendar_hours"),
+        *(F.count(name).alias(f"valid_{name}") for name in measures),
+        (F.count("*") / calendar_hours).alias("coverage"),
+    )
+
+
 def incomplete_ranges(hours: DataFrame) -> DataFrame:
     """The maximal runs of UTC days, inside each location's record, that lack some of their 24 hours.
 
@@ -63,9 +75,14 @@ def fill_gaps(readings: DataFrame, *measures: str, max_gap_hours: int = 7) -> Da
     )
 
 
+def monthly_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How much of each month the monthly summary rests on. A total over half the hours is half a total."""
+    return count_coverage(load_readings(spark, inputs, *STAGED_MEASURES), *STAGED_MEASURES)
+
+
 def refetch_plan(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The date ranges to request again. Any accepted raw row gives its hour a reading, so none is chosen."""
-    return incomplete_ranges(read_input(spark, inputs, WEATHER_DATA).where(DEFAULT_RULES.accepted))
+    return incomplete_ranges(read_input(spark, inputs, WEATHER_DATA).where(staging_rules(inputs).accepted))
 
 
 def gap_interpolation(spark: SparkSession, inputs: Inputs) -> DataFrame:

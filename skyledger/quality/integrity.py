@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_lookup
 from skyledger.plans.models import code_dimension, code_problems, describe_codes
-from skyledger.plans.staging import clean_readings, load_readings
+from skyledger.plans.staging import DEFAULT_RULES, StagingRules, clean_readings, load_readings, staging_rules
 from skyledger.plans.tables import RAW, STAGED_MEASURES
 from skyledger.schemas import CODE_LOOKUP, HOUR_KEY, LOCATIONS, Table
 from skyledger.sources.landed import Inputs, read_input
@@ -29,10 +29,12 @@ def count_failures(rows: DataFrame, **tests: Column) -> DataFrame:
     return counts.unpivot([], list(tests), "test_name", "failures").withColumn("passed", F.col("failures") == 0)
 
 
-def integrity_results(raw: DataFrame, lookup: DataFrame, locations: DataFrame) -> DataFrame:
+def integrity_results(
+    raw: DataFrame, lookup: DataFrame, locations: DataFrame, rules: StagingRules = DEFAULT_RULES
+) -> DataFrame:
     """One row per test with its number of ``failures``. A null measure fails no test."""
     hours = raw.groupBy(*HOUR_KEY).count()
-    readings = describe_codes(clean_readings(raw, *STAGED_MEASURES), code_dimension(lookup))
+    readings = describe_codes(clean_readings(raw, *STAGED_MEASURES, rules=rules), code_dimension(lookup))
     listed = locations.select("location_id", F.lit(True).alias("listed"))
     results = [
         count_failures(raw, raw_date_filled=F.col("date").isNull()),
@@ -52,7 +54,8 @@ def integrity_results(raw: DataFrame, lookup: DataFrame, locations: DataFrame) -
 
 def run_model_tests(target: Target, locations: DataFrame) -> DataFrame:
     """Run every test on the target, whether or not others fail, and return the stored results."""
-    target.replace(TEST_RESULTS, integrity_results(target.read(RAW), target.read(CODE_LOOKUP), locations))
+    results = integrity_results(target.read(RAW), target.read(CODE_LOOKUP), locations, staging_rules(target))
+    target.replace(TEST_RESULTS, results)
     return target.read(TEST_RESULTS)
 
 

@@ -15,30 +15,29 @@ from skyledger.plans.staging import DEFAULT_RULES
 from skyledger.schemas import HOUR_KEY, LOCATIONS, WEATHER_DATA
 from skyledger.sources.landed import Inputs, read_input
 
+LOAD_KEY = ["location_id", "ingested_at"]
 LATE_AFTER_HOURS = 72
 MAX_SHIFT_HOURS = 12
 
 
 def freshness(raw: DataFrame, locations: DataFrame, due: dt.date) -> DataFrame:
     """Per listed location, whether data of the ``due`` day has come, and how late its hours first came."""
-    hours = (
-        raw.where(F.col("date").isNotNull())
-        .groupBy(*HOUR_KEY)
-        .agg((elapsed("date", F.min("ingested_at")) / HOUR).alias("delay"), F.max("ingested_at").alias("latest"))
+    dated = raw.where(F.col("date").isNotNull())
+    latest = dated.groupBy("location_id").agg(
+        F.max("date").alias("last_date"), F.max("ingested_at").alias("last_ingested_at")
     )
-    figures = hours.groupBy("location_id").agg(
-        F.max("date").alias("last_date"),
-        F.max("latest").alias("last_ingested_at"),
-        F.count("*").alias("hours"),
-        F.count_if(F.col("delay") > LATE_AFTER_HOURS).alias("late_hours"),
+    hours = dated.groupBy(*HOUR_KEY).agg((elapsed("date", F.min("ingested_at")) / HOUR).alias("delay"))
+    counts = hours.groupBy("location_id").agg(
+        F.count("*").alias("hours"), F.count_if(F.col("delay") > LATE_AFTER_HOURS).alias("late_hours")
     )
     medians = quantile_of_large_groups(hours, ["location_id"], "delay", 0.5)
     status = F.when(F.col("last_date").isNull(), "never").when(F.col("last_date") >= midnight(due), "fresh")
     return (
         locations.select("location_id")
-        .join(figures, "location_id", "left")
+        .join(latest, "location_id", "left")
+        .select("location_id", status.otherwise("stale").alias("status"), "last_date", "last_ingested_at")
+        .join(counts, "location_id", "left")
         .join(medians.withColumnRenamed("quantile", "median_delay"), "location_id", "left")
-        .select("location_id", status.otherwise("stale").alias("status"), *figures.columns[1:], "median_delay")
         .fillna(0, ["hours", "late_hours"])
     )
 
@@ -49,16 +48,16 @@ def shifted_loads(raw: DataFrame, min_matches: int = 12) -> DataFrame:
     A load is reported if its best shift is not 0 and matches at least ``min_matches`` and more than half
     of its distinct points. Ties between shifts go to the smaller one.
     """
-    load, shift = ["location_id", "ingested_at"], F.col("shift")
+    shift = F.col("shift")
     usable = raw.where(f"date IS NOT NULL AND {DEFAULT_RULES.plausible}")
     points = usable.select(*HOUR_KEY, "temperature_2m", "ingested_at").distinct()
     per_shift = (
         _with_sightings(points)
-        .groupBy(*load, "shift")
+        .groupBy(*LOAD_KEY, "shift")
         .agg(F.count_if(F.col("first_seen") < F.col("ingested_at")).alias("matches"), F.count("*").alias("met"))
     )
     # At shift 0 every point meets exactly one sighting, its own, which counts the load's points.
-    loads = per_shift.groupBy(*load).agg(
+    loads = per_shift.groupBy(*LOAD_KEY).agg(
         F.min_by(shift, F.struct(-F.col("matches"), F.abs(shift), shift)).alias("shift_hours"),
         F.max("matches").alias("matched_points"),
         F.max(F.when(shift == 0, F.col("met"))).alias("points"),

@@ -62,7 +62,7 @@ def dashboard_refresh(
     spark: SparkSession, inputs: Inputs, start: dt.date = dt.date(2016, 1, 1), end: dt.date = dt.date(2025, 3, 31)
 ) -> DataFrame:
     """The dashboard's figures for an inclusive range of UTC days."""
-    return dashboard_figures(load_readings(spark, inputs, "temperature", *AVERAGED), start, end)
+    return dashboard_figures(load_readings(spark, inputs, "temperature", *AVERAGED, days=(start, end)), start, end)
 
 
 def range_scorecards(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import utc_year, within_days
+from skyledger.functions.times import utc_year
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.sizes import fits_broadcast
-from skyledger.plans.staging import clean_readings, load_readings
+from skyledger.plans.staging import DEFAULT_RULES, StagingRules, clean_readings, load_readings, staging_rules
 from skyledger.plans.tables import RAW_NAMES
 from skyledger.schemas import LOCATIONS, WEATHER_DATA
 from skyledger.sources.landed import Inputs, read_input
@@ -42,18 +42,17 @@ NORTHERN_EUROPE = Box(south=50, north=66, west=0, east=40)
 
 
 def extract_box(
-    raw: DataFrame, locations: DataFrame, box: Box, start: dt.date, end: dt.date, variables: Sequence[str]
+    raw: DataFrame, locations: DataFrame, box: Box, variables: Sequence[str], rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per reading in a box and an inclusive range of UTC days, and raw variable with a value."""
+    """One row per reading in a box and chosen raw variable that has a value."""
     places = locations.where(box.holds_location()).select("location_id", "latitude", "longitude")
-    wanted = raw.where(within_days("date", start, end))
     if fits_broadcast(places):
         # Then other locations' rows can be dropped before they are shuffled.
-        wanted = join_lookup(wanted, places, ["location_id"], "semi")
+        raw = join_lookup(raw, places, ["location_id"], "semi")
     staged_names = {raw_name: name for name, raw_name in RAW_NAMES.items()}
-    readings = clean_readings(wanted, *(staged_names[name] for name in variables)).withColumnsRenamed(RAW_NAMES)
+    readings = clean_readings(raw, *(staged_names[name] for name in variables), rules=rules)
     return (
-        join_lookup(readings, places, ["location_id"])
+        join_lookup(readings.withColumnsRenamed(RAW_NAMES), places, ["location_id"])
         .unpivot([*places.columns, "date"], list(variables), "variable_name", "reading_value")
         .where(F.col("reading_value").isNotNull())
     )
@@ -97,8 +96,8 @@ def box_range_extract(
     variables: Sequence[str] = ("temperature_2m", "soil_temperature_0_to_7cm", "precipitation"),
 ) -> DataFrame:
     """Chosen variables for a geographic box and a date range, one value per row."""
-    raw, locations = read_input(spark, inputs, WEATHER_DATA), read_input(spark, inputs, LOCATIONS)
-    return extract_box(raw, locations, box, start, end, variables)
+    raw = read_input(spark, inputs, WEATHER_DATA, days=(start, end))
+    return extract_box(raw, read_input(spark, inputs, LOCATIONS), box, variables, staging_rules(inputs))
 
 
 def area_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -41,11 +41,11 @@ def trailing_figures(readings: DataFrame) -> DataFrame:
     blocks = TimeBlocks(hours_before=168)
     day, week = blocks.trailing(24), blocks.trailing(168)
     figures = {
-        "hours_24h": F.count("*").over(day),
-        "avg_temperature_24h": F.avg("temperature").over(day),
-        "temperature_range_24h": F.max("temperature").over(day) - F.min("temperature").over(day),
-        "avg_temperature_7d": F.avg("temperature").over(week),
-        "precipitation_7d": F.sum("precipitation").over(week),
+        "hours_24h": day.count("temperature"),
+        "avg_temperature_24h": day.mean("temperature"),
+        "temperature_range_24h": F.max("temperature").over(day.frame) - F.min("temperature").over(day.frame),
+        "avg_temperature_7d": week.mean("temperature"),
+        "precipitation_7d": week.sum("precipitation"),
     }
     return blocks.annotate(readings, **figures).select(*HOUR_KEY, *figures)
 

@@ -9,16 +9,12 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Hourly series compress to a few bytes a row, so a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # For the same reason, a shuffle of a megabyte is too much work to leave to one task while others idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The default INT96 carries no statistics, so filters on stored timestamps could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets adaptive execution size the partitions of cached batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # No row is ever too late, so streaming state has to live on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # A batch then saves only its changes to that state.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import Table
+from skyledger.functions.times import within_days
+from skyledger.schemas import MEASURES
 
 ROWS_PER_BATCH = 10_000
 # Spark's save mode and extra options for each way of loading a table.
@@ -27,11 +28,18 @@ class Database:
     login: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
-    def read(self, spark: SparkSession, table: Table, start: dt.date, end: dt.date) -> DataFrame:
-        """Read a whole hourly table in parallel. ``start`` and ``end`` only say where to split it by date."""
+    def read_hours(
+        self, spark: SparkSession, table_name: str, location_id: int, start: dt.date, end: dt.date
+    ) -> DataFrame:
+        """Read an inclusive range of UTC days from one location's hourly table, in parallel, as raw rows."""
         split = {"partitionColumn": "date", "lowerBound": f"{start} 00:00:00", "upperBound": f"{end} 23:59:59"}
-        rows = spark.read.jdbc(self.url, table.name, properties=self._options() | split)
-        return rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
+        rows = spark.read.jdbc(self.url, table_name, properties=self._options() | split)
+        return rows.where(within_days("date", start, end)).select(
+            F.lit(location_id).cast("bigint").alias("location_id"),
+            F.col("date").cast("timestamp"),
+            *(F.col(name).cast("double") for name in MEASURES),
+            F.current_timestamp().alias("ingested_at"),
+        )
 
     def write(self, rows: DataFrame, table_name: str, mode: str = "replace") -> None:
         """Load ``rows`` into a table that is dropped first, emptied first, or appended to: see ``LOAD_MODES``.

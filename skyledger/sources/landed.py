@@ -1,15 +1,16 @@
-"""Reading the input tables, from the folder in which they landed or from a target."""
+"""The input tables, in the folder in which they land or in a target."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions.times import within_days
 from skyledger.schemas import Table
 from skyledger.session import tune
-from skyledger.warehouse.target import Target
+from skyledger.warehouse.target import Target, no_rows
 
 # Where a query finds its tables: a folder that holds each as ``<name>.parquet``, or a target.
 Inputs = str | Target
@@ -28,3 +29,15 @@ def read_input(
         return (inputs.read_days(table, *days) if days else inputs.read(table)).select(*table.columns)
     rows = tune(spark).read.schema(table.ddl).parquet(input_path(inputs, table))
     return rows.where(within_days("date", *days)) if days else rows
+
+
+def open_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """``read_input`` for a job that adds to the table: if nothing has landed yet, it is created empty."""
+    no_rows(spark, table.columns).write.parquet(input_path(data_dir, table), "ignore")
+    return read_input(spark, data_dir, table)
+
+
+def land(rows: DataFrame, data_dir: str, table: Table) -> None:
+    """Add ``rows`` to the folder of an input table, under its declared schema."""
+    typed = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
+    typed.write.parquet(input_path(data_dir, table), "append")

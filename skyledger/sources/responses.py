@@ -11,9 +11,7 @@ applies of ``bad_envelope``, ``bad_status``, ``bad_body``, ``no_hourly``, ``miss
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,21 +107,25 @@ def _check_bodies(
         }
     )
 
-    def length(name: str) -> Column:
-        any_array = F.try_variant_get(untyped["hourly"], f"$['{name}']", "array<variant>")
-        return F.coalesce(F.array_size(typed["hourly"][name]), F.array_size(any_array))
-
+    lengths = {name: _array_length(name) for name in ["time", *variables]}
+    lacks_array = " OR ".join(f"{lengths[name]} IS NULL" for name in ["time", *required])
     has_hourly = typed["hourly"].isNotNull() | untyped["hourly"].try_cast("map<string, variant>").isNotNull()
     reason = F.coalesce(
         refusal,
         F.when(body.isNotNull() & typed.isNull() & untyped.isNull(), "bad_body")
         .when(~has_hourly, "no_hourly")
-        .when(reduce(operator.or_, (length(name).isNull() for name in ["time", *required])), "missing_variable")
-        .when(reduce(operator.or_, (length(name) != length("time") for name in variables)), "unequal_lengths")
+        .when(F.expr(lacks_array), "missing_variable")
+        .when(F.expr("least({0}) < greatest({0})".format(", ".join(lengths.values()))), "unequal_lengths")
         .when(typed.isNull() | F.exists(clocks, F.isnull), "bad_value"),
     )
-    values = (F.coalesce(typed["hourly"][name], F.array()).alias(name) for name in variables)
+    values = (F.expr(f"coalesce(_typed.hourly.`{name}`, array()) AS `{name}`") for name in variables)
     hours = F.when(F.col("_reason").isNull(), F.arrays_zip(clocks.alias("clock"), *values))
     verdict = F.struct(F.col("_reason").alias("reason"), hours.alias("hours"))
     judged = with_costly_column(parsed.withColumn("_reason", reason), "_verdict", verdict)
     return judged.select(*responses.drop("reason", "hours").columns, "_verdict.*")
+
+
+def _array_length(name: str) -> str:
+    """SQL for the length of one of a parsed body's arrays, whatever it holds; null if it is no array."""
+    any_array = f"try_variant_get(_untyped.hourly, '$[\"{name}\"]', 'array<variant>')"
+    return f"coalesce(array_size(_typed.hourly.`{name}`), array_size({any_array}))"

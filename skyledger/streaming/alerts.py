@@ -1,8 +1,13 @@
-"""Alerts for drifting snow, from the separately arriving snow and wind feeds."""
+"""Alerts for drifting snow, from the separately arriving snow and wind feeds.
+
+Either feed may be first by any length of time, so a join of the two streams could never forget a row. The
+strongest snow and wind of each hour are kept in a dated table instead: two numbers per hour however often it is
+reloaded, of which a batch reads and rewrites only the periods that it touches.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import HOUR_COLUMNS, HOUR_KEY, WEATHER_DATA, WEATHER_EXTRAS, Table, doubles
@@ -10,45 +15,50 @@ from skyledger.streaming.landing import drain, read_stream, replay
 from skyledger.warehouse.changes import upsert
 from skyledger.warehouse.target import Target
 
-SNOWSTORM_ALERTS = Table(
-    "snowstorm_alerts",
-    HOUR_COLUMNS | doubles(["max_snowfall", "max_wind_speed"]),
-    "The locations and hours with drifting snow.",
+# The least snowfall in cm and the least wind speed in km/h that make snow drift.
+MIN_SNOWFALL = 0.1
+MIN_WIND_SPEED = 15.0
+STRENGTHS = ("max_snowfall", "max_wind_speed")
+
+SNOW_OR_WIND = Table(
+    "snow_or_wind_hours",
+    HOUR_COLUMNS | doubles(STRENGTHS),
+    "The hours for which enough snow or enough wind was ever reported.",
     dated_by="date",
 )
+SNOWSTORM_ALERTS = Table(
+    "snowstorm_alerts", SNOW_OR_WIND.columns, "The locations and hours with drifting snow.", dated_by="date"
+)
 
 
-def drifting_snow(
-    raw: DataFrame, extras: DataFrame, min_snowfall: float = 0.1, min_wind_speed: float = 15.0
-) -> DataFrame:
-    """The locations and hours that have both snow and wind, with the most of each. Works on streams.
-
-    The feeds are aggregated together instead of joined: the state is then two numbers per hour however
-    often the hour is reloaded, and either feed may be first by any length of time.
-    """
+def snow_or_wind(raw: DataFrame, extras: DataFrame) -> DataFrame:
+    """The rows of both feeds that report enough snow or enough wind. Works on streams as on tables."""
 
-    def at_least(rows: DataFrame, measure: str, minimum: float) -> DataFrame:
+    def at_least(rows: DataFrame, measure: str, minimum: float, name: str) -> DataFrame:
         qualifies = F.col("date").isNotNull() & (F.col(measure) >= minimum) & ~F.isnan(measure)
-        return rows.where(qualifies).select(*HOUR_KEY, measure)
+        return rows.where(qualifies).select(*HOUR_KEY, F.col(measure).alias(name))
 
-    snow, wind = at_least(raw, "snowfall", min_snowfall), at_least(extras, "wind_speed_10m", min_wind_speed)
-    return (
-        snow.unionByName(wind, allowMissingColumns=True)
-        .groupBy(*HOUR_KEY)
-        .agg(F.max("snowfall").alias("max_snowfall"), F.max("wind_speed_10m").alias("max_wind_speed"))
-        .where(F.col("max_snowfall").isNotNull() & F.col("max_wind_speed").isNotNull())
-    )
+    snow = at_least(raw, "snowfall", MIN_SNOWFALL, "max_snowfall")
+    wind = at_least(extras, "wind_speed_10m", MIN_WIND_SPEED, "max_wind_speed")
+    return snow.unionByName(wind, allowMissingColumns=True)
+
+
+def store_alerts(target: Target, reports: DataFrame) -> None:
+    """Add some ``snow_or_wind`` rows to the stored hours, and raise or strengthen the alerts of those with both."""
+
+    def strongest(stored: Column, arrived: Column) -> Column:
+        return F.struct(*(F.greatest(stored[name], arrived[name]).alias(name) for name in STRENGTHS))
+
+    hours = reports.groupBy(*HOUR_KEY).agg(*(F.max(name).alias(name) for name in STRENGTHS))
+    changed = upsert(target, SNOW_OR_WIND, hours, HOUR_KEY, strongest)
+    upsert(target, SNOWSTORM_ALERTS, changed.dropna(subset=STRENGTHS), HOUR_KEY)
 
 
 def follow_snowstorms(target: Target, raw_folder: str, extras_folder: str) -> None:
     """Store the alerts that the rows landed in either feed raise or strengthen."""
     raw = read_stream(target.spark, raw_folder, WEATHER_DATA)
     extras = read_stream(target.spark, extras_folder, WEATHER_EXTRAS)
-
-    def store(batch: DataFrame) -> None:
-        upsert(target, SNOWSTORM_ALERTS, batch, HOUR_KEY)
-
-    drain(drifting_snow(raw, extras), target, SNOWSTORM_ALERTS, store, "update")
+    drain(snow_or_wind(raw, extras), target, SNOWSTORM_ALERTS, lambda batch: store_alerts(target, batch))
 
 
 def stream_snowstorm_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

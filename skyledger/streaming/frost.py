@@ -56,8 +56,7 @@ def frost_periods(hours: DataFrame) -> DataFrame:
 
 def store_frost(target: Target, frost_rows: DataFrame) -> None:
     """Add some frost rows to ``frost_hours`` and bring ``frost_periods`` in line with them."""
-    arrived = coldest_per_hour(frost_rows)
-    upsert(target, FROST_HOURS, arrived, HOUR_KEY, lambda stored, new: coldest_per_hour(stored.unionByName(new)))
+    upsert(target, FROST_HOURS, coldest_per_hour(frost_rows), HOUR_KEY, F.least)
     if not target.exists(FROST_PERIODS):
         target.replace(FROST_PERIODS, frost_periods(target.read(FROST_HOURS)))
         return

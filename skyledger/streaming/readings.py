@@ -6,11 +6,11 @@ in a dated table instead of in streaming state, and a batch rewrites only the pe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.jobs.daily import store_responses
 from skyledger.jobs.incremental import read_months, touched_months
-from skyledger.operators.dedupe import keep_greatest
 from skyledger.operators.reuse import cached
 from skyledger.plans.models import summarise_months
 from skyledger.plans.staging import DEFAULT_RULES, PRECEDENCE, clean_readings
@@ -33,10 +33,10 @@ CURRENT_READINGS = Table(
 def upsert_readings(target: Target, raw: DataFrame) -> None:
     """Let some raw rows compete with the stored readings. Their order of arrival does not matter."""
 
-    def winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return keep_greatest(stored.unionByName(arrived), HOUR_KEY, PRECEDENCE)
+    def winner(*rows: Column) -> Column:
+        return F.greatest(*(F.struct(*(row[name].alias(name) for name in PRECEDENCE)) for row in rows))
 
-    upsert(target, CURRENT_READINGS, clean_readings(raw), HOUR_KEY, winners)
+    upsert(target, CURRENT_READINGS, clean_readings(raw), HOUR_KEY, winner)
 
 
 def follow_responses(target: Target, folder: str) -> None:

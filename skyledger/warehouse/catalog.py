@@ -91,6 +91,13 @@ class Catalog:
         if self._registered_fingerprint(name) != self._fingerprint(definition):
             self._register(name, definition)
 
+    def refresh(self, name: str, definition: Definition) -> None:
+        """Register the partitions that appends have added to a table, and have its files listed anew."""
+        # Spark's own recovery of partitions would also bring back the folders of those that were rewritten.
+        if definition.layout.grain:
+            self._add_partitions(self.qualified(name), name, definition)
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def path(self, name: str, part: str) -> str:
         """A file or folder that belongs to ``name``."""
         return f"{self.folder}/{checked_name(name)}/{part}"
@@ -143,10 +150,13 @@ class Catalog:
 
     def _add_partitions(self, entry: str, name: str, definition: Definition) -> None:
         folders = dict.fromkeys(self.periods_in(name, definition.folder), definition.folder) | definition.rewritten
+        registered = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {entry}").collect()}
         clauses = []
         for period, folder in sorted(folders.items()):
             partition = f"{definition.layout.grain}={period}"
-            clauses.append(f"PARTITION ({partition}) LOCATION {_quoted(self.path(name, f'{folder}/{partition}'))}")
+            if partition not in registered:
+                location = self.path(name, f"{folder}/{partition}")
+                clauses.append(f"PARTITION ({partition}) LOCATION {_quoted(location)}")
         if clauses:
             self.spark.sql(f"ALTER TABLE {entry} ADD {' '.join(clauses)}")
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.operators.reuse import cached
+from skyledger.operators.reuse import materialise
+from skyledger.operators.sizes import fits_broadcast
 from skyledger.schemas import Table
 from skyledger.warehouse.target import Target
 
+Merge = Callable[[Column, Column], Column]
+
 
 def append_missing(target: Target, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
     """Append the rows whose ``key`` the table does not hold yet, and return their number.
@@ -25,26 +29,44 @@ def append_missing(target: Target, table: Table, rows: DataFrame, key: Sequence[
     return target.append(table, rows.join(target.read(table, periods).select(*key), list(key), "anti"))
 
 
-def upsert(
-    target: Target,
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> None:
+def upsert(target: Target, table: Table, rows: DataFrame, key: Sequence[str], merge: Merge | None = None) -> DataFrame:
     """Insert ``rows``, which have one row per ``key``, in place of stored rows with the same key.
 
-    ``resolve(stored, rows)`` may decide otherwise: it gets the stored rows that clash and returns one
-    row for each key of ``rows``. Only the periods that ``rows`` fall into are read and rewritten.
+    ``merge(stored, arrived)`` may decide otherwise. It gets the other columns of both rows as structs, the
+    first null for a new key, and returns a struct of the columns to set.
+
+    Only the periods that ``rows`` fall into are read and rewritten. Returns their new content.
     """
     if not target.exists(table):
         target.replace(table, rows)
-        return
-    with cached(rows):
-        periods = target.periods_of(table, rows)
-        if not periods:
-            return
-        stored, keys = target.read(table, periods), rows.select(*key)
-        winners = resolve(stored.join(keys, list(key), "semi"), rows) if resolve else rows
-        others = stored.join(keys, list(key), "anti")
-        target.replace_periods(table, periods, others.unionByName(winners, allowMissingColumns=True))
+        return target.read(table)
+    # The rows are used several times, and once they are written their size is known.
+    arrived = materialise(rows, "upsert")
+    periods = target.periods_of(table, arrived)
+    if periods:
+        target.replace_periods(table, periods, _upserted(target.read(table, periods), arrived, list(key), merge))
+    return target.read(table, periods)
+
+
+def _upserted(stored: DataFrame, arrived: DataFrame, key: list[str], merge: Merge | None) -> DataFrame:
+    keys = arrived.select(*key)
+    if merge is None:
+        return stored.join(keys, key, "anti").unionByName(arrived, allowMissingColumns=True)
+    if not fits_broadcast(keys):
+        return _merged(stored, arrived, key, merge)
+    # The stored rows that do not clash, usually most of them, are copied without a shuffle.
+    clashing, others = (stored.join(F.broadcast(keys), key, how) for how in ("semi", "anti"))
+    return others.unionByName(_merged(clashing, arrived, key, merge))
+
+
+def _merged(stored: DataFrame, arrived: DataFrame, key: list[str], merge: Merge) -> DataFrame:
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name))
+
+    old, new = F.col("stored"), F.col("arrived")
+    pairs = packed(stored, "stored").join(packed(arrived, "arrived"), key, "full").withColumn("merged", merge(old, new))
+    changes = {
+        name: F.when(new.isNull(), old[name]).otherwise(F.col("merged")[name])
+        for name in pairs.select("merged.*").columns
+    }
+    return pairs.select("*", "stored.*").withColumns(changes).select(*stored.columns)

@@ -29,9 +29,9 @@ class Files:
         self._path = self._hadoop.Path
 
     def size(self, path: str) -> int:
-        """The number of bytes under ``path``."""
+        """The number of bytes under ``path``; 0 if it does not exist."""
         system, place = self._locate(path)
-        return system.getContentSummary(place).getLength()
+        return system.getContentSummary(place).getLength() if system.exists(place) else 0
 
     def children(self, path: str) -> list[str]:
         """The names in a folder; none if the folder does not exist."""

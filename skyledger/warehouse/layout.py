@@ -38,8 +38,12 @@ class Layout:
         if size <= SMALL_TABLE_BYTES:
             return UNPARTITIONED
         fitting = (grain for grain, periods in PERIODS_PER_DECADE.items() if size / periods <= PERIOD_BYTES)
-        grain = next(fitting, "day")
-        return cls(grain, math.ceil(size / PERIODS_PER_DECADE[grain] / FILE_BYTES))
+        return cls.by(next(fitting, "day"), size)
+
+    @classmethod
+    def by(cls, grain: str, size: int) -> Layout:
+        """The layout by ``grain`` that gives files of a good size for ``size`` bytes spread over a decade."""
+        return cls(grain, max(1, math.ceil(size / PERIODS_PER_DECADE[grain] / FILE_BYTES)))
 
     def period(self, instant: str) -> Column:
         """The period of a timestamp as the number yyyy, yyyyMM or yyyyMMdd; 0 for null."""

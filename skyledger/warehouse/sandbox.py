@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from skyledger.operators.reuse import scratch_folder
-from skyledger.schemas import Table
+from skyledger.schemas import INPUT_TABLES, Table
 from skyledger.sources.landed import input_path, read_input
 from skyledger.warehouse.files import Files
 from skyledger.warehouse.layout import Layout
@@ -23,8 +23,8 @@ def sandbox(
 
     Input tables that the job only reads go in ``mount``; those that it changes go in ``copy``.
     """
-    root = scratch_folder(spark, "sandbox")
-    layout = Layout.for_size(Files(spark).size(data_dir))
+    root, files = scratch_folder(spark, "sandbox"), Files(spark)
+    layout = Layout.for_size(sum(files.size(input_path(data_dir, table)) for table in INPUT_TABLES))
     target = Target(spark, root, name, layout, database=f"{root.rpartition('/')[2]}_{name}")
     for table in mount:
         target.mount(table, input_path(data_dir, table))

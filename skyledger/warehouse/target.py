@@ -56,15 +56,20 @@ class Target:
         definition = self._definition(name)
         return Table(name, definition.columns, definition.description, definition.dated_by)
 
+    def tables(self) -> list[Table]:
+        """All tables and views as they are now."""
+        return [self.table(name) for name in self.catalog.definitions()]
+
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """Read a table or view by name. With ``periods``, only those partitions of a dated table are read."""
         grain = self._definition(table.name).layout.grain
         rows = self.spark.table(self.catalog.qualified(table.name))
         if not grain:
             return rows
-        if periods is not None:
-            rows = rows.where(f"{grain} IN ({', '.join(map(str, sorted(periods)))})" if periods else "false")
-        return rows.drop(grain)
+        if periods is None:
+            # Only under a filter on its partitions does the optimizer measure a table instead of assuming it huge.
+            return rows.where(f"{grain} IS NOT NULL").drop(grain)
+        return rows.where(f"{grain} IN ({', '.join(map(str, sorted(periods)))})" if periods else "false").drop(grain)
 
     def read_days(self, table: Table, start: dt.date, end: dt.date) -> DataFrame:
         """Read an inclusive range of UTC days from an hourly table. Other partitions are not listed."""
@@ -87,6 +92,8 @@ class Target:
 
     def mount(self, table: Table, path: str) -> None:
         """Show Parquet files from outside the target as a read-only table, without copying them."""
+        if self.exists(table) and not self._definition(table.name).mounted:
+            raise FileExistsError(f"target {self.name} has a {table.name} of its own")
         mounted = self.catalog.files.qualified(path)
         self.catalog.put(table.name, Definition(table.columns, table.description, mounted=mounted))
 
@@ -139,9 +146,7 @@ class Target:
 
     def refresh(self, table: Table) -> None:
         """Make the catalog see all files of ``table``, also those of an append that stopped midway."""
-        if self._definition(table.name).layout.grain:
-            self.spark.catalog.recoverPartitions(self.catalog.qualified(table.name))
-        self.spark.catalog.refreshTable(self.catalog.qualified(table.name))
+        self.catalog.refresh(table.name, self._definition(table.name))
 
     def add_columns(self, table: Table, columns: dict[str, str]) -> None:
         """Add those of ``columns`` that the table lacks. No file is rewritten; old rows read as null."""

@@ -141,8 +141,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "archive_series": _series(),
         "extract_lines": [
             {"file_id": file_id, "line_no": number, "location_id": 1, "line": line}
-            for file_id in (1, 2)
-            for number, (line, _) in enumerate(LINES, start=1)
+            for file_id in (1, 2, 3)
+            for number, (line, _) in enumerate(LINES if file_id < 3 else reversed(LINES), start=1)
         ],
         "report_requests": _requests(draw),
     }
@@ -222,10 +222,10 @@ def _locations(draw: random.Random) -> list[dict]:
         location_row(4, 65.0, 179.9, area="Coast", timezone="Australia/Lord_Howe"),
         location_row(5, 65.0, -179.9, area="coast", timezone="America/Anchorage"),
         location_row(6, 60.4, 25.0, area="(all)"),
-        location_row(7, 50.0, 0.0),
-        location_row(10, 90.0, 0.0),
-        location_row(11, 90.0, 120.0),
-        location_row(12, 89.8, -60.0),
+        location_row(7, 50.0, 0.0, timezone="Europe/Helsinki", location_name="Öre Quay"),
+        location_row(10, 90.0, 0.0, location_name=" ÖRE QUAY "),
+        location_row(11, 90.0, 120.0, location_name=""),
+        location_row(12, 89.8, -60.0, location_name=" "),
         location_row(13, 65.0, 180.0),
         location_row(14, 65.0, -180.0),
         location_row(15, 0.0, 0.0),

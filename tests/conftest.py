@@ -8,7 +8,9 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.operators import dedupe
 from skyledger.session import build_session
+from skyledger.warehouse import layout
 from skyledger.warehouse.layout import Layout
 from skyledger.warehouse.target import Target
 from tests.awkward import awkward_tables
@@ -73,3 +75,10 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, no_broadcast):
+    """Makes small tables take the plans of large ones: partitioned storage, stretches and no broadcasts."""
+    monkeypatch.setattr(layout, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(dedupe, "LARGE_INPUT_BYTES", 0)

@@ -6,10 +6,12 @@ from skyledger.climate import anomalies, days, events, wind
 from skyledger.forecast import conditions
 from skyledger.jobs import (
     backfill,
+    clock_repair,
     daily,
     direct,
     exports,
     extract_load,
+    fetch,
     first_setup,
     history,
     incremental,
@@ -19,7 +21,7 @@ from skyledger.jobs import (
     seed,
 )
 from skyledger.plans import models, staging, star
-from skyledger.quality import answers, gaps, integrity, loads, profile, routes, suspects
+from skyledger.quality import answers, gaps, integrity, loads, profile, repeats, routes, stand_ins, suspects
 from skyledger.reports import dashboard, periods, places, series
 from skyledger.streaming import alerts, frost, monitor, readings
 from tests.support import assert_same_result, spec_result
@@ -38,12 +40,14 @@ STATEMENTS = {
     wind.wind_chill_exposure: "wind_chill_exposure",
     conditions.condition_outlook: "condition_outlook",
     backfill.backfill_load: "backfill_rows",
+    clock_repair.clock_shift_repair: "repaired_loads",
     daily.daily_run: "monthly_weather_after_daily_load",
     daily.daily_catch_up: "daily_rows",
     daily.response_rejects: "response_rejects",
     direct.direct_response_load: "direct_rows",
     exports.csv_extract_export: "exported_extract_rows",
     extract_load.csv_extract_load: "loaded_extract_rows",
+    fetch.request_plan: "request_plan",
     first_setup.first_setup_run: "facts_from_answers",
     history.revision_history: "revision_history",
     incremental.fact_incremental_merge: "merged_facts",
@@ -61,6 +65,7 @@ STATEMENTS = {
     star.star_schema_build: "daily_facts",
     answers.response_field_drift: "response_field_drift",
     answers.series_audit: "series_audit",
+    gaps.monthly_coverage: "monthly_coverage",
     gaps.refetch_plan: "refetch_plan",
     gaps.gap_interpolation: "gap_interpolation",
     integrity.model_tests: "model_tests",
@@ -70,7 +75,10 @@ STATEMENTS = {
     profile.raw_column_profile: "raw_column_profile",
     profile.top_temperatures: "top_temperatures",
     profile.duplicate_hours: "duplicate_hours",
+    repeats.repeated_extract_files: "repeated_extract_files",
+    repeats.repeated_locations: "repeated_locations",
     routes.backfill_daily_reconcile: "route_agreement",
+    stand_ins.neighbour_gap_fill: "borrowed_hours",
     suspects.suspect_temperatures: "suspect_temperatures",
     suspects.area_outliers: "area_outliers",
     dashboard.dashboard_refresh: "dashboard_figures",
@@ -108,9 +116,18 @@ def test_query_returns_what_its_statement_says(spark, data_dir, query):
         places.nearest_locations,
         answers.series_audit,
         frost.stream_frost_periods,
+        alerts.stream_snowstorm_alerts,
+        incremental.fact_incremental_merge,
+        incremental.monthly_mart_refresh,
+        migration.new_fields_migration,
+        raw_upkeep.range_reload,
+        clock_repair.clock_shift_repair,
+        repeats.repeated_locations,
+        dashboard.dashboard_refresh,
+        events.weather_episodes,
     ],
 )
-def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, no_broadcast, query):
+def test_result_is_the_same_under_the_plans_for_large_tables(spark, awkward_dir, as_if_large, query):
     assert_same_result(query(spark, awkward_dir), spec_result(STATEMENTS[query], awkward_dir))
 
 

@@ -4,7 +4,8 @@ import uuid
 
 import pytest
 
-from skyledger.cli import COMMANDS, main
+from skyledger.cli.commands import COMMANDS
+from skyledger.cli.main import main
 from skyledger.plans.tables import FACT
 from skyledger.sources.extracts import HEADER
 from skyledger.warehouse.target import Target
@@ -36,7 +37,7 @@ def test_every_command_explains_itself(capsys, command):
 
 def test_the_life_of_a_target(spark, run, name, tmp_path, awkward_dir):
     data = f"--data {awkward_dir}"
-    assert "LoadReport(loaded=" in run(f"setup {data} --start 2015-01-01 --end 2025-04-06 --size-gb 1")
+    assert "LoadReport(loaded=" in run(f"setup {data} --start 2015-01-01 --end 2025-04-06 --size-gb 2")
     assert "loaded=0, quarantined=0" in run(f"daily {data} --run-date 2025-04-09")
     for command in (f"catch-up {data}", "clean", "compact", "merge", f"migrate {data}", f"star {data}", "history"):
         run(command)
@@ -45,6 +46,10 @@ def test_the_life_of_a_target(spark, run, name, tmp_path, awkward_dir):
     assert "cloudcover DOUBLE" in run(f"show --table {FACT.name}")
     with pytest.raises(SystemExit, match="1"):
         run(f"test {data}")
+    assert f"{FACT.name}: {FACT.description}" in run("describe")
+    assert f"/{name}/weather_data/v" in run("superseded")
+    run(f"mount {data} --tables locations")
+    assert "Coast" in run("report --name area_rollup")
 
 
 def test_one_location_from_plain_files(run, tmp_path):
@@ -57,8 +62,8 @@ def test_one_location_from_plain_files(run, tmp_path):
 
 
 def test_reports_are_written_to_a_new_folder(spark, tmp_path, awkward_dir):
-    command = f"report --data {awkward_dir} --start 2016-01-01 --end 2025-03-31 --out {tmp_path}/out --name".split()
+    command = f"explore --data {awkward_dir} --start 2016-01-01 --end 2025-03-31 --out {tmp_path}/out --name".split()
     main([*command, "dashboard_refresh"])
     assert_same_result(spark.read.parquet(f"{tmp_path}/out"), spec_result("dashboard_figures", awkward_dir))
-    with pytest.raises(SystemExit, match="takes no date range"):
+    with pytest.raises(SystemExit, match="takes no end or start"):
         main([*command, "wind_rose"])

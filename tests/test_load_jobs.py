@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.jobs import exports
 from skyledger.jobs.backfill import BACKFILL_END, BACKFILL_START, SERIES_REJECTS, run_backfill
 from skyledger.jobs.daily import FINISHED_DAYS, RESPONSE_REJECTS, catch_up, due_day, outstanding_days, run_daily
 from skyledger.jobs.direct import DIRECT_HOURS, DIRECT_REJECTS, load_direct
-from skyledger.jobs.exports import export_csv
+from skyledger.jobs.exports import export_csv, latest_export
 from skyledger.jobs.extract_load import EXTRACT_ROWS, LINE_REJECTS, load_extracts
 from skyledger.jobs.first_setup import set_up
 from skyledger.jobs.report import LoadReport
 from skyledger.jobs.seed import load_code_list
+from skyledger.plans.models import build_models
 from skyledger.plans.tables import FACT, MONTHLY, RAW
 from skyledger.schemas import (
     API_RESPONSES,
@@ -24,7 +26,7 @@ from skyledger.schemas import (
     EXTRACT_MEASURES,
 )
 from skyledger.sources.code_list import standard_code_list
-from skyledger.sources.extracts import HEADER
+from skyledger.sources.extracts import HEADER, land_lines, read_landed_lines
 from skyledger.sources.landed import read_input
 from skyledger.sources.responses import check_daily_responses, hourly_rows
 from skyledger.warehouse.catalog import Catalog
@@ -76,6 +78,16 @@ def test_the_daily_run_loads_its_day_once(spark, target, responses):
     assert rows_of(target.read(MONTHLY), "hours", "total_rain") == [(6, 9.0)]
 
 
+def test_incremental_daily_runs_in_any_order_equal_a_full_build(spark, target, responses):
+    load_code_list(target, standard_code_list(spark))
+    for lag_days in (2, 9):
+        assert run_daily(target, responses, RUN_DATE, lag_days, incremental=True) == LoadReport(3, 1)
+    updated = [rows_of(target.read(table), *table.columns) for table in (FACT, MONTHLY)]
+    assert "change" in target.table(FACT.name).columns
+    build_models(target)
+    assert updated == [rows_of(target.read(table)) for table in (FACT, MONTHLY)]
+
+
 def test_a_failed_append_stops_the_daily_run_before_the_models(spark, target, responses):
     load_code_list(target, standard_code_list(spark))
     target.create_empty(RAW)
@@ -129,8 +141,9 @@ def test_direct_answers_are_loaded_or_quarantined_once(spark, target, awkward_di
     assert rows_of(target.read(DIRECT_REJECTS).where("reason = 'bad_status'"), "status_code") == [(None,), (503,)]
 
 
-def test_every_extract_line_is_loaded_quarantined_or_skipped(spark, target, awkward_dir):
-    lines = read_input(spark, awkward_dir, EXTRACT_LINES).where("file_id = 1")
+def test_every_extract_line_is_loaded_quarantined_or_skipped(spark, target, awkward_dir, tmp_path):
+    land_lines(read_input(spark, awkward_dir, EXTRACT_LINES).where("file_id = 1"), f"{tmp_path}/lines")
+    lines = read_landed_lines(spark, f"{tmp_path}/lines")
     verdicts = [verdict for _, verdict in LINES]
     bad = [(1, number, verdict) for number, verdict in enumerate(verdicts, start=1) if verdict.startswith("bad")]
     for _ in range(2):
@@ -139,16 +152,25 @@ def test_every_extract_line_is_loaded_quarantined_or_skipped(spark, target, awkw
         assert rows_of(target.read(LINE_REJECTS), "file_id", "line_no", "reason") == bad
 
 
-def test_the_csv_export_replaces_only_the_earlier_export(spark, tmp_path):
+def test_the_csv_export_replaces_only_the_earlier_export_and_only_when_it_succeeds(spark, tmp_path):
+    def export(rows) -> str:
+        return export_csv(rows, dt.date(2010, 1, 1), dt.date(2019, 12, 31), str(tmp_path))
+
     (tmp_path / "notes.txt").write_text("keep me")
-    rows = [series_row(1, "2012-05-01 18:00", [1.5, NAN], 21_600, variables=EXTRACT_MEASURES), series_row(2, "2012-01-01", [], 0)]
-    series = frame(spark, ARCHIVE_SERIES, rows).coalesce(1)
-    export_csv(series.withColumn("location_id", F.lit(9)), dt.date(2010, 1, 1), dt.date(2019, 12, 31), str(tmp_path))
-    folder = export_csv(series, dt.date(2010, 1, 1), dt.date(2019, 12, 31), str(tmp_path))
+    sound = series_row(1, "2012-05-01 18:00", [1.5, NAN], 21_600, variables=EXTRACT_MEASURES)
+    series = frame(spark, ARCHIVE_SERIES, [sound, series_row(2, "2012-01-01", [], 0)]).coalesce(1)
+    export(series.withColumn("location_id", F.lit(9)))
+    folder = export(series)
+    with stopped_at(exports, "write_export"):
+        export(series.limit(0))
+
+    latest = latest_export(spark, str(tmp_path))
+    assert folder == f"{latest}/{exports.CSV_FOLDER}"
     assert [path.read_text().splitlines() for path in Path(folder).glob("*.csv")] == [
         [f"location_id,{HEADER}", "1,2012-05-01 18:00:00+00:00" + ",1.5" * 8, "1,2012-05-02 00:00:00+00:00" + "," * 8]
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/{CSV_REJECTS_FOLDER}"), "series_id", "reason") == [(2, "bad_axis")]
+    rejects = spark.read.parquet(f"{latest}/{exports.REJECTS_FOLDER}")
+    assert rows_of(rejects, "series_id", "reason") == [(2, "bad_axis")]
     assert (tmp_path / "notes.txt").exists()
 
 

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import midnight
+from skyledger.jobs.clock_repair import repair_clocks
+from skyledger.jobs.history import known_at, revisions
 from skyledger.jobs.incremental import merge_fact, refresh_monthly
 from skyledger.jobs.migration import add_extra_fields
 from skyledger.jobs.promotion import TIGHTER_BOUNDS, compare_monthly
@@ -19,9 +21,22 @@ from skyledger.plans.star import DATE_DIMENSION, build_star
 from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTHLY, RAW, RAW_NAMES, STAGING
 from skyledger.schemas import ARCHIVE_SERIES, HOUR_KEY, LOCATIONS, WEATHER_DATA, WEATHER_EXTRAS
 from skyledger.sources.code_list import standard_code_list
+from skyledger.sources.landed import read_input
 from skyledger.warehouse.catalog import Catalog
 from skyledger.warehouse.target import Target
-from tests.support import NAN, assert_same_result, at, data_files, frame, raw_row, rows_of, series_row, stopped_at
+from tests.support import (
+    NAN,
+    assert_same_result,
+    at,
+    data_files,
+    frame,
+    location_row,
+    raw_row,
+    rows_of,
+    series_row,
+    spec_result,
+    stopped_at,
+)
 
 FIRST_DAYS = [at(f"2024-{month:02}-01") for month in range(1, 10)]
 LATER = at("2025-02-01")
@@ -85,6 +100,16 @@ def test_building_one_model_leaves_the_others_and_prod_alone(stocked):
     assert [data_files(target.read(table)) for target, table in others] == files
 
 
+def test_a_target_keeps_its_rules_for_later_builds_and_reports(spark, stocked):
+    target = stocked()
+    add_raw(target, raw_row(LATER, 40.0))
+    build_models(target, [STAGING.name], TIGHTER_BOUNDS)
+    assert load_readings(spark, target, "temperature").count() == 9
+    build_models(target)
+    readings = load_readings(spark, target, "temperature")
+    assert readings.count() == 9 and data_files(readings) == data_files(target.read(FACT))
+
+
 def test_a_failed_model_stops_those_after_it(stocked):
     target = stocked()
     with stopped_at(models, "build_fact"):
@@ -143,6 +168,14 @@ def test_a_merge_takes_only_rows_ingested_since_the_last_unless_told_otherwise(s
         merge_fact(target, until=midnight(dt.date(2024, 7, 1)))
 
 
+def test_a_late_since_makes_a_merge_skip_nothing(stocked):
+    target = stocked()
+    merge_fact(target)
+    add_raw(target, raw_row(LATER, 6.0, ingested_at=LATER), raw_row(LATER, 7.0, 2, ingested_at=at("2025-04-01")))
+    merge_fact(target, since=midnight(dt.date(2025, 3, 1)))
+    assert rows_of(target.read(FACT), "temperature") == [(1,)] * 9 + [(6,), (7,)]
+
+
 def test_merging_after_a_full_build_equals_another_full_build(stocked):
     target = stocked()
     build_models(target)
@@ -202,3 +235,31 @@ def test_migration_fills_matching_hours_and_keeps_other_files(spark, stocked):
         add_extra_fields(target, FACT, frame(spark, WEATHER_EXTRAS, [raw_row(date, cloudcover=cloudcover)]))
     assert rows_of(target.read(FACT), "cloudcover", "rain") == [(None, 1)] * 7 + [(10, 1), (20, 1)]
     assert untouched < data_files(target.read(FACT))
+
+
+def test_only_loads_in_local_time_are_moved_and_only_once(spark, stocked):
+    def load(location_id: int, shift: int, ingested_at: dt.datetime) -> list[dict]:
+        dates = [at("2024-10-31", hour + shift) for hour in range(24)] + [None]
+        return [raw_row(date, 2.0 + number, location_id, ingested_at=ingested_at) for number, date in enumerate(dates)]
+
+    target = stocked()
+    untouched, earlier = data_files(target.read(RAW)), at("2024-12-01")
+    sound = [*load(2, 0, earlier), *load(3, 2, earlier), *load(3, 0, LATER)]
+    add_raw(target, *sound, *load(2, 2, LATER))
+    locations = frame(spark, LOCATIONS, [location_row(number, timezone="Europe/Helsinki") for number in (2, 3)])
+    assert rows_of(repair_clocks(target, locations)) == [(2, LATER, "Europe/Helsinki", 2)]
+    assert rows_of(repair_clocks(target, locations)) == []
+    stored = read_input(spark, target, WEATHER_DATA).where("location_id > 1")
+    assert_same_result(stored, frame(spark, WEATHER_DATA, [*sound, *load(2, 0, LATER)]))
+    assert untouched < data_files(target.read(RAW))
+
+
+def test_the_history_is_the_same_when_hours_count_as_crowded(spark, awkward_dir):
+    history = revisions(read_input(spark, awkward_dir, WEATHER_DATA), rows_per_task=3)
+    assert_same_result(history, spec_result("revision_history", awkward_dir))
+
+
+def test_what_was_known_at_an_instant_is_the_readings_of_the_loads_until_then(spark, awkward_dir):
+    raw, instant = read_input(spark, awkward_dir, WEATHER_DATA), midnight(dt.date(2025, 4, 1))
+    readings = clean_readings(raw.where(F.col("ingested_at") <= instant), "temperature", "precipitation")
+    assert_same_result(known_at(revisions(raw), instant).select(*readings.columns), readings)

@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, elapsed
+from skyledger.operators import dedupe
 from skyledger.operators.components import connected_components
-from skyledger.operators.dedupe import keep_greatest
+from skyledger.operators.dedupe import keep_greatest, keep_greatest_in_stretches
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.quantiles import quantile_of_large_groups
@@ -43,6 +44,14 @@ def test_greatest_row_wins_and_nulls_lose(spark):
     assert rows_of(keep_greatest(rows.union(rows), ["key"], ["a", "b"])) == [(1, 2, -5), (2, None, None)]
 
 
+@pytest.mark.parametrize("rows_per_task, max_hot", [(10_000, 10), (500, 10), (500, 0)], ids=["none", "one", "too many"])
+def test_stretches_keep_the_same_rows_however_many_series_are_hot(series, monkeypatch, rows_per_task, max_hot):
+    monkeypatch.setattr(dedupe, "MAX_HOT_SERIES", max_hot)
+    rows = series.union(series.where("location_id = 1").withColumn("value", F.lit(2.0)))
+    found = keep_greatest_in_stretches(rows, "location_id", "date", ["value"], rows_per_task)
+    assert_same_result(found, rows.groupBy("location_id", "date").agg(F.max("value").alias("value")))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup_join_equals_the_plain_join(spark, series, no_broadcast, how):
     lookup = spark.createDataFrame([(1, "one"), (3, "three")], "location_id bigint, name string")
@@ -56,7 +65,7 @@ def test_windows_and_runs_do_not_depend_on_the_block_length(series, block_hours)
         blocks = TimeBlocks(hours_before=7, hours_after=2, length=length)
         annotated = blocks.annotate(
             series,
-            trailing=F.sum("value").over(blocks.trailing(7)),
+            trailing=blocks.trailing(7).sum("value"),
             earlier=blocks.earlier("value", 3),
             upcoming=F.when(elapsed("date", blocks.following("date")) <= 2 * HOUR, blocks.following("value")),
             continues=F.coalesce(elapsed(blocks.previous("date"), "date") <= 2 * HOUR, F.lit(False)),
@@ -68,6 +77,18 @@ def test_windows_and_runs_do_not_depend_on_the_block_length(series, block_hours)
         assert_same_result(in_blocks, whole)
 
 
+def test_running_totals_equal_sliding_frames_even_after_wild_values(spark):
+    draw = random.Random(6)
+    values = [draw.choice([None, None, None, 0.0, 0.1, -0.3, 999.0]) for _ in range(900)]
+    values[100], values[400] = 1e15, -1e30
+    rows = frame(spark, WEATHER_DATA, [raw_row(at("2020-01-01", hour), rain=x) for hour, x in enumerate(values)])
+    blocks = TimeBlocks(hours_before=5, length=WHOLE_SERIES)
+    span = blocks.between(5, 2)
+    running = {"count": span.count("rain"), "sum": span.sum("rain"), "mean": span.mean("rain")}
+    sliding = {name: getattr(F, name)("rain").over(span.frame) for name in running}
+    assert_same_result(blocks.annotate(rows, **running), blocks.annotate(rows, **sliding))
+
+
 def test_a_frame_beyond_the_borrowed_rows_is_refused(spark):
     with pytest.raises(ValueError, match="further back"):
         TimeBlocks(hours_before=3).trailing(4)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from skyledger.cli import REPORTS
+from skyledger.cli.reports import REPORTS
 from skyledger.climate.anomalies import monthly_anomalies
 from skyledger.plans.models import code_dimension, describe_codes, monthly_weather
 from skyledger.plans.staging import load_readings

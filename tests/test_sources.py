@@ -108,11 +108,13 @@ def test_database_loads_ask_spark_for_the_right_mode(spark, monkeypatch, mode, s
     assert (options.get("truncate"), options["user"], options["numPartitions"]) == (truncate, "someone", "4")
 
 
-def test_database_reads_are_split_by_date_and_cast(spark, monkeypatch):
+def test_database_reads_are_split_by_date_and_give_raw_rows(spark, monkeypatch):
     def read(_, url, table, properties):
-        assert (table, properties["partitionColumn"]) == ("weather_data", "date")
-        return frame(spark, WEATHER_DATA, [raw_row(None)]).selectExpr("* EXCEPT (rain)", "float(rain)", "0 AS index")
+        assert (table, properties["partitionColumn"]) == ("hours", "date")
+        rows = frame(spark, WEATHER_DATA, [raw_row(at("2025-01-01", hour)) for hour in (23, 24)])
+        return rows.selectExpr("* EXCEPT (location_id, rain, ingested_at)", "float(rain)", "0 AS index")
 
     monkeypatch.setattr(DataFrameReader, "jdbc", read)
-    rows = Database("jdbc:example:weather").read(spark, WEATHER_DATA, dt.date(2015, 1, 1), dt.date(2025, 1, 1))
+    rows = Database("jdbc:example:weather").read_hours(spark, "hours", 7, dt.date(2015, 1, 1), dt.date(2025, 1, 1))
     assert rows.dtypes == list(WEATHER_DATA.columns.items())
+    assert rows_of(rows, "location_id", "date") == [(7, at("2025-01-01 23:00"))]

@@ -1,14 +1,18 @@
 """Targets: replacing, appending and changing tables, also when a job stops midway."""
 
+import datetime as dt
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.sizes import estimated_bytes
 from skyledger.plans.staging import StagingRules, publish_staging
 from skyledger.plans.tables import RAW, STAGING
 from skyledger.schemas import HOUR_KEY, WEATHER_DATA, Table
 from skyledger.warehouse.catalog import Catalog
 from skyledger.warehouse.changes import append_missing, upsert
-from skyledger.warehouse.layout import Layout
+from skyledger.warehouse.layout import UNPARTITIONED, Layout
 from skyledger.warehouse.target import Target
 from tests.support import at, data_files, frame, raw_row, rows_of, stopped_at
 
@@ -86,6 +90,12 @@ def test_mounted_tables_are_read_only(target, months, sample_dir):
             change(RAW, months([1]))
 
 
+def test_mounting_never_hides_a_stored_table(target, months, sample_dir):
+    target.replace(RAW, months([1]))
+    with pytest.raises(FileExistsError):
+        target.mount(RAW, f"{sample_dir}/weather_data.parquet")
+
+
 @pytest.mark.parametrize("name", ["../elsewhere", "a b", ""])
 def test_names_cannot_leave_the_target(target, months, name):
     with pytest.raises(ValueError, match="not a valid name"):
@@ -106,13 +116,50 @@ def test_replacing_most_periods_keeps_the_others(target, months):
     assert stored(target) == [(1, 7.0), (3, 1.0)]
 
 
-def test_a_period_lost_in_an_interrupted_replacement_comes_back_from_the_journal(open_target, months):
+def test_an_interrupted_replacement_of_periods_changes_none_of_them(open_target, months):
     target = open_target()
     target.replace(RAW, months([1, 2, 3]))
-    with stopped_at(Target, "_apply_journal"):
-        target.replace_periods(RAW, [202401], months([1], 7.0))
-    months([]).write.parquet(target.catalog.path(RAW.name, "a/month=202401"), "overwrite")
-    assert stored(open_target()) == [(1, 7.0), (2, 1.0), (3, 1.0)]
+    with stopped_at(Catalog, "put"):
+        target.replace_periods(RAW, [202401, 202402], months([1], 7.0))
+    assert stored(open_target()) == [(1, 1.0), (2, 1.0), (3, 1.0)]
+
+
+def test_rows_outside_the_replaced_periods_are_refused(target, months):
+    target.replace(RAW, months([1, 2]))
+    with pytest.raises(ValueError, match=r"not replaced: \[202402\]"):
+        target.replace_periods(RAW, [202401], months([1, 2], 7.0))
+    assert stored(target) == [(1, 1.0), (2, 1.0)]
+
+
+def test_appends_reach_rewritten_emptied_and_new_periods(open_target, months):
+    target = open_target()
+    target.replace(RAW, months([1, 2]))
+    target.replace_periods(RAW, [202401, 202402], months([1], 7.0))
+    assert append_missing(target, RAW, months([1, 2, 3], 9.0), ["date", "temperature_2m"]) == 3
+    assert stored(target) == stored(open_target()) == [(1, 7.0), (1, 9.0), (2, 9.0), (3, 9.0)]
+
+
+def test_superseded_folders_are_those_that_the_table_no_longer_reads(target, months):
+    target.replace(RAW, months([5]))
+    former = data_files(target.read(RAW))
+    target.replace(RAW, months([1, 2]))
+    former |= data_files(target.read(RAW, [202401]))
+    target.replace_periods(RAW, [202401], months([1], 7.0))
+    folders = tuple(urlparse(folder).path for folder in target.superseded_folders(RAW))
+    files = former | data_files(target.read(RAW))
+    assert {file for file in files if urlparse(file).path.startswith(folders)} == former
+
+
+def test_a_range_of_days_lists_only_its_partitions(target, months):
+    target.replace(RAW, months(range(1, 9)))
+    rows = target.read_days(RAW, dt.date(2024, 2, 16), dt.date(2024, 3, 15))
+    assert len(data_files(rows)) == 2
+    assert rows_of(rows, "date") == [(at("2024-03-15"),)]
+
+
+def test_the_size_of_a_partitioned_table_is_measured(target, months):
+    target.replace(RAW, months([1, 2]))
+    assert 0 < estimated_bytes(target.read(RAW)) < 100_000
 
 
 def test_added_columns_read_as_null_in_old_files_and_survive_changes(target, months):
@@ -126,12 +173,26 @@ def test_added_columns_read_as_null_in_old_files_and_survive_changes(target, mon
 
 
 def test_appending_what_is_missing_and_upserting_can_be_repeated(target, months):
-    assert [append_missing(target, RAW, months(numbers), HOUR_KEY) for numbers in ([1], [1, 2], [1, 2], [])] == [1, 1, 0, 0]
+    added = [append_missing(target, RAW, months(numbers), HOUR_KEY) for numbers in ([1], [1, 2], [1, 2], [])]
+    assert added == [1, 1, 0, 0]
     for _ in range(2):
         upsert(target, RAW, months([2, 3], 9.0), HOUR_KEY)
         assert stored(target) == [(1, 1.0), (2, 9.0), (3, 9.0)]
 
 
+@pytest.mark.parametrize("fixtures", [[], ["no_broadcast"]], ids=["small batch", "large batch"])
+def test_a_merge_sets_its_columns_for_the_arriving_keys_only(request, target, months, fixtures):
+    def added(old, new):
+        return F.struct((F.zeroifnull(old["temperature_2m"]) + new["temperature_2m"]).alias("temperature_2m"))
+
+    for fixture in fixtures:
+        request.getfixturevalue(fixture)
+    target.replace(RAW, months([1, 2]).union(months([2]).withColumn("location_id", F.lit(2))).fillna({"rain": 0.5}))
+    upsert(target, RAW, months([2, 3], 9.0), HOUR_KEY, added)
+    found = rows_of(target.read(RAW), "location_id", "temperature_2m", "rain")
+    assert found == [(1, 1.0, 0.5), (1, 9.0, None), (1, 10.0, 0.5), (2, 1.0, 0.5)]
+
+
 @pytest.mark.parametrize("grain, period", [("year", 2024), ("month", 202412), ("day", 20241231)])
 def test_periods_follow_the_utc_calendar(spark, target, grain, period):
     rows = frame(spark, WEATHER_DATA, [raw_row(at("2024-12-31 23:59")), raw_row(None)])
@@ -141,6 +202,7 @@ def test_periods_follow_the_utc_calendar(spark, target, grain, period):
 
 
 def test_larger_tables_get_finer_layouts():
-    assert Layout.for_size(0) == Layout("year", 1)
+    assert Layout.for_size(0) == UNPARTITIONED
+    assert Layout.for_size(2 << 30) == Layout("year", 2)
     assert Layout.for_size(500 << 30) == Layout("month", 34)
     assert Layout.for_size(100 << 40) == Layout("day", 225)
