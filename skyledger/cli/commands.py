@@ -265,7 +265,7 @@ def _follow_responses(target: Target, landing: str) -> None:
 
 @_command
 def _follow_months(target: Target, landing: str) -> None:
-    """Stream landed raw rows into the monthly summary."""
+    """Stream landed raw rows into a monthly summary of their own."""
     follow_months(target, landing)
 
 

@@ -20,7 +20,7 @@ from skyledger.plans.models import MODELS
 from skyledger.session import build_session
 from skyledger.sources.database import LOAD_MODES
 from skyledger.warehouse.layout import PERIODS_PER_DECADE, Layout
-from skyledger.warehouse.target import Target
+from skyledger.warehouse.target import MissingTable, Target
 
 
 def _instant(text: str) -> dt.datetime:
@@ -84,7 +84,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         layout = Layout.for_size(int(values["size_gb"] * 2**30)) if values["size_gb"] else None
         values["target"] = Target(spark, values["root"], values["target"], layout)
     run = COMMANDS[values["command"]]
-    result = run(**{key: values[key] for key in inspect.signature(run).parameters})
+    try:
+        result = run(**{key: values[key] for key in inspect.signature(run).parameters})
+    except MissingTable as missing:
+        raise SystemExit(f"{missing}; load, build or mount it first") from missing
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result is not None:

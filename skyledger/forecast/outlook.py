@@ -9,7 +9,7 @@ errors made with a similar amount of history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_start, utc_day
@@ -59,6 +59,7 @@ def extend_series(series: DataFrame, months_ahead: int = 12, coverage: float = 0
     observed = past.dropna(subset="value")
     estimated = _with_estimates(observed.unionByName(future, allowMissingColumns=True), _pooled_cycle(observed))
     bands = _error_bands(estimated.where(F.col("months_ahead") == 0), coverage)
+    # Like the pooled cycle, the bands are two rows, one per measure, however large the input.
     ahead = estimated.where(F.col("months_ahead") > 0).join(F.broadcast(bands), "measure")
 
     band = F.coalesce(F.try_element_at("bands", "support"), F.try_element_at("bands", F.lit(-1)))
@@ -92,7 +93,7 @@ def _with_estimates(months: DataFrame, pooled: DataFrame) -> DataFrame:
     same_month = Window.partitionBy("location_id", "measure", "calendar_month")
     weight, excess = F.col("weight"), F.col("excess")
 
-    def doubt(by_measure: dict[str, float]):
+    def doubt(by_measure: dict[str, float]) -> Column:
         return F.coalesce(*(F.when(F.col("measure") == name, value) for name, value in by_measure.items()))
 
     offset = (F.sum(excess).over(record) - excess) / (F.sum(weight).over(record) - weight + doubt(OFFSET_DOUBT))
@@ -120,7 +121,8 @@ def _error_bands(estimated: DataFrame, coverage: float) -> DataFrame:
         F.percentile_approx(F.col("value") - F.col("estimate"), tails).alias("band"), F.count("*").alias("cases")
     )
     reliable = errors.where((F.col("cases") >= 20) | (F.col("support") == -1))
-    return reliable.groupBy("measure").agg(F.map_from_entries(F.collect_list(F.struct("support", "band"))).alias("bands"))
+    bands = F.map_from_entries(F.collect_list(F.struct("support", "band")))
+    return reliable.groupBy("measure").agg(bands.alias("bands"))
 
 
 def monthly_outlook(spark: SparkSession, inputs: Inputs) -> DataFrame:

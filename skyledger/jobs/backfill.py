@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.daily import FINISHED_DAYS
 from skyledger.jobs.report import LoadReport
+from skyledger.plans.progress import expect_deletions
 from skyledger.plans.tables import RAW
 from skyledger.schemas import ARCHIVE_SERIES, WEATHER_DATA, Table
 from skyledger.sources.landed import read_input
@@ -39,9 +40,11 @@ def run_backfill(
     A load that fails raises and leaves the former table in place.
     """
     rejected = target.replace(SERIES_REJECTS, unsound_series(series))
-    if table_name == RAW.name and target.exists(FINISHED_DAYS):
-        # The daily loads go with the former table, so the next catch-up has to bring them again.
-        target.create_empty(FINISHED_DAYS)
+    if table_name == RAW.name:
+        expect_deletions(target)
+        if target.exists(FINISHED_DAYS):
+            # The daily loads go with the former table, so the next catch-up has to bring them again.
+            target.create_empty(FINISHED_DAYS)
     loaded = target.replace(dataclasses.replace(RAW, name=table_name), backfill_rows(series, start, end))
     return LoadReport(loaded, rejected)
 

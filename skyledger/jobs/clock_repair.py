@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import HOUR, day_start, elapsed, utc_year
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
+from skyledger.plans.progress import expect_deletions
 from skyledger.plans.tables import RAW
 from skyledger.quality.loads import LOAD_KEY, shifted_loads
 from skyledger.schemas import LOCATIONS
@@ -36,13 +37,14 @@ def repair_clocks(target: Target, locations: DataFrame) -> DataFrame:
     """Re-read the dates of the raw table's ``local_clock_loads`` in their time zones; return those loads.
 
     Only the periods that rows leave or enter are rewritten, all at once. A repaired load no longer looks
-    shifted, so it is not moved twice. The models need a full build afterwards.
+    shifted, so it is not moved twice.
     """
     loads = materialise(local_clock_loads(target.read(RAW), locations), "local_clock_loads")
     true_date = F.to_utc_timestamp("date", F.col("timezone"))
     moved = join_lookup(target.read(RAW), loads, LOAD_KEY)
     periods = target.periods_of(RAW, moved.select(F.explode(F.array("date", true_date)).alias("date")))
     if periods:
+        expect_deletions(target)
         stored = join_lookup(target.read(RAW, periods), loads, LOAD_KEY, "left")
         target.replace_periods(RAW, periods, stored.withColumn("date", F.coalesce(true_date, "date")))
     return loads

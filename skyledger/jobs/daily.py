@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import aggregate_instant
 from skyledger.jobs.incremental import update_models
 from skyledger.jobs.report import LoadReport
 from skyledger.operators.reuse import cached
 from skyledger.plans.models import build_models
+from skyledger.plans.progress import expect_rows
 from skyledger.plans.tables import MONTHLY, RAW, RAW_LINEAGE
 from skyledger.schemas import API_RESPONSES, CODE_LOOKUP, WEATHER_DATA, Table
 from skyledger.sources.landed import read_input
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # The archive has a day complete two days later.
 LAG_DAYS = 2
+# About 400 GB of parsed answers: what a catch-up caches at a time, and the most that a stop can cost it.
+ANSWERS_PER_STEP = 200_000_000
 
 RESPONSE_REJECTS = Table(
     "rejected_responses",
@@ -55,6 +58,7 @@ def store_responses(target: Target, checked: DataFrame) -> LoadReport:
     Whatever an earlier attempt stored, even part of an answer, is neither stored nor counted again.
     """
     quarantined = append_missing(target, RESPONSE_REJECTS, rejected(checked), ["response_id"])
+    expect_rows(target, checked, "fetched_at")
     loaded = append_missing(target, RAW, hourly_rows(checked), list(RAW_LINEAGE))
     return LoadReport(loaded, quarantined)
 
@@ -74,39 +78,38 @@ def run_daily(
     the choice for a large target.
     """
     day = due_day(run_date, lag_days)
-    due = responses.where(F.col("search_day") == day)
-    report = load_responses(target, due)
+    report = load_responses(target, responses.where(F.col("search_day") == day))
     log.info("%s: appended %d rows, quarantined %d answers", day, report.loaded, report.quarantined)
     if incremental and target.exists(MONTHLY):
-        update_models(target, since=aggregate_instant(due, F.min("fetched_at")))
+        update_models(target)
     else:
         build_models(target)
     return report
 
 
-def outstanding_days(target: Target, responses: DataFrame) -> list[dt.date]:
-    """The days, oldest first, that are not finished or for which more answers have landed since.
+def outstanding_days(target: Target, responses: DataFrame) -> dict[dt.date, int]:
+    """The days that are not finished or for which more answers have landed since, with their numbers of answers.
 
-    The calendar bounds their number.
+    The calendar bounds the result. The oldest day comes first.
     """
     days = _answers_per_day(responses)
     if target.exists(FINISHED_DAYS):
         days = days.join(target.read(FINISHED_DAYS), list(FINISHED_DAYS.columns), "anti")
-    return sorted(row.search_day for row in days.collect())
+    return dict(sorted(days.collect()))
 
 
 def catch_up(
-    target: Target, responses: DataFrame, through: dt.date = dt.date.max, days_per_step: int = 180
+    target: Target, responses: DataFrame, through: dt.date = dt.date.max, answers_per_step: int = ANSWERS_PER_STEP
 ) -> LoadReport:
     """Load the outstanding days up to ``through``, oldest first.
 
-    Each step loads ``days_per_step`` days in one pass and then records them as finished. After a stop
-    anywhere, the next call repeats only the unfinished step, and stores only what is missing of it.
+    Each step loads some whole days in one pass and then records them as finished. After a stop anywhere, the
+    next call repeats only the unfinished step, and stores only what is missing of it.
     """
-    days = [day for day in outstanding_days(target, responses) if day <= through]
+    days = {day: answers for day, answers in outstanding_days(target, responses).items() if day <= through}
     report = LoadReport()
-    for first in range(0, len(days), days_per_step):
-        step = responses.where(F.col("search_day").isin(days[first : first + days_per_step]))
+    for step_days in _steps(days, answers_per_step):
+        step = responses.where(F.col("search_day").isin(step_days))
         report += load_responses(target, step)
         target.append(FINISHED_DAYS, _answers_per_day(step))
     if not target.exists(RAW):
@@ -115,6 +118,15 @@ def catch_up(
     return report
 
 
+def _steps(days: dict[dt.date, int], answers_per_step: int) -> list[list[dt.date]]:
+    """Group consecutive days into steps of about ``answers_per_step`` answers."""
+    steps, answers_before = defaultdict(list), 0
+    for day, answers in days.items():
+        steps[answers_before // answers_per_step].append(day)
+        answers_before += answers
+    return list(steps.values())
+
+
 def _answers_per_day(responses: DataFrame) -> DataFrame:
     return responses.groupBy("search_day").agg(F.count("*").alias("responses"))
 

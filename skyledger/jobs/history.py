@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.values import nan_to_null
 from skyledger.operators.dedupe import keep_greatest
-from skyledger.operators.joins import join_lookup
-from skyledger.operators.reuse import materialise
-from skyledger.operators.sizes import ROWS_PER_TASK, crowded_keys
+from skyledger.operators.skew import by_crowding
 from skyledger.operators.versions import versions
 from skyledger.plans.staging import DEFAULT_RULES, StagingRules, staging_rules
 from skyledger.plans.tables import RAW, RAW_NAMES
@@ -28,27 +26,25 @@ HISTORY = Table(
 )
 
 
-def revisions(raw: DataFrame, rules: StagingRules = DEFAULT_RULES, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def revisions(raw: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
     """One row per hour and version: each load that changes its temperature or precipitation opens one.
 
     Loads are filtered and reduced as in the staging model, so an hour's last version is its reading. That
-    takes a single shuffle, but for hours with more than ``rows_per_task`` rows, which are split over tasks.
+    takes a single shuffle, except for hours with very many rows, which are split over tasks.
     """
 
-    def history(rows: DataFrame, crowded: bool) -> DataFrame:
-        placed = rows if crowded else rows.repartition(*HOUR_KEY)
-        loads = keep_greatest(placed, [*HOUR_KEY, "ingested_at"], list(RAW_NAMES))
-        return versions(loads, HOUR_KEY, "ingested_at", TRACKED, crowded)
+    def loads(rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, [*HOUR_KEY, "ingested_at"], list(RAW_NAMES))
+
+    def plain(rows: DataFrame) -> DataFrame:
+        return versions(loads(rows.repartition(*HOUR_KEY)), HOUR_KEY, "ingested_at", TRACKED)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return versions(loads(rows), HOUR_KEY, "ingested_at", TRACKED, crowded=True)
 
     values = (nan_to_null(raw_name).alias(name) for name, raw_name in RAW_NAMES.items())
     accepted = raw.where(rules.accepted).select(*HOUR_KEY, "ingested_at", *values)
-    crowded_hours = crowded_keys(accepted, HOUR_KEY, rows_per_task)
-    if crowded_hours.isEmpty():
-        return history(accepted, crowded=False)
-    # The hours come from a sample, so they are fixed by writing before the rows are divided by them.
-    crowded_hours = materialise(crowded_hours, "crowded_hours")
-    few, many = (join_lookup(accepted, crowded_hours, HOUR_KEY, how, "ingested_at") for how in ("anti", "semi"))
-    return history(few, crowded=False).unionByName(history(many, crowded=True))
+    return by_crowding(accepted, HOUR_KEY, plain, spread, spread_by="ingested_at")
 
 
 def known_at(history: DataFrame, instant: dt.datetime) -> DataFrame:

@@ -1,9 +1,8 @@
 """Bringing the fact and monthly tables up to date without rebuilding them.
 
-Each table carries the property ``merged_until``: it reflects all raw rows ingested before that instant.
-The property moves only after the rows are stored, and storing them twice does no harm, so an interrupted
-update is simply run again. After loading rows with an older ``ingested_at``, pass ``since``. Rows
-that were deleted from the raw table or moved in it go unnoticed; that takes a full build.
+An update takes the raw rows ingested since the table's recorded progress. Storing them twice does no harm, so an
+interrupted update is simply run again. The library's loads keep that progress true. After appending rows with an
+older ``ingested_at`` by other means, pass ``since``.
 """
 
 from __future__ import annotations
@@ -16,16 +15,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_start, midnight, month_start, utc_day
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.reuse import cached
-from skyledger.plans.models import (
-    MONTHLY_INPUTS,
-    build_code_dimension,
-    describe_codes,
-    end_of_ingestion,
-    merged_until,
-    record_merge,
-    summarise_months,
-)
+from skyledger.operators.reuse import materialise
+from skyledger.plans.models import MONTHLY_INPUTS, build_code_dimension, describe_codes, summarise_months
+from skyledger.plans.progress import end_of_ingestion, merged_until, record_merge
 from skyledger.plans.staging import clean_readings, staging_rules
 from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTH_KEY, MONTHLY, RAW, STAGED_MEASURES
 from skyledger.schemas import CODE_LOOKUP, HOUR_KEY, Table
@@ -73,16 +65,19 @@ def refresh_monthly(target: Target, since: dt.datetime | None = None, until: dt.
 
     def update(new_rows: DataFrame) -> None:
         target.add_columns(MONTHLY, {"refreshed": "boolean"})
-        with cached(touched_months(new_rows.where(rules.accepted))) as touched:
-            recomputed = months(read_months(target, RAW, touched)).withColumn("refreshed", F.lit(True))
-            upsert(target, MONTHLY, recomputed, MONTH_KEY)
+        touched = touched_months(new_rows.where(rules.accepted))
+        recomputed = months(read_months(target, RAW, touched)).withColumn("refreshed", F.lit(True))
+        upsert(target, MONTHLY, recomputed, MONTH_KEY)
 
     _bring_up_to_date(target, MONTHLY, months, update, since, until)
 
 
 def touched_months(rows: DataFrame) -> DataFrame:
-    """The distinct pairs of ``location_id`` and ``date_month`` among some hourly rows."""
-    return rows.select("location_id", month_start("date").alias("date_month")).distinct()
+    """The distinct pairs of ``location_id`` and ``date_month`` among some hourly rows.
+
+    They are written, so that joins see how few they are. The optimizer would take them for as many as the rows.
+    """
+    return materialise(rows.select("location_id", month_start("date").alias("date_month")).distinct(), "months")
 
 
 def read_months(target: Target, table: Table, months: DataFrame) -> DataFrame:
@@ -103,19 +98,19 @@ def _bring_up_to_date(
     until: dt.datetime | None,
 ) -> None:
     """Build ``table`` from the raw table, or hand the raw rows that it has not seen to ``update``."""
-    raw, is_built = target.read(RAW), target.exists(table)
-    if recorded := is_built and merged_until(target, table):
+    raw, recorded = target.read(RAW), merged_until(target, table)
+    if recorded:
         if until and until < recorded:
             raise ValueError(f"{table.name} already holds rows ingested until {recorded}")
         raw = raw.where(F.col("ingested_at") >= min(since or recorded, recorded))
     until = until or end_of_ingestion(raw)
     if until:
         raw = raw.where(F.col("ingested_at") < until)
-    if not is_built:
+    if not recorded:
         target.replace(table, build(raw))
     elif until:
         update(raw)
-    record_merge(target, table, until)
+    record_merge(target, table, until or recorded)
 
 
 def _mark_change(stored: Column, arrived: Column) -> Column:

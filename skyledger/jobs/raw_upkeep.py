@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, SECOND, slot, utc_year
 from skyledger.functions.values import floor_div, nan_to_null
+from skyledger.jobs.backfill import SERIES_REJECTS
 from skyledger.operators.dedupe import keep_greatest
 from skyledger.operators.reuse import cached
-from skyledger.operators.sizes import estimated_bytes
-from skyledger.plans.staging import DEFAULT_RULES, StagingRules
+from skyledger.operators.sizes import stored_bytes
+from skyledger.plans.progress import expect_deletions
+from skyledger.plans.staging import DEFAULT_RULES, StagingRules, staging_rules
 from skyledger.plans.tables import RAW, RAW_LINEAGE
 from skyledger.quality.profile import completeness, ranked_temperatures
 from skyledger.schemas import ARCHIVE_SERIES, MEASURES, WEATHER_DATA, Table, doubles
 from skyledger.sources.landed import read_input
-from skyledger.sources.series import expand_series, sound_hourly_series
+from skyledger.sources.series import expand_series, sound_hourly_series, unsound_series
 from skyledger.warehouse.layout import Layout
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
@@ -42,8 +44,11 @@ def delete_outliers(target: Target, rules: StagingRules = DEFAULT_RULES) -> None
     Only periods that hold an outlier are rewritten.
     """
     periods = target.periods_of(RAW, target.read(RAW).where(rules.outlier))
-    if periods:
-        target.replace_periods(RAW, periods, target.read(RAW, periods).where(~F.expr(rules.outlier)))
+    if not periods:
+        return
+    if rules != staging_rules(target):
+        expect_deletions(target)
+    target.replace_periods(RAW, periods, target.read(RAW, periods).where(~F.expr(rules.outlier)))
 
 
 def check_and_clean(target: Target, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
@@ -62,9 +67,10 @@ def check_and_clean(target: Target, rules: StagingRules = DEFAULT_RULES) -> Data
 def reload_ranges(target: Target, series: DataFrame) -> None:
     """Replace the raw rows that the sound hourly series cover with those series' rows.
 
-    Unsound series delete nothing. Deletion and insertion take effect together, and only the periods
-    that a series reaches into are rewritten.
+    Unsound series are quarantined first and delete nothing. Deletion and insertion take effect together, and
+    only the periods that a series reaches into are rewritten.
     """
+    target.replace(SERIES_REJECTS, unsound_series(series))
     sound = sound_hourly_series(series)
     with cached(_covered_days(sound)) as covered:
         periods = target.periods_of(RAW, covered.select(F.col("covered_from").alias("date")))
@@ -78,6 +84,7 @@ def reload_ranges(target: Target, series: DataFrame) -> None:
             & (stored.date < covered.covered_until)
         )
         kept = stored.join(covered, is_covered, "anti")
+        expect_deletions(target)
         target.replace_periods(RAW, periods, kept.unionByName(expand_series(sound), allowMissingColumns=True))
 
 
@@ -127,7 +134,7 @@ def compact_raw(target: Target, grain: str = "year") -> int:
     raw = target.read(RAW)
     rows = raw.withColumns({name: nan_to_null(name) for name in MEASURES})
     once = keep_greatest(rows, list(WEATHER_DATA.columns), list(RAW_LINEAGE))
-    return target.replace(RAW, once, Layout.by(grain, estimated_bytes(raw)))
+    return target.replace(RAW, once, Layout.by(grain, stored_bytes(raw)))
 
 
 def compaction_balance(before: DataFrame, after: DataFrame) -> DataFrame:

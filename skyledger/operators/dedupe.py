@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import DAY, slot
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
-from skyledger.operators.sizes import ROWS_PER_TASK, crowded_keys, estimated_bytes
+from skyledger.operators.sizes import estimated_bytes
+from skyledger.operators.skew import crowded_keys
 
-# Below this size a second shuffle costs less than the sample that it takes to avoid it.
-LARGE_INPUT_BYTES = 1 << 30
-MAX_HOT_SERIES = 1000
+# Below this uncompressed size, a second shuffle costs less than the sample that it takes to avoid it.
+LARGE_INPUT_BYTES = 8 << 30
 STRETCH_LENGTH = 32 * DAY
+# A series is hot if one of its stretches has more rows than a task should take.
+ROWS_PER_TASK = 1_000_000
+MAX_HOT_SERIES = 1000
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

@@ -1,31 +1,31 @@
-"""Estimates of size and skew. They only ever choose between plans that give the same result."""
+"""How large a DataFrame is. Sizes only ever choose between plans that give the same result."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# The most rows of one key that a task should have to take.
-ROWS_PER_TASK = 1_000_000
-# How many rows a sample holds of a key at that limit. With 100, estimates are good to about a tenth.
-SAMPLED_AT_LIMIT = 100
+MAX_BROADCAST_BYTES = 128 << 20
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``. No data is read."""
+    """The optimizer's estimate of the uncompressed size of ``rows``, from their files. No data is read."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def stored_bytes(table: DataFrame) -> int:
+    """About the size of a table's files."""
+    return int(estimated_bytes(table) / float(table.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor")))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int = ROWS_PER_TASK) -> DataFrame:
-    """The keys that seem to have more than ``limit`` rows, judging by a sample of the key columns."""
-    fraction = min(1.0, SAMPLED_AT_LIMIT / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return counts.where(F.col("count") > limit * fraction).drop("count")
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` may be broadcast. Nothing may if ``spark.sql.autoBroadcastJoinThreshold`` is -1.
+
+    Whatever is within that threshold fits. Sparing the hourly rows a shuffle is worth a larger broadcast, up to
+    ``MAX_BROADCAST_BYTES``, but then a count has to confirm the estimate.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold < 0:
+        return False
+    size = estimated_bytes(rows)
+    return size <= threshold or (size <= MAX_BROADCAST_BYTES and rows.count() <= MAX_BROADCAST_ROWS)

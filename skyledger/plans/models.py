@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import aggregate_instant, month_start
+from skyledger.functions.times import month_start
 from skyledger.operators.joins import join_lookup
+from skyledger.plans.progress import end_of_ingestion, merged_until, record_merge
 from skyledger.plans.staging import StagingRules, load_readings, publish_staging, staging_rules
 from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTHLY, RAW, STAGING
 from skyledger.schemas import CODE_LOOKUP
@@ -24,7 +24,6 @@ MONTHLY_INPUTS = ("temperature", "rain", "snowfall", "weather_code", "humidity")
 
 # In build order: each model reads only the sources and the models before it.
 MODELS = (STAGING.name, CODE_DIMENSION.name, FACT.name, MONTHLY.name)
-MERGED_UNTIL = "merged_until"
 
 
 def code_dimension(lookup: DataFrame) -> DataFrame:
@@ -65,24 +64,6 @@ def build_code_dimension(target: Target) -> None:
     target.replace(CODE_DIMENSION, code_dimension(lookup))
 
 
-def end_of_ingestion(raw: DataFrame) -> dt.datetime | None:
-    """The first instant after every row's ``ingested_at``; None without rows."""
-    latest = aggregate_instant(raw, F.max("ingested_at"))
-    return latest and latest + dt.timedelta(microseconds=1)
-
-
-def merged_until(target: Target, table: Table) -> dt.datetime | None:
-    """The instant before which ``table`` reflects all ingested raw rows, if that is known."""
-    recorded = target.get_property(table, MERGED_UNTIL)
-    return recorded and dt.datetime.fromisoformat(recorded)
-
-
-def record_merge(target: Target, table: Table, until: dt.datetime | None) -> None:
-    """Note for ``merged_until`` how far ``table`` has come; None notes nothing."""
-    if until:
-        target.set_property(table, MERGED_UNTIL, until.isoformat())
-
-
 def build_fact(target: Target) -> None:
     """Replace ``fact_weather_data`` from the target's staging view and code dimension."""
     until = end_of_ingestion(target.read(RAW))

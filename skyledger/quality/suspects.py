@@ -9,6 +9,7 @@ from skyledger.functions.times import HOUR, elapsed
 from skyledger.functions.values import exceeds
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.quantiles import quantile, with_ranks
+from skyledger.operators.skew import by_crowding
 from skyledger.operators.timeblocks import TimeBlocks
 from skyledger.plans.staging import load_readings
 from skyledger.schemas import HOUR_KEY, LOCATIONS
@@ -48,19 +49,29 @@ def deviations_from_area(
 ) -> DataFrame:
     """The readings more than ``max_degrees`` off the median of their area at the same hour.
 
-    Medians come from counts per temperature, so an area with very many locations stays a small group.
+    An area's readings of one hour are ranked together. For areas with very many locations, only the counts
+    per temperature are, and the odd temperatures are then looked up among the readings.
     """
-    areas = locations.where(F.col("area").isNotNull()).select("location_id", "area")
-    placed = join_lookup(readings, areas, ["location_id"])
     group = ["area", "date"]
-    ranked = with_ranks(placed.groupBy(*group, "temperature").count(), group, "temperature", "count")
-    odd_values = (
-        ranked.where(F.col("group_size") >= min_peers)
-        .withColumn("area_median", quantile("temperature", 0.5, over=Window.partitionBy(*group)))
-        .withColumn("deviation", F.col("temperature") - F.col("area_median"))
-        .where(exceeds(F.abs("deviation"), max_degrees))
-    )
-    return placed.join(odd_values, [*group, "temperature"]).select(
+
+    def odd(ranked: DataFrame) -> DataFrame:
+        return (
+            ranked.where(F.col("group_size") >= min_peers)
+            .withColumn("area_median", quantile("temperature", 0.5, over=Window.partitionBy(*group)))
+            .withColumn("deviation", F.col("temperature") - F.col("area_median"))
+            .where(exceeds(F.abs("deviation"), max_degrees))
+        )
+
+    def plain(areas: DataFrame) -> DataFrame:
+        return odd(with_ranks(join_lookup(readings, areas, ["location_id"]), group, "temperature"))
+
+    def spread(areas: DataFrame) -> DataFrame:
+        placed = join_lookup(readings, areas, ["location_id"])
+        odd_values = odd(with_ranks(placed.groupBy(*group, "temperature").count(), group, "temperature", "count"))
+        return placed.join(odd_values.drop("count"), [*group, "temperature"])
+
+    named = locations.where(F.col("area").isNotNull()).select("location_id", "area")
+    return by_crowding(named, ["area"], plain, spread, spread_by="location_id").select(
         *HOUR_KEY, "area", "temperature", "area_median", "deviation", F.col("group_size").alias("peers")
     )
 

@@ -7,10 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 TUNING = {
-    # Hourly series compress to a few bytes a row, so a file of a few megabytes is worth several tasks.
+    # Hourly series compress to a few bytes a row. A split of the usual 128 MB would be gigabytes to sort,
+    # and even a few megabytes of file or shuffle are worth several tasks.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
-    # For the same reason, a shuffle of a megabyte is too much work to leave to one task while others idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Otherwise the optimizer would take millions of rows for small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "12",
     # The default INT96 carries no statistics, so filters on stored timestamps could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets adaptive execution size the partitions of cached batches too.
@@ -34,6 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     if master:

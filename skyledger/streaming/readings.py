@@ -13,7 +13,7 @@ from skyledger.jobs.daily import store_responses
 from skyledger.jobs.incremental import read_months, touched_months
 from skyledger.operators.reuse import cached
 from skyledger.plans.models import summarise_months
-from skyledger.plans.staging import DEFAULT_RULES, PRECEDENCE, clean_readings
+from skyledger.plans.staging import PRECEDENCE, clean_readings, staging_rules
 from skyledger.plans.tables import MONTH_KEY, MONTHLY, RAW_NAMES
 from skyledger.schemas import API_RESPONSES, HOUR_COLUMNS, HOUR_KEY, WEATHER_DATA, Table, doubles
 from skyledger.sources.responses import check_daily_responses, hourly_rows
@@ -21,22 +21,32 @@ from skyledger.streaming.landing import drain, read_stream, replay
 from skyledger.warehouse.changes import upsert
 from skyledger.warehouse.target import Target
 
-# Has every column that decides between two rows of one hour, so a late row can be weighed against it.
+# Every column that decides between two rows of one hour is kept, so that a late row can be weighed against it.
 CURRENT_READINGS = Table(
     "current_readings",
     HOUR_COLUMNS | doubles(RAW_NAMES) | {"ingested_at": "timestamp"},
-    "The readings among the rows that have streamed in so far.",
+    "The readings among the daily answers that have streamed in so far.",
     dated_by="date",
 )
+STREAMED_READINGS = Table(
+    "streamed_readings",
+    CURRENT_READINGS.columns,
+    "The readings among the raw rows that have streamed in so far.",
+    dated_by="date",
+)
+STREAMED_MONTHLY = Table(
+    "streamed_monthly_weather", MONTHLY.columns, "The monthly summary of streamed_readings.", dated_by="date_month"
+)
 
 
-def upsert_readings(target: Target, raw: DataFrame) -> None:
-    """Let some raw rows compete with the stored readings. Their order of arrival does not matter."""
+def upsert_readings(target: Target, table: Table, raw: DataFrame) -> None:
+    """Let some raw rows compete with the readings stored in ``table``. Their order of arrival does not matter."""
 
-    def winner(*rows: Column) -> Column:
-        return F.greatest(*(F.struct(*(row[name].alias(name) for name in PRECEDENCE)) for row in rows))
+    def winner(stored: Column, arrived: Column) -> Column:
+        rivals = (F.struct(*(row[name].alias(name) for name in PRECEDENCE)) for row in (stored, arrived))
+        return F.greatest(*rivals)
 
-    upsert(target, CURRENT_READINGS, clean_readings(raw), HOUR_KEY, winner)
+    upsert(target, table, clean_readings(raw, rules=staging_rules(target)), HOUR_KEY, winner)
 
 
 def follow_responses(target: Target, folder: str) -> None:
@@ -45,20 +55,21 @@ def follow_responses(target: Target, folder: str) -> None:
     def store(batch: DataFrame) -> None:
         with cached(check_daily_responses(batch)) as checked:
             store_responses(target, checked)
-            upsert_readings(target, hourly_rows(checked))
+            upsert_readings(target, CURRENT_READINGS, hourly_rows(checked))
 
     drain(read_stream(target.spark, folder, API_RESPONSES), target, CURRENT_READINGS, store)
 
 
 def follow_months(target: Target, folder: str) -> None:
-    """Fold the raw rows that have landed into ``current_readings`` and recompute the months they touch."""
+    """Fold the raw rows that have landed into ``streamed_readings`` and recompute the months that they touch."""
 
     def store(batch: DataFrame) -> None:
-        upsert_readings(target, batch)
-        with cached(touched_months(batch)) as touched:
-            upsert(target, MONTHLY, summarise_months(read_months(target, CURRENT_READINGS, touched)), MONTH_KEY)
+        upsert_readings(target, STREAMED_READINGS, batch)
+        touched = touched_months(batch)
+        upsert(target, STREAMED_MONTHLY, summarise_months(read_months(target, STREAMED_READINGS, touched)), MONTH_KEY)
 
-    drain(read_stream(target.spark, folder, WEATHER_DATA).where(DEFAULT_RULES.accepted), target, MONTHLY, store)
+    accepted = read_stream(target.spark, folder, WEATHER_DATA).where(staging_rules(target).accepted)
+    drain(accepted, target, STREAMED_MONTHLY, store)
 
 
 def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +80,4 @@ def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw rows in ``data_dir`` as a stream, with a restart, and return the monthly summary."""
-    return replay(spark, data_dir, follow_months, [WEATHER_DATA]).read(MONTHLY).drop("hours")
+    return replay(spark, data_dir, follow_months, [WEATHER_DATA]).read(STREAMED_MONTHLY).drop("hours")

@@ -87,8 +87,9 @@ class Catalog:
 
     def put(self, name: str, definition: Definition) -> None:
         """Make ``definition`` the current one. This is the moment at which a change takes effect."""
+        registered = self._registered_fingerprint(name)
         self.files.write_text(self.path(name, DEFINITION_FILE), definition.to_json())
-        if self._registered_fingerprint(name) != self._fingerprint(definition):
+        if registered != self._fingerprint(definition):
             self._register(name, definition)
 
     def refresh(self, name: str, definition: Definition) -> None:
@@ -119,8 +120,10 @@ class Catalog:
         entry = self.qualified(name)
         if not self.spark.catalog.tableExists(entry):
             return None
-        [row] = self.spark.sql(f"SHOW TBLPROPERTIES {entry} ('{FINGERPRINT_PROPERTY}')").collect()
-        return row.value
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {entry}").collect())
+        if FINGERPRINT_PROPERTY not in properties:
+            raise FileExistsError(f"{entry} was not made by this library, which will not replace it")
+        return properties[FINGERPRINT_PROPERTY]
 
     def _register(self, name: str, definition: Definition) -> None:
         entry, grain = self.qualified(name), definition.layout.grain

@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 WHOLE_TABLE = 0
 
 
+class MissingTable(LookupError):
+    """A job or report needs a table that the target does not have."""
+
+
 class Target:
     """An environment such as dev or prod: Parquet tables under ``<root>/<name>``, and views over them.
 
@@ -181,7 +185,7 @@ class Target:
     def _definition(self, name: str) -> Definition:
         definition = self.catalog.get(name)
         if definition is None:
-            raise LookupError(f"target {self.name} has no table or view {name}")
+            raise MissingTable(f"target {self.name} has no table or view {name}")
         return definition
 
     def _writable(self, table: Table) -> Definition:

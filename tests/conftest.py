@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.operators import dedupe
+from skyledger.operators import dedupe, skew
 from skyledger.session import build_session
 from skyledger.warehouse import layout
 from skyledger.warehouse.layout import Layout
@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -79,6 +80,7 @@ def no_broadcast(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch, no_broadcast):
-    """Makes small tables take the plans of large ones: partitioned storage, stretches and no broadcasts."""
+    """Makes small tables take the plans of large ones: partitions, stretches, crowded keys and no broadcasts."""
     monkeypatch.setattr(layout, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(dedupe, "LARGE_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "CROWDED_ABOVE", 3)

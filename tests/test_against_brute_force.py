@@ -39,7 +39,8 @@ def systems_by_flooding(data_dir: str) -> list[tuple]:
             members.extend(reached)
         system = wet.iloc[members]
         sizes = len(system), system.location_id.nunique()
-        systems.append((*min(zip(system.date, system.location_id)), system.date.max(), *sizes, system.precipitation.max()))
+        origin = min(zip(system.date, system.location_id))
+        systems.append((*origin, system.date.max(), *sizes, system.precipitation.max()))
     return in_order(systems)
 
 
@@ -65,7 +66,7 @@ def test_storm_systems_around_the_pole_and_longitude_180(spark, tmp_path):
 
 def test_temperature_bands_are_within_their_rank_error(spark, data_dir):
     readings = spec_result("readings", data_dir).to_pandas()
-    months = {month.start_time: values for month, values in readings.groupby(readings.date.dt.to_period("M")).temperature}
+    months = dict(list(readings.groupby(readings.date.dt.to_period("M").dt.start_time).temperature))
     rows = rows_of(approx_temperature_quantiles(spark, data_dir))
     assert [row[:2] for row in rows] == [(month, len(values)) for month, values in months.items()]
     for month, hours, *estimates in rows:

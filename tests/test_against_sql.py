@@ -1,5 +1,7 @@
 """Each query against its plain SQL statement, on the sample tables, on awkward ones and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.climate import anomalies, days, events, wind
@@ -24,9 +26,9 @@ from skyledger.plans import models, staging, star
 from skyledger.quality import answers, gaps, integrity, loads, profile, repeats, routes, stand_ins, suspects
 from skyledger.reports import dashboard, periods, places, series
 from skyledger.streaming import alerts, frost, monitor, readings
-from tests.support import assert_same_result, spec_result
+from tests.support import assert_same_result, spec_result, to_arrow
 
-STATEMENTS = {
+BATCH_STATEMENTS = {
     anomalies.monthly_anomalies: "monthly_anomalies",
     anomalies.hourly_anomalies: "hourly_anomalies",
     anomalies.warming_trend: "warming_trend",
@@ -94,16 +96,38 @@ STATEMENTS = {
     series.measure_extremes: "measure_extremes",
     series.rolling_weather: "rolling_weather",
     series.measure_correlations: "measure_correlations",
+}
+STREAM_STATEMENTS = {
     alerts.stream_snowstorm_alerts: "snowstorm_alerts",
     frost.stream_frost_periods: "frost_periods",
     monitor.stream_load_monitor: "daily_load_figures",
     readings.stream_daily_load: "readings_from_daily_answers",
     readings.stream_monthly_mart: "monthly_weather",
 }
+STATEMENTS = BATCH_STATEMENTS | STREAM_STATEMENTS
+
+
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """The selected batch queries' coming results. They run four at a time, since one leaves most cores idle."""
+
+    def run(query, data_dir: str):
+        return to_arrow(query(spark, data_dir))
+
+    selected = [item.callspec.params for item in request.session.items if "started" in item.fixturenames]
+    cases = [(case["query"], request.getfixturevalue(case["data_dir"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", BATCH_STATEMENTS)
+def test_query_returns_what_its_statement_says(started, data_dir, query):
+    assert_same_result(started[query, data_dir].result(), spec_result(STATEMENTS[query], data_dir))
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_returns_what_its_statement_says(spark, data_dir, query):
+@pytest.mark.parametrize("query", STREAM_STATEMENTS)
+def test_drained_stream_holds_what_its_statement_says(spark, data_dir, query):
     assert_same_result(query(spark, data_dir), spec_result(STATEMENTS[query], data_dir))
 
 
@@ -125,6 +149,8 @@ def test_query_returns_what_its_statement_says(spark, data_dir, query):
         repeats.repeated_locations,
         dashboard.dashboard_refresh,
         events.weather_episodes,
+        history.revision_history,
+        suspects.area_outliers,
     ],
 )
 def test_result_is_the_same_under_the_plans_for_large_tables(spark, awkward_dir, as_if_large, query):

@@ -48,6 +48,8 @@ def test_the_life_of_a_target(spark, run, name, tmp_path, awkward_dir):
         run(f"test {data}")
     assert f"{FACT.name}: {FACT.description}" in run("describe")
     assert f"/{name}/weather_data/v" in run("superseded")
+    with pytest.raises(SystemExit, match="no table or view locations"):
+        run("report --name area_rollup")
     run(f"mount {data} --tables locations")
     assert "Coast" in run("report --name area_rollup")
 

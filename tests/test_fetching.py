@@ -14,7 +14,7 @@ from skyledger.jobs.fetch import fetch_daily, fetch_ranges, request_plan
 from skyledger.jobs.report import LoadReport
 from skyledger.jobs.seed import add_locations
 from skyledger.plans.tables import RAW
-from skyledger.schemas import API_RESPONSES, LOCATIONS
+from skyledger.schemas import API_RESPONSES, ARCHIVE_SERIES, LOCATIONS
 from skyledger.sources.landed import read_input
 from skyledger.sources.service import Service, http_get
 from tests.support import at, rows_of
@@ -64,9 +64,9 @@ def test_only_days_without_a_good_answer_are_requested_again(spark, target, serv
 
 def test_ranges_are_fetched_by_year_and_can_be_backfilled(spark, target, service, landing):
     start, end = dt.date(2023, 12, 30), dt.date(2024, 1, 1)
-    ranges = spark.createDataFrame([(1, start, end), (2, start, end)], "location_id int, start_date date, end_date date")
+    ranges = spark.createDataFrame([(1, start, end), (2, start, end)], ["location_id", "start_date", "end_date"])
     fetch_ranges(service, ranges, landing)
-    assert run_backfill(target, spark.read.parquet(f"{landing}/archive_series.parquet"), start, end) == LoadReport(72, 2)
+    assert run_backfill(target, read_input(spark, landing, ARCHIVE_SERIES), start, end) == LoadReport(72, 2)
     assert rows_of(target.read(RAW), "date", "rain") == [(at("2023-12-30", hour), 60.5) for hour in range(72)]
     assert rows_of(target.read(SERIES_REJECTS), "location_id", "reason") == [(2, "bad_arrays")] * 2
 

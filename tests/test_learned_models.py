@@ -64,7 +64,8 @@ def test_temperature_forecast_covers_every_case(spark, data_dir):
 
 def test_temperature_forecast_beats_persistence(spark, sample_dir):
     result = to_arrow(temperature_forecast(spark, sample_dir)).to_pandas()
-    assert root_mean_square(result.predicted - result.actual) <= 0.95 * root_mean_square(result.baseline - result.actual)
+    persistence = root_mean_square(result.baseline - result.actual)
+    assert root_mean_square(result.predicted - result.actual) <= 0.95 * persistence
 
 
 def test_precipitation_forecast_covers_every_case(spark, data_dir):
@@ -85,7 +86,8 @@ def test_precipitation_forecast_beats_the_wet_share(spark, sample_dir):
 def test_forecasts_do_not_see_readings_newer_than_their_lead(spark, sample_dir, backtest, lead_hours):
     readings, turn = load_readings(spark, sample_dir), midnight(dt.date(2025, 4, 3))
     measures = ("temperature", "soil_temperature", "humidity", "precipitation")
-    altered = readings.withColumns({name: F.when(F.col("date") < turn, F.col(name)).otherwise(30.0) for name in measures})
+    is_past = F.col("date") < turn
+    altered = readings.withColumns({name: F.when(is_past, F.col(name)).otherwise(30.0) for name in measures})
     one, other = (
         result.where(F.col("date") < turn + dt.timedelta(hours=lead_hours)).select(*KEY, result.columns[-1])
         for result in (backtest(readings), backtest(altered))
@@ -123,7 +125,8 @@ def test_regimes_describe_every_full_day(spark, data_dir):
         wet_share=("wet", "mean"),
     )
     columns = ["location_id", "day", *FEATURES]
-    assert_same_rows(rows_of(day_regimes(spark, data_dir), *columns), tuples(days.query("hours >= 20").dropna(), *columns))
+    expected = tuples(days.query("hours >= 20").dropna(), *columns)
+    assert_same_rows(rows_of(day_regimes(spark, data_dir), *columns), expected)
 
 
 def test_regimes_are_six_tight_clusters(spark, sample_dir):

@@ -99,11 +99,11 @@ def test_a_failed_append_stops_the_daily_run_before_the_models(spark, target, re
 @pytest.mark.parametrize("append", range(1, 7))
 def test_catching_up_survives_a_stop_before_any_append(open_target, responses, append):
     with stopped_at(Target, "append", append):
-        catch_up(open_target(), responses, days_per_step=1)
+        catch_up(open_target(), responses, answers_per_step=1)
     target = open_target()
     catch_up(target, responses)
     assert_caught_up(target)
-    assert outstanding_days(target, responses) == []
+    assert outstanding_days(target, responses) == {}
 
 
 def test_a_half_written_day_is_completed_and_not_doubled(target, responses):
@@ -116,7 +116,7 @@ def test_a_half_written_day_is_completed_and_not_doubled(target, responses):
 def test_a_late_answer_reopens_its_finished_day(target, responses):
     catch_up(target, responses.where("response_id <> 0"))
     assert target.read(FINISHED_DAYS).count() == 3
-    assert outstanding_days(target, responses) == [dt.date(2025, 3, 31)]
+    assert outstanding_days(target, responses) == {dt.date(2025, 3, 31): 2}
     assert catch_up(target, responses) == LoadReport(3, 0)
     assert_caught_up(target)
 

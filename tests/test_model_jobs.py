@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import midnight
+from skyledger.jobs.backfill import SERIES_REJECTS
 from skyledger.jobs.clock_repair import repair_clocks
 from skyledger.jobs.history import known_at, revisions
-from skyledger.jobs.incremental import merge_fact, refresh_monthly
+from skyledger.jobs.incremental import merge_fact, refresh_monthly, update_models
 from skyledger.jobs.migration import add_extra_fields
 from skyledger.jobs.promotion import TIGHTER_BOUNDS, compare_monthly
 from skyledger.jobs.raw_upkeep import check_and_clean, compact_raw, delete_outliers, reload_ranges
 from skyledger.jobs.seed import load_code_list
 from skyledger.plans import models
-from skyledger.plans.models import MERGED_UNTIL, build_models
+from skyledger.plans.models import build_models
+from skyledger.plans.progress import MERGED_UNTIL
 from skyledger.plans.staging import clean_readings, load_readings
 from skyledger.plans.star import DATE_DIMENSION, build_star
 from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTHLY, RAW, RAW_NAMES, STAGING
@@ -34,7 +36,6 @@ from tests.support import (
     raw_row,
     rows_of,
     series_row,
-    spec_result,
     stopped_at,
 )
 
@@ -62,7 +63,7 @@ def stocked(spark, open_target):
 @pytest.mark.parametrize(
     "rows, expected",
     [
-        ([raw_row(at("2020-01-01", hour), value) for hour, value in enumerate([-50.1, -50, 50, 50.1, None, NAN])], [-50, 50]),
+        ([raw_row(LATER, value, place) for place, value in enumerate([-50.1, -50, 50, 50.1, None, NAN])], [-50, 50]),
         ([raw_row(None, 1.0), raw_row(at("2014-12-31 23:00"), 2.0), raw_row(at("2015-01-01"), 3.0)], [3]),
         ([raw_row(LATER, 9.0), raw_row(LATER, 3.0, ingested_at=LATER)], [3]),
         ([raw_row(LATER, 3.0), raw_row(LATER, 99.0, ingested_at=LATER)], [3]),
@@ -151,7 +152,8 @@ def test_an_interrupted_merge_is_repeated_without_harm(stocked):
         merge_fact(target)
     for _ in range(2):
         merge_fact(target)
-        assert rows_of(target.read(FACT), "temperature", "change") == [(1, None)] * 8 + [(2, "updated"), (3, "inserted")]
+        changes = rows_of(target.read(FACT), "temperature", "change")
+        assert changes == [(1, None)] * 8 + [(2, "updated"), (3, "inserted")]
     assert untouched < data_files(target.read(FACT))
     assert target.get_property(FACT, MERGED_UNTIL) == "2025-02-01T00:00:00.000001+00:00"
 
@@ -159,7 +161,8 @@ def test_an_interrupted_merge_is_repeated_without_harm(stocked):
 def test_a_merge_takes_only_rows_ingested_since_the_last_unless_told_otherwise(stocked):
     target = stocked()
     merge_fact(target)
-    add_raw(target, raw_row(FIRST_DAYS[0], 5.0, ingested_at=FIRST_DAYS[5]), raw_row(LATER, 6.0, ingested_at=FIRST_DAYS[5]))
+    long_ago = FIRST_DAYS[5]
+    add_raw(target, raw_row(FIRST_DAYS[0], 5.0, ingested_at=long_ago), raw_row(LATER, 6.0, ingested_at=long_ago))
     merge_fact(target)
     assert rows_of(target.read(FACT), "temperature") == [(1,)] * 9
     merge_fact(target, since=midnight(dt.date(2024, 6, 1)))
@@ -189,6 +192,14 @@ def test_merging_after_a_full_build_equals_another_full_build(stocked):
     assert merged == [rows_of(target.read(table)) for table in (FACT, MONTHLY)]
 
 
+def test_an_update_after_a_reload_drops_the_hours_that_are_gone(spark, stocked):
+    target = stocked()
+    build_models(target)
+    reload_ranges(target, frame(spark, ARCHIVE_SERIES, [series_row(1, "2024-01-01", [NAN])]))
+    update_models(target)
+    assert [target.read(table).count() for table in (FACT, MONTHLY)] == [8, 8]
+
+
 def test_cleaning_deletes_only_outliers_and_rewrites_only_their_periods(stocked, caplog):
     target = stocked()
     add_raw(target, *(raw_row(date, value) for date in (None, LATER) for value in (-50.1, -50.0, NAN, None, 99.0)))
@@ -211,6 +222,7 @@ def test_reloading_replaces_only_the_covered_rows(spark, stocked):
     for _ in range(2):
         reload_ranges(target, frame(spark, ARCHIVE_SERIES, [series_row(1, "2024-01-01", [7.0, 8.0]), unsound]))
         assert rows_of(target.read(RAW), "temperature_2m") == [(1,)] * 10 + [(7,), (8,)]
+        assert rows_of(target.read(SERIES_REJECTS), "series_id", "reason") == [(2, "bad_arrays")]
     assert untouched < data_files(target.read(RAW))
 
 
@@ -254,11 +266,6 @@ def test_only_loads_in_local_time_are_moved_and_only_once(spark, stocked):
     assert untouched < data_files(target.read(RAW))
 
 
-def test_the_history_is_the_same_when_hours_count_as_crowded(spark, awkward_dir):
-    history = revisions(read_input(spark, awkward_dir, WEATHER_DATA), rows_per_task=3)
-    assert_same_result(history, spec_result("revision_history", awkward_dir))
-
-
 def test_what_was_known_at_an_instant_is_the_readings_of_the_loads_until_then(spark, awkward_dir):
     raw, instant = read_input(spark, awkward_dir, WEATHER_DATA), midnight(dt.date(2025, 4, 1))
     readings = clean_readings(raw.where(F.col("ingested_at") <= instant), "temperature", "precipitation")

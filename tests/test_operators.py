@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, elapsed
-from skyledger.operators import dedupe
+from skyledger.operators import dedupe, sizes
 from skyledger.operators.components import connected_components
 from skyledger.operators.dedupe import keep_greatest, keep_greatest_in_stretches
 from skyledger.operators.joins import join_lookup
@@ -18,7 +18,8 @@ from skyledger.operators.quantiles import quantile_of_large_groups
 from skyledger.operators.ranges import totals_over_ranges
 from skyledger.operators.regression import Binned, fit_log_odds, fit_ridge
 from skyledger.operators.reuse import materialise, scratch_folder
-from skyledger.operators.sizes import crowded_keys, fits_broadcast
+from skyledger.operators.sizes import fits_broadcast
+from skyledger.operators.skew import crowded_keys
 from skyledger.operators.timeblocks import TimeBlocks, with_previous_time
 from skyledger.operators.versions import versions
 from skyledger.schemas import WEATHER_DATA
@@ -59,6 +60,15 @@ def test_salted_lookup_join_equals_the_plain_join(spark, series, no_broadcast, h
     assert_same_result(join_lookup(series, lookup, ["location_id"], how), series.join(lookup, "location_id", how))
 
 
+def test_a_lookup_above_the_threshold_is_broadcast_only_if_it_has_few_rows_and_bytes(spark):
+    def lookup(rows: int, columns: int):
+        return spark.range(rows).select(*(F.col("id") + number for number in range(columns)))
+
+    assert fits_broadcast(lookup(sizes.MAX_BROADCAST_ROWS, 4))
+    assert not fits_broadcast(lookup(sizes.MAX_BROADCAST_ROWS + 1, 4))
+    assert not fits_broadcast(lookup(sizes.MAX_BROADCAST_ROWS, 50))
+
+
 @pytest.mark.parametrize("block_hours", [1, 5, 48])
 def test_windows_and_runs_do_not_depend_on_the_block_length(series, block_hours):
     def results(length: int):

@@ -18,7 +18,8 @@ from tests.support import answer_body, at, envelope, frame, in_order, raw_row, r
 
 
 def test_each_bad_answer_gets_the_first_reason_that_applies(spark):
-    cases = [*ENVELOPES, (envelope(answer_body(rain=[1, float("nan")])), "bad_body"), ('{"code": 200,}', "bad_envelope")]
+    not_a_number = envelope(answer_body(rain=[1, float("nan")]))
+    cases = [*ENVELOPES, (not_a_number, "bad_body"), ('{"code": 200,}', "bad_envelope")]
     responses = frame(spark, API_RESPONSES, [response_row(n, content=text) for n, (text, _) in enumerate(cases)])
     found = rows_of(check_daily_responses(responses), "response_id", "reason")
     assert found == [(number, reason) for number, (_, reason) in enumerate(cases)]
@@ -97,7 +98,8 @@ def test_a_code_that_is_no_integer_fails_the_load(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "mode, save_mode, truncate", [("replace", "overwrite", None), ("truncate", "overwrite", "true"), ("append", "append", None)]
+    "mode, save_mode, truncate",
+    [("replace", "overwrite", None), ("truncate", "overwrite", "true"), ("append", "append", None)],
 )
 def test_database_loads_ask_spark_for_the_right_mode(spark, monkeypatch, mode, save_mode, truncate):
     calls = []

@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.jobs.daily import RESPONSE_REJECTS
-from skyledger.plans.tables import MONTHLY, RAW
+from skyledger.plans.tables import RAW
 from skyledger.schemas import API_RESPONSES, WEATHER_DATA, WEATHER_EXTRAS
 from skyledger.streaming import alerts, frost, landing, monitor, readings
 from tests.support import Stopped, arrow_table, assert_same_result, at, raw_row, rows_of, spec_result
 
 JOBS = [
     (readings, "follow_responses", [API_RESPONSES], readings.CURRENT_READINGS, "readings_from_daily_answers"),
-    (readings, "follow_months", [WEATHER_DATA], MONTHLY, "monthly_weather"),
+    (readings, "follow_months", [WEATHER_DATA], readings.STREAMED_MONTHLY, "monthly_weather"),
     (monitor, "follow_loads", [WEATHER_DATA], monitor.LOAD_MONITOR, "daily_load_figures"),
     (frost, "follow_frost", [WEATHER_DATA], frost.FROST_PERIODS, "frost_periods"),
     (alerts, "follow_snowstorms", [WEATHER_DATA, WEATHER_EXTRAS], alerts.SNOWSTORM_ALERTS, "snowstorm_alerts"),
@@ -34,7 +34,9 @@ def drain_and_stop_before_the_commit(stream, target, table, store, *mode) -> Non
 
 
 @pytest.mark.parametrize("module, name, feeds, table, statement", JOBS, ids=[job[1] for job in JOBS])
-def test_shuffled_arrival_and_a_repeated_batch(open_target, awkward_dir, tmp_path, module, name, feeds, table, statement):
+def test_shuffled_arrival_and_a_repeated_batch(
+    open_target, awkward_dir, tmp_path, module, name, feeds, table, statement
+):
     def land_third(third: int) -> None:
         for feed in feeds:
             rows = pq.read_table(f"{awkward_dir}/{feed.name}.parquet")
@@ -67,7 +69,7 @@ def test_a_revision_lowers_the_month_and_a_losing_row_changes_nothing(target, tm
         row = raw_row(at("2020-01-01"), rain=rain, weather_code=code, ingested_at=at("2025-01-01", loaded))
         land(tmp_path / "raw", arrow_table(WEATHER_DATA, [row]))
         readings.follow_months(target, str(tmp_path / "raw"))
-        assert rows_of(target.read(MONTHLY), "total_rain", "max_weather_code") == [expected]
+        assert rows_of(target.read(readings.STREAMED_MONTHLY), "total_rain", "max_weather_code") == [expected]
 
 
 def test_a_late_hour_fuses_periods_that_are_stored_in_different_months(target, tmp_path):
@@ -77,5 +79,6 @@ def test_a_late_hour_fuses_periods_that_are_stored_in_different_months(target, t
         return rows_of(target.read(frost.FROST_PERIODS), "first_hour", "frost_hours")
 
     far_off = [(at("2020-01-01", hour), 1) for hour in (1000, 2000, 3000)]
-    assert periods_after(-4, -3, 3, 1000, 2000, 3000) == [(at("2019-12-31 20:00"), 2), (at("2020-01-01 03:00"), 1), *far_off]
+    apart = [(at("2019-12-31 20:00"), 2), (at("2020-01-01 03:00"), 1)]
+    assert periods_after(-4, -3, 3, 1000, 2000, 3000) == [*apart, *far_off]
     assert periods_after(0, 3) == [(at("2019-12-31 20:00"), 4), *far_off]

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.sizes import estimated_bytes
+from skyledger.operators.sizes import stored_bytes
 from skyledger.plans.staging import StagingRules, publish_staging
 from skyledger.plans.tables import RAW, STAGING
 from skyledger.schemas import HOUR_KEY, WEATHER_DATA, Table
@@ -90,6 +90,14 @@ def test_mounted_tables_are_read_only(target, months, sample_dir):
             change(RAW, months([1]))
 
 
+def test_a_table_that_someone_else_made_is_never_dropped(spark, target, months):
+    entry = target.catalog.qualified(RAW.name)
+    months([1]).write.saveAsTable(entry)
+    with pytest.raises(FileExistsError, match="not made by this library"):
+        target.replace(RAW, months([2]))
+    assert rows_of(spark.table(entry), "date") == [(at("2024-01-15"),)]
+
+
 def test_mounting_never_hides_a_stored_table(target, months, sample_dir):
     target.replace(RAW, months([1]))
     with pytest.raises(FileExistsError):
@@ -159,7 +167,7 @@ def test_a_range_of_days_lists_only_its_partitions(target, months):
 
 def test_the_size_of_a_partitioned_table_is_measured(target, months):
     target.replace(RAW, months([1, 2]))
-    assert 0 < estimated_bytes(target.read(RAW)) < 100_000
+    assert 0 < stored_bytes(target.read(RAW)) < 100_000
 
 
 def test_added_columns_read_as_null_in_old_files_and_survive_changes(target, months):
