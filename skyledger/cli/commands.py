@@ -19,7 +19,7 @@ from skyledger.jobs.extract_load import load_extracts
 from skyledger.jobs.first_setup import set_up
 from skyledger.jobs.history import build_history
 from skyledger.jobs.incremental import update_models
-from skyledger.jobs.migration import add_extra_fields
+from skyledger.jobs.migration import add_extra_fields, land_extras
 from skyledger.jobs.promotion import compare_monthly
 from skyledger.jobs.report import LoadReport
 from skyledger.jobs.seed import add_locations, load_code_list
@@ -242,6 +242,12 @@ def _compact(target: Target, grain: str = "year") -> None:
     raw_upkeep.compact_raw(target, grain)
 
 
+@_command
+def _land_extras(spark: SparkSession, data: str) -> None:
+    """Take cloud, wind and pressure from the range answers that were fetched with them."""
+    land_extras(spark, data)
+
+
 @_command
 def _migrate(target: Target, data: str, table: str = FACT.name) -> None:
     """Add cloud, wind and pressure to an hourly table."""

@@ -5,7 +5,7 @@ from skyledger.forecast import analogs, conditions, cycles, outlook, precipitati
 from skyledger.jobs.fetch import request_plan
 from skyledger.plans.models import monthly_weather
 from skyledger.quality import answers, gaps, integrity, loads, profile, repeats, routes, stand_ins, suspects
-from skyledger.reports import dashboard, periods, places, series
+from skyledger.reports import dashboard, extracts, periods, places, series
 
 REPORTS = {
     report.__name__: report
@@ -14,6 +14,7 @@ REPORTS = {
         request_plan,
         dashboard.dashboard_refresh,
         dashboard.range_scorecards,
+        extracts.extract_monthly_weather,
         periods.local_day_summary,
         periods.diurnal_profile,
         periods.seasonal_summary,

@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.staging import latest_extras, load_readings
 from skyledger.plans.tables import STAGED_MEASURES, STAGING
-from skyledger.schemas import EXTRA_MEASURES, HOUR_KEY, WEATHER_EXTRAS, Table, doubles
-from skyledger.sources.landed import read_input
+from skyledger.schemas import ARCHIVE_SERIES, EXTRA_MEASURES, HOUR_KEY, WEATHER_EXTRAS, Table, doubles
+from skyledger.sources.landed import land, open_input, read_input
+from skyledger.sources.series import expand_series, sound_hourly_series
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
 HOURLY = Table("hourly_weather", STAGING.columns, "The readings, stored.", dated_by="date")
 
 
+def land_extras(spark: SparkSession, data_dir: str) -> None:
+    """Add to ``weather_extras`` the hours of the landed range answers that have its four variables, once each."""
+    series = sound_hourly_series(read_input(spark, data_dir, ARCHIVE_SERIES))
+    lacking = F.array_except(F.lit(list(EXTRA_MEASURES)), "variables")
+    hours = expand_series(series.where(F.array_size(lacking) == 0), EXTRA_MEASURES)
+    landed = open_input(spark, data_dir, WEATHER_EXTRAS)
+    land(hours.join(landed, [*HOUR_KEY, "ingested_at"], "anti"), data_dir, WEATHER_EXTRAS)
+
+
 def add_extra_fields(target: Target, table: Table, extras: DataFrame) -> None:
     """Give ``table`` the four columns and fill them from the latest ``extras`` row of each hour.
 

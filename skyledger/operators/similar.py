@@ -42,7 +42,8 @@ class CourseSearch:
         ``courses`` has a unique ``id``, the array ``course``, and ``is_query``, false for candidates.
         ``match`` is a candidate's id and ``distance`` the true Euclidean one.
         """
-        page_size = max(self.page_size, count)
+        # A query at the end of a curve may meet only half a page.
+        page_size = max(self.page_size, 2 * count)
         ranked = _count_candidates_before(self._on_curves(courses))
         candidates = ranked.where(~F.col("is_query")).select(
             "curve",

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_year
 from skyledger.functions.values import nan_to_null
+from skyledger.operators.skew import by_crowding
 from skyledger.plans.tables import RAW_NAMES
 from skyledger.schemas import HOUR_KEY, MEASURES, WEATHER_DATA
 from skyledger.sources.landed import Inputs, read_input
@@ -90,17 +91,27 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def repeated_hours(raw: DataFrame) -> DataFrame:
     """The hours with several raw rows. ``variants`` is 1 for plain repeats and more for conflicts."""
+    extremes = F.min("temperature_2m").alias("min_temperature"), F.max("temperature_2m").alias("max_temperature")
+
+    def plain(rows: DataFrame) -> DataFrame:
+        # One shuffle. The highest dense rank is the number of distinct values.
+        hour = Window.partitionBy(*HOUR_KEY)
+        repeated = rows.withColumn("row_count", F.count("*").over(hour)).where(F.col("row_count") > 1)
+        orders = {"loads": hour.orderBy("ingested_at"), "variants": hour.orderBy(*MEASURES)}
+        ranked = repeated.withColumns({name: F.dense_rank().over(order) for name, order in orders.items()})
+        counts = (F.max(name).cast("bigint").alias(name) for name in orders)
+        return ranked.groupBy(*HOUR_KEY, "row_count").agg(*counts, *extremes)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        loads = rows.groupBy(*HOUR_KEY).agg(
+            F.count("*").alias("row_count"), F.count_distinct("ingested_at").alias("loads")
+        )
+        variants = rows.select(*HOUR_KEY, *MEASURES).distinct().groupBy(*HOUR_KEY)
+        values = variants.agg(F.count("*").alias("variants"), *extremes)
+        return loads.where(F.col("row_count") > 1).join(values, HOUR_KEY)
+
     dated = raw.where(F.col("date").isNotNull()).withColumns({name: nan_to_null(name) for name in MEASURES})
-    loads = dated.groupBy(*HOUR_KEY).agg(
-        F.count("*").alias("row_count"), F.count_distinct("ingested_at").alias("loads")
-    )
-    variants = dated.select(*HOUR_KEY, *MEASURES).distinct().groupBy(*HOUR_KEY)
-    values = variants.agg(
-        F.count("*").alias("variants"),
-        F.min("temperature_2m").alias("min_temperature"),
-        F.max("temperature_2m").alias("max_temperature"),
-    )
-    return loads.where(F.col("row_count") > 1).join(values, HOUR_KEY)
+    return by_crowding(dated, HOUR_KEY, plain, spread, spread_by="ingested_at")
 
 
 def estimate_coverage(raw: DataFrame) -> DataFrame:

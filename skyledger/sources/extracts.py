@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.reuse import with_costly_column
 from skyledger.schemas import EXTRACT_LINES, EXTRACT_MEASURES, HOUR_COLUMNS, doubles, to_ddl
 
 HEADER = ",".join(["date", *EXTRACT_MEASURES])
@@ -72,15 +73,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(~text.rlike(_NUMBERS_PATTERN), "bad_number")
         .otherwise("ok")
     )
-    values = {
-        name: F.when(F.col("verdict") == "ok", F.nullif(F.get(fields, index), F.lit("")).try_cast("double"))
+    numbers = (
+        F.expr(f"try_cast(nullif(get(_fields, {index}), '') AS DOUBLE) AS {name}")
         for index, name in enumerate(EXTRACT_MEASURES, start=1)
-    }
-    return (
+    )
+    judged = (
         lines.withColumn("_text", F.regexp_replace("line", r"\r\z", ""))
         .withColumn("_fields", F.split(text, ",", -1))
         .withColumn("date", F.when(date_text.rlike(_DATE_PATTERN), date_text.try_cast("timestamp")))
         .withColumn("verdict", verdict)
-        .withColumns(values)
-        .drop("_text", "_fields")
     )
+    parsed = F.struct("verdict", "date", F.when(F.col("verdict") == "ok", F.struct(*numbers)).alias("numbers"))
+    checked = with_costly_column(judged, "_parsed", parsed)
+    return checked.select(*lines.columns, "_parsed.verdict", "_parsed.date", "_parsed.numbers.*")

@@ -85,6 +85,10 @@ class Catalog:
         text = self.files.read_text(f"{self.folder}/{name}/{DEFINITION_FILE}")
         return Definition.from_json(text) if text else None
 
+    def check_not_foreign(self, name: str) -> None:
+        """Raise if the database has an entry ``name`` that something else made."""
+        self._registered_fingerprint(name)
+
     def put(self, name: str, definition: Definition) -> None:
         """Make ``definition`` the current one. This is the moment at which a change takes effect."""
         registered = self._registered_fingerprint(name)

@@ -111,6 +111,7 @@ class Target:
 
     def replace(self, table: Table, rows: DataFrame, layout: Layout | None = None) -> int:
         """Create or replace ``table`` and return its row count. ``rows`` may be read from it."""
+        self.catalog.check_not_foreign(table.name)
         former = self._writable(table).layout if self.exists(table) else Layout()
         definition = Definition(
             table.columns,

@@ -24,7 +24,7 @@ from skyledger.jobs import (
 )
 from skyledger.plans import models, staging, star
 from skyledger.quality import answers, gaps, integrity, loads, profile, repeats, routes, stand_ins, suspects
-from skyledger.reports import dashboard, periods, places, series
+from skyledger.reports import dashboard, extracts, periods, places, series
 from skyledger.streaming import alerts, frost, monitor, readings
 from tests.support import assert_same_result, spec_result, to_arrow
 
@@ -85,6 +85,7 @@ BATCH_STATEMENTS = {
     suspects.area_outliers: "area_outliers",
     dashboard.dashboard_refresh: "dashboard_figures",
     dashboard.range_scorecards: "range_scorecards",
+    extracts.extract_monthly_weather: "extract_monthly_weather",
     periods.local_day_summary: "local_day_summary",
     periods.seasonal_summary: "seasonal_summary",
     periods.diurnal_profile: "diurnal_profile",
@@ -151,6 +152,7 @@ def test_drained_stream_holds_what_its_statement_says(spark, data_dir, query):
         events.weather_episodes,
         history.revision_history,
         suspects.area_outliers,
+        profile.duplicate_hours,
     ],
 )
 def test_result_is_the_same_under_the_plans_for_large_tables(spark, awkward_dir, as_if_large, query):

@@ -11,10 +11,11 @@ import pytest
 from skyledger.jobs.backfill import SERIES_REJECTS, run_backfill
 from skyledger.jobs.daily import catch_up
 from skyledger.jobs.fetch import fetch_daily, fetch_ranges, request_plan
+from skyledger.jobs.migration import land_extras
 from skyledger.jobs.report import LoadReport
 from skyledger.jobs.seed import add_locations
 from skyledger.plans.tables import RAW
-from skyledger.schemas import API_RESPONSES, ARCHIVE_SERIES, LOCATIONS
+from skyledger.schemas import API_RESPONSES, ARCHIVE_SERIES, EXTRA_MEASURES, LOCATIONS, MEASURES, WEATHER_EXTRAS
 from skyledger.sources.landed import read_input
 from skyledger.sources.service import Service, http_get
 from tests.support import at, rows_of
@@ -71,6 +72,15 @@ def test_ranges_are_fetched_by_year_and_can_be_backfilled(spark, target, service
     assert rows_of(target.read(SERIES_REJECTS), "location_id", "reason") == [(2, "bad_arrays")] * 2
 
 
+def test_extras_land_once_from_the_ranges_that_were_fetched_with_them(spark, service, landing):
+    ranges = spark.createDataFrame([(1, RUN_DATE, RUN_DATE)], ["location_id", "start_date", "end_date"])
+    for variables in (MEASURES + EXTRA_MEASURES, MEASURES):
+        fetch_ranges(service, ranges, landing, variables)
+        land_extras(spark, landing)
+    extras = read_input(spark, landing, WEATHER_EXTRAS)
+    assert rows_of(extras, "date", "cloudcover") == [(at("2025-01-09", hour), 60.5) for hour in range(24)]
+
+
 @pytest.mark.parametrize(
     "statuses, pauses",
     [([200], []), ([404], []), ([None, 503, 200], [0.2, 0.4]), ([429] * 6, [0.2, 0.4, 0.8, 1.6, 3.2])],

@@ -9,8 +9,9 @@ from skyledger.cli.reports import REPORTS
 from skyledger.climate.anomalies import monthly_anomalies
 from skyledger.plans.models import code_dimension, describe_codes, monthly_weather
 from skyledger.plans.staging import load_readings
-from skyledger.quality.profile import top_temperatures
+from skyledger.quality.profile import duplicate_hours, top_temperatures
 from skyledger.reports.dashboard import dashboard_refresh
+from skyledger.reports.extracts import extract_monthly_weather
 from skyledger.reports.series import rolling_weather
 from skyledger.schemas import API_RESPONSES, CODE_LOOKUP
 from skyledger.sources.landed import read_input
@@ -75,6 +76,21 @@ def test_envelope_and_body_are_parsed_once_plus_once_to_name_a_fault(spark, samp
     assert plan_of(view(checked)).count("from_json(") == 3
 
 
+def test_lines_are_split_once_whatever_is_asked_of_them(spark, sample_dir):
+    assert plan_of(extract_monthly_weather(spark, sample_dir)).count("split(") == 1
+
+
+def test_a_large_table_is_shuffled_by_stretch_so_that_months_combine_before_the_next_shuffle(
+    spark, sample_dir, as_if_large
+):
+    keys = shuffle_keys(monthly_weather(spark, sample_dir))
+    assert len(keys) == 2 and keys[1] == ["location_id", "_stretch"]
+
+
+def test_repeated_hours_take_one_shuffle_while_no_hour_is_crowded(spark, sample_dir):
+    assert shuffle_keys(duplicate_hours(spark, sample_dir)) == [["location_id", "date"]]
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_calls_python_row_by_row(spark, empty_dir, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(REPORTS[name](spark, empty_dir)))
