@@ -77,12 +77,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
         F.expr(f"try_cast(nullif(get(_fields, {index}), '') AS DOUBLE) AS {name}")
         for index, name in enumerate(EXTRACT_MEASURES, start=1)
     )
-    judged = (
+    assessed = (
         lines.withColumn("_text", F.regexp_replace("line", r"\r\z", ""))
         .withColumn("_fields", F.split(text, ",", -1))
         .withColumn("date", F.when(date_text.rlike(_DATE_PATTERN), date_text.try_cast("timestamp")))
         .withColumn("verdict", verdict)
     )
     parsed = F.struct("verdict", "date", F.when(F.col("verdict") == "ok", F.struct(*numbers)).alias("numbers"))
-    checked = with_costly_column(judged, "_parsed", parsed)
+    checked = with_costly_column(assessed, "_parsed", parsed)
     return checked.select(*lines.columns, "_parsed.verdict", "_parsed.date", "_parsed.numbers.*")

@@ -38,7 +38,7 @@ def read_answer_files(spark: SparkSession, path: str, location_id: int, timezone
 
 
 def check_daily_responses(responses: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
-    """Parse and judge enveloped answers. ``content`` gives way to ``reason``, ``hours`` and ``preview``."""
+    """Parse and check enveloped answers. ``content`` gives way to ``reason``, ``hours`` and ``preview``."""
     opened = responses.withColumn("_envelope", parse_object("content", "struct<code: variant, body: variant>"))
     envelope = F.col("_envelope")
     opened = opened.withColumn("_body", string_value(envelope["body"]))
@@ -54,7 +54,7 @@ def check_daily_responses(responses: DataFrame, variables: Sequence[str] = MEASU
 def check_direct_responses(
     responses: DataFrame, variables: Sequence[str] = MEASURES, optional: Sequence[str] = EXTRA_MEASURES
 ) -> DataFrame:
-    """Parse and judge bare answers. ``body`` gives way to ``reason``, ``hours`` and ``preview``.
+    """Parse and check bare answers. ``body`` gives way to ``reason``, ``hours`` and ``preview``.
 
     An ``optional`` variable may be absent or null; if it is there, it must be as sound as the others.
     """
@@ -121,8 +121,8 @@ def _check_bodies(
     values = (F.expr(f"coalesce(_typed.hourly.`{name}`, array()) AS `{name}`") for name in variables)
     hours = F.when(F.col("_reason").isNull(), F.arrays_zip(clocks.alias("clock"), *values))
     verdict = F.struct(F.col("_reason").alias("reason"), hours.alias("hours"))
-    judged = with_costly_column(parsed.withColumn("_reason", reason), "_verdict", verdict)
-    return judged.select(*responses.drop("reason", "hours").columns, "_verdict.*")
+    assessed = with_costly_column(parsed.withColumn("_reason", reason), "_verdict", verdict)
+    return assessed.select(*responses.drop("reason", "hours").columns, "_verdict.*")
 
 
 def _array_length(name: str) -> str:
