@@ -17,7 +17,7 @@ from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, chord_km, great_circl
 from skyledger.functions.times import HOUR, elapsed, slot
 from skyledger.functions.values import add_up
 from skyledger.operators.components import connected_components
-from skyledger.operators.grid import grid_cell, with_cells_near
+from skyledger.operators.grid import grid_cell, with_surface_cells_near
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
 from skyledger.plans.staging import load_readings
@@ -102,7 +102,7 @@ def _cubes_in_reach(wet: DataFrame, grid: _Grid) -> DataFrame:
         F.struct(*(F.min(place[axis]).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(place[axis]).alias(axis) for axis in AXES)).alias("high"),
     )
-    cells = with_cells_near(places, place, grid.side, grid.link_km)
+    cells = with_surface_cells_near(places, place, grid.side, grid.link_km)
     near = cells.select(place, grid.cube(F.col("cell")).alias("cube")).join(boxes, "cube")
     low, high = F.col("low"), F.col("high")
     gaps = (F.greatest(low[axis] - place[axis], place[axis] - high[axis], F.lit(0.0)) for axis in AXES)

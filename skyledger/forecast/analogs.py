@@ -17,7 +17,10 @@ DAY_SEARCH = CourseSearch(length=24, limit=DEFAULT_RULES.max_temperature)
 
 
 def find_analogs(readings: DataFrame, day: dt.date, count: int = 5, search: CourseSearch = DAY_SEARCH) -> DataFrame:
-    """For each location's course on ``day``, about the ``count`` nearest earlier courses of any location."""
+    """For each location's course on ``day``, the ``count`` nearest earlier courses of any location.
+
+    They are nearest to within the tolerance of ``search``.
+    """
     days = day_courses(readings.where(F.col("date") < midnight(day + dt.timedelta(days=1))), "temperature")
     courses = days.where(F.col("hours") == 24).select(
         F.struct("location_id", "day").alias("id"), "course", (F.col("day") == day).alias("is_query")

@@ -1,31 +1,43 @@
-"""A grid of cubes over positions on the Earth, which turns a search by distance into a join on equal keys."""
+"""Grids of cubes over points, which turn a search by distance into a join on equal keys.
+
+A point is a struct with one field per axis; by default it is a position on the Earth.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, EARTH_RADIUS_KM
 from skyledger.functions.values import add_up
 
-# No point of a cube is further from its centre than this many sides.
+# No point of a three-dimensional cube is further from its centre than this many sides.
 HALF_DIAGONAL = 0.87
 
 
-def grid_cell(place: Column, side_km: Column | float) -> Column:
-    """The cube of the grid with the given side that holds the position ``place``."""
-    return F.struct(*(F.floor(place[axis] / side_km).alias(axis) for axis in AXES))
+def grid_cell(point: Column, side: Column | float, axes: Sequence[str] = AXES) -> Column:
+    """The cube of the grid with the given side that holds ``point``."""
+    return F.struct(*(F.floor(point[axis] / side).alias(axis) for axis in axes))
+
+
+def with_cells_near(
+    rows: DataFrame, point: Column, side: Column | float, reach: Column | float, axes: Sequence[str] = AXES
+) -> DataFrame:
+    """Repeat each row for every ``cell`` of the grid that comes within ``reach`` of its ``point``."""
+    stepped = rows.withColumns({"_point": point, "_side": F.lit(side), "_reach": F.lit(reach)})
+    for axis in axes:
+        steps = f"sequence(floor((_point.{axis} - _reach) / _side), floor((_point.{axis} + _reach) / _side))"
+        stepped = stepped.selectExpr("*", f"explode({steps}) AS {axis}")
+    gaps = (f"pow(greatest(abs(({axis} + 0.5D) * _side - _point.{axis}) - _side / 2, 0), 2)" for axis in axes)
+    return stepped.where(f"{' + '.join(gaps)} <= pow(_reach, 2)").select(*rows.columns, F.struct(*axes).alias("cell"))
 
 
-def with_cells_near(rows: DataFrame, place: Column, side_km: Column | float, reach_km: Column | float) -> DataFrame:
-    """Repeat each row for every ``cell`` of the grid that may hold a place within ``reach_km`` of its own."""
-    stepped = rows
-    for axis in AXES:
-        first, last = F.floor((place[axis] - reach_km) / side_km), F.floor((place[axis] + reach_km) / side_km)
-        stepped = stepped.withColumn(axis, F.explode(F.sequence(first, last)))
-    centre = {axis: (F.col(axis) + 0.5) * side_km for axis in AXES}
-    height = F.sqrt(add_up(value**2 for value in centre.values())) - EARTH_RADIUS_KM
-    touches_surface = F.abs(height) <= HALF_DIAGONAL * side_km
-    gaps = (F.greatest(F.abs(centre[axis] - place[axis]) - side_km / 2, F.lit(0.0)) for axis in AXES)
-    in_reach = add_up(gap**2 for gap in gaps) <= reach_km**2
-    return stepped.where(touches_surface & in_reach).select(*rows.columns, F.struct(*AXES).alias("cell"))
+def with_surface_cells_near(
+    rows: DataFrame, place: Column, side_km: Column | float, reach_km: Column | float
+) -> DataFrame:
+    """``with_cells_near`` for positions on the Earth, without the cubes that are all underground or in the air."""
+    centre = F.sqrt(add_up((F.col("cell")[axis] + 0.5) ** 2 for axis in AXES)) * side_km
+    touches_surface = F.abs(centre - EARTH_RADIUS_KM) <= HALF_DIAGONAL * side_km
+    return with_cells_near(rows, place, side_km, reach_km).where(touches_surface)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import great_circle_km, position
 from skyledger.operators.dedupe import top_per_group
-from skyledger.operators.grid import grid_cell, with_cells_near
+from skyledger.operators.grid import grid_cell, with_surface_cells_near
 
 # Distances count to the metre, so a place up to a metre further off may still tie.
 RESOLUTION_KM = 0.001
@@ -42,7 +42,7 @@ def nearest_neighbours(places: DataFrame, id_column: str, count: int, max_km: fl
 
     spots = _search_levels(gridded, enough, finest_level).withColumns({"here": position(), "side": side})
     reach = F.col("side") * math.sqrt(3) + 1.01 * RESOLUTION_KM
-    probes = with_cells_near(spots, F.col("here"), F.col("side"), reach)
+    probes = with_surface_cells_near(spots, F.col("here"), F.col("side"), reach)
     pairs = probes.join(gridded.drop(*SPOT), ["level", "cell"]).select(*SPOT, "neighbour_id", _distance())
     order = ["distance_km", "neighbour_id"]
     nearest = top_per_group(pairs, SPOT, order, enough).where(F.col("distance_km") <= max_km).drop("place")

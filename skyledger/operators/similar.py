@@ -1,10 +1,13 @@
-"""Approximate nearest-neighbour search among smooth, equally long courses of values.
+"""Nearest-neighbour search among smooth, equally long courses of values, to a guaranteed tolerance.
 
-A course is summarised by its first few cosine coefficients, and these are interleaved into one number, its
-place on a Z-order curve, along which similar courses tend to lie together. Each query is compared exactly
-with the candidates around it on several shifted copies of the curve. The work per query is thus the same
-for any number of candidates. See Yao, Li and Kumar, "K Nearest Neighbor Queries and KNN-Joins in Large
-Relational Databases (Almost) for Free", ICDE 2010.
+A course is summarised by its first few cosine coefficients and the length of what they leave over. Two summaries
+are never further apart than their courses. The search takes two passes:
+
+1. Guess. The coefficients are interleaved into a place on a Z-order curve, along which similar courses tend to lie
+   together, and each query is compared with the candidates around it on shifted copies of the curve. See Yao, Li and
+   Kumar, "K Nearest Neighbor Queries and KNN-Joins in Large Relational Databases (Almost) for Free", ICDE 2010.
+2. Verify. Each query is compared with every candidate, however many, whose summary is near enough for it to beat
+   the guesses by more than the tolerance. These are found in a grid whose cubes are about as wide as that reach.
 """
 
 from __future__ import annotations
@@ -13,27 +16,34 @@ import math
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import floor_div
 from skyledger.operators.dedupe import top_per_group
+from skyledger.operators.grid import grid_cell, with_cells_near
 from skyledger.operators.reuse import materialise
 
-COEFFICIENTS = 5
+WAVES = tuple(f"wave_{k}" for k in range(5))
+SUMMARY = (*WAVES, "rest")
 BITS = 12
+FINEST_SIDE = 0.125
+NEAREST_FIRST = ["distance", "match"]
 
 
 @dataclass(frozen=True)
 class CourseSearch:
-    """A search among courses of ``length`` values, none of them beyond ``±limit``.
+    """A search among courses of ``length`` values, which rarely lie beyond ``±limit``.
 
-    A query meets two pages of candidates on each curve; more or larger ones find more true neighbours.
+    No distance found is more than ``factor`` times that of the true match of its place, plus ``slack``. With 1 and 0
+    the search is exact. A query's guesses come from two pages of candidates on each of ``curves`` curves.
     """
 
     length: int
     limit: float
-    curves: int = 4
+    factor: float = 1.25
+    slack: float = 0.5
+    curves: int = 2
     page_size: int = 128
 
     def nearest(self, courses: DataFrame, count: int) -> DataFrame:
@@ -42,48 +52,85 @@ class CourseSearch:
         ``courses`` has a unique ``id``, the array ``course``, and ``is_query``, false for candidates.
         ``match`` is a candidate's id and ``distance`` the true Euclidean one.
         """
+        courses = materialise(self._with_summary(courses), "courses")
+        guesses = materialise(self._guess(courses, count), "guesses")
+        found = guesses.unionByName(self._verify(courses, guesses, count))
+        return top_per_group(found.repartition("id").distinct(), ["id"], NEAREST_FIRST, count)
+
+    def _with_summary(self, courses: DataFrame) -> DataFrame:
+        def dot(weights: str) -> str:
+            return f"aggregate(zip_with(course, {weights}, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+
+        def cosine(k: int) -> str:
+            scale = math.sqrt((2 if k else 1) / self.length)
+            weights = (scale * math.cos(math.pi * k * (i + 0.5) / self.length) for i in range(self.length))
+            return "array(" + ", ".join(f"{weight!r}D" for weight in weights) + ")"
+
+        left_over = " - ".join([dot("course"), *(f"{wave} * {wave}" for wave in WAVES)])
+        return (
+            courses.withColumns({wave: F.expr(dot(cosine(k))) for k, wave in enumerate(WAVES)})
+            .withColumn("rest", F.expr(f"sqrt(greatest({left_over}, 0))"))
+            .select(*courses.columns, F.struct(*SUMMARY).alias("summary"))
+        )
+
+    def _guess(self, courses: DataFrame, count: int) -> DataFrame:
+        """Each query's ``count`` nearest among the candidates around it on the curves."""
         # A query at the end of a curve may meet only half a page.
         page_size = max(self.page_size, 2 * count)
         ranked = _count_candidates_before(self._on_curves(courses))
-        candidates = ranked.where(~F.col("is_query")).select(
-            "curve",
-            floor_div(F.col("before"), page_size).alias("page"),
-            F.col("id").alias("match"),
-            F.col("course").alias("other"),
-        )
+        candidates = ranked.where("NOT is_query").withColumn("page", floor_div(F.col("before"), page_size))
         first_page = floor_div(F.col("before") - page_size // 2, page_size)
-        pages = F.explode(F.array(first_page, first_page + 1)).alias("page")
-        queries = ranked.where("is_query").select("curve", pages, "id", "course")
+        queries = ranked.where("is_query").withColumn("page", F.explode(F.array(first_page, first_page + 1)))
+        others = candidates.selectExpr("curve", "page", "id AS match", "course AS other")
+        best = self._nearest_of(queries.join(others, ["curve", "page"]), count * self.curves).distinct()
+        return top_per_group(best, ["id"], NEAREST_FIRST, count).drop("place")
+
+    def _verify(self, courses: DataFrame, guesses: DataFrame, count: int) -> DataFrame:
+        """Each query's ``count`` nearest among the candidates that could beat its guesses by the tolerance."""
+        reach, side, summary = F.col("reach"), F.col("side"), F.col("summary")
+        reaches = (
+            guesses.groupBy("id")
+            .agg(((F.max("distance") - self.slack) / self.factor).alias("reach"))
+            .where(reach > 0)
+            .withColumn("side", F.greatest(F.pow(2.0, F.ceil(F.log2(reach))), F.lit(FINEST_SIDE)))
+        )
+        probes = with_cells_near(courses.where("is_query").join(reaches, "id"), summary, side, reach, SUMMARY)
+
+        # Of many equal courses, only the first can be anyone's matches. A plain number as first key sorts faster.
+        distinct = top_per_group(courses.where("NOT is_query"), [f"summary.{WAVES[1]}", "course"], ["id"], count)
+        # Sides are powers of two, so there are few.
+        sides = F.lit(reaches.agg(F.collect_set(side)).first()[0]).cast("array<double>")
+        candidates = (
+            distinct.withColumn("side", F.explode(sides))
+            .withColumn("cell", grid_cell(summary, side, SUMMARY))
+            .selectExpr("side", "cell", "id AS match", "course AS other", "summary AS other_summary")
+        )
+        probes, candidates = (rows.withColumn("key", F.xxhash64("side", "cell")) for rows in (probes, candidates))
+        # The optimizer does not see how much both sides have been multiplied, and might broadcast one.
+        pairs = probes.join(candidates.hint("merge"), ["key", "side", "cell"])
+        apart = " + ".join(f"pow(summary.{axis} - other_summary.{axis}, 2)" for axis in SUMMARY)
+        return self._nearest_of(pairs.where(f"{apart} <= pow(reach, 2)"), count)
+
+    def _nearest_of(self, pairs: DataFrame, count: int) -> DataFrame:
         squares = " + ".join(f"pow(course[{i}] - other[{i}], 2)" for i in range(self.length))
-        pairs = queries.join(candidates, ["curve", "page"]).selectExpr("id", "match", f"sqrt({squares}) AS distance")
-        order = ["distance", "match"]
-        best = top_per_group(pairs, ["id"], order, count * self.curves).drop("place").distinct()
-        return top_per_group(best, ["id"], order, count)
+        measured = pairs.selectExpr("id", "match", f"sqrt({squares}) AS distance")
+        return top_per_group(measured, ["id"], NEAREST_FIRST, count).drop("place")
 
     def _on_curves(self, courses: DataFrame) -> DataFrame:
         """Repeat each course once per ``curve``, with its place ``z`` on it."""
         # No orthonormal coefficient exceeds the course's norm. Half of each axis is room for the shift.
         bound, half_axis = self.limit * math.sqrt(self.length), 1 << (BITS - 1)
-        scaled = F.array(*((self._coefficient(k) / bound + 1) / 2 * half_axis for k in range(COEFFICIENTS)))
         draw = random.Random(0)
-        shifts = [[draw.uniform(0, half_axis - 1) for _ in range(COEFFICIENTS)] for _ in range(self.curves)]
-        cells = {f"cell_{k}": F.floor(F.col("scaled")[k] + F.col("shift")[k]) for k in range(COEFFICIENTS)}
-        interleaved = " + ".join(
-            f"shiftleft(shiftright(cell_{k}, {bit}) & 1, {bit * COEFFICIENTS + COEFFICIENTS - 1 - k})"
-            for bit in range(BITS)
-            for k in range(COEFFICIENTS)
-        )
-        return (
-            courses.withColumn("scaled", scaled)
-            .select("*", F.posexplode(F.lit(shifts)).alias("curve", "shift"))
-            .withColumns(cells)
-            .select(*courses.columns, "curve", F.expr(interleaved).alias("z"))
-        )
+        shifts = [[draw.uniform(0, half_axis - 1) for _ in WAVES] for _ in range(self.curves)]
+
+        def spaced_bits(k: int) -> str:
+            step = f"floor((summary.{WAVES[k]} / {bound}D + 1) / 2 * {half_axis} + shift[{k}])"
+            # Binary digits that are read in a larger base leave room between them for those of the other axes.
+            return f"shiftleft(bigint(conv(bin(pmod({step}, {1 << BITS})), {1 << len(WAVES)}, 10)), {k})"
 
-    def _coefficient(self, k: int) -> Column:
-        scale = math.sqrt((2 if k else 1) / self.length)
-        weights = (scale * math.cos(math.pi * k * (i + 0.5) / self.length) for i in range(self.length))
-        return F.expr(" + ".join(f"course[{i}] * {weight!r}D" for i, weight in enumerate(weights)))
+        shifted = courses.select("*", F.posexplode(F.lit(shifts)).alias("curve", "shift"))
+        interleaved = " | ".join(map(spaced_bits, range(len(WAVES))))
+        return shifted.selectExpr("id", "course", "is_query", "curve", f"{interleaved} AS z")
 
 
 def _count_candidates_before(courses: DataFrame) -> DataFrame:

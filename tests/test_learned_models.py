@@ -193,6 +193,7 @@ def test_analogs_have_true_distances_close_to_the_nearest(spark, data_dir):
     for location_id, place, *analog, distance in rows:
         truth = np.sort(np.linalg.norm(np.array(list(candidates.values())) - targets[location_id], axis=1))
         assert distance == pytest.approx(np.linalg.norm(candidates[tuple(analog)] - targets[location_id]))
+        assert distance <= 1.25 * truth[place - 1] + 0.5
         close += distance <= 1.1 * truth[place - 1] + 1e-9
     assert close >= 0.95 * len(rows)
 

@@ -18,6 +18,7 @@ from skyledger.operators.quantiles import quantile_of_large_groups
 from skyledger.operators.ranges import totals_over_ranges
 from skyledger.operators.regression import Binned, fit_log_odds, fit_ridge
 from skyledger.operators.reuse import materialise, scratch_folder
+from skyledger.operators.similar import CourseSearch
 from skyledger.operators.sizes import fits_broadcast
 from skyledger.operators.skew import crowded_keys
 from skyledger.operators.timeblocks import TimeBlocks, with_previous_time
@@ -176,6 +177,20 @@ def test_neighbours_of_a_crowd_at_one_spot(spark):
     ]
 
 
+@pytest.mark.parametrize("factor, slack", [(1.0, 0.0), (1.25, 0.5)])
+def test_the_course_search_keeps_its_tolerance_however_poor_the_guesses(spark, factor, slack):
+    draw = np.random.default_rng(8)
+    walks = draw.normal(size=(700, 8)).cumsum(axis=1)
+    walks[::50, 3] += 30
+    courses = np.concatenate([walks, np.tile(walks[0], (300, 1))])
+    rows = [(number, course, number < 60) for number, course in enumerate(courses.tolist())]
+    search = CourseSearch(length=8, limit=50, factor=factor, slack=slack, curves=1, page_size=1)
+    found = search.nearest(spark.createDataFrame(rows, "id int, course array<double>, is_query boolean"), 3)
+    distances = np.array(rows_of(found, "id", "place", "distance"))[:, 2].reshape(60, 3)
+    truth = np.sort(np.linalg.norm(courses[:60, None] - courses[60:], axis=2))[:, :3]
+    assert (truth - 1e-9 <= distances).all() and (distances <= factor * truth + slack + 1e-9).all()
+
+
 def test_ridge_recovers_a_linear_rule(spark):
     rows = spark.range(100).selectExpr("1D AS one", "sin(id) AS x", "3 - 2 * sin(id) AS y")
     error = F.abs(fit_ridge(rows, ["one", "x"], "y", penalty=1e-9) - F.col("y"))
