@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.sizes import fits_broadcast
+from skyledger.operators.sizes import fits_broadcast, frequent_keys
 
 SALTS = 32
+HOT_ABOVE = 500_000
+MAX_SALTED_KEYS = 1000
 
 
 def join_lookup(
@@ -17,12 +19,19 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a lookup that has few rows per key; ``how`` is inner, left, semi or anti.
 
-    A lookup that fits is broadcast, which leaves ``rows`` where they are. A larger one is repeated
-    ``SALTS`` times and each key's rows are dealt out over the copies by the column ``spread_by``, so
-    a hot key does not land in one task. Adaptive execution splits whatever skew remains.
+    A lookup that fits is broadcast, which leaves ``rows`` where they are. Otherwise both sides are shuffled,
+    and a sample of ``rows`` names the hottest keys. Only their lookup rows are repeated ``SALTS`` times, and
+    their rows are dealt out over the copies by the column ``spread_by``. Adaptive execution splits whatever
+    skew remains. The sample chooses the plan and has no say in the result.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+    frequent = frequent_keys(rows.select(key_hash.alias("key_hash")), ["key_hash"], HOT_ABOVE)
+    hot = [row.key_hash for row in frequent.orderBy(F.desc("rows")).take(MAX_SALTED_KEYS)]
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 << 20
 MAX_BROADCAST_ROWS = 1_000_000
+# How many rows a sample holds of a key at the limit. With 100, estimates are good to about a tenth.
+SAMPLED_AT_LIMIT = 100
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,3 +34,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
         return False
     size = estimated_bytes(rows)
     return size <= threshold or (size <= MAX_BROADCAST_BYTES and rows.count() <= MAX_BROADCAST_ROWS)
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that seem to have more than ``limit`` rows, with their estimated ``rows``, from a sample."""
+    fraction = min(1.0, SAMPLED_AT_LIMIT / limit)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("rows")).where(F.col("rows") > limit)

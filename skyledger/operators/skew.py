@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
+from skyledger.operators.sizes import frequent_keys
 
 CROWDED_ABOVE = 20_000
-# How many rows a sample holds of a key at the limit. With 100, estimates are good to about a tenth.
-SAMPLED_AT_LIMIT = 100
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int = CROWDED_ABOVE) -> DataFrame:
     """The keys that seem to have more than ``limit`` rows, judging by a sample of the key columns."""
-    fraction = min(1.0, SAMPLED_AT_LIMIT / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return counts.where(F.col("count") > limit * fraction).drop("count")
+    return frequent_keys(rows, keys, limit).select(*keys)
 
 
 def by_crowding(

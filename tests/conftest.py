@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.operators import dedupe, skew
+from skyledger.operators import dedupe, joins, skew
 from skyledger.session import build_session
 from skyledger.warehouse import layout
 from skyledger.warehouse.layout import Layout
@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -84,3 +86,4 @@ def as_if_large(monkeypatch, no_broadcast):
     monkeypatch.setattr(layout, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(dedupe, "LARGE_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "CROWDED_ABOVE", 3)
+    monkeypatch.setattr(joins, "HOT_ABOVE", 3)

@@ -171,3 +171,23 @@ def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
 def data_files(rows: DataFrame) -> set[str]:
     """The files behind a stored table. A rewritten file has a new name."""
     return set(rows.inputFiles())
+
+
+@contextmanager
+def without_adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Plans run as they were first made, so that their tasks and row counts can be inspected."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def rows_made_by(collected: DataFrame, operator: str) -> int:
+    """How many rows the plan's operators with this name made, once it ran ``without_adaptive_execution``."""
+
+    def made(node) -> int:
+        own = node.metrics().apply("numOutputRows").value() if operator in node.nodeName() else 0
+        return own + sum(made(node.children().apply(number)) for number in range(node.children().size()))
+
+    return made(collected._jdf.queryExecution().executedPlan())

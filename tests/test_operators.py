@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, elapsed
-from skyledger.operators import dedupe, sizes
+from skyledger.operators import dedupe, joins, sizes
 from skyledger.operators.components import connected_components
 from skyledger.operators.dedupe import keep_greatest, keep_greatest_in_stretches
 from skyledger.operators.joins import join_lookup
@@ -24,7 +24,16 @@ from skyledger.operators.skew import crowded_keys
 from skyledger.operators.timeblocks import TimeBlocks, with_previous_time
 from skyledger.operators.versions import versions
 from skyledger.schemas import WEATHER_DATA
-from tests.support import assert_same_result, assert_same_rows, at, frame, raw_row, rows_of
+from tests.support import (
+    assert_same_result,
+    assert_same_rows,
+    at,
+    frame,
+    raw_row,
+    rows_made_by,
+    rows_of,
+    without_adaptive_execution,
+)
 
 WHOLE_SERIES = 10**7 * HOUR
 
@@ -55,12 +64,26 @@ def test_stretches_keep_the_same_rows_however_many_series_are_hot(series, monkey
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_lookup_join_equals_the_plain_join(spark, series, no_broadcast, how):
-    lookup = spark.createDataFrame([(1, "one"), (3, "three")], "location_id bigint, name string")
+@pytest.mark.parametrize("hot_above", [100, 1000], ids=["hot keys", "no hot key"])
+def test_salted_lookup_join_equals_the_plain_join(spark, series, no_broadcast, monkeypatch, hot_above, how):
+    monkeypatch.setattr(joins, "HOT_ABOVE", hot_above)
+    lookup = spark.createDataFrame([(1, "one"), (3, "three")], "location_id int, name string")
     assert not fits_broadcast(lookup)
     assert_same_result(join_lookup(series, lookup, ["location_id"], how), series.join(lookup, "location_id", how))
 
 
+def test_only_hot_keys_are_copied_and_split(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ABOVE", 2000)
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    lookup = spark.range(30_000).toDF("key")
+    with without_adaptive_execution(spark):
+        joined = join_lookup(rows, lookup, ["key"], spread_by="id").withColumn("task", F.spark_partition_id())
+        found = joined.collect()
+    assert len(found) == 30_000
+    assert rows_made_by(joined, "Generate") == 29_999 + joins.SALTS
+    assert len({row.task for row in found if row.key == 0}) > 4
+
+
 def test_a_lookup_above_the_threshold_is_broadcast_only_if_it_has_few_rows_and_bytes(spark):
     def lookup(rows: int, columns: int):
         return spark.range(rows).select(*(F.col("id") + number for number in range(columns)))
