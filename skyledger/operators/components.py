@@ -27,9 +27,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         edges = materialise(edges, "graph_edges")
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        roots = edges.repartitionByRange(tasks, "a", "b").mapInArrow(
-            _contraction(len(passes)), "node bigint, component bigint"
-        )
+        ranges = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+        roots = ranges.mapInArrow(_contraction(len(passes)), "node bigint, component bigint")
         if tasks == 1:
             break
         roots = materialise(roots, "graph_roots")

@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back: lineage is cut, and no executor holds them."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
