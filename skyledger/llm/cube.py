@@ -1,14 +1,12 @@
 """The cube method of balanced sampling (Deville and Tillé 2004), for two totals: sizes and counts.
 
 The flight moves the inclusion probabilities at random along directions that change neither total, until one
-of them reaches 0 or 1. Every step has expectation zero, so each unit keeps its probability. The landing then
-rounds the two probabilities, at most, that no such direction can move.
+of them reaches 0 or 1. Every step has expectation zero, so each unit keeps its probability. Once only a handful
+are undecided, the landing tries every way to round them.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 
 CONSTRAINTS = 2
@@ -39,16 +37,39 @@ def fly(chances: np.ndarray, totals: np.ndarray, leave: int, random: np.random.G
         chances[moving] = _step(chances[moving].reshape(-1, 3), directions, random).ravel()
 
 
+def fly_largest_first(chances: np.ndarray, totals: np.ndarray, steps: int, random: np.random.Generator) -> np.ndarray:
+    """Take ``steps`` steps of one flight, each pushing the largest undecided unit while all the others give way.
+
+    This costs a pass over all units for each decision, but it decides the outliers, which no landing could round well.
+    """
+    chances = chances.copy()
+    for _ in range(steps):
+        open_units = np.flatnonzero(undecided(chances))
+        if len(open_units) <= CONSTRAINTS:
+            break
+        constraints = totals[open_units]
+        push = (np.arange(len(open_units)) == constraints[:, 0].argmax()).astype(float)
+        direction = push - constraints @ np.linalg.lstsq(constraints, push)[0]
+        if (longest := np.abs(direction).max()) < TOLERANCE**0.5:
+            break
+        chances[open_units] = _step(chances[None, open_units], direction[None] / longest, random)[0]
+    return chances
+
+
 def land(chances: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The sample that misses the first total least, and then the second, among all roundings of finished flights."""
+    """Of all roundings of all flights in ``chances``, the one that misses the total size least.
+
+    Only roundings that miss the count by less than two units compete. Flying on to the last two would give one.
+    """
     samples = []
     for flight in chances:
         open_units = np.flatnonzero(undecided(flight))
-        for rounding in product((0.0, 1.0), repeat=len(open_units)):
-            samples.append(flight.copy())
-            samples[-1][open_units] = rounding
-    misses = np.abs((np.array(samples) - chances[0]) @ totals).round(6)
-    return samples[np.lexsort(misses.T[::-1])[0]]
+        samples.append(np.tile(flight, (1 << len(open_units), 1)))
+        samples[-1][:, open_units] = np.arange(len(samples[-1]))[:, None] >> np.arange(len(open_units)) & 1
+    samples = np.concatenate(samples)
+    size_misses, count_misses = np.abs((samples - chances[0]) @ totals).round(6).T
+    miscounted = count_misses >= CONSTRAINTS * totals[:, 1].max(initial=1)
+    return samples[np.lexsort((count_misses, size_misses, miscounted))[0]]
 
 
 def _null_directions(triples: np.ndarray) -> np.ndarray:

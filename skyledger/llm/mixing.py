@@ -23,10 +23,12 @@ from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
 
 BLOCK_UNITS = 4096
-# A block leaves so many units undecided. In a source's last block they are flown several times over, and the
-# best balanced outcome is taken. Only these units' probabilities can differ from their source's.
-LANDING_UNITS = 32
-LANDING_FLIGHTS = 32
+OUTLIER_STEPS = 24
+# A block leaves so many units undecided. In a source's last block they are flown on, several times over, to a
+# landing of fewer still, and the best balanced outcome is taken. Only their probabilities can differ from the rest's.
+LEFT_UNDECIDED = 32
+LAST_FLIGHTS = 8
+LANDING_UNITS = 8
 
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -159,7 +161,7 @@ def _draw(sized: DataFrame, targets: DataFrame) -> DataFrame:
     units = join_lookup(sized, rates, ["origin"], spread_by="unit").groupBy(*rates.columns, "unit")
     units = units.agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
     schema = units.schema.toNullable()
-    fan_in = BLOCK_UNITS // LANDING_UNITS
+    fan_in = BLOCK_UNITS // LEFT_UNDECIDED
     most_blocks = rates.agg(F.max("blocks")).first()[0] or 1
     is_decided = F.col("chance").isin(0.0, 1.0)
     decided = None
@@ -178,9 +180,15 @@ def _fly_block(block: pa.Table) -> pa.Table:
     block = block.drop_columns("block").sort_by([("size", "descending"), ("unit", "ascending")])
     totals = np.column_stack([block["size"].to_numpy(), block["documents"].to_numpy()]).astype(np.float64)
     random = np.random.default_rng(np.bitwise_xor.reduce(block["unit"].to_numpy().view(np.uint64)))
-    chances = cube.fly(block["chance"].to_numpy()[None], totals, LANDING_UNITS, random)[0]
+    chances = _fly(block["chance"].to_numpy(), totals, LEFT_UNDECIDED, random)
     if block["blocks"][0].as_py() == 1:
         last = cube.undecided(chances)
-        flights = cube.fly(np.tile(chances[last], (LANDING_FLIGHTS, 1)), totals[last], 0, random)
-        chances[last] = cube.land(flights, totals[last])
+        flights = [_fly(chances[last], totals[last], LANDING_UNITS, random) for _ in range(LAST_FLIGHTS)]
+        chances[last] = cube.land(np.array(flights), totals[last])
     return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances))
+
+
+def _fly(chances: np.ndarray, totals: np.ndarray, leave: int, random: np.random.Generator) -> np.ndarray:
+    """Decide all but ``leave`` units: the longest one at a time, and then the bulk in parallel."""
+    steps = min(OUTLIER_STEPS, np.count_nonzero(cube.undecided(chances)) - leave)
+    return cube.fly(cube.fly_largest_first(chances, totals, steps, random)[None], totals, leave, random)[0]
