@@ -61,7 +61,10 @@ def judge_urls(
         "verdict",
         "expression",
     )
-    lookup = hashed_rules.groupBy("prefix", F.col("digest").alias("rule_digest")).agg(F.max(precedence).alias("rule"))
+    distinct_rules = hashed_rules.groupBy("prefix", "digest").agg(F.max(precedence).alias("rule"))
+    # One row per prefix, so that the join repeats no URL. Only chance makes a few rules share one.
+    by_digest = F.map_from_entries(F.collect_list(F.struct("digest", "rule")))
+    lookup = distinct_rules.groupBy("prefix").agg(by_digest.alias("rule_by_digest"))
 
     urls = pages.select(F.col(id_col).alias("id"), url_host(url_col).alias("host"), url_path(url_col).alias("path"))
     expanded = _hashed(urls.select("*", F.posexplode_outer(_expressions(rules)).alias("position", "expression")))
@@ -69,7 +72,7 @@ def judge_urls(
         join_lookup(expanded, lookup, ["prefix"], "left", spread_by="id")
         .groupBy("id", "host", "path")
         .agg(
-            F.max(F.when(F.col("digest") == F.col("rule_digest"), F.col("rule"))).alias("rule"),
+            F.max(F.try_element_at("rule_by_digest", "digest")).alias("rule"),
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("rows"),
         )
     )
@@ -94,9 +97,7 @@ def _checked_rules(rules: DataFrame) -> DataFrame:
 
 def _hashed(rows: DataFrame) -> DataFrame:
     prefix = F.conv(F.substring("digest", 1, PREFIX_HEX_DIGITS), 16, 10).cast("long")
-    return rows.withColumn("digest", F.sha2("expression", 256)).withColumns(
-        {"prefix": prefix, "digest": F.unhex("digest")}
-    )
+    return rows.withColumn("digest", F.sha2("expression", 256)).withColumn("prefix", prefix)
 
 
 def _expressions(rules: DataFrame) -> Column:
