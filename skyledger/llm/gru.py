@@ -47,6 +47,8 @@ def new_network(hidden: int, labels: int, random: np.random.Generator) -> Networ
     """Random weights. Update gates start partly shut, each to another degree, so that memories differ in length."""
     inputs = random.normal(0, 0.3, (2, 3, SYMBOLS, hidden))
     inputs[:, 0] += np.linspace(1, -3, hidden)
+    # Padding shuts them so fully that it leaves the state alone and never gets a gradient.
+    inputs[:, 0, PADDING] = -1000
     recurrent = random.normal(0, hidden**-0.5, (2, 3, hidden, hidden))
     outputs = random.normal(0, hidden**-0.5, (2, labels, hidden))
     return Network(*(weights.astype(np.float32) for weights in (inputs, recurrent, outputs, np.zeros((labels, 1)))))
@@ -84,14 +86,19 @@ def loss_and_gradients(network: Network, symbols: np.ndarray, labels: np.ndarray
 def train(
     windows: np.ndarray, labels: np.ndarray, hidden: int, steps: int, batch_size: int, rate: float, seed: int
 ) -> Network:
-    """Fit a network to ``windows``, one per row, by Adam with a falling rate. Labels are drawn equally often."""
+    """Fit a network to ``windows``, one per row, by Adam with a falling rate.
+
+    Labels are drawn equally often, and some windows are cut short, so that short texts are learned too.
+    """
     random = np.random.default_rng(seed)
     counts = np.bincount(labels)
     network = new_network(hidden, len(counts), random)
     batches = random.choice(len(labels), (steps, batch_size), p=1 / counts[labels] / np.count_nonzero(counts))
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step, batch in enumerate(batches, 1):
-        _, gradients = loss_and_gradients(network, windows[batch].T.astype(np.intp, order="C"), labels[batch])
+        symbols = windows[batch].T.astype(np.intp, order="C")
+        symbols[np.arange(len(symbols))[:, None] > random.exponential(len(symbols), batch_size)] = PADDING
+        _, gradients = loss_and_gradients(network, symbols, labels[batch])
         norm = sum(float(np.square(gradient).sum()) for gradient in gradients) ** 0.5
         pace = rate * min(1.0, 2 * (1 - (step - 1) / steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(network, gradients, means, squares):
