@@ -4,9 +4,9 @@ Byte-pair encoding merges, again and again, the leftmost pair of neighbours whos
 facts let it be done in parts (Berglund and van der Merwe 2023): any run of an encoding's tokens is the encoding
 of its own bytes, and a sequence of tokens is an encoding if each pair of neighbours in it is one.
 
-``join`` therefore re-encodes a window around the seam of two encodings. If the window's outermost tokens come
-out unchanged, every pair of neighbours in the result also occurs in one of three true encodings, which proves
-the result. If not, the window grows. Encodings under ``join`` form a monoid, so halves can be encoded apart.
+``join`` therefore re-encodes a window around the seam of two encodings. If the two pairs across the
+window's edges are encodings, then so are all pairs of neighbours, which proves that the tokens outside are final.
+If not, the window grows. Encodings under ``join`` form a monoid, so halves can be encoded apart.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ class BytePairCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. Each match of the pattern is encoded by itself, and no token is special."""
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self.pattern.findall(text))), np.intc)
+        pieces = self.pattern.findall(text, concurrent=False)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.intc)
 
     def encode_bytes(self, data: bytes) -> Ids:
         """Encode both halves, down to single bytes, and join them."""
@@ -86,11 +87,11 @@ class BytePairCodec:
         """The encoding of the bytes of two encodings, one after the other."""
         if not left or not right:
             return left + right
-        before = after = 1
+        before, after, windows = 1, 1, self._windows
         while True:
-            window = self._windows[left[-before:] + right[:after]]
-            left_stable = before >= len(left) or window[0] == left[-before]
-            right_stable = after >= len(right) or window[-1] == right[after - 1]
+            window = windows[left[-before:] + right[:after]]
+            left_stable = before >= len(left) or windows[edge := (left[-before - 1], window[0])] == edge
+            right_stable = after >= len(right) or windows[edge := (window[-1], right[after])] == edge
             if left_stable and right_stable:
                 return left[:-before] + window + right[after:]
             if not left_stable:
