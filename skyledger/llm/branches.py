@@ -122,12 +122,16 @@ def _furniture(page: Page, prose: Sequence[int]) -> list[bool]:
     blocks = page.branch_totals([1] * len(prose))
     headlines = page.branch_totals([page.roles[owner] == Role.HEADLINE for owner in page.owners])
     in_content = page.within([role in (Role.ARTICLE, Role.MAIN) for role in page.roles])
+    in_story = page.within([role == Role.ARTICLE and titled > 0 for role, titled in zip(page.roles, headlines)])
     content_blocks = page.branch_totals([in_content[owner] for owner in page.owners])
 
     def is_furniture(element: int) -> bool:
         role = page.roles[element]
         if role == Role.HEADER and in_content[element]:
             return False
+        if role == Role.ARTICLE:
+            # By the HTML standard, an article inside another is something like a comment on it.
+            return in_story[element] and not headlines[element]
         if role in (Role.FURNITURE, Role.HEADER):
             # A form around the whole page, or a menu left unclosed, holds the article too.
             wraps_content = not in_content[element] and content_blocks[element] == content_blocks[0] > 0
@@ -136,7 +140,12 @@ def _furniture(page: Page, prose: Sequence[int]) -> list[bool]:
         is_menu = blocks[element] > 2 and links[element] >= MENU_LINK_SHARE * (links[element] + sizes[element])
         return is_menu and sizes[element] < sizes[0] / 2 and not headlines[element]
 
-    return page.within([is_furniture(element) for element in page.elements])
+    marked = page.within([is_furniture(element) for element in page.elements])
+    # A box of nothing but furniture takes its subheading along.
+    dropped = page.branch_totals([marked[owner] for owner in page.owners])
+    others = page.branch_totals([not marked[owner] and page.roles[owner] != Role.HEADING for owner in page.owners])
+    is_box = [role in (Role.CONTAINER, Role.SECTION) for role in page.roles]
+    return page.within([marked[each] or (is_box[each] and dropped[each] > 0 == others[each]) for each in page.elements])
 
 
 def _main_branch(page: Page, weights: Sequence[float]) -> int:
