@@ -12,6 +12,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+_SEAL = "_seal"
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
@@ -19,16 +20,20 @@ def parse_object(text: Column | str, schema: str) -> Column:
 
     The result is null unless ``text`` is a single well-formed object whose declared fields all have
     their declared types or are null or absent. ``from_json`` alone ignores whatever follows the closing
-    brace, so the text is parsed as the first of two array elements.
+    brace, so the text is parsed as the middle one of three array elements. The outer two hold the text's
+    hash, which a text that breaks out of the array cannot supply.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    seal = F.xxhash64(text).cast("string")
+    sealed = [F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}')]
+    wrapped = F.concat(F.lit('{"items":['), *sealed, F.lit(","), text, F.lit(","), *sealed, F.lit("]}"))
+    item = f"{schema.removesuffix('>')}, {_SEAL}: string>"
 
-    def only_item(parsed: Column) -> Column:
+    def middle_item(parsed: Column) -> Column:
         items = parsed["items"]
-        whole = parsed["damaged"].isNull() & (F.array_size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(whole, F.get(items, 0))
+        is_sealed = (F.array_size(items) == 3) & (F.get(items, 0)[_SEAL] == seal) & (F.get(items, 2)[_SEAL] == seal)
+        return F.when(parsed["damaged"].isNull() & is_sealed, F.get(items, 1).dropFields(_SEAL))
 
-    return let(F.from_json(wrapped, f"items array<{schema}>, damaged string", _STRICT), only_item)
+    return let(F.from_json(wrapped, f"items array<{item}>, damaged string", _STRICT), middle_item)
 
 
 def is_present(value: Column) -> Column:
