@@ -125,10 +125,17 @@ def estimate_coverage(raw: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*HOUR_KEY), SKETCH_BITS).alias("hours"),
         )
     )
+
+    def estimate(sketches: str) -> Column:
+        # A sketch that was never merged answers from a running total, which depends on the order of the rows.
+        # Merged with itself it answers from its registers, which depend only on the distinct values.
+        merged = F.hll_union_agg(sketches)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
     figures = [
         F.coalesce(F.sum("rows"), F.lit(0)).alias("total_records"),
-        F.hll_sketch_estimate(F.hll_union_agg("locations")).alias("location_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("hours")).alias("location_hours"),
+        estimate("locations").alias("location_count"),
+        estimate("hours").alias("location_hours"),
     ]
     return years.groupBy("year").agg(*figures).unionByName(years.agg(F.lit(0).alias("year"), *figures))
 
