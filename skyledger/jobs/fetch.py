@@ -20,27 +20,25 @@ from skyledger.sources.responses import check_daily_responses, check_direct_resp
 from skyledger.sources.series import HOURLY_STEP
 from skyledger.sources.service import Service, request_query
 
-# A day without a good answer is requested again for this long.
+# How many days up to the due one are requested if they never were. Failed days are requested again at any age.
 LOOK_BACK_DAYS = 7
 
 
 def unanswered_days(locations: DataFrame, responses: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """One request per location and day of an inclusive range that has no good answer yet.
+    """One request per location and day up to ``end`` that has no good answer yet.
 
-    ``failed_attempts`` counts the bad answers so far, and ``query`` is what to send.
+    From ``start`` on every day is wanted, and before it every day that was ever asked for. ``failed_attempts``
+    counts the bad answers so far. ``query`` is what to send; it is null for a location that is not listed.
     """
     day, key = F.col("search_day"), ["location_id", "search_day"]
-    checked = check_daily_responses(responses.where(day.between(start, end)))
-    attempts = checked.groupBy(*key).agg(
-        F.count("reason").alias("failed_attempts"), F.count_if(F.col("reason").isNull()).alias("good_answers")
-    )
-    return (
-        locations.withColumn("search_day", F.explode(F.sequence(F.lit(start), F.lit(end))))
-        .join(attempts, key, "left")
-        .fillna(0, ["failed_attempts", "good_answers"])
-        .where(F.col("good_answers") == 0)
-        .select(*key, "timezone", "failed_attempts", request_query(day, day, F.col("timezone")).alias("query"))
+    answers = check_daily_responses(responses.where(day <= end)).select(*key, F.col("reason").isNull().alias("is_good"))
+    wanted = locations.select("location_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("search_day"))
+    attempts = answers.unionByName(wanted, allowMissingColumns=True).groupBy(*key).agg(
+        F.count_if(~F.col("is_good")).alias("failed_attempts"), F.count_if("is_good").alias("good_answers")
     )
+    placed = join_lookup(attempts.where(F.col("good_answers") == 0), locations, ["location_id"], "left", "search_day")
+    query = F.when(F.col("timezone").isNotNull(), request_query(day, day, F.col("timezone")))
+    return placed.select(*key, "timezone", "failed_attempts", query.alias("query"))
 
 
 def daily_answers(service: Service, requests: DataFrame) -> DataFrame:
@@ -87,11 +85,17 @@ def range_answers(
 
 
 def fetch_daily(
-    spark: SparkSession, service: Service, data_dir: str, run_date: dt.date, lag_days: int = LAG_DAYS
+    spark: SparkSession,
+    service: Service,
+    data_dir: str,
+    run_date: dt.date,
+    lag_days: int = LAG_DAYS,
+    look_back_days: int = LOOK_BACK_DAYS,
 ) -> None:
-    """Send the ``request_plan`` and add the answers to those that have landed in ``data_dir``."""
+    """Send the ``request_plan`` of the listed locations and add the answers to those landed in ``data_dir``."""
     open_input(spark, data_dir, API_RESPONSES)
-    land(daily_answers(service, request_plan(spark, data_dir, run_date, lag_days)), data_dir, API_RESPONSES)
+    requests = request_plan(spark, data_dir, run_date, lag_days, look_back_days).dropna(subset="query")
+    land(daily_answers(service, requests), data_dir, API_RESPONSES)
 
 
 def fetch_ranges(service: Service, ranges: DataFrame, data_dir: str, variables: Sequence[str] = MEASURES) -> None:
@@ -101,9 +105,15 @@ def fetch_ranges(service: Service, ranges: DataFrame, data_dir: str, variables:
 
 
 def request_plan(
-    spark: SparkSession, inputs: Inputs, run_date: dt.date = dt.date(2025, 4, 9), lag_days: int = LAG_DAYS
+    spark: SparkSession,
+    inputs: Inputs,
+    run_date: dt.date = dt.date(2025, 4, 9),
+    lag_days: int = LAG_DAYS,
+    look_back_days: int = LOOK_BACK_DAYS,
 ) -> DataFrame:
-    """The requests to send on ``run_date``: the day that is due, and the week's days that are still missing."""
+    """The requests to send on ``run_date``: all days that only ever failed, and the latest that are still missing."""
+    if look_back_days < 1:
+        raise ValueError("look_back_days must include the day that is due")
     due = due_day(run_date, lag_days)
     locations, responses = read_input(spark, inputs, LOCATIONS), read_input(spark, inputs, API_RESPONSES)
-    return unanswered_days(locations, responses, due - dt.timedelta(days=LOOK_BACK_DAYS - 1), due)
+    return unanswered_days(locations, responses, due - dt.timedelta(days=look_back_days - 1), due)
