@@ -2,38 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import month_start
+from skyledger.functions.times import HOUR, elapsed, month_start
 from skyledger.jobs.extract_load import EXTRACT_ROWS
 from skyledger.operators.dedupe import keep_greatest
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.reuse import materialise
+from skyledger.operators.timeblocks import TimeBlocks
 from skyledger.plans.staging import DEFAULT_RULES
 from skyledger.schemas import EXTRACT_LINES, EXTRACT_MEASURES, HOUR_KEY
 from skyledger.sources.extracts import check_lines
 from skyledger.sources.landed import Inputs, read_input
 from skyledger.warehouse.target import Target
 
+# An extract line sums up the hours that end at its date. They are six, unless its file has a finer step.
+PERIOD_HOURS = 6
+FILE_KEY = ["file_id", "location_id"]
+
+
+def file_steps(rows: DataFrame) -> DataFrame:
+    """The files whose lines are mostly less than ``PERIOD_HOURS`` apart, with that commonest ``step`` in hours."""
+    blocks = TimeBlocks(hours_before=PERIOD_HOURS, keys=tuple(FILE_KEY))
+    spaced = blocks.annotate(rows.select(*FILE_KEY, "date"), step=_hours_since_previous(blocks)).where("step > 0")
+    steps = keep_greatest(spaced.groupBy(*FILE_KEY, "step").count(), FILE_KEY, ["count", "step"])
+    return steps.where(F.col("step") < PERIOD_HOURS).drop("count")
+
 
 def summarise_extracts(rows: DataFrame) -> DataFrame:
     """Totals and means per location and UTC month over the extract rows with a plausible temperature.
 
-    An instant counts once, however many files have it: the file with the greatest id wins, then the greatest values.
+    Every stretch of time counts once, and ``hours`` is how much of it the rows cover. Of rows with one instant, the
+    greatest file id wins, then the greatest values. Where files overlap out of step, a row counts only for the part
+    of its period that the row before it leaves over.
     """
     once = keep_greatest(rows.where(DEFAULT_RULES.plausible), HOUR_KEY, ["file_id", *EXTRACT_MEASURES])
-    return once.groupBy("location_id", month_start("date").alias("date_month")).agg(
-        F.count("*").alias("instants"),
-        F.sum("rain").alias("total_rain"),
-        F.sum("snowfall").alias("total_snowfall"),
-        (F.sum("sunshine_duration") / 3600).alias("sunshine_hours"),
+    stepped = join_lookup(once, materialise(file_steps(rows), "file_steps"), FILE_KEY, "left")
+    blocks, hours = TimeBlocks(hours_before=PERIOD_HOURS), F.col("hours")
+    timed = blocks.annotate(stepped, hours=F.least("step", _hours_since_previous(blocks)))
+
+    def total(name: str) -> Column:
+        return F.sum(F.col(name) * (hours / F.coalesce("step", F.lit(PERIOD_HOURS))))
+
+    def mean(name: str) -> Column:
+        return F.sum(F.col(name) * hours) / F.sum(F.when(F.col(name).isNotNull(), hours))
+
+    return timed.groupBy("location_id", month_start("date").alias("date_month")).agg(
+        F.sum(hours).alias("hours"),
+        total("rain").alias("total_rain"),
+        total("snowfall").alias("total_snowfall"),
+        (total("sunshine_duration") / 3600).alias("sunshine_hours"),
         F.max("weather_code").alias("max_weather_code"),
-        F.avg("temperature_2m").alias("avg_temperature"),
-        F.avg("relative_humidity_2m").alias("avg_humidity"),
+        mean("temperature_2m").alias("avg_temperature"),
+        mean("relative_humidity_2m").alias("avg_humidity"),
     )
 
 
+def _hours_since_previous(blocks: TimeBlocks) -> Column:
+    """The hours since the row before, but no more than a whole period."""
+    return F.least(elapsed(blocks.previous("date"), "date") / HOUR, F.lit(PERIOD_HOURS))
+
+
 def extract_monthly_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The monthly summary of a target's loaded extracts, or of the good ones among the landed lines."""
     if isinstance(inputs, Target):
         return summarise_extracts(inputs.read(EXTRACT_ROWS))
-    return summarise_extracts(check_lines(read_input(spark, inputs, EXTRACT_LINES)).where(F.col("verdict") == "ok"))
+    good = check_lines(read_input(spark, inputs, EXTRACT_LINES)).where(F.col("verdict") == "ok")
+    return summarise_extracts(materialise(good.select("file_id", *HOUR_KEY, *EXTRACT_MEASURES), "extract_rows"))
