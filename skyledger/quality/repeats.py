@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.geo import great_circle_km, position
 from skyledger.operators.dedupe import later_copies
+from skyledger.operators.grid import grid_cell, with_cells_near
 from skyledger.schemas import EXTRACT_LINES, LOCATIONS
 from skyledger.sources.landed import Inputs, read_input
 
@@ -27,15 +29,35 @@ def repeated_extract_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return copies.select("file_id", "location_id", "lines", "original_id")
 
 
-def repeated_locations(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The locations that have the ``'spot'``, or but for case and padding the ``'name'``, of an earlier one.
+def nearby_namesakes(locations: DataFrame, near_km: float) -> DataFrame:
+    """The locations that have the name ``value`` of an earlier one within ``near_km``; the first is ``original_id``.
 
-    They are fetched twice and weigh double in every figure for their area.
+    Names are compared but for case and padding. Only distinct spots are paired, and only within a cell of a grid.
     """
-    degrees = (F.col(name).cast("decimal(7, 4)") for name in ("latitude", "longitude"))
-    marks = read_input(spark, inputs, LOCATIONS).select(
-        "location_id", F.concat_ws(",", *degrees).alias("spot"), F.lower(F.trim("location_name")).alias("name")
+    name, place = F.lower(F.trim("location_name")).alias("value"), F.col("place")
+    named = locations.select("location_id", name, position().alias("place")).where(F.col("value") != "")
+    spots = named.groupBy("value", "place").agg(F.min("location_id").alias("original_id"))
+    filed = spots.select("value", grid_cell(place, 2 * near_km).alias("cell"), place.alias("other"), "original_id")
+    originals = (
+        with_cells_near(spots.drop("original_id"), place, 2 * near_km, near_km)
+        .join(filed, ["value", "cell"])
+        .where(great_circle_km(place, F.col("other")) <= near_km)
+        .groupBy("value", "place")
+        .agg(F.min("original_id").alias("original_id"))
     )
-    known = marks.unpivot("location_id", ["spot", "name"], "shares", "value").where(F.col("value") != "")
-    copies = later_copies(known, "location_id", ["shares", "value"])
-    return copies.select("location_id", "shares", "value", "original_id")
+    return named.join(originals, ["value", "place"]).where("original_id < location_id").drop("place")
+
+
+def repeated_locations(spark: SparkSession, inputs: Inputs, near_km: float = 5.0) -> DataFrame:
+    """The locations that have the ``'spot'`` of an earlier one, or the ``'name'`` of one within ``near_km``.
+
+    They are fetched twice and weigh double in every figure for their area. Distant namesakes are different places.
+    """
+    locations = read_input(spark, inputs, LOCATIONS)
+    spot = F.concat_ws(",", *(F.col(name).cast("decimal(7, 4)") for name in ("latitude", "longitude")))
+    same_spot = later_copies(locations.select("location_id", spot.alias("value")), "location_id", ["value"])
+    by_spot, by_name = (
+        copies.select("location_id", F.lit(shared).alias("shares"), "value", "original_id")
+        for shared, copies in (("spot", same_spot), ("name", nearby_namesakes(locations, near_km)))
+    )
+    return by_spot.union(by_name)
