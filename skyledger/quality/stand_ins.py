@@ -1,47 +1,103 @@
-"""Estimating a location's lost hours from its neighbours, which also works for gaps too long to interpolate."""
+"""Estimating a location's lost hours from its neighbours, which also works for gaps too long to interpolate.
+
+An hour is lost if it is a full hour without a reading, on or between the first and last day of a record.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, HOUR
+from skyledger.functions.times import DAY, HOUR, elapsed, slot_start, utc_day
+from skyledger.functions.values import floor_div
 from skyledger.operators.courses import day_courses
 from skyledger.operators.dedupe import top_per_group
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
-from skyledger.plans.staging import load_readings
+from skyledger.operators.timeblocks import with_previous_time
+from skyledger.plans.staging import DEFAULT_RULES, load_readings
+from skyledger.quality.suspects import spikes_and_stuck_values
 from skyledger.reports.places import nearest_locations
 from skyledger.schemas import HOUR_KEY
 from skyledger.sources.landed import Inputs
 
+# Where the difference between two locations is taken from, best first.
+BASES = ("same_day", "adjacent_days", "whole_record")
+UNFILLED = "unfilled"
+ADJACENT_DAYS = 3
+
 
 def borrow_hours(readings: DataFrame, neighbours: DataFrame, min_shared_hours: int = 6) -> DataFrame:
-    """A ``temperature`` for the missing full hours of partly observed UTC days.
+    """Account for every lost hour: with an estimated ``temperature``, or as part of a run of unfilled ``hours``.
 
-    It is that of the nearest of the location's ``neighbours`` that has the hour, plus the ``offset``: the mean
-    difference between the two over at least ``min_shared_hours`` of the same day. Days are joined whole, as arrays.
+    An estimate is a neighbour's temperature plus the ``offset``, the mean difference between the two over at least
+    ``min_shared_hours`` of the best ``basis`` that has so many. The best basis wins, then the nearest of the
+    ``neighbours``. Spikes and stuck values are neither borrowed nor compared, and implausible estimates are not made.
     """
-    days = materialise(day_courses(readings, "temperature").where(F.col("hours") >= min_shared_hours), "day_courses")
+    readings = materialise(readings.select(*HOUR_KEY, "temperature"), "temperatures")
+    suspects = materialise(spikes_and_stuck_values(readings).select(*HOUR_KEY), "suspect_hours")
+    observed = readings.where(F.col("date") == slot_start("date", HOUR))
+    days = (end(utc_day("date")).alias(name) for end, name in ((F.min, "first_day"), (F.max, "last_day")))
+    records = materialise(observed.groupBy("location_id").agg(*days), "records")
+    pairs = materialise(neighbours.join(records, "location_id"), "lending_pairs")
+    filled = materialise(_estimates(observed, suspects, pairs, min_shared_hours), "estimates")
+
+    edges = records.select("location_id", F.explode(F.array(_hour_of("first_day", -1), _hour_of("last_day", 24))))
+    known = observed.select(*HOUR_KEY).union(filled.select(*HOUR_KEY)).union(edges)
+    gaps = with_previous_time(known, ["location_id"], "date", "before").where(elapsed("before", "date") > HOUR)
+    unfilled = gaps.select(
+        "location_id",
+        F.timestamp_micros(F.unix_micros("before") + HOUR).alias("date"),
+        (floor_div(elapsed("before", "date"), HOUR) - 1).alias("hours"),
+        F.lit(UNFILLED).alias("basis"),
+    )
+    return unfilled.unionByName(filled, allowMissingColumns=True)
+
+
+def _hour_of(day: str, hour: Column | int) -> Column:
+    return F.timestamp_micros(F.unix_date(day) * DAY + hour * HOUR)
+
+
+def _estimates(observed: DataFrame, suspects: DataFrame, pairs: DataFrame, min_shared_hours: int) -> DataFrame:
+    """The best estimate of each lost hour that a neighbour has. Days are joined whole, as arrays."""
+    days = materialise(day_courses(observed.join(suspects, HOUR_KEY, "anti"), "temperature"), "day_courses")
     lenders = days.select(F.col("location_id").alias("neighbour_id"), "day", F.col("course").alias("other"))
-    borrowers = join_lookup(days.where(F.col("hours") < 24), neighbours, ["location_id"], spread_by="day")
     differences = F.array_compact(F.zip_with("course", "other", lambda own, other: own - other))
-    total = F.aggregate("differences", F.lit(0.0), lambda so_far, difference: so_far + difference)
+    total = F.aggregate(differences, F.lit(0.0), lambda so_far, difference: so_far + difference)
+    compared = (
+        join_lookup(lenders, pairs, ["neighbour_id"], spread_by="day")
+        .where("day BETWEEN first_day AND last_day")
+        .join(days, ["location_id", "day"], "left")
+        .withColumns({"shared": F.array_size(differences), "total": total})
+    )
+
+    # A pair of locations has one row a day, so the calendar bounds these windows.
+    pair = Window.partitionBy("location_id", "neighbour_id").orderBy(F.unix_date("day"))
+    spans = [(0, 0), (-ADJACENT_DAYS, ADJACENT_DAYS), (Window.unboundedPreceding, Window.unboundedFollowing)]
+
+    def offset(grade: int, span: WindowSpec) -> Column:
+        shared = F.sum("shared").over(span)
+        mean = F.try_divide(F.sum("total").over(span), shared)
+        return F.when(shared >= min_shared_hours, F.struct(F.lit(grade).alias("grade"), mean.alias("offset")))
+
+    best = F.coalesce(*(offset(grade, pair.rangeBetween(*span)) for grade, span in enumerate(spans)))
     offers = (
-        borrowers.join(lenders, ["neighbour_id", "day"])
-        .withColumn("differences", differences)
-        .where(F.array_size("differences") >= min_shared_hours)
-        .withColumn("offset", total / F.array_size("differences"))
-        .select("*", F.posexplode("other").alias("hour", "lent"))
-        .where(F.col("course")[F.col("hour")].isNull() & F.col("lent").isNotNull())
-        .withColumn("date", F.timestamp_micros(F.unix_date("day") * DAY + F.col("hour") * HOUR))
+        compared.withColumn("best", best)
+        .where(F.col("best").isNotNull() & ~F.col("hours").eqNullSafe(24))
+        .select("*", "best.*", F.posexplode("other").alias("hour", "lent"))
+        .withColumns({"date": _hour_of("day", F.col("hour")), "temperature": F.col("lent") + F.col("offset")})
+        .where(F.col("course")[F.col("hour")].isNull())
+        .where(F.round("temperature", 6).between(DEFAULT_RULES.min_temperature, DEFAULT_RULES.max_temperature))
+        .join(suspects, HOUR_KEY, "anti")
     )
-    return top_per_group(offers, HOUR_KEY, ["distance_km", "neighbour_id"], 1).select(
-        *HOUR_KEY, (F.col("lent") + F.col("offset")).alias("temperature"), "neighbour_id", "distance_km", "offset"
+    return top_per_group(offers, HOUR_KEY, ["grade", "distance_km", "neighbour_id"], 1).select(
+        *HOUR_KEY,
+        F.lit(1).cast("bigint").alias("hours"),
+        F.lit(list(BASES))[F.col("grade")].alias("basis"),
+        *("temperature", "neighbour_id", "distance_km", "offset"),
     )
 
 
 def neighbour_gap_fill(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Temperatures for lost hours, from the three nearest locations within 50 km."""
-    neighbours = materialise(nearest_locations(spark, inputs).drop("place"), "neighbours")
-    return borrow_hours(load_readings(spark, inputs, "temperature"), neighbours)
+    """Temperatures for lost hours from the three nearest locations within 50 km, and the gaps that remain."""
+    return borrow_hours(load_readings(spark, inputs, "temperature"), nearest_locations(spark, inputs).drop("place"))
