@@ -10,8 +10,8 @@ from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
 from skyledger.plans.progress import expect_deletions
 from skyledger.plans.tables import RAW
-from skyledger.quality.loads import LOAD_KEY, shifted_loads
-from skyledger.schemas import LOCATIONS
+from skyledger.quality.loads import LOAD_KEY, MIN_MATCHES, load_points, shifted_loads
+from skyledger.schemas import HOUR_KEY, LOCATIONS
 from skyledger.sources.landed import read_input
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
@@ -33,23 +33,74 @@ def local_clock_loads(raw: DataFrame, locations: DataFrame) -> DataFrame:
     return confirmed.select(*LOAD_KEY, "timezone", "shift_hours")
 
 
+def loads_repeating(raw: DataFrame, faulty: DataFrame) -> DataFrame:
+    """The later loads that repeat ``faulty`` ones hour for hour, and so have their ``timezone`` and ``shift_hours``.
+
+    More than half of a load's points must match, and more than would match the faulty loads once repaired.
+    """
+    points, point = load_points(raw), [*HOUR_KEY, "temperature_2m"]
+    instants = F.posexplode(F.array("date", _true_date())).alias("repaired", "date")
+    sightings = (
+        join_lookup(points, faulty, LOAD_KEY)
+        .select(*faulty.columns, "temperature_2m", instants)
+        .groupBy(*point)
+        .agg(
+            F.min(F.when(F.col("repaired") == 0, F.struct("ingested_at", "timezone", "shift_hours"))).alias("model"),
+            F.max("repaired").alias("is_true"),
+        )
+    )
+    repeats = F.col("model.ingested_at") < F.col("ingested_at")
+    loads = points.join(sightings, point, "left").groupBy(*LOAD_KEY).agg(
+        F.count("*").alias("points"),
+        F.count_if(repeats).alias("matches"),
+        F.count_if(F.col("is_true") == 1).alias("true_matches"),
+        F.min(F.when(repeats, F.col("model"))).alias("model"),
+    )
+    alike = loads.where(f"matches >= {MIN_MATCHES} AND 2 * matches > points AND matches > true_matches")
+    return alike.select(*LOAD_KEY, "model.timezone", "model.shift_hours").join(faulty, LOAD_KEY, "anti")
+
+
+def faulty_loads(raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """All loads in local clock time: the ``local_clock_loads``, their repeats, and those that only a repair reveals.
+
+    A faulty load hides the later ones that agree with it. So the search goes on, among the locations affected and
+    with the loads found so far put right, until it finds no more.
+    """
+    found = newest = materialise(local_clock_loads(raw, locations), "faulty_loads")
+    while not newest.isEmpty():
+        raw = join_lookup(raw, newest.select("location_id").distinct(), ["location_id"], "semi")
+        raw = materialise(load_points(raw), "suspect_points")
+        found = materialise(found.unionByName(loads_repeating(raw, found)), "faulty_loads")
+        revealed = local_clock_loads(_repaired(raw, found), locations).join(found, LOAD_KEY, "anti")
+        newest = materialise(revealed, "faulty_loads")
+        found = found.unionByName(newest)
+    return found
+
+
 def repair_clocks(target: Target, locations: DataFrame) -> DataFrame:
-    """Re-read the dates of the raw table's ``local_clock_loads`` in their time zones; return those loads.
+    """Re-read the dates of the raw table's ``faulty_loads`` in their time zones; return those loads.
 
     Only the periods that rows leave or enter are rewritten, all at once. A repaired load no longer looks
     shifted, so it is not moved twice.
     """
-    loads = materialise(local_clock_loads(target.read(RAW), locations), "local_clock_loads")
-    true_date = F.to_utc_timestamp("date", F.col("timezone"))
+    loads = faulty_loads(target.read(RAW), locations)
     moved = join_lookup(target.read(RAW), loads, LOAD_KEY)
-    periods = target.periods_of(RAW, moved.select(F.explode(F.array("date", true_date)).alias("date")))
+    periods = target.periods_of(RAW, moved.withColumn("date", F.explode(F.array("date", _true_date()))))
     if periods:
         expect_deletions(target)
-        stored = join_lookup(target.read(RAW, periods), loads, LOAD_KEY, "left")
-        target.replace_periods(RAW, periods, stored.withColumn("date", F.coalesce(true_date, "date")))
+        target.replace_periods(RAW, periods, _repaired(target.read(RAW, periods), loads))
     return loads
 
 
+def _true_date() -> Column:
+    return F.to_utc_timestamp("date", F.col("timezone"))
+
+
+def _repaired(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    zoned = join_lookup(raw, loads, LOAD_KEY, "left")
+    return zoned.withColumn("date", F.coalesce(_true_date(), "date")).select(*raw.columns)
+
+
 def clock_shift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a sandbox copy of the raw table and return each repaired load with the hours that it now covers."""
     target = sandbox(spark, data_dir, copy=(RAW,))

@@ -18,6 +18,7 @@ from skyledger.sources.landed import Inputs, read_input
 LOAD_KEY = ["location_id", "ingested_at"]
 LATE_AFTER_HOURS = 72
 MAX_SHIFT_HOURS = 12
+MIN_MATCHES = 12
 
 
 def freshness(raw: DataFrame, locations: DataFrame, due: dt.date) -> DataFrame:
@@ -42,17 +43,21 @@ def freshness(raw: DataFrame, locations: DataFrame, due: dt.date) -> DataFrame:
     )
 
 
-def shifted_loads(raw: DataFrame, min_matches: int = 12) -> DataFrame:
+def load_points(raw: DataFrame) -> DataFrame:
+    """What loads are compared by: the distinct pairs of instant and plausible temperature in each."""
+    usable = raw.where(f"date IS NOT NULL AND {DEFAULT_RULES.plausible}")
+    return usable.select(*HOUR_KEY, "temperature_2m", "ingested_at").distinct()
+
+
+def shifted_loads(raw: DataFrame, min_matches: int = MIN_MATCHES) -> DataFrame:
     """The loads whose temperatures repeat earlier loads' at an offset of whole hours.
 
     A load is reported if its best shift is not 0 and matches at least ``min_matches`` and more than half
     of its distinct points. Ties between shifts go to the smaller one.
     """
     shift = F.col("shift")
-    usable = raw.where(f"date IS NOT NULL AND {DEFAULT_RULES.plausible}")
-    points = usable.select(*HOUR_KEY, "temperature_2m", "ingested_at").distinct()
     per_shift = (
-        _with_sightings(points)
+        _with_sightings(load_points(raw))
         .groupBy(*LOAD_KEY, "shift")
         .agg(F.count_if(F.col("first_seen") < F.col("ingested_at")).alias("matches"), F.count("*").alias("met"))
     )
