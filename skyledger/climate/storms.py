@@ -2,11 +2,13 @@
 
 Two wet readings are linked if they are at most an hour and ``link_km`` apart. Space is cut into cubes so
 small that all readings in one cube and clock hour are linked, which makes them one node without pairing
-them up. Two nodes are then linked as soon as one reading finds one partner in the other.
+them up. The boxes around two nodes' readings, in space and time, mostly settle whether the nodes are linked.
+Where they don't, few readings are compared directly, and many are cut into smaller parts with boxes of their own.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, EARTH_RADIUS_KM, chord_km, great_circle_km, position
-from skyledger.functions.times import HOUR, elapsed, slot
+from skyledger.functions.times import HOUR, slot
 from skyledger.functions.values import add_up
 from skyledger.operators.components import connected_components
 from skyledger.operators.grid import grid_cell, with_surface_cells_near
@@ -24,6 +26,14 @@ from skyledger.plans.staging import load_readings
 from skyledger.schemas import LOCATIONS
 from skyledger.sources.landed import Inputs, read_input
 
+# Two parts with at most so many pairs of readings are compared directly.
+DIRECT_PAIRS = 256
+# After so many halvings, parts are as small as the precision of their coordinates.
+MAX_HALVINGS = 32
+# Boxes decide only by a clear margin, in km, which leaves the very edge of reach to the exact distance.
+MARGIN_KM = 1e-6
+DIMENSIONS = (*AXES, "micros")
+
 
 @dataclass(frozen=True)
 class _Grid:
@@ -77,36 +87,88 @@ def track_systems(
 
 
 def _linked_nodes(wet: DataFrame, grid: _Grid) -> DataFrame:
-    """The distinct pairs of linked nodes, the lesser as ``a`` and the greater as ``b``."""
-    points = wet.select("place", "date", "node").distinct()
-    hour = slot("date", HOUR)
-    probes = (
-        points.withColumnRenamed("node", "a")
-        .join(_cubes_in_reach(wet, grid), "place")
+    """The pairs of linked nodes, the lesser as ``a`` and the greater as ``b``."""
+    points = wet.select("node", "place.*", F.unix_micros("date").alias("micros"), F.col("node").alias("part"))
+    hour = F.col("hour")
+    pairs = (
+        wet.select(F.col("node").alias("a"), F.col("cube").alias("own_cube"), slot("date", HOUR).alias("hour"))
+        .distinct()
+        .join(_cubes_in_reach(wet, grid), "own_cube")
         .withColumn("b", F.explode(F.array(grid.node(hour, "cube"), grid.node(hour + 1, "cube"))))
         .where(F.col("a") < F.col("b"))
+        .selectExpr("a", "b", "a AS a_part", "b AS b_part")
+    )
+    links = pairs.select("a", "b").limit(0)
+    for halvings in itertools.count(1):
+        judged = materialise(_judged_by_boxes(pairs, points, grid), "part_pairs")
+        certain, doubtful = judged.where("certain").select("a", "b"), judged.where("NOT certain")
+        is_small = (F.col("point_pairs") <= DIRECT_PAIRS) | F.lit(halvings > MAX_HALVINGS)
+        links = links.union(certain).union(_linked_directly(doubtful.where(is_small), points, grid))
+        if doubtful.where(~is_small).isEmpty():
+            return links
+        crowded = doubtful.where(~is_small).join(certain, ["a", "b"], "anti")
+        pairs, points = _halved(crowded, points, grid, halvings)
+
+
+def _judged_by_boxes(pairs: DataFrame, points: DataFrame, grid: _Grid) -> DataFrame:
+    """The pairs of parts that may hold a link: whether that is ``certain``, and their number of ``point_pairs``."""
+    corners = (F.struct(*(end(name).alias(name) for name in DIMENSIONS)) for end in (F.min, F.max))
+    boxes = points.groupBy("part").agg(*corners, F.count("*").cast("double"))
+    for side in "ab":
+        pairs = pairs.join(boxes.toDF(*(f"{side}_{name}" for name in ("part", "low", "high", "size"))), f"{side}_part")
+
+    def is_within(chord: float, one_end: str, other_end: str) -> Column:
+        def apart(name: str) -> Column:
+            ways = (F.expr(f"{one}_{one_end}.{name} - {other}_{other_end}.{name}") for one, other in ("ab", "ba"))
+            return F.greatest(*ways, F.lit(0))
+
+        return (add_up(apart(axis) ** 2 for axis in AXES) <= chord**2) & (apart("micros") <= HOUR)
+
+    reach = chord_km(grid.link_km)
+    return pairs.where(is_within(reach + MARGIN_KM, "low", "high")).select(
+        *("a", "b", "a_part", "b_part"),
+        is_within(reach - MARGIN_KM, "high", "low").alias("certain"),
+        (F.col("a_size") * F.col("b_size")).alias("point_pairs"),
     )
-    partners = points.toDF("partner_place", "partner_date", "partner_node")
+
+
+def _linked_directly(pairs: DataFrame, points: DataFrame, grid: _Grid) -> DataFrame:
+    """The nodes of those pairs of parts in which some two readings are linked."""
+    own, other = (points.select("part", F.struct(*DIMENSIONS)).toDF(f"{end}_part", end) for end in ("own", "other"))
     is_link = (
-        (F.col("b") == F.col("partner_node"))
-        & (elapsed("date", "partner_date") <= HOUR)
-        & (great_circle_km(F.col("place"), F.col("partner_place")) <= grid.link_km)
+        (F.col("b_part") == F.col("other_part"))
+        & (F.abs(F.col("own.micros") - F.col("other.micros")) <= HOUR)
+        & (great_circle_km(F.col("own"), F.col("other")) <= grid.link_km)
     )
-    return probes.join(partners, is_link, "semi").select("a", "b").distinct()
+    return pairs.join(own, F.col("a_part") == F.col("own_part")).join(other, is_link, "semi").select("a", "b")
+
+
+def _halved(pairs: DataFrame, points: DataFrame, grid: _Grid, halvings: int) -> tuple[DataFrame, DataFrame]:
+    """Cut the parts of ``pairs`` in half along every axis and in time; return the new pairs and their points."""
+    involved = pairs.select(F.explode(F.array("a_part", "b_part")).alias("part")).distinct()
+    sides = dict.fromkeys(AXES, grid.side) | {"micros": HOUR}
+    half = F.struct("node", *(F.floor(F.col(name) / (side / 2**halvings)).alias(name) for name, side in sides.items()))
+    cut = points.join(involved, "part", "semi").withColumns({"whole": F.col("part"), "part": half})
+    cut = materialise(cut.distinct(), "halved_parts")
+    halves = cut.select("whole", "part").distinct()
+    for side in "ab":
+        pairs = pairs.withColumnRenamed(f"{side}_part", "whole").join(halves.toDF("whole", f"{side}_part"), "whole")
+        pairs = pairs.select("a", "b", "a_part", "b_part")
+    return pairs, cut.drop("whole")
 
 
 def _cubes_in_reach(wet: DataFrame, grid: _Grid) -> DataFrame:
-    """For each place, the few dozen cubes at most in which the box around the wet places is within reach."""
+    """For each ``own_cube``, the few dozen at most in which the box around the wet places is within its reach."""
     places, place = wet.select("place", "cube").distinct(), F.col("place")
     boxes = places.groupBy("cube").agg(
         F.struct(*(F.min(place[axis]).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(place[axis]).alias(axis) for axis in AXES)).alias("high"),
     )
     cells = with_surface_cells_near(places, place, grid.side, grid.link_km)
-    near = cells.select(place, grid.cube(F.col("cell")).alias("cube")).join(boxes, "cube")
+    near = cells.withColumns({"own_cube": F.col("cube"), "cube": grid.cube(F.col("cell"))}).join(boxes, "cube")
     low, high = F.col("low"), F.col("high")
     gaps = (F.greatest(low[axis] - place[axis], place[axis] - high[axis], F.lit(0.0)) for axis in AXES)
-    return near.where(add_up(gap**2 for gap in gaps) <= grid.link_km**2).select(place, "cube")
+    return near.where(add_up(gap**2 for gap in gaps) <= grid.link_km**2).select("own_cube", "cube").distinct()
 
 
 def storm_systems(spark: SparkSession, inputs: Inputs) -> DataFrame:

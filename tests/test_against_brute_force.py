@@ -9,12 +9,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from skyledger.climate import storms
 from skyledger.climate.storms import storm_systems
 from skyledger.jobs.exports import hourly_json_export
 from skyledger.plans.tables import RAW_NAMES
-from skyledger.quality.profile import approx_coverage_counts
+from skyledger.quality.profile import approx_coverage_counts, estimate_coverage
 from skyledger.reports.periods import approx_temperature_quantiles
-from skyledger.schemas import MEASURES
+from skyledger.schemas import MEASURES, WEATHER_DATA
+from skyledger.sources.landed import read_input
 from skyledger.sources.responses import check_direct_responses, hourly_rows
 from tests.support import at, in_order, location_row, raw_row, rows_of, spec_result, write_inputs
 
@@ -64,6 +66,26 @@ def test_storm_systems_around_the_pole_and_longitude_180(spark, tmp_path):
     assert rows_of(storm_systems(spark, data_dir)) == expected
 
 
+def test_dense_storms_at_the_edge_of_reach_cost_about_linear_work(spark, tmp_path, monkeypatch):
+    def counting(pairs, *others):
+        compared[-1] += pairs.agg(F.sum("point_pairs")).first()[0] or 0
+        return linked_directly(pairs, *others)
+
+    compared, linked_directly, draw = [], storms._linked_directly, random.Random(6)
+    monkeypatch.setattr(storms, "_linked_directly", counting)
+    for size in (300, 1200):
+        # Two slanting lines of places 26 km apart, whose boxes are well within reach of each other.
+        along = [(draw.uniform(0, 0.06), 0.1654 * (number % 2)) for number in range(size)]
+        locations = [location_row(n, 1 + step + aside, 1 + step - aside) for n, (step, aside) in enumerate(along)]
+        hours = [raw_row(at("2024-12-31"), 1.0, number, precipitation=2.0) for number in range(size)]
+        (tmp_path / str(size)).mkdir()
+        data_dir = write_inputs(tmp_path / str(size), weather_data=hours, locations=locations)
+        compared.append(0)
+        found = rows_of(storm_systems(spark, data_dir))
+        assert found == systems_by_flooding(data_dir) and len(found) == 2
+        assert compared[-1] < 10 * size
+
+
 def test_temperature_bands_are_within_their_rank_error(spark, data_dir):
     readings = spec_result("readings", data_dir).to_pandas()
     months = dict(list(readings.groupby(readings.date.dt.to_period("M").dt.start_time).temperature))
@@ -89,6 +111,13 @@ def test_coverage_estimates_are_close(spark, data_dir):
             assert abs(estimate - truth) <= 0.03 * truth
 
 
+def test_repeating_or_moving_rows_changes_no_coverage_estimate(spark, sample_dir):
+    raw = read_input(spark, sample_dir, WEATHER_DATA)
+    tables = (raw, raw.union(raw), raw.repartition(7), raw.orderBy(F.desc("date")).coalesce(1))
+    once, *others = (rows_of(estimate_coverage(table).drop("total_records")) for table in tables)
+    assert others == [once] * 3
+
+
 def test_exported_documents_hold_exactly_the_readings(spark, data_dir):
     found = []
     for location_id, day, hours, text in rows_of(hourly_json_export(spark, data_dir)):
