@@ -7,7 +7,8 @@ are never further apart than their courses. The search takes two passes:
    together, and each query is compared with the candidates around it on shifted copies of the curve. See Yao, Li and
    Kumar, "K Nearest Neighbor Queries and KNN-Joins in Large Relational Databases (Almost) for Free", ICDE 2010.
 2. Verify. Each query is compared with every candidate, however many, whose summary is near enough for it to beat
-   the guesses by more than the tolerance. These are found in a grid whose cubes are about as wide as that reach.
+   the guesses by more than the tolerance. These are found by descending a tree of bounding boxes, packed along one
+   curve. No box has more than ``FAN_OUT`` members however dense the courses are, and no candidate is copied.
 """
 
 from __future__ import annotations
@@ -16,18 +17,18 @@ import math
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.values import floor_div
+from skyledger.functions.values import add_up, floor_div
 from skyledger.operators.dedupe import top_per_group
-from skyledger.operators.grid import grid_cell, with_cells_near
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
 
 WAVES = tuple(f"wave_{k}" for k in range(5))
 SUMMARY = (*WAVES, "rest")
 BITS = 12
-FINEST_SIDE = 0.125
+FAN_OUT = 16
 NEAREST_FIRST = ["distance", "match"]
 
 
@@ -52,9 +53,12 @@ class CourseSearch:
         ``courses`` has a unique ``id``, the array ``course``, and ``is_query``, false for candidates.
         ``match`` is a candidate's id and ``distance`` the true Euclidean one.
         """
-        courses = materialise(self._with_summary(courses), "courses")
-        guesses = materialise(self._guess(courses, count), "guesses")
-        found = guesses.unionByName(self._verify(courses, guesses, count))
+        # Of many equal candidates, only the first can be anyone's matches. A plain number as first key sorts faster.
+        alike = [F.col("course")[0], "course", F.when(F.col("is_query"), F.col("id"))]
+        courses = materialise(self._with_summary(top_per_group(courses, alike, ["id"], count).drop("place")), "courses")
+        ranked = materialise(_count_candidates_before(self._on_curves(courses)), "ranked_courses")
+        guesses = materialise(self._guess(ranked, count), "guesses")
+        found = guesses.unionByName(self._verify(ranked.where("curve = 0"), guesses, count))
         return top_per_group(found.repartition("id").distinct(), ["id"], NEAREST_FIRST, count)
 
     def _with_summary(self, courses: DataFrame) -> DataFrame:
@@ -73,11 +77,10 @@ class CourseSearch:
             .select(*courses.columns, F.struct(*SUMMARY).alias("summary"))
         )
 
-    def _guess(self, courses: DataFrame, count: int) -> DataFrame:
+    def _guess(self, ranked: DataFrame, count: int) -> DataFrame:
         """Each query's ``count`` nearest among the candidates around it on the curves."""
         # A query at the end of a curve may meet only half a page.
         page_size = max(self.page_size, 2 * count)
-        ranked = _count_candidates_before(self._on_curves(courses))
         candidates = ranked.where("NOT is_query").withColumn("page", floor_div(F.col("before"), page_size))
         first_page = floor_div(F.col("before") - page_size // 2, page_size)
         queries = ranked.where("is_query").withColumn("page", F.explode(F.array(first_page, first_page + 1)))
@@ -85,31 +88,14 @@ class CourseSearch:
         best = self._nearest_of(queries.join(others, ["curve", "page"]), count * self.curves).distinct()
         return top_per_group(best, ["id"], NEAREST_FIRST, count).drop("place")
 
-    def _verify(self, courses: DataFrame, guesses: DataFrame, count: int) -> DataFrame:
+    def _verify(self, ranked: DataFrame, guesses: DataFrame, count: int) -> DataFrame:
         """Each query's ``count`` nearest among the candidates that could beat its guesses by the tolerance."""
-        reach, side, summary = F.col("reach"), F.col("side"), F.col("summary")
-        reaches = (
-            guesses.groupBy("id")
-            .agg(((F.max("distance") - self.slack) / self.factor).alias("reach"))
-            .where(reach > 0)
-            .withColumn("side", F.greatest(F.pow(2.0, F.ceil(F.log2(reach))), F.lit(FINEST_SIDE)))
-        )
-        probes = with_cells_near(courses.where("is_query").join(reaches, "id"), summary, side, reach, SUMMARY)
-
-        # Of many equal courses, only the first can be anyone's matches. A plain number as first key sorts faster.
-        distinct = top_per_group(courses.where("NOT is_query"), [f"summary.{WAVES[1]}", "course"], ["id"], count)
-        # Sides are powers of two, so there are few.
-        sides = F.lit(reaches.agg(F.collect_set(side)).first()[0]).cast("array<double>")
-        candidates = (
-            distinct.withColumn("side", F.explode(sides))
-            .withColumn("cell", grid_cell(summary, side, SUMMARY))
-            .selectExpr("side", "cell", "id AS match", "course AS other", "summary AS other_summary")
-        )
-        probes, candidates = (rows.withColumn("key", F.xxhash64("side", "cell")) for rows in (probes, candidates))
-        # The optimizer does not see how much both sides have been multiplied, and might broadcast one.
-        pairs = probes.join(candidates.hint("merge"), ["key", "side", "cell"])
-        apart = " + ".join(f"pow(summary.{axis} - other_summary.{axis}, 2)" for axis in SUMMARY)
-        return self._nearest_of(pairs.where(f"{apart} <= pow(reach, 2)"), count)
+        queries, candidates = ranked.where("is_query"), ranked.where("NOT is_query")
+        reaches = guesses.groupBy("id").agg(((F.max("distance") - self.slack) / self.factor).alias("reach"))
+        probes = queries.select("id", "summary").join(reaches.where("reach > 0"), "id")
+        survivors = within_reach(probes, candidates.select(F.col("before").alias("number"), "summary"))
+        others = candidates.selectExpr("before AS number", "id AS match", "course AS other")
+        return self._nearest_of(survivors.join(others, "number").join(queries.select("id", "course"), "id"), count)
 
     def _nearest_of(self, pairs: DataFrame, count: int) -> DataFrame:
         squares = " + ".join(f"pow(course[{i}] - other[{i}], 2)" for i in range(self.length))
@@ -130,7 +116,31 @@ class CourseSearch:
 
         shifted = courses.select("*", F.posexplode(F.lit(shifts)).alias("curve", "shift"))
         interleaved = " | ".join(map(spaced_bits, range(len(WAVES))))
-        return shifted.selectExpr("id", "course", "is_query", "curve", f"{interleaved} AS z")
+        return shifted.selectExpr("id", "course", "summary", "is_query", "curve", f"{interleaved} AS z")
+
+
+def within_reach(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each probe's ``id`` with the ``number`` of every candidate whose ``summary`` is within ``reach`` of its own.
+
+    Candidates are numbered from 0, similar ones together. Every ``FAN_OUT`` consecutive ones have a box, every
+    ``FAN_OUT`` boxes a larger one, and so on. Probes descend, one join per level, into the boxes that they reach.
+    """
+    depth = max(1, math.ceil(math.log(candidates.count() + 1, FAN_OUT)))
+    spans = F.explode(F.lit([FAN_OUT**level for level in range(1, depth)]).cast("array<bigint>"))
+    corners = (F.struct(*(end(f"summary.{axis}").alias(axis) for axis in SUMMARY)) for end in (F.min, F.max))
+    boxes = candidates.withColumn("span", spans).groupBy("span", F.expr("number div span")).agg(*corners)
+    boxes = materialise(boxes.toDF("span", "number", "low", "high"), "course_boxes")
+    levels = [boxes.where(F.col("span") == FAN_OUT**level).drop("span") for level in range(depth - 1, 0, -1)]
+
+    def gap(axis: str) -> Column:
+        return F.expr(f"greatest(low.{axis} - summary.{axis}, summary.{axis} - high.{axis}, 0)")
+
+    probes, first = probes.withColumn("number", F.lit(0).cast("bigint")), F.col("number") * FAN_OUT
+    for members in [*levels, candidates.selectExpr("number", "summary AS low", "summary AS high")]:
+        opened = probes.withColumn("number", F.explode(F.sequence(first, first + FAN_OUT - 1)))
+        met = join_lookup(opened, members, ["number"], spread_by="id")
+        probes = met.where(add_up(gap(axis) ** 2 for axis in SUMMARY) <= F.col("reach") ** 2).drop("low", "high")
+    return probes.select("id", "number")
 
 
 def _count_candidates_before(courses: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, elapsed
-from skyledger.operators import dedupe, joins, sizes
+from skyledger.operators import dedupe, joins, similar, sizes
 from skyledger.operators.components import connected_components
 from skyledger.operators.dedupe import keep_greatest, keep_greatest_in_stretches
 from skyledger.operators.joins import join_lookup
@@ -214,6 +215,22 @@ def test_the_course_search_keeps_its_tolerance_however_poor_the_guesses(spark, f
     assert (truth - 1e-9 <= distances).all() and (distances <= factor * truth + slack + 1e-9).all()
 
 
+def test_the_search_among_clustered_courses_joins_about_linearly_many_rows(spark, monkeypatch):
+    def counting(probes, *others, **options):
+        joined[-1] += probes.count()
+        return join_lookup(probes, *others, **options)
+
+    joined, draw = [], np.random.default_rng(3)
+    monkeypatch.setattr(similar, "join_lookup", counting)
+    centres = draw.normal(0, 4, (5, 8))
+    for size in (2000, 20_000):
+        courses = centres[draw.integers(0, 5, size)] + draw.normal(0, 0.5, (size, 8)).cumsum(axis=1)
+        rows = pa.table({"id": np.arange(size), "course": list(courses), "is_query": np.arange(size) % 20 == 0})
+        joined.append(0)
+        CourseSearch(length=8, limit=50).nearest(spark.createDataFrame(rows), 5)
+    assert joined[1] < 25 * joined[0]
+
+
 def test_ridge_recovers_a_linear_rule(spark):
     rows = spark.range(100).selectExpr("1D AS one", "sin(id) AS x", "3 - 2 * sin(id) AS y")
     error = F.abs(fit_ridge(rows, ["one", "x"], "y", penalty=1e-9) - F.col("y"))
