@@ -9,6 +9,8 @@ errors made with a similar amount of history.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,19 +44,25 @@ def monthly_series(readings: DataFrame) -> DataFrame:
     return months.agg(F.array(*figures).alias("figures")).select("location_id", "month", F.inline("figures"))
 
 
-def extend_series(series: DataFrame, months_ahead: int = 12, coverage: float = 0.8) -> DataFrame:
-    """Forecast the months after each location's last one in ``monthly_series``.
+def extend_series(
+    series: DataFrame, months_ahead: int = 12, coverage: float = 0.8, as_of: dt.date | None = None
+) -> DataFrame:
+    """Forecast, for every location in ``monthly_series``, the months after that of ``as_of``, from those until then.
+
+    By default that is the latest month of any location, so a record that ended long ago gets the same months.
 
     One row per location, ``date_month`` and ``measure``: the ``forecast`` with its ``lower`` and ``upper``
     bound, as the month's mean in °C or its total in mm, and the ``years`` in which that calendar month was
     observed there. About ``coverage`` of the true values fall inside their bands.
     """
-    past = materialise(series, "monthly_series").withColumn("months_ahead", F.lit(0))
+    known = series.where(F.col("month") <= as_of) if as_of else series
+    past = materialise(known, "monthly_series").withColumn("months_ahead", F.lit(0))
+    last_month = F.trunc(F.lit(as_of or past.agg(F.max("month")).first()[0]).cast("date"), "month")
     future = (
-        past.groupBy("location_id", "measure")
-        .agg(F.max("month").alias("month"))
+        past.select("location_id", "measure")
+        .distinct()
         .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
-        .withColumn("month", F.add_months("month", "months_ahead"))
+        .withColumn("month", F.add_months(last_month, "months_ahead"))
     )
     observed = past.dropna(subset="value")
     estimated = _with_estimates(observed.unionByName(future, allowMissingColumns=True), _pooled_cycle(observed))
@@ -125,6 +133,6 @@ def _error_bands(estimated: DataFrame, coverage: float) -> DataFrame:
     return reliable.groupBy("measure").agg(bands.alias("bands"))
 
 
-def monthly_outlook(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each location's mean temperature and total precipitation for the next twelve months, with 80% bands."""
-    return extend_series(monthly_series(load_readings(spark, inputs, "temperature", "precipitation")))
+def monthly_outlook(spark: SparkSession, inputs: Inputs, day: dt.date | None = None) -> DataFrame:
+    """Each location's mean temperature and total precipitation for twelve months on from ``day``, with 80% bands."""
+    return extend_series(monthly_series(load_readings(spark, inputs, "temperature", "precipitation")), as_of=day)

@@ -236,7 +236,8 @@ def test_unusual_days_finds_odd_values_and_odd_combinations(spark):
 def test_outlook_gives_every_location_twelve_ordered_bands(spark, data_dir):
     result = to_arrow(monthly_outlook(spark, data_dir)).to_pandas()
     last_months = readings_in(data_dir).groupby("location_id").date.max().dt.to_period("M")
-    expected = [(key, (last + ahead).start_time, ahead) for key, last in last_months.items() for ahead in range(1, 13)]
+    latest = last_months.max()
+    expected = [(key, (latest + ahead).start_time, ahead) for key in last_months.index for ahead in range(1, 13)]
     assert tuples(result.query("measure == 'temperature'"), "location_id", "date_month", "months_ahead") == expected
     assert ((result.lower <= result.forecast) & (result.forecast <= result.upper)).all()
     assert (result.query("measure == 'precipitation'").lower >= 0).all()
@@ -244,7 +245,7 @@ def test_outlook_gives_every_location_twelve_ordered_bands(spark, data_dir):
 
 def test_outlook_holds_on_months_that_it_has_not_seen(spark, sample_dir):
     series = monthly_series(load_readings(spark, sample_dir))
-    outlook = to_arrow(extend_series(series.where(F.col("month") < dt.date(2024, 1, 1)))).to_pandas()
+    outlook = to_arrow(extend_series(series, as_of=dt.date(2023, 12, 31))).to_pandas()
     truth = to_arrow(series).to_pandas().dropna()
     both = outlook.assign(month=outlook.date_month.dt.date).merge(truth, on=["location_id", "month", "measure"])
     both.loc[both.measure == "precipitation", "value"] *= 24 * both.date_month.dt.days_in_month
