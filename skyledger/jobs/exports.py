@@ -7,6 +7,7 @@ file ``LATEST`` is made to name it. A failed export thus leaves the earlier one
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,6 +24,8 @@ from skyledger.sources.landed import read_input
 from skyledger.sources.series import expand_days, sound_series, unsound_series
 from skyledger.warehouse.files import Files, new_edition
 
+log = logging.getLogger(__name__)
+
 LATEST_FILE = "LATEST"
 # The parts of an edition.
 CSV_FOLDER = "csv"
@@ -54,7 +57,8 @@ def export_csv(series: DataFrame, start: dt.date, end: dt.date, folder: str) ->
     extracts = sound_series(series.where(F.array_contains("variables", "sunshine_duration")))
     with _next_export(series.sparkSession, folder) as edition:
         unsound_series(series).write.parquet(f"{edition}/{REJECTS_FOLDER}")
-        write_export(expand_days(extracts, start, end, EXTRACT_MEASURES), f"{edition}/{CSV_FOLDER}")
+        exported = write_export(expand_days(extracts, start, end, EXTRACT_MEASURES), f"{edition}/{CSV_FOLDER}")
+    log.info("exported %d rows to %s", exported, edition)
     return f"{edition}/{CSV_FOLDER}"
 
 

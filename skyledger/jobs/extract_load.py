@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.jobs.exports import export_csv
 from skyledger.jobs.report import LoadReport
 from skyledger.operators.reuse import cached, scratch_folder
-from skyledger.schemas import EXTRACT_LINES, Table
-from skyledger.sources.extracts import EXPORT_COLUMNS, check_lines, land_lines, read_landed_lines
+from skyledger.schemas import ARCHIVE_SERIES, EXTRACT_LINES, Table
+from skyledger.sources.extracts import EXPORT_COLUMNS, check_lines, land_lines, read_extract_files, read_landed_lines
 from skyledger.sources.landed import read_input
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
@@ -19,7 +21,7 @@ log = logging.getLogger(__name__)
 
 EXTRACT_ROWS = Table(
     "extract_weather_data",
-    {"file_id": "bigint"} | EXPORT_COLUMNS,
+    {"origin": "string", "file_id": "bigint"} | EXPORT_COLUMNS,
     "The good lines of the CSV extracts, typed.",
     dated_by="date",
 )
@@ -33,7 +35,7 @@ LINE_REJECTS = Table(
 def load_extracts(target: Target, lines: DataFrame) -> LoadReport:
     """Create the extract table afresh, append the good lines and quarantine the bad ones.
 
-    The report's three numbers add up to the number of lines.
+    ``lines`` may come from exported and landed files alike. The report's three numbers add up to the number of lines.
     """
     verdict = F.col("verdict")
     with cached(check_lines(lines)) as checked:
@@ -51,4 +53,15 @@ def csv_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target, landing = sandbox(spark, data_dir), scratch_folder(spark, "extract_lines")
     land_lines(read_input(spark, data_dir, EXTRACT_LINES), landing)
     load_extracts(target, read_landed_lines(spark, landing))
-    return target.read(EXTRACT_ROWS)
+    return target.read(EXTRACT_ROWS).drop("origin")
+
+
+def csv_export_reload(
+    spark: SparkSession, data_dir: str, start: dt.date = dt.date(2010, 1, 1), end: dt.date = dt.date(2019, 12, 31)
+) -> DataFrame:
+    """Export the range answers as CSV, load those files and the landed ones into a sandbox, and return the table."""
+    target, landing = sandbox(spark, data_dir), scratch_folder(spark, "extract_lines")
+    exported = export_csv(read_input(spark, data_dir, ARCHIVE_SERIES), start, end, scratch_folder(spark, "export"))
+    land_lines(read_input(spark, data_dir, EXTRACT_LINES), landing)
+    load_extracts(target, read_extract_files(spark, exported).unionByName(read_landed_lines(spark, landing)))
+    return target.read(EXTRACT_ROWS).drop("file_id")

@@ -1,15 +1,22 @@
-"""CSV extracts: a header, then a date with its UTC offset and eight variables per line."""
+"""CSV extracts: a header, then a date with its UTC offset and eight variables per line.
+
+A file that lands from outside is about one location. The library's own exports hold many, so their lines and
+header begin with ``location_id``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.reuse import with_costly_column
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.reuse import materialise, with_costly_column
 from skyledger.schemas import EXTRACT_LINES, EXTRACT_MEASURES, HOUR_COLUMNS, doubles, to_ddl
 
 HEADER = ",".join(["date", *EXTRACT_MEASURES])
 EXPORT_COLUMNS = HOUR_COLUMNS | doubles(EXTRACT_MEASURES)
+EXPORT_HEADER = ",".join(EXPORT_COLUMNS)
+EXPORT, LANDED = "export", "landed"
 
 _DATE_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
 _NUMBERS_PATTERN = r"\A[^,]*+(?:,(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)?)*+\z"
@@ -21,9 +28,11 @@ _CSV_OPTIONS = {
 }
 
 
-def write_export(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as CSV files to the new folder ``path``; nulls become empty fields."""
-    rows.select(*EXPORT_COLUMNS).write.options(**_CSV_OPTIONS).csv(path)
+def write_export(rows: DataFrame, path: str) -> int:
+    """Write ``rows`` as CSV files to the new folder ``path`` and return their number; nulls become empty fields."""
+    written = Observation()
+    rows.select(*EXPORT_COLUMNS).observe(written, F.count("*").alias("rows")).write.options(**_CSV_OPTIONS).csv(path)
+    return written.get["rows"]
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -32,15 +41,26 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, mode="FAILFAST", enforceSchema=False)
 
 
-def read_extract_files(spark: SparkSession, path: str, location_id: int) -> DataFrame:
-    """Read one location's CSV files as lines. Large files are split, so lines are not numbered."""
-    return spark.read.text(path, lineSep="\n").select(
+def read_extract_files(spark: SparkSession, path: str, location_id: int | None = None) -> DataFrame:
+    """Read CSV files as lines with their ``origin``. Large files are split, so lines are not numbered.
+
+    Files with the header of an export name their own locations; all others are about ``location_id``.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(None).cast("bigint").alias("line_no"),
-        F.lit(location_id).cast("bigint").alias("location_id"),
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
     )
+    headers = lines.where(F.col("line").isin(EXPORT_HEADER, f"{EXPORT_HEADER}\r"))
+    exports = materialise(headers.select("file_id", F.lit(EXPORT).alias("origin")).distinct(), "exported_files")
+    named = F.substring_index("line", ",", 1).try_cast("bigint")
+    return join_lookup(lines, exports, ["file_id"], "left", spread_by="line").withColumns(
+        {
+            "location_id": F.when(F.col("origin") == EXPORT, named).otherwise(F.lit(location_id)),
+            "origin": F.coalesce("origin", F.lit(LANDED)),
+        }
+    )
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
@@ -54,16 +74,18 @@ def land_lines(lines: DataFrame, folder: str) -> None:
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files of ``land_lines``."""
     lines = spark.read.schema(EXTRACT_LINES.ddl).json(folder, mode="FAILFAST")
-    return lines.withColumn("file_path", F.col("_metadata.file_path"))
+    return lines.withColumns({"file_path": F.col("_metadata.file_path"), "origin": F.lit(LANDED)})
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict`` and, for good lines, its ``date`` and variables.
 
     The verdict is ``skipped`` for blank lines and headers, wherever they stand, else the first that
-    applies of ``bad_field_count``, ``bad_date``, ``bad_number`` and ``ok``. Spark's CSV reader would
-    take padded numbers, ``NaN`` and dates without an offset, so the fields are matched first.
+    applies of ``bad_field_count``, ``bad_date``, ``bad_number``, ``no_location`` and ``ok``. Spark's CSV reader
+    would take padded numbers, ``NaN`` and dates without an offset, so the fields are matched first.
     """
+    is_export = F.col("origin") == EXPORT if "origin" in lines.columns else F.lit(False)
+    from_date_on = F.when(is_export, F.regexp_replace("line", r"\A[^,]*,", "")).otherwise(F.col("line"))
     text, fields = F.col("_text"), F.col("_fields")
     date_text = F.get(fields, 0)
     verdict = (
@@ -71,6 +93,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.array_size(fields) != 1 + len(EXTRACT_MEASURES), "bad_field_count")
         .when(F.col("date").isNull(), "bad_date")
         .when(~text.rlike(_NUMBERS_PATTERN), "bad_number")
+        .when(F.col("location_id").isNull(), "no_location")
         .otherwise("ok")
     )
     numbers = (
@@ -78,7 +101,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         for index, name in enumerate(EXTRACT_MEASURES, start=1)
     )
     assessed = (
-        lines.withColumn("_text", F.regexp_replace("line", r"\r\z", ""))
+        lines.withColumn("_text", F.regexp_replace(from_date_on, r"\r\z", ""))
         .withColumn("_fields", F.split(text, ",", -1))
         .withColumn("date", F.when(date_text.rlike(_DATE_PATTERN), date_text.try_cast("timestamp")))
         .withColumn("verdict", verdict)
