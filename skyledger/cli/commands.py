@@ -14,7 +14,7 @@ from skyledger.cli.reports import REPORTS
 from skyledger.jobs import daily, exports, fetch, raw_upkeep
 from skyledger.jobs.backfill import run_backfill
 from skyledger.jobs.clock_repair import repair_clocks
-from skyledger.jobs.direct import load_direct
+from skyledger.jobs.direct import feed_direct, load_direct
 from skyledger.jobs.extract_load import load_extracts
 from skyledger.jobs.first_setup import set_up
 from skyledger.jobs.history import build_history
@@ -23,16 +23,20 @@ from skyledger.jobs.migration import add_extra_fields, land_extras
 from skyledger.jobs.promotion import compare_monthly
 from skyledger.jobs.report import LoadReport
 from skyledger.jobs.seed import add_locations, load_code_list
+from skyledger.operators.reuse import materialised
 from skyledger.plans.models import MODELS, build_models
+from skyledger.plans.progress import append_for_merge
 from skyledger.plans.staging import StagingRules, load_readings
 from skyledger.plans.star import build_star
 from skyledger.plans.tables import FACT, RAW
 from skyledger.quality.gaps import refetch_plan
 from skyledger.quality.integrity import run_model_tests
+from skyledger.quality.metadata import store_answer_metadata
 from skyledger.schemas import (
     API_RESPONSES,
     ARCHIVE_SERIES,
     DIRECT_RESPONSES,
+    HOUR_KEY,
     INPUT_TABLES,
     LOCATIONS,
     MEASURES,
@@ -75,10 +79,11 @@ def _fetch_daily(
     url: str,
     run_date: dt.date | None = None,
     lag_days: int = daily.LAG_DAYS,
+    look_back_days: int = fetch.LOOK_BACK_DAYS,
     connections: int = Service.connections,
 ) -> None:
-    """Fetch the day that is due, and the recent days that have no good answer yet."""
-    fetch.fetch_daily(spark, Service(url, connections), data, run_date or _today(), lag_days)
+    """Fetch the day that is due, the recent days that are missing, and all days that only ever failed."""
+    fetch.fetch_daily(spark, Service(url, connections), data, run_date or _today(), lag_days, look_back_days)
 
 
 @_command
@@ -148,22 +153,44 @@ def _load_direct(target: Target, data: str) -> LoadReport:
     return load_direct(target, read_input(target.spark, data, DIRECT_RESPONSES))
 
 
+@_command
+def _feed_direct(target: Target, data: str) -> LoadReport:
+    """Append the landed direct answers to the raw and extras tables, for the next build or merge."""
+    return feed_direct(target, read_input(target.spark, data, DIRECT_RESPONSES))
+
+
 @_command
 def _load_json(target: Target, files: str, location_id: int, timezone: str) -> LoadReport:
-    """Load one location's answers from JSON files."""
-    return load_direct(target, read_answer_files(target.spark, files, location_id, timezone))
+    """Append one location's answers in JSON files to the raw and extras tables."""
+    return feed_direct(target, read_answer_files(target.spark, files, location_id, timezone))
 
 
 @_command
-def _load_csv(target: Target, files: str, location_id: int) -> LoadReport:
-    """Load one location's CSV extracts into a fresh table."""
+def _load_csv(target: Target, files: str, location_id: int | None = None) -> LoadReport:
+    """Load exported CSV files, or the extracts of the given location, into a fresh table."""
     return load_extracts(target, read_extract_files(target.spark, files, location_id))
 
 
 @_command
-def _load_database(target: Target, url: str, table: str, location_id: int, start: dt.date, end: dt.date) -> LoadReport:
-    """Append a range of one location's hourly table in a relational database to the raw table."""
-    return LoadReport(target.append(RAW, _database(url).read_hours(target.spark, table, location_id, start, end)))
+def _load_database(
+    target: Target,
+    url: str,
+    table: str,
+    location_id: int,
+    start: dt.date,
+    end: dt.date,
+    ingested_at: dt.datetime | None = None,
+) -> LoadReport:
+    """Append a range of one location's hourly table in a relational database to the raw table, once."""
+    rows = _database(url).read_hours(target.spark, table, location_id, start, end, ingested_at)
+    with materialised(rows, "database_rows") as fetched:
+        return LoadReport(append_for_merge(target, RAW, fetched, [*HOUR_KEY, "ingested_at"]))
+
+
+@_command
+def _audit_answers(target: Target, data: str) -> DataFrame:
+    """Store each JSON answer's grid point and time zone, and count the answers by verdict."""
+    return store_answer_metadata(target, data).groupBy("source", "verdict").count()
 
 
 @_command

@@ -38,9 +38,11 @@ OPTIONS: dict[str, dict] = {
     "files": {"help": "file, folder or pattern to read"},
     "grain": {"choices": list(PERIODS_PER_DECADE), "help": "period that a partition holds"},
     "incremental": {"action": "store_true", "help": "update the models instead of rebuilding them"},
+    "ingested_at": {"type": _instant, "help": "when the values were fetched; by default they lose to any other load"},
     "lag_days": {"type": int, "help": "days from the day to load to the run date"},
     "landing": {"help": "folder in which Parquet files land"},
     "location_id": {"type": int, "help": "location that the rows describe"},
+    "look_back_days": {"type": int, "help": "days up to the due one to request if they never were"},
     "mode": {"choices": list(LOAD_MODES), "help": "what happens to the rows that the table has"},
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
     "out": {"help": "folder to write to"},

@@ -13,7 +13,7 @@ from skyledger.jobs.incremental import update_models
 from skyledger.jobs.report import LoadReport
 from skyledger.operators.reuse import cached
 from skyledger.plans.models import build_models
-from skyledger.plans.progress import expect_rows
+from skyledger.plans.progress import append_for_merge
 from skyledger.plans.tables import MONTHLY, RAW, RAW_LINEAGE
 from skyledger.schemas import API_RESPONSES, CODE_LOOKUP, WEATHER_DATA, Table
 from skyledger.sources.landed import read_input
@@ -58,8 +58,7 @@ def store_responses(target: Target, checked: DataFrame) -> LoadReport:
     Whatever an earlier attempt stored, even part of an answer, is neither stored nor counted again.
     """
     quarantined = append_missing(target, RESPONSE_REJECTS, rejected(checked), ["response_id"])
-    expect_rows(target, checked, "fetched_at")
-    loaded = append_missing(target, RAW, hourly_rows(checked), list(RAW_LINEAGE))
+    loaded = append_for_merge(target, RAW, hourly_rows(checked), list(RAW_LINEAGE))
     return LoadReport(loaded, quarantined)
 
 
@@ -140,6 +139,16 @@ def daily_run(
     return target.read(MONTHLY).drop("hours")
 
 
+def daily_incremental_run(
+    spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2025, 4, 9), lag_days: int = LAG_DAYS
+) -> DataFrame:
+    """Build a sandbox's models, merge the due day into them, and return the monthly summary, as ``daily_run`` does."""
+    target = sandbox(spark, data_dir, "prod", mount=(CODE_LOOKUP,), copy=(RAW,))
+    build_models(target)
+    run_daily(target, read_input(spark, data_dir, API_RESPONSES), run_date, lag_days, incremental=True)
+    return target.read(MONTHLY).drop("hours", "refreshed")
+
+
 def daily_catch_up(spark: SparkSession, data_dir: str, stop_after: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
     """Catch up an empty sandbox, stopping after ``stop_after`` and restarting; return its raw table."""
     target = sandbox(spark, data_dir)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.report import LoadReport
 from skyledger.operators.reuse import cached
-from skyledger.plans.tables import RAW_LINEAGE
-from skyledger.schemas import DIRECT_RESPONSES, EXTRA_MEASURES, HOUR_COLUMNS, MEASURES, Table, doubles
+from skyledger.plans.models import build_models
+from skyledger.plans.progress import append_for_merge
+from skyledger.plans.tables import DIRECT_LINEAGE, EXTRAS, FACT, RAW, RAW_LINEAGE
+from skyledger.schemas import CODE_LOOKUP, DIRECT_RESPONSES, EXTRA_MEASURES, HOUR_COLUMNS, MEASURES, Table, doubles
 from skyledger.sources.landed import read_input
 from skyledger.sources.responses import check_direct_responses, hourly_rows, rejected
 from skyledger.warehouse.changes import append_missing
@@ -34,13 +36,37 @@ DIRECT_REJECTS = Table(
 
 
 def load_direct(target: Target, responses: DataFrame) -> LoadReport:
-    """Store the hours of the good answers and quarantine the others. Answers seen before are skipped."""
+    """Store the hours of the good answers apart from the models, and quarantine the others, once each."""
     with cached(check_direct_responses(responses)) as checked:
         quarantined = append_missing(target, DIRECT_REJECTS, rejected(checked), ["response_id"])
         loaded = append_missing(target, DIRECT_HOURS, hourly_rows(checked), list(RAW_LINEAGE))
     return LoadReport(loaded, quarantined)
 
 
+def feed_direct(target: Target, responses: DataFrame) -> LoadReport:
+    """Append the good answers' hours to the raw table, and those with cloud, wind or pressure to the extras table.
+
+    Bad answers are quarantined. Each table skips the hours that it has, so a stop anywhere loses and doubles
+    nothing. The report counts raw rows. The next build or merge brings them into the models.
+    """
+    with cached(check_direct_responses(responses)) as checked:
+        quarantined = append_missing(target, DIRECT_REJECTS, rejected(checked), ["response_id"])
+        hours = hourly_rows(checked).withColumnRenamed("response_id", "direct_response_id")
+        for table in filter(target.exists, (RAW, EXTRAS)):
+            target.add_columns(table, DIRECT_LINEAGE)
+        loaded = append_for_merge(target, RAW, hours, list(DIRECT_LINEAGE))
+        append_for_merge(target, EXTRAS, hours.dropna("all", subset=EXTRA_MEASURES), list(DIRECT_LINEAGE))
+    return LoadReport(loaded, quarantined)
+
+
+def direct_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the direct answers into sandbox copies of the raw and extras tables, and return the rebuilt fact table."""
+    target = sandbox(spark, data_dir, mount=(CODE_LOOKUP,), copy=(RAW, EXTRAS))
+    feed_direct(target, read_input(spark, data_dir, DIRECT_RESPONSES))
+    build_models(target)
+    return target.read(FACT)
+
+
 def direct_response_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the direct answers in ``data_dir`` into a sandbox and return the stored hours."""
     target = sandbox(spark, data_dir)

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_start, midnight, month_start, utc_day
+from skyledger.jobs.migration import fill_extra_fields
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.reuse import materialise
-from skyledger.plans.models import MONTHLY_INPUTS, build_code_dimension, describe_codes, summarise_months
+from skyledger.operators.reuse import materialised
+from skyledger.plans import models
+from skyledger.plans.models import DESCRIBED_BY, MONTHLY_INPUTS, build_code_dimension, describe_codes, summarise_months
 from skyledger.plans.progress import end_of_ingestion, merged_until, record_merge
 from skyledger.plans.staging import clean_readings, staging_rules
-from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTH_KEY, MONTHLY, RAW, STAGED_MEASURES
+from skyledger.plans.tables import CODE_DIMENSION, EXTRAS, FACT, MONTH_KEY, MONTHLY, RAW, STAGED_MEASURES
 from skyledger.schemas import CODE_LOOKUP, HOUR_KEY, Table
 from skyledger.warehouse.changes import upsert
 from skyledger.warehouse.sandbox import sandbox
@@ -29,28 +32,42 @@ FIRST_BUILD_UNTIL = midnight(dt.date(2025, 4, 1))
 
 
 def update_models(target: Target, since: dt.datetime | None = None) -> None:
-    """Bring the fact and the monthly table up to date, at a cost that follows the new rows' periods."""
+    """Give the stored models the rows that a rebuild would, at a cost that follows the changed periods."""
+    build_code_dimension(target)
     merge_fact(target, since)
     refresh_monthly(target, since)
 
 
 def merge_fact(target: Target, since: dt.datetime | None = None, until: dt.datetime | None = None) -> None:
-    """Merge the raw rows ingested since the last merge, and before ``until``, into the fact table.
+    """Merge the raw and extras rows ingested since the last merge, and before ``until``, into the fact table.
 
     The first call builds the table. Later calls mark rows ``'inserted'`` or ``'updated'`` in the column
-    ``change``, which stays null for rows that are as the last full build left them.
+    ``change``, which stays null for rows whose reading is as the last full build left it. Changes to the code
+    dimension reach the old hours too.
     """
-    rules = staging_rules(target)
+    rules, table, codes = staging_rules(target), models.fact_table(target), models.code_fingerprint(target)
 
     def facts(raw: DataFrame) -> DataFrame:
-        return describe_codes(clean_readings(raw, *STAGED_MEASURES, rules=rules), target.read(CODE_DIMENSION))
+        readings = clean_readings(raw, *STAGED_MEASURES, rules=rules)
+        if table != FACT:
+            readings = models.with_extras(readings, target.read(EXTRAS, target.periods_of(EXTRAS, raw)))
+        return describe_codes(readings, target.read(CODE_DIMENSION))
 
-    def update(new_rows: DataFrame) -> None:
+    def update(is_new: Column) -> None:
         # The new rows were ingested after all others, so their winners are the overall winners.
+        new_rows = target.read(RAW).where(is_new).where(rules.accepted)
         target.add_columns(FACT, {"change": "string"})
         upsert(target, FACT, facts(new_rows), HOUR_KEY, _mark_change)
+        if table != FACT:
+            fill_extra_fields(target, FACT, target.read(EXTRAS).where(is_new).join(new_rows, HOUR_KEY, "anti"))
 
-    _bring_up_to_date(target, FACT, facts, update, since, until)
+    if merged_until(target, FACT):
+        if not set(table.columns) <= set(target.table(FACT.name).columns):
+            record_merge(target, FACT, None)
+        elif target.get_property(FACT, DESCRIBED_BY) != codes:
+            _describe_again(target)
+    _bring_up_to_date(target, table, facts, update, since, until)
+    target.set_property(FACT, DESCRIBED_BY, codes)
 
 
 def refresh_monthly(target: Target, since: dt.datetime | None = None, until: dt.datetime | None = None) -> None:
@@ -63,28 +80,28 @@ def refresh_monthly(target: Target, since: dt.datetime | None = None, until: dt.
     def months(raw: DataFrame) -> DataFrame:
         return summarise_months(clean_readings(raw, *MONTHLY_INPUTS, rules=rules))
 
-    def update(new_rows: DataFrame) -> None:
+    def update(is_new: Column) -> None:
         target.add_columns(MONTHLY, {"refreshed": "boolean"})
-        touched = touched_months(new_rows.where(rules.accepted))
-        recomputed = months(read_months(target, RAW, touched)).withColumn("refreshed", F.lit(True))
-        upsert(target, MONTHLY, recomputed, MONTH_KEY)
+        with touched_months(target.read(RAW).where(is_new).where(rules.accepted)) as touched:
+            recomputed = months(read_months(target, RAW, touched)).withColumn("refreshed", F.lit(True))
+            upsert(target, MONTHLY, recomputed, MONTH_KEY)
 
     _bring_up_to_date(target, MONTHLY, months, update, since, until)
 
 
-def touched_months(rows: DataFrame) -> DataFrame:
-    """The distinct pairs of ``location_id`` and ``date_month`` among some hourly rows.
+def touched_months(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The distinct pairs of ``location_id`` and ``date_month`` among some hourly rows, for a ``with`` block.
 
     They are written, so that joins see how few they are. The optimizer would take them for as many as the rows.
     """
-    return materialise(rows.select("location_id", month_start("date").alias("date_month")).distinct(), "months")
+    return materialised(rows.select("location_id", month_start("date").alias("date_month")).distinct(), "months")
 
 
 def read_months(target: Target, table: Table, months: DataFrame) -> DataFrame:
     """The rows of an hourly table in the given ``touched_months``. Other periods are not read."""
     first_day = utc_day("date_month")
-    days = months.select("date_month").distinct().select(F.explode(F.sequence(first_day, F.last_day(first_day))))
-    periods = target.periods_of(table, days.select(day_start("col").alias("date")))
+    days = months.select("location_id", F.explode(F.sequence(first_day, F.last_day(first_day))).alias("day"))
+    periods = target.periods_of(table, days.withColumn("date", day_start("day")))
     stored = target.read(table, periods).withColumn("date_month", month_start("date"))
     return join_lookup(stored, months.select(*MONTH_KEY), MONTH_KEY, "semi").drop("date_month")
 
@@ -93,26 +110,38 @@ def _bring_up_to_date(
     target: Target,
     table: Table,
     build: Callable[[DataFrame], DataFrame],
-    update: Callable[[DataFrame], None],
+    update: Callable[[Column], None],
     since: dt.datetime | None,
     until: dt.datetime | None,
 ) -> None:
-    """Build ``table`` from the raw table, or hand the raw rows that it has not seen to ``update``."""
-    raw, recorded = target.read(RAW), merged_until(target, table)
+    """Build ``table`` from the raw table, or hand ``update`` the condition for the rows that it has not seen."""
+    is_new, recorded = F.lit(True), merged_until(target, table)
     if recorded:
         if until and until < recorded:
             raise ValueError(f"{table.name} already holds rows ingested until {recorded}")
-        raw = raw.where(F.col("ingested_at") >= min(since or recorded, recorded))
-    until = until or end_of_ingestion(raw)
+        is_new &= F.col("ingested_at") >= min(since or recorded, recorded)
+    until = until or end_of_ingestion(models.ingestion_times(target, table).where(is_new))
     if until:
-        raw = raw.where(F.col("ingested_at") < until)
+        is_new &= F.col("ingested_at") < until
     if not recorded:
-        target.replace(table, build(raw))
+        target.replace(table, build(target.read(RAW).where(is_new)))
     elif until:
-        update(raw)
+        update(is_new)
     record_merge(target, table, until or recorded)
 
 
+def _describe_again(target: Target) -> None:
+    """Rewrite the periods of the fact table in which an hour's code or description is out of date."""
+    codes, wording = target.read(CODE_DIMENSION), F.struct(*CODE_DIMENSION.columns)
+
+    def described(facts: DataFrame) -> DataFrame:
+        return describe_codes(facts.withColumn("former", wording).drop(*CODE_DIMENSION.columns), codes)
+
+    target.set_property(FACT, DESCRIBED_BY, "")
+    if periods := target.periods_of(FACT, described(target.read(FACT)).where(F.col("former") != wording)):
+        target.replace_periods(FACT, periods, described(target.read(FACT, periods)))
+
+
 def _mark_change(stored: Column, arrived: Column) -> Column:
     before, after = (F.struct(*(row[name] for name in STAGED_MEASURES)) for row in (stored, arrived))
     change = F.when(stored.isNull(), "inserted").when(~before.eqNullSafe(after), "updated")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.plans.progress import append_for_merge
 from skyledger.plans.staging import latest_extras, load_readings
-from skyledger.plans.tables import STAGED_MEASURES, STAGING
+from skyledger.plans.tables import EXTRAS, FACT, STAGED_MEASURES, STAGING
 from skyledger.schemas import ARCHIVE_SERIES, EXTRA_MEASURES, HOUR_KEY, WEATHER_EXTRAS, Table, doubles
 from skyledger.sources.landed import land, open_input, read_input
 from skyledger.sources.series import expand_series, sound_hourly_series
@@ -26,12 +27,25 @@ def land_extras(spark: SparkSession, data_dir: str) -> None:
 
 
 def add_extra_fields(target: Target, table: Table, extras: DataFrame) -> None:
-    """Give ``table`` the four columns and fill them from the latest ``extras`` row of each hour.
+    """Give ``table`` the four columns and ``fill_extra_fields``.
+
+    The fact table is rebuilt from the target's own tables, so for it the extras are also stored there, unless
+    some are mounted. Later builds and merges then keep and fill the columns.
+    """
+    if table.name == FACT.name and not target.is_mounted(EXTRAS):
+        dated = extras.where(F.col("date").isNotNull())
+        append_for_merge(target, EXTRAS, dated, [*HOUR_KEY, "ingested_at"])
+        extras = target.read(EXTRAS, target.periods_of(EXTRAS, dated))
+    target.add_columns(table, doubles(EXTRA_MEASURES))
+    fill_extra_fields(target, table, extras)
+
+
+def fill_extra_fields(target: Target, table: Table, extras: DataFrame) -> None:
+    """Set the four columns of ``table`` from the latest ``extras`` row of each hour.
 
     Periods without extras are not rewritten; their old files read as null under the new schema. Hours
     that ``extras`` lacks keep what an earlier run gave them.
     """
-    target.add_columns(table, doubles(EXTRA_MEASURES))
     periods = target.periods_of(table, extras.where(F.col("date").isNotNull()))
     if not periods:
         return

@@ -16,7 +16,7 @@ from skyledger.operators.reuse import cached
 from skyledger.operators.sizes import stored_bytes
 from skyledger.plans.progress import expect_deletions
 from skyledger.plans.staging import DEFAULT_RULES, StagingRules, staging_rules
-from skyledger.plans.tables import RAW, RAW_LINEAGE
+from skyledger.plans.tables import RAW
 from skyledger.quality.profile import completeness, ranked_temperatures
 from skyledger.schemas import ARCHIVE_SERIES, MEASURES, WEATHER_DATA, Table, doubles
 from skyledger.sources.landed import read_input
@@ -73,7 +73,7 @@ def reload_ranges(target: Target, series: DataFrame) -> None:
     target.replace(SERIES_REJECTS, unsound_series(series))
     sound = sound_hourly_series(series)
     with cached(_covered_days(sound)) as covered:
-        periods = target.periods_of(RAW, covered.select(F.col("covered_from").alias("date")))
+        periods = target.periods_of(RAW, covered.withColumnRenamed("covered_from", "date"))
         if not periods:
             return
         stored = target.read(RAW, periods)
@@ -133,7 +133,7 @@ def compact_raw(target: Target, grain: str = "year") -> int:
     """
     raw = target.read(RAW)
     rows = raw.withColumns({name: nan_to_null(name) for name in MEASURES})
-    once = keep_greatest(rows, list(WEATHER_DATA.columns), list(RAW_LINEAGE))
+    once = keep_greatest(rows, list(WEATHER_DATA.columns), RAW.optional)
     return target.replace(RAW, once, Layout.by(grain, stored_bytes(raw)))
 
 

@@ -29,9 +29,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back: lineage is cut, and no executor holds them."""
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialised(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialise`` for the length of a ``with`` block, after which the folder made for it is deleted."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    written = _written(rows, path)
+    try:
+        yield written
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def _written(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.parquet(new_folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
 
 
 @contextmanager

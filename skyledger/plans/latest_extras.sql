@@ -1,23 +1,2 @@
--- The row of cloud, wind and pressure values that wins each location and hour.
-SELECT * EXCLUDE (ingested_at)
-FROM (
-    SELECT
-        location_id,
-        timezone('UTC', date) AS date,
-        if(isnan(cloudcover), NULL, cloudcover) AS cloudcover,
-        if(isnan(wind_speed_10m), NULL, wind_speed_10m) AS wind_speed_10m,
-        if(isnan(wind_direction_10m), NULL, wind_direction_10m) AS wind_direction_10m,
-        if(isnan(pressure_msl), NULL, pressure_msl) AS pressure_msl,
-        ingested_at
-    FROM weather_extras
-    WHERE date IS NOT NULL
-)
-QUALIFY row_number() OVER (
-    PARTITION BY location_id, date
-    ORDER BY
-        ingested_at DESC,
-        cloudcover DESC NULLS LAST,
-        wind_speed_10m DESC NULLS LAST,
-        wind_direction_10m DESC NULLS LAST,
-        pressure_msl DESC NULLS LAST
-) = 1
+-- The winning rows of the extras table.
+SELECT * FROM {latest_extras_of(extras_rows)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+import hashlib
 import logging
 from collections.abc import Collection
 
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import month_start
 from skyledger.operators.joins import join_lookup
 from skyledger.plans.progress import end_of_ingestion, merged_until, record_merge
-from skyledger.plans.staging import StagingRules, load_readings, publish_staging, staging_rules
-from skyledger.plans.tables import CODE_DIMENSION, FACT, MONTHLY, RAW, STAGING
-from skyledger.schemas import CODE_LOOKUP
+from skyledger.plans.staging import StagingRules, latest_extras, load_readings, publish_staging, staging_rules
+from skyledger.plans.tables import CODE_DIMENSION, EXTRAS, FACT, MONTHLY, RAW, STAGING
+from skyledger.schemas import CODE_LOOKUP, EXTRA_MEASURES, HOUR_KEY, Table, doubles
 from skyledger.sources.landed import Inputs
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
@@ -24,6 +26,8 @@ MONTHLY_INPUTS = ("temperature", "rain", "snowfall", "weather_code", "humidity")
 
 # In build order: each model reads only the sources and the models before it.
 MODELS = (STAGING.name, CODE_DIMENSION.name, FACT.name, MONTHLY.name)
+# The property in which the fact table notes the ``code_fingerprint`` that its descriptions come from.
+DESCRIBED_BY = "described_by"
 
 
 def code_dimension(lookup: DataFrame) -> DataFrame:
@@ -44,6 +48,11 @@ def describe_codes(readings: DataFrame, codes: DataFrame) -> DataFrame:
     return join_lookup(readings, keyed, ["weather_code"], "left").select(*readings.columns, "code", "description")
 
 
+def with_extras(hours: DataFrame, extras: DataFrame) -> DataFrame:
+    """Add the cloud, wind and pressure of each hour's latest row in ``extras``; all null without one."""
+    return hours.join(latest_extras(extras), HOUR_KEY, "left")
+
+
 def summarise_months(readings: DataFrame) -> DataFrame:
     """Totals, means and the most severe code per location and UTC month; ``hours`` counts the readings."""
     return readings.groupBy("location_id", month_start("date").alias("date_month")).agg(
@@ -64,10 +73,32 @@ def build_code_dimension(target: Target) -> None:
     target.replace(CODE_DIMENSION, code_dimension(lookup))
 
 
+def code_fingerprint(target: Target) -> str:
+    """A digest of the code dimension, which has one row per hand-listed code."""
+    return hashlib.sha256(repr(sorted(map(tuple, target.read(CODE_DIMENSION).collect()))).encode()).hexdigest()[:16]
+
+
+def fact_table(target: Target) -> Table:
+    """The target's fact table: with cloud, wind and pressure once it has them, or once the target stores extras."""
+    is_wide = target.exists(FACT) and set(EXTRA_MEASURES) <= set(target.table(FACT.name).columns)
+    if target.exists(EXTRAS) and (is_wide or not target.is_mounted(EXTRAS)):
+        return dataclasses.replace(FACT, columns=FACT.columns | doubles(EXTRA_MEASURES))
+    return FACT
+
+
+def ingestion_times(target: Target, table: Table) -> DataFrame:
+    """The column ``ingested_at`` of all rows that the fact or monthly ``table`` is made from."""
+    times = target.read(RAW).select("ingested_at")
+    return times.union(target.read(EXTRAS).select("ingested_at")) if EXTRA_MEASURES[0] in table.columns else times
+
+
 def build_fact(target: Target) -> None:
-    """Replace ``fact_weather_data`` from the target's staging view and code dimension."""
-    until = end_of_ingestion(target.read(RAW))
-    target.replace(FACT, describe_codes(target.read(STAGING), target.read(CODE_DIMENSION)))
+    """Replace ``fact_weather_data`` from the target's staging view, its code dimension and any extras."""
+    table = fact_table(target)
+    until = end_of_ingestion(ingestion_times(target, table))
+    readings = target.read(STAGING) if table == FACT else with_extras(target.read(STAGING), target.read(EXTRAS))
+    target.replace(table, describe_codes(readings, target.read(CODE_DIMENSION)))
+    target.set_property(FACT, DESCRIBED_BY, code_fingerprint(target))
     record_merge(target, FACT, until)
 
 

@@ -1,19 +1,21 @@
 """How far the fact and monthly tables have come, which tells an incremental update where to go on.
 
-Each carries the property ``merged_until``: it reflects all raw rows ingested before that instant. Jobs move it
-forward only after storing the rows, and back before they change the raw table, so it never claims too much.
+Each carries the property ``merged_until``: it reflects all raw and extras rows ingested before that instant. Jobs
+move it forward only after storing the rows, and back before they change those tables, so it never claims too much.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import aggregate_instant
-from skyledger.plans.tables import FACT, MONTHLY
+from skyledger.plans.tables import FACT, MONTHLY, RAW
 from skyledger.schemas import Table
+from skyledger.warehouse.changes import missing_rows
 from skyledger.warehouse.target import Target
 
 MERGED_UNTIL = "merged_until"
@@ -36,13 +38,20 @@ def record_merge(target: Target, table: Table, until: dt.datetime | None) -> Non
     target.set_property(table, MERGED_UNTIL, until.isoformat() if until else "")
 
 
-def expect_rows(target: Target, rows: DataFrame, ingested_at: str) -> None:
-    """Announce an append to the raw table, so that the next update takes the rows however long ago they came."""
-    marks = {table.name: mark for table in (FACT, MONTHLY) if (mark := merged_until(target, table))}
-    earliest = aggregate_instant(rows, F.min(ingested_at)) if marks else None
-    for name, mark in marks.items():
-        if earliest and earliest < mark:
-            record_merge(target, target.table(name), earliest)
+def append_for_merge(target: Target, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
+    """``append_missing`` to the raw or extras table, such that the next update takes the rows, however old they are."""
+    missing = missing_rows(target, table, rows, key)
+    if missing is None:
+        return 0
+    readers = (FACT, MONTHLY) if table.name == RAW.name else (FACT,)
+    marks = [(reader, mark) for reader in readers if (mark := merged_until(target, reader))]
+    earliest = aggregate_instant(missing, F.min("ingested_at")) if marks else None
+    if marks and not earliest:
+        return 0
+    for reader, mark in marks:
+        if earliest < mark:
+            record_merge(target, reader, earliest)
+    return target.append(table, missing)
 
 
 def expect_deletions(target: Target) -> None:

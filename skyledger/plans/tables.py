@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from skyledger.schemas import CODE_LOOKUP, HOUR_COLUMNS, WEATHER_DATA, Table, doubles
+from skyledger.schemas import CODE_LOOKUP, HOUR_COLUMNS, WEATHER_DATA, WEATHER_EXTRAS, Table, doubles
 
 # The name of each measure in a reading, and its name in the raw table.
 RAW_NAMES = {
@@ -15,16 +15,24 @@ RAW_NAMES = {
     "precipitation": "precipitation",
 }
 STAGED_MEASURES = tuple(name for name in RAW_NAMES if name != "soil_temperature")
-# Rows from daily answers remember where they came from, which lets a rerun skip them.
+# Rows from daily and direct answers remember where they came from, which lets a rerun skip them.
 RAW_LINEAGE = {"response_id": "bigint", "hour_index": "int"}
+DIRECT_LINEAGE = {"direct_response_id": "bigint", "hour_index": "int"}
 MONTH_KEY = ["location_id", "date_month"]
 
 RAW = Table(
     WEATHER_DATA.name,
-    WEATHER_DATA.columns | RAW_LINEAGE,
+    WEATHER_DATA.columns | RAW_LINEAGE | DIRECT_LINEAGE,
     WEATHER_DATA.description,
     dated_by="date",
-    optional=tuple(RAW_LINEAGE),
+    optional=tuple(RAW_LINEAGE | DIRECT_LINEAGE),
+)
+EXTRAS = Table(
+    WEATHER_EXTRAS.name,
+    WEATHER_EXTRAS.columns | DIRECT_LINEAGE,
+    WEATHER_EXTRAS.description,
+    dated_by="date",
+    optional=tuple(DIRECT_LINEAGE),
 )
 STAGING = Table(
     "stg_weather_data",

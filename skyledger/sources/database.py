@@ -29,16 +29,26 @@ class Database:
     connections: int = 16
 
     def read_hours(
-        self, spark: SparkSession, table_name: str, location_id: int, start: dt.date, end: dt.date
+        self,
+        spark: SparkSession,
+        table_name: str,
+        location_id: int,
+        start: dt.date,
+        end: dt.date,
+        ingested_at: dt.datetime | None = None,
     ) -> DataFrame:
-        """Read an inclusive range of UTC days from one location's hourly table, in parallel, as raw rows."""
+        """Read an inclusive range of UTC days from one location's hourly table, in parallel, as raw rows.
+
+        The table does not say how old its values are. Without ``ingested_at``, each counts as loaded at its own
+        hour, so that it fills a gap but never displaces a revision.
+        """
         split = {"partitionColumn": "date", "lowerBound": f"{start} 00:00:00", "upperBound": f"{end} 23:59:59"}
         rows = spark.read.jdbc(self.url, table_name, properties=self._options() | split)
         return rows.where(within_days("date", start, end)).select(
             F.lit(location_id).cast("bigint").alias("location_id"),
             F.col("date").cast("timestamp"),
             *(F.col(name).cast("double") for name in MEASURES),
-            F.current_timestamp().alias("ingested_at"),
+            F.coalesce(F.lit(ingested_at), F.col("date").cast("timestamp")).alias("ingested_at"),
         )
 
     def write(self, rows: DataFrame, table_name: str, mode: str = "replace") -> None:

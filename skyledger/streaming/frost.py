@@ -1,17 +1,16 @@
 """Frost periods that grow and fuse as late hours arrive.
 
-The distinct frost hours are kept in a table. For each location, a batch recomputes the periods in the
-stretch of time that its rows can affect, and replaces the stored periods of that stretch.
+The distinct frost hours are kept in a table. A batch recomputes only the periods that reach into the days
+around its own hours, so its cost follows its rows and not the time between them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, day_start, elapsed, utc_day
-from skyledger.operators.joins import join_lookup
-from skyledger.operators.reuse import cached, materialise
+from skyledger.operators.reuse import cached, materialised
 from skyledger.operators.timeblocks import TimeBlocks
 from skyledger.plans.staging import DEFAULT_RULES
 from skyledger.schemas import HOUR_COLUMNS, HOUR_KEY, WEATHER_DATA, Table
@@ -20,6 +19,8 @@ from skyledger.warehouse.changes import upsert
 from skyledger.warehouse.target import Target
 
 MAX_GAP_HOURS = 3
+# The property that bounds how many days before its last hour a stored period begins, and so where to look for it.
+LONGEST_DAYS = "longest_days"
 
 FROST_HOURS = Table(
     "frost_hours",
@@ -59,33 +60,51 @@ def store_frost(target: Target, frost_rows: DataFrame) -> None:
     upsert(target, FROST_HOURS, coldest_per_hour(frost_rows), HOUR_KEY, F.least)
     if not target.exists(FROST_PERIODS):
         target.replace(FROST_PERIODS, frost_periods(target.read(FROST_HOURS)))
+        target.set_property(FROST_PERIODS, LONGEST_DAYS, str(_longest_days(target.read(FROST_PERIODS))))
         return
-    stretches = materialise(_affected_stretches(frost_rows, target.read(FROST_PERIODS)), "frost_stretches")
-    spans = stretches.select(F.sequence(utc_day("stretch_start"), utc_day("stretch_end")).alias("days"))
-    days = spans.select(F.explode("days").alias("day")).select(day_start("day").alias("date"))
-    periods = target.periods_of(FROST_PERIODS, days.withColumnRenamed("date", "first_hour"))
-    if not periods:
-        return
+    longest = int(target.get_property(FROST_PERIODS, LONGEST_DAYS) or _longest_days(target.read(FROST_PERIODS)))
+    with (
+        materialised(_periods_near(target, frost_rows, longest), "frost_replaced") as replaced,
+        materialised(frost_periods(_hours_to_recount(target, frost_rows, replaced)), "frost_periods") as recounted,
+    ):
+        if partitions := target.periods_of(FROST_PERIODS, replaced.unionByName(recounted)):
+            target.set_property(FROST_PERIODS, LONGEST_DAYS, str(max(longest, _longest_days(recounted))))
+            others = target.read(FROST_PERIODS, partitions).join(replaced, ["location_id", "first_hour"], "anti")
+            target.replace_periods(FROST_PERIODS, partitions, others.unionByName(recounted))
+
+
+def _days(first: Column | str, last: Column | str) -> Column:
+    return F.explode(F.sequence(utc_day(first), utc_day(last))).alias("day")
+
+
+def _longest_days(periods: DataFrame) -> int:
+    return periods.agg(F.max(F.datediff(utc_day("last_hour"), utc_day("first_hour")))).first()[0] or 0
+
 
-    hours = join_lookup(target.read(FROST_HOURS, target.periods_of(FROST_HOURS, days)), stretches, ["location_id"])
-    recomputed = frost_periods(hours.where("date BETWEEN stretch_start AND stretch_end"))
-    stored = join_lookup(target.read(FROST_PERIODS, periods), stretches, ["location_id"], "left", "first_hour")
-    others = stored.where("(first_hour BETWEEN stretch_start AND stretch_end) IS NOT TRUE")
-    target.replace_periods(FROST_PERIODS, periods, others.select(*FROST_PERIODS.columns).unionByName(recomputed))
+def _periods_near(target: Target, frost_rows: DataFrame, longest_days: int) -> DataFrame:
+    """The stored periods that reach into a day on which a new row could join them."""
+    reach = (F.timestamp_micros(F.unix_micros("date") + hours * HOUR) for hours in (-MAX_GAP_HOURS, MAX_GAP_HOURS))
+    near = frost_rows.select("location_id", _days(*reach)).distinct()
+    starts = near.select("location_id", F.explode(F.sequence(F.date_sub("day", longest_days), "day")).alias("day"))
+    partitions = target.periods_of(FROST_PERIODS, starts.withColumn("first_hour", day_start("day")))
+    by_day = target.read(FROST_PERIODS, partitions).select("*", _days("first_hour", "last_hour"))
+    return by_day.join(near, ["location_id", "day"], "semi").drop("day").distinct()
 
 
-def _affected_stretches(frost_rows: DataFrame, stored_periods: DataFrame) -> DataFrame:
-    """Per location, the span of the new rows, widened to take in the stored periods that they may join."""
-    gap = F.make_dt_interval(hours=F.lit(MAX_GAP_HOURS))
-    spans = frost_rows.groupBy("location_id").agg(F.min("date").alias("earliest"), F.max("date").alias("latest"))
-    near = stored_periods.join(spans, "location_id").where(
-        (F.col("last_hour") >= F.col("earliest") - gap) & (F.col("first_hour") <= F.col("latest") + gap)
+def _hours_to_recount(target: Target, frost_rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """The stored frost hours that are among the new rows or lie in one of ``periods``."""
+    new_days = frost_rows.groupBy("location_id", utc_day("date").alias("day"))
+    # Any stored hour between a day's new ones belongs to a period that reaches into that day, so to ``periods``.
+    spans = periods.select("location_id", _days("first_hour", "last_hour"), "first_hour", "last_hour").union(
+        new_days.agg(F.min("date"), F.max("date"))
     )
-    return (
-        spans.union(near.select("location_id", "first_hour", "last_hour"))
-        .groupBy("location_id")
-        .agg(F.min("earliest").alias("stretch_start"), F.max("latest").alias("stretch_end"))
+    stored = target.read(FROST_HOURS, target.periods_of(FROST_HOURS, spans.withColumn("date", day_start("day"))))
+    is_spanned = (
+        (F.col("location_id") == F.col("span_location"))
+        & (utc_day("date") == F.col("day"))
+        & F.col("date").between(F.col("first_hour"), F.col("last_hour"))
     )
+    return stored.join(spans.withColumnRenamed("location_id", "span_location"), is_spanned, "semi")
 
 
 def follow_frost(target: Target, folder: str) -> None:

@@ -65,8 +65,9 @@ def follow_months(target: Target, folder: str) -> None:
 
     def store(batch: DataFrame) -> None:
         upsert_readings(target, STREAMED_READINGS, batch)
-        touched = touched_months(batch)
-        upsert(target, STREAMED_MONTHLY, summarise_months(read_months(target, STREAMED_READINGS, touched)), MONTH_KEY)
+        with touched_months(batch) as touched:
+            months = summarise_months(read_months(target, STREAMED_READINGS, touched))
+            upsert(target, STREAMED_MONTHLY, months, MONTH_KEY)
 
     accepted = read_stream(target.spark, folder, WEATHER_DATA).where(staging_rules(target).accepted)
     drain(accepted, target, STREAMED_MONTHLY, store)

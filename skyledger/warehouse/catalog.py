@@ -20,6 +20,8 @@ from skyledger.warehouse.layout import UNPARTITIONED, Layout
 
 DEFINITION_FILE = "definition.json"
 FINGERPRINT_PROPERTY = "skyledger.definition"
+# Partitions are repointed one by one. For more than these, swapping in a new entry is the shorter disturbance.
+MAX_REPOINTED_PARTITIONS = 32
 
 
 @dataclass(frozen=True)
@@ -92,9 +94,10 @@ class Catalog:
     def put(self, name: str, definition: Definition) -> None:
         """Make ``definition`` the current one. This is the moment at which a change takes effect."""
         registered = self._registered_fingerprint(name)
+        former = self.get(name) if registered else None
         self.files.write_text(self.path(name, DEFINITION_FILE), definition.to_json())
         if registered != self._fingerprint(definition):
-            self._register(name, definition)
+            self._register(name, definition, former if former and registered == self._fingerprint(former) else None)
 
     def refresh(self, name: str, definition: Definition) -> None:
         """Register the partitions that appends have added to a table, and have its files listed anew."""
@@ -129,11 +132,14 @@ class Catalog:
             raise FileExistsError(f"{entry} was not made by this library, which will not replace it")
         return properties[FINGERPRINT_PROPERTY]
 
-    def _register(self, name: str, definition: Definition) -> None:
+    def _register(self, name: str, definition: Definition, shown: Definition | None = None) -> None:
+        """Make the catalog show ``definition``. ``shown`` is what it shows now, if that is known."""
         entry, grain = self.qualified(name), definition.layout.grain
         if definition.view:
             query = definition.view.replace("{database}", self.database)
             self.spark.sql(f"CREATE OR REPLACE VIEW {entry} {self._notes(definition)} AS {query}")
+        elif shown and _differ_only_in_place(shown, definition):
+            self._repoint(entry, name, shown, definition)
         elif not grain:
             self._create_table(entry, name, definition)
         else:
@@ -144,9 +150,21 @@ class Catalog:
             self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
             self.spark.sql(f"ALTER TABLE {draft} RENAME TO {entry}")
 
+    def _repoint(self, entry: str, name: str, shown: Definition, definition: Definition) -> None:
+        """Point the entry, or its rewritten partitions, at the new folders. Readers never find it missing."""
+        if column := definition.layout.column:
+            self._add_partitions(entry, name, definition)
+            for period, folder in sorted(definition.rewritten.items() - shown.rewritten.items()):
+                location = _quoted(self.path(name, f"{folder}/{column}={period}"))
+                self.spark.sql(f"ALTER TABLE {entry} PARTITION ({column}={period}) SET LOCATION {location}")
+        else:
+            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {_quoted(self.path(name, definition.folder))}")
+        self.spark.sql(f"ALTER TABLE {entry} SET {self._properties(definition)}")
+        self.spark.catalog.refreshTable(entry)
+
     def _create_table(self, entry: str, name: str, definition: Definition) -> None:
-        grain = definition.layout.grain
-        partitioning = f"PARTITIONED BY ({grain} int)" if grain else ""
+        column = definition.layout.column
+        partitioning = f"PARTITIONED BY ({column} bigint)" if column else ""
         location = _quoted(definition.mounted or self.path(name, definition.folder))
         # All entries are external tables: dropping one leaves its files alone.
         self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
@@ -160,7 +178,7 @@ class Catalog:
         registered = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {entry}").collect()}
         clauses = []
         for period, folder in sorted(folders.items()):
-            partition = f"{definition.layout.grain}={period}"
+            partition = f"{definition.layout.column}={period}"
             if partition not in registered:
                 location = self.path(name, f"{folder}/{partition}")
                 clauses.append(f"PARTITION ({partition}) LOCATION {_quoted(location)}")
@@ -168,8 +186,20 @@ class Catalog:
             self.spark.sql(f"ALTER TABLE {entry} ADD {' '.join(clauses)}")
 
     def _notes(self, definition: Definition) -> str:
-        fingerprint = f"'{FINGERPRINT_PROPERTY}' = '{self._fingerprint(definition)}'"
-        return f"COMMENT {_quoted(definition.description)} TBLPROPERTIES ({fingerprint})"
+        return f"COMMENT {_quoted(definition.description)} {self._properties(definition)}"
+
+    def _properties(self, definition: Definition) -> str:
+        return f"TBLPROPERTIES ('{FINGERPRINT_PROPERTY}' = '{self._fingerprint(definition)}')"
+
+
+def _differ_only_in_place(shown: Definition, wanted: Definition) -> bool:
+    """Whether a stored table keeps its schema, and either has no partitions or changes only a few of them."""
+    if not (shown.folder and wanted.folder) or to_ddl(shown.columns) != to_ddl(wanted.columns):
+        return False
+    if (shown.description, shown.layout) != (wanted.description, wanted.layout):
+        return False
+    moved = wanted.rewritten.items() - shown.rewritten.items()
+    return not wanted.layout.grain or (shown.folder == wanted.folder and len(moved) <= MAX_REPOINTED_PARTITIONS)
 
 
 def _quoted(text: str) -> str:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.reuse import materialise
+from skyledger.functions.times import month_start
+from skyledger.operators.reuse import materialised
 from skyledger.operators.sizes import fits_broadcast
 from skyledger.schemas import Table
 from skyledger.warehouse.target import Target
@@ -15,18 +17,22 @@ from skyledger.warehouse.target import Target
 Merge = Callable[[Column, Column], Column]
 
 
-def append_missing(target: Target, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
-    """Append the rows whose ``key`` the table does not hold yet, and return their number.
+def missing_rows(target: Target, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The rows whose ``key`` the table does not hold yet; None if the table exists and there are no ``rows``.
 
     Only the key columns of the periods that ``rows`` fall into are read.
     """
     if not target.exists(table):
-        return target.replace(table, rows)
+        return rows
     target.refresh(table)
     periods = target.periods_of(table, rows)
-    if not periods:
-        return 0
-    return target.append(table, rows.join(target.read(table, periods).select(*key), list(key), "anti"))
+    return rows.join(target.read(table, periods).select(*key), list(key), "anti") if periods else None
+
+
+def append_missing(target: Target, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
+    """Append the ``missing_rows``, creating the table if need be, and return their number."""
+    missing = missing_rows(target, table, rows, key)
+    return 0 if missing is None else target.append(table, missing)
 
 
 def upsert(target: Target, table: Table, rows: DataFrame, key: Sequence[str], merge: Merge | None = None) -> DataFrame:
@@ -41,25 +47,42 @@ def upsert(target: Target, table: Table, rows: DataFrame, key: Sequence[str], me
         target.replace(table, rows)
         return target.read(table)
     # The rows are used several times, and once they are written their size is known.
-    arrived = materialise(rows, "upsert")
-    periods = target.periods_of(table, arrived)
-    if periods:
-        target.replace_periods(table, periods, _upserted(target.read(table, periods), arrived, list(key), merge))
+    with materialised(rows, "upsert") as arrived:
+        periods = target.periods_of(table, arrived)
+        if periods:
+            with _split_by_clash(target.read(table, periods), arrived, list(key), table) as (exposed, others):
+                target.replace_periods(table, periods, others.unionByName(_merged(exposed, arrived, list(key), merge)))
     return target.read(table, periods)
 
 
-def _upserted(stored: DataFrame, arrived: DataFrame, key: list[str], merge: Merge | None) -> DataFrame:
-    keys = arrived.select(*key)
-    if merge is None:
-        return stored.join(keys, key, "anti").unionByName(arrived, allowMissingColumns=True)
-    if not fits_broadcast(keys):
-        return _merged(stored, arrived, key, merge)
-    # The stored rows that do not clash, usually most of them, are copied without a shuffle.
-    clashing, others = (stored.join(F.broadcast(keys), key, how) for how in ("semi", "anti"))
-    return others.unionByName(_merged(clashing, arrived, key, merge))
+@contextmanager
+def _split_by_clash(
+    stored: DataFrame, arrived: DataFrame, key: list[str], table: Table
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The stored rows that arriving ones may clash with, and the others, which are copied without a shuffle.
 
+    They are told apart by their keys if the arriving keys can be broadcast, else by their location and month.
+    """
+
+    def split(rows: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        parts = (rows.join(F.broadcast(touched), touched.columns, how) for how in ("semi", "anti"))
+        return tuple(part.select(*stored.columns) for part in parts)
+
+    if fits_broadcast(arrived.select(*key)):
+        yield split(stored, arrived.select(*key))
+    elif {"location_id", table.dated_by} <= set(key):
+        month = month_start(table.dated_by).alias("_month")
+        with materialised(arrived.select("location_id", month).distinct(), "upsert_months") as months:
+            yield split(stored.select("*", month), months) if fits_broadcast(months) else (stored, stored.limit(0))
+    else:
+        yield stored, stored.limit(0)
+
+
+def _merged(stored: DataFrame, arrived: DataFrame, key: list[str], merge: Merge | None) -> DataFrame:
+    if merge is None:
+        kept = stored.join(arrived.select(*key), key, "anti")
+        return kept.unionByName(arrived, allowMissingColumns=True).select(*stored.columns)
 
-def _merged(stored: DataFrame, arrived: DataFrame, key: list[str], merge: Merge) -> DataFrame:
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name))
 

@@ -15,22 +15,29 @@ PERIODS_PER_DECADE = {"year": 10, "month": 120, "day": 3653}
 SMALL_TABLE_BYTES = 1 << 30
 PERIOD_BYTES = 8 << 30
 FILE_BYTES = 128 << 20
+# More shares would spare a small change little more, and every partition is an entry in the catalog.
+MAX_SHARES = 16
+SHARE_DIGITS = 100
 
 
 @dataclass(frozen=True)
 class Layout:
     """One partition per UTC ``grain``, such as ``month=202504``, whose locations are dealt over files.
 
-    A period is what a change has to rewrite, so larger tables want a finer grain. Without a grain the
-    table is not partitioned, which spares small tables a shuffle and many tiny files.
+    A partition is what a change has to rewrite, so larger tables want a finer grain, and their locations are
+    hashed into ``shares`` that each have their own: ``month_share=20250403`` is share 3 of that month. Without
+    a grain the table is not partitioned, which spares small tables a shuffle and many tiny files.
     """
 
     grain: str | None = "month"
     files_per_period: int = 1
+    shares: int = 1
 
     def __post_init__(self) -> None:
         if self.grain is not None and self.grain not in PERIODS_PER_DECADE:
             raise ValueError(f"grain must be one of {', '.join(PERIODS_PER_DECADE)}, not {self.grain!r}")
+        if not 1 <= self.shares <= SHARE_DIGITS:
+            raise ValueError(f"shares must be from 1 to {SHARE_DIGITS}")
 
     @classmethod
     def for_size(cls, size: int) -> Layout:
@@ -43,31 +50,42 @@ class Layout:
     @classmethod
     def by(cls, grain: str, size: int) -> Layout:
         """The layout by ``grain`` that gives files of a good size for ``size`` bytes spread over a decade."""
-        return cls(grain, max(1, math.ceil(size / PERIODS_PER_DECADE[grain] / FILE_BYTES)))
+        files = max(1, math.ceil(size / PERIODS_PER_DECADE[grain] / FILE_BYTES))
+        return cls(grain, files, min(files, MAX_SHARES))
+
+    @property
+    def column(self) -> str | None:
+        """The name of the partition column, if there is one."""
+        return f"{self.grain}_share" if self.grain and self.shares > 1 else self.grain
 
     def period(self, instant: str) -> Column:
-        """The period of a timestamp as the number yyyy, yyyyMM or yyyyMMdd; 0 for null."""
+        """A row's partition: its timestamp as yyyy, yyyyMM or yyyyMMdd, or 0 for null, and then any share."""
         day = utc_day(instant)
         number = F.year(day)
         if self.grain != "year":
             number = number * 100 + F.month(day)
         if self.grain == "day":
             number = number * 100 + F.dayofmonth(day)
-        return F.coalesce(number, F.lit(0))
-
-    def period_of_day(self, day: dt.date) -> int:
-        """The ``period`` that a UTC day falls into."""
-        month = day.year * 100 + day.month
-        return {"year": day.year, "month": month, "day": month * 100 + day.day}[self.grain]
+        number = F.coalesce(number, F.lit(0))
+        if self.shares == 1:
+            return number
+        share = F.pmod(F.xxhash64(F.col("location_id").cast("bigint")), F.lit(self.shares))
+        return number.cast("bigint") * SHARE_DIGITS + share
+
+    def periods_between(self, start: dt.date, end: dt.date) -> tuple[int, int]:
+        """The first and the last ``period`` of an inclusive range of UTC days."""
+        pattern = {"year": "%Y", "month": "%Y%m", "day": "%Y%m%d"}[self.grain]
+        first, last = int(start.strftime(pattern)), int(end.strftime(pattern))
+        return (first, last) if self.shares == 1 else (first * SHARE_DIGITS, last * SHARE_DIGITS + self.shares - 1)
 
     def distribute(self, rows: DataFrame, instant: str) -> DataFrame:
-        """Add the period column and bring together the rows of each file.
+        """Add the partition column and bring together the rows of each file.
 
-        Adaptive execution splits a share that a hot location makes too large.
+        Adaptive execution splits a file that a hot location makes too large.
         """
-        share = F.pmod(F.hash("location_id"), F.lit(self.files_per_period))
-        placed = rows.withColumns({self.grain: self.period(instant), "_share": share})
-        return placed.hint("rebalance", self.grain, "_share").drop("_share")
+        file = F.pmod(F.hash("location_id"), F.lit(math.ceil(self.files_per_period / self.shares)))
+        placed = rows.withColumns({self.column: self.period(instant), "_file": file})
+        return placed.hint("rebalance", self.column, "_file").drop("_file")
 
 
 UNPARTITIONED = Layout(grain=None)

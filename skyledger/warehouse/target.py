@@ -66,37 +66,40 @@ class Target:
 
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """Read a table or view by name. With ``periods``, only those partitions of a dated table are read."""
-        grain = self._definition(table.name).layout.grain
+        column = self._definition(table.name).layout.column
         rows = self.spark.table(self.catalog.qualified(table.name))
-        if not grain:
-            return rows
+        if not column:
+            return rows if periods is None or periods else rows.where("false")
         if periods is None:
             # Only under a filter on its partitions does the optimizer measure a table instead of assuming it huge.
-            return rows.where(f"{grain} IS NOT NULL").drop(grain)
-        return rows.where(f"{grain} IN ({', '.join(map(str, sorted(periods)))})" if periods else "false").drop(grain)
+            return rows.where(f"{column} IS NOT NULL").drop(column)
+        return rows.where(f"{column} IN ({', '.join(map(str, sorted(periods)))})" if periods else "false").drop(column)
 
     def read_days(self, table: Table, start: dt.date, end: dt.date) -> DataFrame:
         """Read an inclusive range of UTC days from an hourly table. Other partitions are not listed."""
         layout = self._definition(table.name).layout
         rows = self.spark.table(self.catalog.qualified(table.name)).where(within_days("date", start, end))
-        if not layout.grain:
+        if not layout.column:
             return rows
-        in_range = F.col(layout.grain).between(layout.period_of_day(start), layout.period_of_day(end))
-        return rows.where(in_range).drop(layout.grain)
+        return rows.where(F.col(layout.column).between(*layout.periods_between(start, end))).drop(layout.column)
 
     def periods_of(self, table: Table, rows: DataFrame) -> set[int]:
-        """The partitions of ``table`` that ``rows`` fall into. The calendar bounds their number.
+        """The partitions of ``table`` that ``rows`` fall into by time and location. The calendar bounds their number.
 
-        A table without partitions is the single period ``WHOLE_TABLE``, whatever the rows.
+        A table without partitions is the single period ``WHOLE_TABLE``. Under any layout, no rows have no periods.
         """
         definition = self._definition(table.name)
         if not definition.layout.grain:
-            return {WHOLE_TABLE}
+            return set() if rows.isEmpty() else {WHOLE_TABLE}
         return set(rows.agg(F.collect_set(definition.layout.period(definition.dated_by))).first()[0])
 
+    def is_mounted(self, table: Table) -> bool:
+        """Whether the target shows files from outside under this name."""
+        return self.exists(table) and self._definition(table.name).mounted is not None
+
     def mount(self, table: Table, path: str) -> None:
         """Show Parquet files from outside the target as a read-only table, without copying them."""
-        if self.exists(table) and not self._definition(table.name).mounted:
+        if self.exists(table) and not self.is_mounted(table):
             raise FileExistsError(f"target {self.name} has a {table.name} of its own")
         mounted = self.catalog.files.qualified(path)
         self.catalog.put(table.name, Definition(table.columns, table.description, mounted=mounted))
@@ -127,6 +130,8 @@ class Target:
 
     def replace_periods(self, table: Table, periods: Collection[int], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``periods``, all at once, and keep the others. ``rows`` may read them."""
+        if not periods:
+            return
         definition, folder = self._writable(table), new_edition()
         count = self._write(table, definition, rows, folder)
         if not definition.layout.grain:
@@ -180,7 +185,7 @@ class Target:
                 continue
             for period in sorted(self.catalog.periods_in(table.name, folder)):
                 if definition.rewritten.get(period, definition.folder) != folder:
-                    superseded.append(f"{folder}/{definition.layout.grain}={period}")
+                    superseded.append(f"{folder}/{definition.layout.column}={period}")
         return [self.catalog.path(table.name, folder) for folder in superseded]
 
     def _definition(self, name: str) -> Definition:
@@ -197,7 +202,7 @@ class Target:
 
     def _write(self, table: Table, definition: Definition, rows: DataFrame, folder: str) -> int:
         path, written = self.catalog.path(table.name, folder), Observation()
-        _arrange(rows, table, definition, written).write.parquet(path, partitionBy=definition.layout.grain)
+        _arrange(rows, table, definition, written).write.parquet(path, partitionBy=definition.layout.column)
         return written.get["rows"]
 
 
@@ -213,7 +218,7 @@ def _arrange(rows: DataFrame, table: Table, definition: Definition, written: Obs
     if not layout.grain:
         return rows.observe(written, count)
     distributed = layout.distribute(rows, definition.dated_by).observe(written, count)
-    return distributed.sortWithinPartitions(layout.grain, "location_id", definition.dated_by)
+    return distributed.sortWithinPartitions(layout.column, "location_id", definition.dated_by)
 
 
 def _conform(rows: DataFrame, table: Table, definition: Definition) -> DataFrame:

@@ -82,8 +82,10 @@ def no_broadcast(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch, no_broadcast):
-    """Makes small tables take the plans of large ones: partitions, stretches, crowded keys and no broadcasts."""
+    """Makes small tables take the plans of large ones: partitions, shares, stretches, crowded keys, no broadcasts."""
     monkeypatch.setattr(layout, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(layout, "FILE_BYTES", 1)
+    monkeypatch.setattr(layout, "MAX_SHARES", 2)
     monkeypatch.setattr(dedupe, "LARGE_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "CROWDED_ABOVE", 3)
     monkeypatch.setattr(joins, "HOT_ABOVE", 3)

@@ -23,7 +23,7 @@ from skyledger.jobs import (
     seed,
 )
 from skyledger.plans import models, staging, star
-from skyledger.quality import answers, gaps, integrity, loads, profile, repeats, routes, stand_ins, suspects
+from skyledger.quality import answers, gaps, integrity, loads, metadata, profile, repeats, routes, stand_ins, suspects
 from skyledger.reports import dashboard, extracts, periods, places, series
 from skyledger.streaming import alerts, frost, monitor, readings
 from tests.support import assert_same_result, spec_result, to_arrow
@@ -44,9 +44,12 @@ BATCH_STATEMENTS = {
     backfill.backfill_load: "backfill_rows",
     clock_repair.clock_shift_repair: "repaired_loads",
     daily.daily_run: "monthly_weather_after_daily_load",
+    daily.daily_incremental_run: "monthly_weather_after_daily_load",
     daily.daily_catch_up: "daily_rows",
     daily.response_rejects: "response_rejects",
     direct.direct_response_load: "direct_rows",
+    direct.direct_feed_run: "facts_after_direct_feed",
+    extract_load.csv_export_reload: "reloaded_extract_rows",
     exports.csv_extract_export: "exported_extract_rows",
     extract_load.csv_extract_load: "loaded_extract_rows",
     fetch.request_plan: "request_plan",
@@ -74,6 +77,7 @@ BATCH_STATEMENTS = {
     integrity.unmatched_codes: "unmatched_codes",
     loads.load_freshness: "load_freshness",
     loads.clock_shifted_loads: "clock_shifted_loads",
+    metadata.response_metadata_audit: "answer_metadata",
     profile.raw_column_profile: "raw_column_profile",
     profile.top_temperatures: "top_temperatures",
     profile.duplicate_hours: "duplicate_hours",
@@ -145,6 +149,7 @@ def test_drained_stream_holds_what_its_statement_says(spark, data_dir, query):
         incremental.fact_incremental_merge,
         incremental.monthly_mart_refresh,
         migration.new_fields_migration,
+        daily.daily_incremental_run,
         raw_upkeep.range_reload,
         clock_repair.clock_shift_repair,
         repeats.repeated_locations,

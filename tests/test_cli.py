@@ -3,13 +3,15 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from skyledger.cli.commands import COMMANDS
 from skyledger.cli.main import main
 from skyledger.plans.tables import FACT
+from skyledger.schemas import WEATHER_DATA
 from skyledger.sources.extracts import HEADER
 from skyledger.warehouse.target import Target
-from tests.support import answer_body, assert_same_result, spec_result
+from tests.support import answer_body, assert_same_result, at, frame, raw_row, spec_result
 
 
 @pytest.fixture
@@ -69,3 +71,11 @@ def test_reports_are_written_to_a_new_folder(spark, tmp_path, awkward_dir):
     assert_same_result(spark.read.parquet(f"{tmp_path}/out"), spec_result("dashboard_figures", awkward_dir))
     with pytest.raises(SystemExit, match="takes no end or start"):
         main([*command, "wind_rose"])
+
+
+def test_loading_a_database_table_again_adds_nothing(spark, run, monkeypatch):
+    # The address is made up, and the rows come from this stand-in.
+    hours = frame(spark, WEATHER_DATA, [raw_row(at("2020-01-01"))])
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, **__: hours)
+    command = "load-database --url jdbc:example:x --table hours --location-id 1 --start 2020-01-01 --end 2020-01-01"
+    assert "loaded=1," in run(command) and "loaded=0," in run(command)

@@ -119,4 +119,4 @@ def test_database_reads_are_split_by_date_and_give_raw_rows(spark, monkeypatch):
     monkeypatch.setattr(DataFrameReader, "jdbc", read)
     rows = Database("jdbc:example:weather").read_hours(spark, "hours", 7, dt.date(2015, 1, 1), dt.date(2025, 1, 1))
     assert rows.dtypes == list(WEATHER_DATA.columns.items())
-    assert rows_of(rows, "location_id", "date") == [(7, at("2025-01-01 23:00"))]
+    assert rows_of(rows, "location_id", "date", "ingested_at") == [(7, at("2025-01-01 23:00"), at("2025-01-01 23:00"))]

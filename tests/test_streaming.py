@@ -9,7 +9,7 @@ from skyledger.jobs.daily import RESPONSE_REJECTS
 from skyledger.plans.tables import RAW
 from skyledger.schemas import API_RESPONSES, WEATHER_DATA, WEATHER_EXTRAS
 from skyledger.streaming import alerts, frost, landing, monitor, readings
-from tests.support import Stopped, arrow_table, assert_same_result, at, raw_row, rows_of, spec_result
+from tests.support import Stopped, arrow_table, assert_same_result, at, data_files, frame, raw_row, rows_of, spec_result
 
 JOBS = [
     (readings, "follow_responses", [API_RESPONSES], readings.CURRENT_READINGS, "readings_from_daily_answers"),
@@ -82,3 +82,15 @@ def test_a_late_hour_fuses_periods_that_are_stored_in_different_months(target, t
     apart = [(at("2019-12-31 20:00"), 2), (at("2020-01-01 03:00"), 1)]
     assert periods_after(-4, -3, 3, 1000, 2000, 3000) == [*apart, *far_off]
     assert periods_after(0, 3) == [(at("2019-12-31 20:00"), 4), *far_off]
+
+
+def test_two_rows_years_apart_rewrite_only_the_periods_around_them(spark, target):
+    def store(*dates) -> set[str]:
+        frost.store_frost(target, frame(spark, WEATHER_DATA, [raw_row(date, -1.0) for date in dates]))
+        return data_files(target.read(frost.FROST_PERIODS))
+
+    long_frost = [at("2024-11-30", hour) for hour in range(0, 24 * 33, 3)]
+    before = store(*(at(f"{year}-01-10") for year in range(2015, 2025)), *long_frost)
+    after = store(at("2015-01-10", 2), at("2025-01-02"))
+    assert sorted(path.split("/")[-2] for path in before - after) == ["month=201501", "month=202411"]
+    assert rows_of(target.read(frost.FROST_PERIODS), "frost_hours") == [(1,)] * 9 + [(2,), (8 * 33 + 1,)]

@@ -211,6 +211,14 @@ def test_periods_follow_the_utc_calendar(spark, target, grain, period):
 
 def test_larger_tables_get_finer_layouts():
     assert Layout.for_size(0) == UNPARTITIONED
-    assert Layout.for_size(2 << 30) == Layout("year", 2)
-    assert Layout.for_size(500 << 30) == Layout("month", 34)
-    assert Layout.for_size(100 << 40) == Layout("day", 225)
+    assert Layout.for_size(2 << 30) == Layout("year", 2, shares=2)
+    assert Layout.for_size(500 << 30) == Layout("month", 34, shares=16)
+    assert Layout.for_size(100 << 40) == Layout("day", 225, shares=16)
+
+
+@pytest.mark.parametrize("layout", [UNPARTITIONED, Layout("day", 2, shares=2)], ids=["small", "large"])
+def test_a_table_stays_in_the_catalog_while_its_rows_change(target, months, monkeypatch, layout):
+    target.replace(RAW, months([1, 2]), layout)
+    monkeypatch.setattr(Catalog, "_create_table", None)
+    upsert(target, RAW, months([2, 3], 9.0), HOUR_KEY)
+    assert stored(target) == [(1, 1.0), (2, 9.0), (3, 9.0)]
