@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from skyledger.llm.html_tree import Role
@@ -16,10 +18,11 @@ NOISE_BELOW = 0.4
 MENU_LINK_SHARE = 0.9
 # The main text lies in a child that holds this share of its parent's weight.
 DOMINANT_SHARE = 0.6
-# An article element is believed if it holds the headline or this share of the page's weight.
+# A branch can be the article if it holds this share of the page's weight.
 ARTICLE_SHARE = 0.25
 
 _HEADINGS = (Role.HEADING, Role.HEADLINE)
+_RUNNING_TEXT = (Role.PROSE, Role.NAMED_PROSE, *_HEADINGS)
 
 
 class NodeImportance(NamedTuple):
@@ -64,6 +67,12 @@ class Page:
             totals[self.parents[element]] += totals[element]
         return totals
 
+    def ancestry(self, element: int) -> Iterator[int]:
+        """An element and its ancestors, without the root."""
+        while element:
+            yield element
+            element = self.parents[element]
+
     def within(self, marked: Sequence[bool]) -> list[bool]:
         """Per element, whether it or an ancestor is marked."""
         inside = list(marked)
@@ -77,22 +86,24 @@ def main_blocks(page: Page, site: Mapping[int, NodeImportance]) -> list[str]:
     prose = [len(text) - linked for text, linked in zip(page.texts, page.linked)]
     known = [site.get(node, UNIQUE) for node in page.nodes]
     furniture = _furniture(page, prose)
-    importance = composite_importance(page, known, furniture)
-
-    peaks = list(importance)
-    for element in page.elements[:0:-1]:
-        peaks[page.parents[element]] = max(peaks[page.parents[element]], peaks[element])
     contents = (known[owner].content for owner, size in zip(page.owners, prose) if size and not furniture[owner])
-    floor = NOISE_BELOW * max(contents, default=0)
-    # Headings such as "Method" recur on all pages, yet belong to the text around them. They go only with it.
-    is_attached = [role in _HEADINGS and parent > 0 for role, parent in zip(page.roles, page.parents)]
-    is_template = [peak < floor and not attached for peak, attached in zip(peaks, is_attached)]
+    is_template = _templates(page, composite_importance(page, known, furniture), NOISE_BELOW * max(contents, default=0))
     noise = page.within([marked or alike for marked, alike in zip(furniture, is_template)])
 
     weights = [0 if noise[owner] else size * known[owner].content for owner, size in zip(page.owners, prose)]
-    branch = _main_branch(page, weights)
+    headlines = [owner for owner in page.owners if page.roles[owner] == Role.HEADLINE and not noise[owner]]
+    branch = _main_branch(page, weights, headlines)
     wanted = page.within([element == branch for element in page.elements])
-    return [text for text, owner in zip(page.texts, page.owners) if wanted[owner] and not noise[owner]]
+    if not any(wanted[headline] for headline in headlines) and (above := [each for each in headlines if each < branch]):
+        wanted[above[-1]] = True
+
+    def is_removed(element: int) -> bool:
+        # A heading such as "Method" may recur on all pages, yet it belongs to the article that it stands in.
+        is_plain_text = branch > 0 and page.roles[element] in (Role.PROSE, *_HEADINGS)
+        return furniture[element] or (is_template[element] and not is_plain_text)
+
+    removed = page.within([is_removed(element) for element in page.elements])
+    return [text for text, owner in zip(page.texts, page.owners) if wanted[owner] and not removed[owner]]
 
 
 def composite_importance(page: Page, known: Sequence[NodeImportance], furniture: Sequence[bool]) -> list[float]:
@@ -113,6 +124,14 @@ def composite_importance(page: Page, known: Sequence[NodeImportance], furniture:
     return importance
 
 
+def _templates(page: Page, importance: Sequence[float], floor: float) -> list[bool]:
+    """Per element, whether it and all its descendants are less important than ``floor``."""
+    peaks = list(importance)
+    for element in page.elements[:0:-1]:
+        peaks[page.parents[element]] = max(peaks[page.parents[element]], peaks[element])
+    return [peak < floor for peak in peaks]
+
+
 def _furniture(page: Page, prose: Sequence[int]) -> list[bool]:
     """The elements that are furniture by their markup or their links.
 
@@ -148,31 +167,53 @@ def _furniture(page: Page, prose: Sequence[int]) -> list[bool]:
     return page.within([marked[each] or (is_box[each] and dropped[each] > 0 == others[each]) for each in page.elements])
 
 
-def _main_branch(page: Page, weights: Sequence[float]) -> int:
-    """The declared article if there is a credible one; otherwise the smallest branch with the bulk and its headline."""
-    totals = page.branch_totals(weights)
-    is_headline = [weight > 0 and page.roles[owner] == Role.HEADLINE for owner, weight in zip(page.owners, weights)]
-    headlines = page.branch_totals(is_headline)
+def _main_branch(page: Page, weights: Sequence[float], headlines: Sequence[int]) -> int:
+    """A credible declared article; else the story under the headline; else the smallest branch with the bulk."""
+    totals, titled = page.branch_totals(weights), set()
+    for headline in headlines:
+        titled.update(list(takewhile(lambda element: element not in titled, page.ancestry(headline))))
 
     def declared(role: Role) -> int:
         marked = [element for element in page.elements if page.roles[element] == role and totals[element]]
-        credible = [element for element in marked if headlines[element] or totals[element] >= ARTICLE_SHARE * totals[0]]
-        return max(credible, key=lambda element: (headlines[element] > 0, totals[element]), default=0)
+        credible = [element for element in marked if element in titled or totals[element] >= ARTICLE_SHARE * totals[0]]
+        return max(credible, key=lambda element: (element in titled, totals[element]), default=0)
 
-    if article := declared(Role.ARTICLE):
+    if article := declared(Role.ARTICLE) or (len(set(headlines)) == 1 and _story(page, headlines[0], weights, totals)):
         return article
     path = [declared(Role.MAIN)]
-    while child := _dominant_child(page, path[-1], totals):
+    while True:
+        child = max(page.children[path[-1]], key=totals.__getitem__, default=0)
+        if not child or totals[child] <= DOMINANT_SHARE * totals[path[-1]] or not _stands_alone(page, child, totals):
+            return next((element for element in reversed(path) if element in titled), path[-1])
         path.append(child)
-    return next((element for element in reversed(path) if element and headlines[element]), path[-1])
-
-
-def _dominant_child(page: Page, element: int, totals: Sequence[float]) -> int:
-    """The container that holds most of an element's weight, unless text beside it continues its text; else 0."""
-    children = [child for child in page.children[element] if totals[child]]
-    best = max(children, key=totals.__getitem__, default=0)
-    if not best or page.roles[best] == Role.PROSE or totals[best] < DOMINANT_SHARE * totals[element]:
-        return 0
-    continuing = (Role.PROSE, *_HEADINGS, *((Role.SECTION,) if page.roles[best] == Role.SECTION else ()))
-    has_own_text = totals[element] > sum(totals[child] for child in children) + 1e-6
-    return 0 if has_own_text or any(page.roles[child] in continuing for child in children if child != best) else best
+
+
+def _story(page: Page, headline: int, weights: Sequence[float], totals: Sequence[float]) -> int:
+    """The smallest branch around the headline whose text is more than a teaser for a body elsewhere; 0 if none is.
+
+    Reader comments may outweigh a story, but they come in many small containers, and its paragraphs in one.
+    """
+    holders = list(page.elements)
+    for element in page.elements[1:]:
+        if page.roles[element] in _RUNNING_TEXT:
+            holders[element] = holders[page.parents[element]]
+    body = [0 if page.roles[owner] in _HEADINGS else weight for owner, weight in zip(page.owners, weights)]
+    held = Counter()
+    for owner, weight in zip(page.owners, body):
+        held[holders[owner]] += weight
+    bodies, largest = page.branch_totals(body), max(held.values())
+
+    def is_story(element: int) -> bool:
+        is_weighty = bodies[element] >= 0.9 * largest or bodies[element] >= max(largest / 2, ARTICLE_SHARE * bodies[0])
+        return is_weighty and _stands_alone(page, element, totals)
+
+    return next(filter(is_story, page.ancestry(headline)), 0)
+
+
+def _stands_alone(page: Page, element: int, totals: Sequence[float]) -> bool:
+    """Whether an element is a container whose text nothing beside it continues."""
+    parent, role = page.parents[element], page.roles[element]
+    continuing = (*_RUNNING_TEXT, Role.SECTION) if role == Role.SECTION else _RUNNING_TEXT
+    others = [child for child in page.children[parent] if totals[child] and child != element]
+    has_own_text = totals[parent] > totals[element] + sum(totals[child] for child in others) + 1e-6
+    return role not in _RUNNING_TEXT and not has_own_text and all(page.roles[each] not in continuing for each in others)

@@ -19,13 +19,14 @@ class Role(IntEnum):
     CONTAINER = 0
     SECTION = 1
     PROSE = 2
-    HEADING = 3
-    HEADLINE = 4
-    ARTICLE = 5
-    MAIN = 6
-    HEADER = 7
-    FURNITURE = 8
-    HIDDEN = 9
+    NAMED_PROSE = 3
+    HEADING = 4
+    HEADLINE = 5
+    ARTICLE = 6
+    MAIN = 7
+    HEADER = 8
+    FURNITURE = 9
+    HIDDEN = 10
 
 
 # HTML's block-level elements by role.
@@ -137,6 +138,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
         role = Role.ARTICLE
     elif role == Role.CONTAINER and "header" in words and tag == "div":
         role = Role.HEADER
+    elif role == Role.PROSE and names:
+        role = Role.NAMED_PROSE
     return " ".join([tag, *sorted(names)]), role
 
 

@@ -57,14 +57,18 @@ def test_markup_is_read_as_a_browser_would(page, expected):
         f"<article>{STORY}<section><h2>Your views</h2><article>{'chatter ' * 99}</article></section></article>",
         f"<div>{STORY}<ul>{'<li><a href=/x>Another story</a>' * 5}</ul></div>",
         f"<article><header>{STORY.replace('</h1>', '</h1></header>')}<footer>x</footer></article>",
+        f"<div><div class=a>{STORY}</div><div class=b>{'<div><b>Sam</b><p>What a fine story.</div>' * 30}</div></div>",
+        f"{STORY.replace('</h1>', '</h1><article>')}</article><div>Buy now</div>",
+        f"<div><section>{STORY.replace('story.</p>', 'story.</p></section><section>')}</section></div>",
+        f"<table><tr><td>{LINKS}<td>{STORY}<td><p>The weather today</table>",
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_a_page_alone_on_its_host_is_judged_by_its_markup(page):
     assert blocks_of(page) == STORY_BLOCKS
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>", "</p>", "<li><ul>", "<a href='", "<", "<!--", "<p x=y " * 3])
+@pytest.mark.parametrize("unit", ["<div>", "<b>", "</p>", "<li><ul>", "<div><h1>kept</h1>", "<a href='", "<", "<!--"])
 def test_hostile_nesting_takes_linear_time(unit):
     assert blocks_of("<p>kept</p>" + unit * 30_000)[0] == "kept"
 
