@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import operator
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -223,7 +224,10 @@ class WarcWriter(api.DataSourceArrowWriter):
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    system, path = fs.FileSystem.from_uri(location)
+    """The file system and path of a location, which may be spelled Hadoop's way: unescaped, or with ``s3a``."""
+    if location.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").strip("/")
+    system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
     return system, path.rstrip("/")
 
 
