@@ -28,7 +28,7 @@ def fit_cycles(readings: DataFrame) -> DataFrame:
     Only sums of products are shuffled, so no task holds a location's readings. Such sums lose precision
     when a record covers little of the year, so a second pass fits the residuals and corrects the weights.
     """
-    design = readings.withColumns(_terms())
+    design = materialise(readings, "cycle_readings").withColumns(_terms())
     fits = materialise(_first_fits(design), "cycle_fits")
     fitted = add_up(F.col(term) * F.col("weights")[index] for index, term in enumerate(TERMS))
     residuals = (
