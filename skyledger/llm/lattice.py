@@ -134,13 +134,19 @@ def _arrivals(totals: np.ndarray, scores: np.ndarray, end: int) -> np.ndarray:
     return starts + scores[end - 1, : len(starts)]
 
 
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    """The logarithm of each column's sum of exponentials. The one call is quicker for few words, the five for many."""
+    if terms.shape[1] < 16:
+        return np.logaddexp.reduce(terms)
+    largest = terms.max(axis=0)
+    return largest + np.log(np.exp(terms - largest).sum(axis=0))
+
+
 def _forward(scores: np.ndarray) -> np.ndarray:
     """``totals[t, w]`` is the log probability of the first t bytes of word w."""
     totals = np.zeros((len(scores) + 1, scores.shape[2]))
     for end in range(1, len(totals)):
-        arrivals = _arrivals(totals, scores, end)
-        best = arrivals.max(axis=0)
-        totals[end] = best + np.log(np.exp(arrivals - best).sum(axis=0))
+        totals[end] = _log_sum(_arrivals(totals, scores, end))
     return totals
 
 

@@ -23,10 +23,12 @@ from skyledger.llm.words import words_by_slice
 from skyledger.operators.reuse import materialise
 
 SMOOTHING = 0.1
-# A word is frequent if it makes up one in this many tokens, so no more words than this can be.
+# A word is frequent if it makes up one in this many tokens, or proportionally more if it has over WORD_BYTES.
+# So there are no more frequent words than this, and together they have at most 64 MiB.
 FREQUENT_WORDS = 1 << 21
-# A task merges its word counts until they have so many rows, and then hands them to the shuffle.
-MERGED_ROWS = 1_000_000
+WORD_BYTES = 32
+# A task merges its word counts until they have so many bytes, and then hands them to the shuffle.
+MERGED_BYTES = 32 << 20
 # How many pieces of training text weigh as much as the vocabulary's own scores.
 PRIOR_STRENGTH = 10_000.0
 
@@ -70,7 +72,8 @@ def score_texts(
         F.log10((F.col("trained") + SMOOTHING) / (trained + SMOOTHING * (kinds + 1))).alias("base_score"),
         _log10_likelihood(vocabulary, model).alias("score"),
     )
-    is_frequent = (F.col("seen") >= seen / FREQUENT_WORDS) | (F.length("word") == 0)
+    bulk = F.greatest(F.length("word") / WORD_BYTES, F.lit(1.0))
+    is_frequent = (F.col("seen") >= bulk * seen / FREQUENT_WORDS) | (F.length("word") == 0)
     begun = materialise(_sum_frequent_words(texts, scored.where(is_frequent).toArrow()), "frequent_word_sums")
     rare = begun.select("row", F.explode("rare").alias("word")).join(scored.where(~is_frequent), "word")
     rare_sums = rare.groupBy("row").agg(*(F.sum(_exact(name)).alias(f"rare_{name}") for name in _SUMS))
@@ -107,7 +110,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                 codes, distinct = coded.indices.to_numpy(), coded.dictionary.cast(pa.binary())
                 trained = np.bincount(codes[np.repeat(teaches[part], words.counts)], minlength=len(distinct))
                 parts.append(pa.table({"word": distinct, "seen": np.bincount(codes), "trained": trained}))
-            if sum(map(len, parts)) >= MERGED_ROWS:
+            if sum(counts.nbytes for counts in parts) >= MERGED_BYTES:
                 yield from merged(parts)
                 parts = []
         if parts:
