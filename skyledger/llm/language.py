@@ -29,13 +29,14 @@ WINDOWS_PER_PASS = 1024
 class Training:
     """How a model is trained. The sample holds at most ``max_documents`` times ``windows_per_document`` windows.
 
-    The documents are shared equally among the languages, though each language gets at least one.
+    The documents are shared equally among the languages. Unless given, the ``hidden`` units of each direction and
+    the training ``steps`` grow with the number of languages.
     """
 
     max_documents: int = 4000
     windows_per_document: int = 12
-    hidden: int = 12
-    steps: int = 200
+    hidden: int | None = None
+    steps: int | None = None
     batch_size: int = 64
     rate: float = 0.03
     seed: int = 0
@@ -80,8 +81,8 @@ def train_language_model(
     network = gru.train(
         _windows(_folded(data), offsets[:-1], offsets[1:]).T,
         labels.indices.to_numpy(),
-        training.hidden,
-        training.steps,
+        training.hidden or min(max(12, 8 + len(labels.dictionary)), 96),
+        training.steps or min(max(200, 50 * len(labels.dictionary)), 5000),
         training.batch_size,
         training.rate,
         training.seed,
@@ -156,8 +157,10 @@ def _sample_windows(docs: DataFrame, text_col: str, label_col: str, training: Tr
         F.col(text_col).cast("binary").alias("bytes"),
         (F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), text_col), 11) / 2.0**53).alias("lot"),
     )
-    sizes = labelled.groupBy("label").agg(F.count_distinct("lot")).collect()
-    quota = max(1, training.max_documents // max(1, len(sizes)))
+    sizes = labelled.groupBy("label").agg(F.count_distinct("lot")).take(training.max_documents + 1)
+    if len(sizes) > training.max_documents:
+        raise ValueError(f"{label_col} has more values than the sample has documents: {training.max_documents}")
+    quota = training.max_documents // max(1, len(sizes))
     # Only texts with a real chance of making the quota are shuffled, so a huge language costs no more than others.
     cutoffs = (F.when(F.col("label") == label, (2 * quota + 20) / texts) for label, texts in sizes)
     likely = labelled.where(F.col("lot") <= F.coalesce(*cutoffs, F.lit(0.0)))
