@@ -122,7 +122,7 @@ class Tiles:
         self.remainders = np.sqrt(energies[::-1].cumsum(axis=0)[::-1]).astype(np.float32)
 
     def survivors(self, left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the positions that no bound rules out from linking to a later, or earlier, one on the other side."""
+        """The positions on each side that some pair still needs. Only pairs whose left comes first are considered."""
         partial = np.where(left[:, None] < right, np.float32(0), np.float32(-np.inf))
         for step, remainder in zip(self.steps, self.remainders):
             partial += step[left] @ step[right].T

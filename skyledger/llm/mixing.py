@@ -47,8 +47,14 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
     """The weights in ``cycle``, repeated over the sources in code point order, with the null source last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return sources.withColumn("weight", F.lit([float(weight) for weight in cycle])[position % len(cycle)])
+        # Sources are numbered one range at a time. The ranges come from a sample, so they are fixed by writing.
+        order = F.asc_nulls_last("source")
+        ranged = materialise(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()), "sources")
+        earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+        offsets = ranged.groupBy("range").count().select("range", earlier.alias("earlier"))
+        position = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+        weight = F.lit(list(map(float, cycle)))[(position % len(cycle)).cast("int")]
+        return ranged.join(offsets, "range").select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
