@@ -27,13 +27,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` may be broadcast. Nothing may if ``spark.sql.autoBroadcastJoinThreshold`` is -1.
 
     Whatever is within that threshold fits. Sparing the hourly rows a shuffle is worth a larger broadcast, up to
-    ``MAX_BROADCAST_BYTES``, but then a count has to confirm the estimate.
+    ``MAX_BROADCAST_BYTES``, but then a count of its rows and of their bytes as text has to confirm the estimate.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if threshold < 0:
         return False
     size = estimated_bytes(rows)
-    return size <= threshold or (size <= MAX_BROADCAST_BYTES and rows.count() <= MAX_BROADCAST_ROWS)
+    if not threshold < size <= MAX_BROADCAST_BYTES:
+        return size <= threshold
+    count, measured = rows.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return count <= MAX_BROADCAST_ROWS and (measured or 0) <= MAX_BROADCAST_BYTES
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
