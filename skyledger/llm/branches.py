@@ -14,8 +14,9 @@ from skyledger.llm.html_tree import Role
 ATTENUATION = 0.9
 # A branch is noise if nothing in it reaches this share of the importance of the page's most important text.
 NOISE_BELOW = 0.4
-# A branch of several blocks is a menu if links are this share of its text.
-MENU_LINK_SHARE = 0.9
+# A container is a menu if links are the first share of its text. Any branch of several blocks is one at the second.
+MENU_LINK_SHARE = 0.6
+LIST_LINK_SHARE = 0.9
 # The main text lies in a child that holds this share of its parent's weight.
 DOMINANT_SHARE = 0.6
 # A branch can be the article if it holds this share of the page's weight.
@@ -85,7 +86,7 @@ def main_blocks(page: Page, site: Mapping[int, NodeImportance]) -> list[str]:
     """The texts that remain, in page order, after all but the page's most important branch is removed."""
     prose = [len(text) - linked for text, linked in zip(page.texts, page.linked)]
     known = [site.get(node, UNIQUE) for node in page.nodes]
-    furniture = _furniture(page, prose)
+    furniture = _furniture(page, prose, known)
     contents = (known[owner].content for owner, size in zip(page.owners, prose) if size and not furniture[owner])
     is_template = _templates(page, composite_importance(page, known, furniture), NOISE_BELOW * max(contents, default=0))
     noise = page.within([marked or alike for marked, alike in zip(furniture, is_template)])
@@ -132,21 +133,23 @@ def _templates(page: Page, importance: Sequence[float], floor: float) -> list[bo
     return [peak < floor for peak in peaks]
 
 
-def _furniture(page: Page, prose: Sequence[int]) -> list[bool]:
+def _furniture(page: Page, prose: Sequence[int], known: Sequence[NodeImportance]) -> list[bool]:
     """The elements that are furniture by their markup or their links.
 
     Adverts and comments differ on every page, and a site may have one page only, so entropy alone cannot tell.
     """
     sizes, links = page.branch_totals(prose), page.branch_totals(page.linked)
     blocks = page.branch_totals([1] * len(prose))
-    headlines = page.branch_totals([page.roles[owner] == Role.HEADLINE for owner in page.owners])
+    is_headline = [page.roles[owner] == Role.HEADLINE for owner in page.owners]
+    varies = [known[owner] is not UNIQUE and known[owner].content >= NOISE_BELOW for owner in page.owners]
+    headlines, own_headlines = page.branch_totals(is_headline), page.branch_totals(list(map(min, is_headline, varies)))
     in_content = page.within([role in (Role.ARTICLE, Role.MAIN) for role in page.roles])
     in_story = page.within([role == Role.ARTICLE and titled > 0 for role, titled in zip(page.roles, headlines)])
     content_blocks = page.branch_totals([in_content[owner] for owner in page.owners])
 
     def is_furniture(element: int) -> bool:
         role = page.roles[element]
-        if role == Role.HEADER and in_content[element]:
+        if role == Role.HEADER and (in_content[element] or own_headlines[element]):
             return False
         if role == Role.ARTICLE:
             # By the HTML standard, an article inside another is something like a comment on it.
@@ -156,8 +159,10 @@ def _furniture(page: Page, prose: Sequence[int]) -> list[bool]:
             wraps_content = not in_content[element] and content_blocks[element] == content_blocks[0] > 0
             holds_most = sizes[element] > sizes[0] / 2 and content_blocks[element] == content_blocks[0]
             return not (headlines[element] and (wraps_content or holds_most))
-        is_menu = blocks[element] > 2 and links[element] >= MENU_LINK_SHARE * (links[element] + sizes[element])
-        return is_menu and sizes[element] < sizes[0] / 2 and not headlines[element]
+        link_share = links[element] / max(1, links[element] + sizes[element])
+        is_menu = role == Role.CONTAINER and not in_content[element] and link_share >= MENU_LINK_SHARE
+        is_list = blocks[element] > 2 and link_share >= LIST_LINK_SHARE
+        return (is_menu or is_list) and sizes[element] < sizes[0] / 2 and not headlines[element]
 
     marked = page.within([is_furniture(element) for element in page.elements])
     # A box of nothing but furniture takes its subheading along.

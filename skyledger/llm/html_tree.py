@@ -65,6 +65,8 @@ FURNITURE_WORDS = frozenset(
 )
 # A name such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 DESCRIBING_WORDS = frozenset("has no with without category tag".split())
+# A header with one of these words in its name is the article's, not the site's.
+STORY_WORDS = frozenset("article content entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -124,10 +126,12 @@ def parse_page(html: str) -> PageTree:
 def _describe(tag: str, attributes: str) -> tuple[str, Role]:
     """The signature and role of an element."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _SERIAL.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role"))).split()
+    role = BLOCK_ROLES.get(tag, Role.CONTAINER)
+    # The id of a heading is made from its text, and says nothing about its purpose.
+    naming = ("class", "role") if role in (Role.HEADING, Role.HEADLINE) else ("class", "id", "role")
+    names = _SERIAL.sub("", " ".join(values.get(key, "") for key in naming)).split()
     worded = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
     words = set().union(*(name for name in worded if name.isdisjoint(DESCRIBING_WORDS)))
-    role = BLOCK_ROLES.get(tag, Role.CONTAINER)
     if tag in SILENT_TAGS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         role = Role.HIDDEN
     elif role == Role.MAIN or values.get("role") == "main":
@@ -136,7 +140,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
         role = Role.FURNITURE
     elif values.get("role") == "article":
         role = Role.ARTICLE
-    elif role == Role.CONTAINER and "header" in words and tag == "div":
+    elif tag == "div" and "header" in words and words.isdisjoint(STORY_WORDS):
         role = Role.HEADER
     elif role == Role.PROSE and names:
         role = Role.NAMED_PROSE
@@ -175,9 +179,11 @@ class _Builder:
             if tag in ("br", "hr"):
                 self.end_block()
             return
-        is_block = tag in BLOCK_ROLES
-        if not is_block and f" {attributes}".endswith(('"/', "'/", " /")):
+        if tag not in BLOCK_ROLES and f" {attributes}".endswith(('"/', "'/", " /")):
             return
+        signature, role = _describe(tag, attributes if _MAY_DESCRIBE.search(attributes) else "")
+        # A custom element that is named like furniture may wrap the whole page, so it is weighed like any block.
+        is_block = tag in BLOCK_ROLES or ("-" in tag and role == Role.FURNITURE)
         if tag in IMPLIED_ENDS:
             ended, shields = (max(map(self._depth, tags), default=0) for tags in IMPLIED_ENDS[tag])
             if ended > shields and (is_block or self.open[ended][1] == self.open[-1][1]):
@@ -185,7 +191,6 @@ class _Builder:
         if is_block:
             self.end_block()
             self._close(self._depth("p"))
-        signature, role = _describe(tag, attributes if _MAY_DESCRIBE.search(attributes) else "")
         _, element, muted, in_link = self.open[-1]
         if is_block:
             self.tree.parents.append(element)

@@ -61,8 +61,10 @@ def test_markup_is_read_as_a_browser_would(page, expected):
         f"{STORY.replace('</h1>', '</h1><article>')}</article><div>Buy now</div>",
         f"<div><section>{STORY.replace('story.</p>', 'story.</p></section><section>')}</section></div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<td><p>The weather today</table>",
+        f"<my-app class=menu-open><div>{LINKS}</div>{STORY}</my-app>",
+        f"<div><div class=entry-header>{STORY.replace('<h1>Title</h1>', '<h1 id=search>Title</h1></div>')}</div>",
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_a_page_alone_on_its_host_is_judged_by_its_markup(page):
     assert blocks_of(page) == STORY_BLOCKS
@@ -93,6 +95,13 @@ def test_what_a_site_repeats_goes_although_no_markup_names_it(spark):
     assert all(legal in text for _, text in found[30:])
 
 
+def test_a_header_stays_if_its_headline_changes_from_page_to_page(spark):
+    stories = [(prose(number, 4), prose(-number, 40)) for number in range(1, 6)]
+    layout = "<header><h1>The site</h1></header><div><header><h1>{}</h1></header><p>{}</p></div>"
+    pages = frame(spark, "pages", [(1, "http://a.example", layout.format(*story)) for story in stories])
+    assert rows_of(extract_main_text(pages), "text") == sorted(("\n".join(story),) for story in stories)
+
+
 def test_copies_of_a_page_do_not_erase_it_and_odd_rows_stay(spark, as_if_large):
     rows = [(1, "http://a.example/", f"<article>{STORY}</article>")] * 20 + [(None, None, None), (2, "x", "😀")]
     story = "\n".join(STORY_BLOCKS)
