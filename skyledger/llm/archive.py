@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.warc_source import register_warc
+from skyledger.llm.warc_source import read_warc, register_warc
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
 
@@ -72,22 +72,19 @@ def archive_pages(
     records.write.format("warc").mode("append").save(folder)
 
 
-def read_records(spark: SparkSession, folder: str, record_type: str, columns: str) -> DataFrame:
-    """The records of one type, with only the ``columns`` given as a schema. Other records' content is skipped."""
-    register_warc(spark)
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").schema(f"record_type string, {columns}").option("partition_bytes", split_bytes)
-    return reader.load(folder).where(F.col("record_type") == record_type)
-
-
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """What ``archive_pages`` wrote: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
 
     Sizes and digests are computed from the payloads read, not taken from headers. A revisit gets those of the
     response it refers to, whose page id is ``refers_to``; if that is not in the folder, all three are null.
     """
+
+    def records(record_type: str, columns: str) -> DataFrame:
+        schema = f"record_type string, page_id string, {columns}"
+        return read_warc(spark, folder, F.col("record_type") == record_type, schema)
+
     page_id = F.col("page_id").try_cast("long").alias("page_id")
-    responses = read_records(spark, folder, "response", "page_id string, record_id string, payload binary").select(
+    responses = records("response", "record_id string, payload binary").select(
         page_id,
         F.length("payload").cast("long").alias("payload_bytes"),
         sha1_base32(F.col("payload")).alias("payload_digest"),
@@ -95,7 +92,7 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
         "record_id",
     )
     responses = materialise(responses, "archived_responses")
-    revisits = read_records(spark, folder, "revisit", "page_id string, refers_to string")
+    revisits = records("revisit", "refers_to string")
     revisits = revisits.select(page_id, "record_type", F.col("refers_to").alias("record_id"))
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = join_lookup(materialise(revisits, "archived_revisits"), originals, ["record_id"], "left", "page_id")

@@ -5,8 +5,11 @@ on each record from its header and neither decodes nor holds the content of thos
 fewer columns to read less: without ``http_head`` and ``payload``, no content is decoded at all. Any further string
 column in the schema is the header field of that name, with underscores for hyphens, and can be filtered on too.
 
-Options for reading: ``partition_bytes``. For writing: ``file_bytes`` and ``compression_level``, where 0 writes
-plain files. Paths are local, or URIs of any file system that Arrow supports.
+Spark 4.1 keeps one set of pushed predicates per load, and would apply one query's to the next query on the same
+DataFrame. So the reader takes predicates only with the option ``pushdown``, and ``read_warc`` sets that safely.
+
+Other options for reading: ``partition_bytes``. For writing: ``file_bytes`` and ``compression_level``, where 0
+writes plain files. Paths are local, or URIs of any file system that Arrow supports.
 """
 
 from __future__ import annotations
@@ -24,8 +27,9 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +76,15 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", schema: str = SCHEMA) -> DataFrame:
+    """The records that satisfy ``where``, whose conditions on header columns are pushed into the reader."""
+    register_warc(spark)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    records = spark.read.load(path, "warc", schema, pushdown=True, partition_bytes=split_bytes).where(where)
+    # No later predicate is pushed through an observation, so every use of the result pushes the same ones.
+    return records.observe(f"warc_{uuid.uuid4().hex}", F.count("*").alias("records"))
+
+
 class WarcDataSource(api.DataSource):
     """Web archives, one row per record."""
 
@@ -83,7 +96,8 @@ class WarcDataSource(api.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self._path(), schema, int(self.options.get("partition_bytes", DEFAULT_PARTITION_BYTES)))
+        partition_bytes = int(self.options.get("partition_bytes", DEFAULT_PARTITION_BYTES))
+        return WarcReader(self._path(), schema, partition_bytes, self.options.get("pushdown", "").lower() == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -110,13 +124,13 @@ class WarcReader(api.DataSourceReader):
     A damaged file fails the read with its name. A missing header field is null.
     """
 
-    def __init__(self, location: str, schema: StructType, partition_bytes: int) -> None:
-        self.location, self.schema, self.partition_bytes = location, schema, partition_bytes
+    def __init__(self, location: str, schema: StructType, partition_bytes: int, pushdown: bool) -> None:
+        self.location, self.schema, self.partition_bytes, self.pushdown = location, schema, partition_bytes, pushdown
         self.filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self.filters = [predicate for predicate in filters if _is_on_header(predicate)]
-        return [predicate for predicate in filters if not _is_on_header(predicate)]
+        self.filters = [predicate for predicate in filters if self.pushdown and _is_on_header(predicate)]
+        return [predicate for predicate in filters if predicate not in self.filters]
 
     def partitions(self) -> list[Files]:
         partitions, filled = [Files([])], 0

@@ -13,7 +13,7 @@ from skyledger.llm.archive import archive_inventory, archive_pages
 from skyledger.llm.queries import warc_round_trip
 from skyledger.llm.statements import ARCHIVED_PAGES
 from skyledger.llm.warc_format import RecordReader, WarcError, encode_record, gzip_member
-from skyledger.llm.warc_source import WarcReader, WarcWriter, register_warc
+from skyledger.llm.warc_source import WarcReader, WarcWriter, read_warc
 from tests.llm.corpus import frame, sql_result, table
 from tests.support import assert_same_result, rows_of
 
@@ -27,9 +27,16 @@ FILES = {
 }
 
 
+@pytest.fixture
+def archives(tmp_path) -> str:
+    for number, data in enumerate(FILES.values()):
+        (tmp_path / f"{number}.warc.gz").write_bytes(data)
+    return str(tmp_path)
+
+
 def read_rows(folder, *filters: api.Filter) -> list[dict]:
     schema = StructType().add("record_type", "string").add("n", "string").add("content_length", "long")
-    reader = WarcReader(str(folder), schema.add("target_uri", "string"), 1)
+    reader = WarcReader(str(folder), schema.add("target_uri", "string"), 1, pushdown=True)
     assert not reader.pushFilters(list(filters))
     return [row for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
 
@@ -90,18 +97,22 @@ def test_only_the_files_of_committed_tasks_are_read(tmp_path):
     assert len(read_rows(tmp_path)) == 3 and len(list(tmp_path.iterdir())) == 3 + len(lost.paths)
 
 
-def test_the_source_takes_header_predicates_and_leaves_the_rest_to_spark(spark, tmp_path):
-    register_warc(spark)
-    for number, data in enumerate(FILES.values()):
-        (tmp_path / f"{number}.warc.gz").write_bytes(data)
-    records = spark.read.format("warc").option("partition_bytes", 1).load(str(tmp_path))
-    chosen = records.where("record_type = 'resource' AND content_length < 9 AND length(payload) > 0")
-    found = chosen.select(F.col("headers")["n"], "payload", F.spark_partition_id())
-    assert rows_of(found) == [("1", BLOCKS[1], task) for task in range(4)]
+def test_the_source_takes_header_predicates_and_leaves_the_rest_to_spark(spark, archives):
+    chosen = read_warc(spark, archives, "record_type = 'resource' AND content_length < 9 AND length(payload) > 0")
+    found = chosen.select(F.col("headers")["n"], "payload")
+    assert rows_of(found) == [("1", BLOCKS[1])] * 4
     [left] = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if " Filter " in line]
     assert "payload" in left and "record_type" not in left and "content_length" not in left
 
 
+def test_one_query_never_inherits_the_predicates_of_another(spark, archives):
+    pushed = read_warc(spark, archives, "content_length > 0")
+    assert pushed.where("content_length = 5").union(pushed).union(pushed.where("content_length > 999")).count() == 36
+    plain = spark.read.load(archives, "warc", partition_bytes=1)
+    assert plain.where("content_length > 9").count() == 16
+    assert rows_of(plain.groupBy(F.spark_partition_id()).count()) == [(task, 6) for task in range(4)]
+
+
 def test_pages_come_back_as_their_statement_says(spark, corpus_dir):
     assert_same_result(warc_round_trip(spark, corpus_dir), sql_result(ARCHIVED_PAGES, corpus_dir))
 
