@@ -22,7 +22,7 @@ def fly(chances: np.ndarray, totals: np.ndarray, leave: int, random: np.random.G
     """Decide all but ``leave`` units of each row of ``chances``; the rows are independent flights.
 
     ``totals`` holds what each unit adds to the two totals. Three units always have a direction that keeps both,
-    so each round moves all disjoint triples of neighbours at once and decides a third of the units or more.
+    so each sweep moves all disjoint triples of neighbours at once and decides a third of the units or more.
     Units of similar size should be neighbours: beside small ones, a large one hardly moves.
     """
     chances = chances.copy()

@@ -122,9 +122,13 @@ def parse_page(html: str) -> PageTree:
     return builder.tree
 
 
-@lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, Role]:
-    """The signature and role of an element."""
+    """The signature and role of an element. Those of short tags are remembered, since sites repeat them."""
+    attributes = attributes if _MAY_DESCRIBE.search(attributes) else ""
+    return (_remembered if len(attributes) <= 256 else _read_attributes)(tag, attributes)
+
+
+def _read_attributes(tag: str, attributes: str) -> tuple[str, Role]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     role = BLOCK_ROLES.get(tag, Role.CONTAINER)
     # The id of a heading is made from its text, and says nothing about its purpose.
@@ -147,6 +151,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
     return " ".join([tag, *sorted(names)]), role
 
 
+_remembered = lru_cache(maxsize=4096)(_read_attributes)
+
+
 class _Builder:
     """Keeps the open elements, and gathers text until a block ends."""
 
@@ -181,7 +188,7 @@ class _Builder:
             return
         if tag not in BLOCK_ROLES and f" {attributes}".endswith(('"/', "'/", " /")):
             return
-        signature, role = _describe(tag, attributes if _MAY_DESCRIBE.search(attributes) else "")
+        signature, role = _describe(tag, attributes)
         # A custom element that is named like furniture may wrap the whole page, so it is weighed like any block.
         is_block = tag in BLOCK_ROLES or ("-" in tag and role == Role.FURNITURE)
         if tag in IMPLIED_ENDS:

@@ -51,7 +51,7 @@ def score_texts(
     - ``base_score``: the text's log10 probability by smoothed counts of whole words, for comparison;
     - ``score``: its log10 probability under ``model``, summed over all segmentations into pieces.
 
-    The pieces never change, but ``passes`` rounds of expectation maximisation first adapt their scores to all
+    The pieces never change, but so many ``passes`` of expectation maximisation first adapt their scores to all
     training texts; with 0 they are used as given. A null or empty text is just the end token. Repeated rows
     teach repeatedly and are scored separately, a null id is kept, and other columns are ignored.
     """
