@@ -33,12 +33,13 @@ LINE_REJECTS = Table(
 
 
 def load_extracts(target: Target, lines: DataFrame) -> LoadReport:
-    """Create the extract table afresh, append the good lines and quarantine the bad ones.
+    """Create the extract table afresh, append the good lines, and quarantine the bad ones and those without a location.
 
     ``lines`` may come from exported and landed files alike. The report's three numbers add up to the number of lines.
     """
     verdict = F.col("verdict")
-    with cached(check_lines(lines)) as checked:
+    located = F.when((verdict == "ok") & F.col("location_id").isNull(), "no_location").otherwise(verdict)
+    with cached(check_lines(lines).withColumn("verdict", located)) as checked:
         bad = checked.where(~verdict.isin("ok", "skipped")).withColumn("reason", verdict)
         quarantined = target.replace(LINE_REJECTS, bad)
         target.create_empty(EXTRACT_ROWS)

@@ -22,6 +22,11 @@ PERIOD_HOURS = 6
 FILE_KEY = ["file_id", "location_id"]
 
 
+def good_rows(lines: DataFrame) -> DataFrame:
+    """The typed rows of those extract lines that a load would take."""
+    return check_lines(lines).where(F.col("verdict") == "ok").select("file_id", *HOUR_KEY, *EXTRACT_MEASURES)
+
+
 def file_steps(rows: DataFrame) -> DataFrame:
     """The files whose lines are mostly less than ``PERIOD_HOURS`` apart, with that commonest ``step`` in hours."""
     blocks = TimeBlocks(hours_before=PERIOD_HOURS, keys=tuple(FILE_KEY))
@@ -68,5 +73,4 @@ def extract_monthly_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The monthly summary of a target's loaded extracts, or of the good ones among the landed lines."""
     if isinstance(inputs, Target):
         return summarise_extracts(inputs.read(EXTRACT_ROWS))
-    good = check_lines(read_input(spark, inputs, EXTRACT_LINES)).where(F.col("verdict") == "ok")
-    return summarise_extracts(materialise(good.select("file_id", *HOUR_KEY, *EXTRACT_MEASURES), "extract_rows"))
+    return summarise_extracts(materialise(good_rows(read_input(spark, inputs, EXTRACT_LINES)), "extract_rows"))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from skyledger.cli.reports import REPORTS
 from skyledger.climate.anomalies import monthly_anomalies
+from skyledger.operators import joins
 from skyledger.plans.models import code_dimension, describe_codes, monthly_weather
 from skyledger.plans.staging import load_readings
 from skyledger.quality.profile import duplicate_hours, top_temperatures
 from skyledger.reports.dashboard import dashboard_refresh
-from skyledger.reports.extracts import extract_monthly_weather
+from skyledger.reports.extracts import good_rows
 from skyledger.reports.series import rolling_weather
-from skyledger.schemas import API_RESPONSES, CODE_LOOKUP
+from skyledger.schemas import API_RESPONSES, CODE_LOOKUP, EXTRACT_LINES
 from skyledger.sources.landed import read_input
 from skyledger.sources.responses import check_daily_responses, hourly_rows, rejected
 
@@ -66,7 +67,9 @@ def test_a_small_code_list_is_broadcast(spark, sample_dir):
     assert "BroadcastHashJoin" in plan_of(described(spark, sample_dir))
 
 
-def test_a_large_code_list_is_joined_with_salt(spark, sample_dir, no_broadcast):
+def test_a_large_code_list_is_joined_with_salt_if_a_code_is_hot(spark, sample_dir, no_broadcast, monkeypatch):
+    assert shuffle_keys(described(spark, sample_dir))[0] == ["weather_code"]
+    monkeypatch.setattr(joins, "HOT_ABOVE", 10_000)
     assert shuffle_keys(described(spark, sample_dir))[0] == ["weather_code", "_salt"]
 
 
@@ -77,7 +80,7 @@ def test_envelope_and_body_are_parsed_once_plus_once_to_name_a_fault(spark, samp
 
 
 def test_lines_are_split_once_whatever_is_asked_of_them(spark, sample_dir):
-    assert plan_of(extract_monthly_weather(spark, sample_dir)).count("split(") == 1
+    assert plan_of(good_rows(read_input(spark, sample_dir, EXTRACT_LINES)).where("rain > 0")).count("split(") == 1
 
 
 def test_a_large_table_is_shuffled_by_stretch_so_that_months_combine_before_the_next_shuffle(
