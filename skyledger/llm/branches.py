@@ -27,14 +27,15 @@ _RUNNING_TEXT = (Role.PROSE, Role.NAMED_PROSE, *_HEADINGS)
 
 
 class NodeImportance(NamedTuple):
-    """What a site's pages tell about a node: how many styles it has, and how much these and its texts vary."""
+    """What a site's pages tell about a node: its styles, how much these and its texts vary, and its usual size."""
 
     styles: int
     presentation: float
     content: float
+    characters: float
 
 
-UNIQUE = NodeImportance(1, 1.0, 1.0)
+UNIQUE = NodeImportance(1, 1.0, 1.0, 0.0)
 
 
 @dataclass
@@ -91,7 +92,8 @@ def main_blocks(page: Page, site: Mapping[int, NodeImportance]) -> list[str]:
     is_template = _templates(page, composite_importance(page, known, furniture), NOISE_BELOW * max(contents, default=0))
     noise = page.within([marked or alike for marked, alike in zip(furniture, is_template)])
 
-    weights = [0 if noise[owner] else size * known[owner].content for owner, size in zip(page.owners, prose)]
+    rates = _weight_per_character(page, known)
+    weights = [0 if noise[owner] else size * rates[owner] for owner, size in zip(page.owners, prose)]
     headlines = [owner for owner in page.owners if page.roles[owner] == Role.HEADLINE and not noise[owner]]
     branch = _main_branch(page, weights, headlines)
     wanted = page.within([element == branch for element in page.elements])
@@ -117,7 +119,7 @@ def composite_importance(page: Page, known: Sequence[NodeImportance], furniture:
     for element in reversed(page.elements):
         if furniture[element] or not has_text[element]:
             continue
-        styles, presentation, content = known[element]
+        styles, presentation, content, _ = known[element]
         parts = [importance[child] for child in page.children[element] if has_text[child]]
         inherited = ATTENUATION**styles
         blended = (1 - inherited) * presentation + inherited * sum(parts) / len(parts) if parts else 0.0
@@ -125,6 +127,14 @@ def composite_importance(page: Page, known: Sequence[NodeImportance], furniture:
     return importance
 
 
+def _weight_per_character(page: Page, known: Sequence[NodeImportance]) -> list[float]:
+    """Per element: its content importance, raised where the site usually has more text there than this page has."""
+    here = Counter()
+    for owner, text in zip(page.owners, page.texts):
+        here[page.nodes[owner]] += len(text)
+    return [usual.content * max(1, usual.characters / max(1, here[node])) for node, usual in zip(page.nodes, known)]
+
+
 def _templates(page: Page, importance: Sequence[float], floor: float) -> list[bool]:
     """Per element, whether it and all its descendants are less important than ``floor``."""
     peaks = list(importance)

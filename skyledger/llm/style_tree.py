@@ -90,7 +90,7 @@ def parse_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
 
 def site_style_trees(parsed: DataFrame) -> DataFrame:
-    """The merged trees of all hosts: per ``node``, its ``pages``, ``styles`` and two importances from 0 to 1.
+    """The merged trees of all hosts: per ``node``, its ``pages``, ``styles``, mean ``characters`` and importances.
 
     ``presentation`` is the entropy of the node's styles, to the base of its m pages. ``content`` is 1 less the
     mean entropy of its blocks of text, weighted by length, where a block on k of the pages has entropy log k.
@@ -110,12 +110,17 @@ def site_style_trees(parsed: DataFrame) -> DataFrame:
     features = parsed.select(F.inline(_distinct(F.zip_with("texts", "owners", feature))))
     spread = features.groupBy("node", "text", "size").agg(F.count("*").alias("k"))
     weight = F.col("k") * F.col("size")
-    entropies = spread.groupBy("node").agg((F.sum(weight * F.log("k")) / F.sum(weight)).alias("entropy"))
-    content = 1 - F.coalesce("entropy", F.lit(0.0)) / F.log(F.col("pages") + 1)
+    entropies = spread.groupBy("node").agg(
+        (F.sum(weight * F.log("k")) / F.sum(weight)).alias("entropy"), F.sum(weight).alias("characters")
+    )
     # Rounded, so that the order in which sums were taken cannot tip a page's decisions.
-    rounded = {"presentation": F.round("presentation", 6), "content": F.round(content, 6)}
+    figures = {
+        "presentation": F.round("presentation", 6),
+        "content": F.round(1 - F.zeroifnull("entropy") / F.log(F.col("pages") + 1), 6),
+        "characters": F.zeroifnull("characters") / F.col("pages"),
+    }
     shared = nodes.where(F.col("pages") >= MIN_PAGES)
-    return shared.join(entropies, "node", "left").withColumns(rounded).drop("entropy")
+    return shared.join(entropies, "node", "left").withColumns(figures).drop("entropy")
 
 
 def _distinct(values: Column) -> Column:

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st

@@ -21,6 +21,11 @@ STORY_BLOCKS = ["Title", "The first paragraph of the story.", "And the second."]
 LINKS = "<a href=/a>Home</a> <a href=/b>News</a> <a href=/c>About</a>"
 
 
+def article(page: str) -> str:
+    blocks = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
 def blocks_of(page: str) -> list[str]:
     """What markup alone leaves of a page."""
     tree = parse_page(page)
@@ -118,13 +123,18 @@ def test_importances_are_the_entropies_worked_out_by_hand(spark):
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
-    def article(page: str) -> str:
-        blocks = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
-
     pages = rows_of(pq.read_table(f"{sample_dir}/pages.parquet"))
     assert rows_of(main_texts(spark, sample_dir)) == [(*row[:2], text := article(row[2]), len(text)) for row in pages]
 
 
+def test_they_do_so_too_when_no_tag_or_class_tells_what_anything_is(spark, sample_dir):
+    def nameless(page: str) -> str:
+        return re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", page)
+
+    pages = rows_of(pq.read_table(f"{sample_dir}/pages.parquet"))
+    found = extract_main_text(frame(spark, "pages", [(id_, url, nameless(page)) for id_, url, page in pages]))
+    assert rows_of(found, "page_id", "text") == [(id_, article(page)) for id_, _, page in pages]
+
+
 def test_every_page_gets_a_row(spark, corpus_dir):
     assert main_texts(spark, corpus_dir).toArrow().num_rows == pq.read_table(f"{corpus_dir}/pages.parquet").num_rows
