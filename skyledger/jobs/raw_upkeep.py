@@ -133,7 +133,7 @@ def compact_raw(target: Target, grain: str = "year") -> int:
     """
     raw = target.read(RAW)
     rows = raw.withColumns({name: nan_to_null(name) for name in MEASURES})
-    once = keep_greatest(rows, list(WEATHER_DATA.columns), RAW.optional)
+    once = keep_greatest(rows, list(WEATHER_DATA.columns), [name for name in RAW.optional if name in raw.columns])
     return target.replace(RAW, once, Layout.by(grain, stored_bytes(raw)))
 
 
