@@ -3,91 +3,32 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from itertools import takewhile
-from typing import NamedTuple
 
+from skyledger.llm.furniture import find_furniture
 from skyledger.llm.html_tree import Role
+from skyledger.llm.page import UNIQUE, NodeImportance, Page
 
 # With l styles, an element's descendants make up this to the power l of its importance.
 ATTENUATION = 0.9
 # A branch is noise if nothing in it reaches this share of the importance of the page's most important text.
 NOISE_BELOW = 0.4
-# A container is a menu if links are the first share of its text. Any branch of several blocks is one at the second.
-MENU_LINK_SHARE = 0.6
-LIST_LINK_SHARE = 0.9
 # The main text lies in a child that holds this share of its parent's weight.
 DOMINANT_SHARE = 0.6
 # A branch can be the article if it holds this share of the page's weight.
 ARTICLE_SHARE = 0.25
 
+_ROUNDING = 1e-6
 _HEADINGS = (Role.HEADING, Role.HEADLINE)
 _RUNNING_TEXT = (Role.PROSE, Role.NAMED_PROSE, *_HEADINGS)
 
 
-class NodeImportance(NamedTuple):
-    """What a site's pages tell about a node: its styles, how much these and its texts vary, and its usual size."""
-
-    styles: int
-    presentation: float
-    content: float
-    characters: float
-
-
-UNIQUE = NodeImportance(1, 1.0, 1.0, 0.0)
-
-
-@dataclass
-class Page:
-    """A ``PageTree`` whose elements carry the ``nodes`` of the site's tree that they were merged into."""
-
-    parents: Sequence[int]
-    roles: Sequence[int]
-    nodes: Sequence[int]
-    texts: Sequence[str]
-    owners: Sequence[int]
-    linked: Sequence[int]
-
-    def __post_init__(self) -> None:
-        self.elements = range(len(self.parents))
-        self.children: list[list[int]] = [[] for _ in self.elements]
-        for element in self.elements[1:]:
-            self.children[self.parents[element]].append(element)
-
-    def own_totals(self, of_blocks: Sequence[float]) -> list[float]:
-        """Per element, the sum of a figure over its own blocks."""
-        totals = [0] * len(self.parents)
-        for owner, figure in zip(self.owners, of_blocks):
-            totals[owner] += figure
-        return totals
-
-    def branch_totals(self, of_blocks: Sequence[float]) -> list[float]:
-        """Per element, the sum of a figure over all blocks below it."""
-        totals = self.own_totals(of_blocks)
-        for element in self.elements[:0:-1]:
-            totals[self.parents[element]] += totals[element]
-        return totals
-
-    def ancestry(self, element: int) -> Iterator[int]:
-        """An element and its ancestors, without the root."""
-        while element:
-            yield element
-            element = self.parents[element]
-
-    def within(self, marked: Sequence[bool]) -> list[bool]:
-        """Per element, whether it or an ancestor is marked."""
-        inside = list(marked)
-        for element in self.elements[1:]:
-            inside[element] = inside[element] or inside[self.parents[element]]
-        return inside
-
-
 def main_blocks(page: Page, site: Mapping[int, NodeImportance]) -> list[str]:
     """The texts that remain, in page order, after all but the page's most important branch is removed."""
     prose = [len(text) - linked for text, linked in zip(page.texts, page.linked)]
     known = [site.get(node, UNIQUE) for node in page.nodes]
-    furniture = _furniture(page, prose, known)
+    furniture = find_furniture(page, prose, [usual is not UNIQUE and usual.content >= NOISE_BELOW for usual in known])
     contents = (known[owner].content for owner, size in zip(page.owners, prose) if size and not furniture[owner])
     is_template = _templates(page, composite_importance(page, known, furniture), NOISE_BELOW * max(contents, default=0))
     noise = page.within([marked or alike for marked, alike in zip(furniture, is_template)])
@@ -101,8 +42,8 @@ def main_blocks(page: Page, site: Mapping[int, NodeImportance]) -> list[str]:
         wanted[above[-1]] = True
 
     def is_removed(element: int) -> bool:
-        # A heading such as "Method" may recur on all pages, yet it belongs to the article that it stands in.
-        is_plain_text = branch > 0 and page.roles[element] in (Role.PROSE, *_HEADINGS)
+        # A heading such as "Method", or a table's top row, may recur on all pages and still belong to each article.
+        is_plain_text = branch > 0 and page.roles[element] in (Role.PROSE, Role.TABLE_PART, *_HEADINGS)
         return furniture[element] or (is_template[element] and not is_plain_text)
 
     removed = page.within([is_removed(element) for element in page.elements])
@@ -143,45 +84,6 @@ def _templates(page: Page, importance: Sequence[float], floor: float) -> list[bo
     return [peak < floor for peak in peaks]
 
 
-def _furniture(page: Page, prose: Sequence[int], known: Sequence[NodeImportance]) -> list[bool]:
-    """The elements that are furniture by their markup or their links.
-
-    Adverts and comments differ on every page, and a site may have one page only, so entropy alone cannot tell.
-    """
-    sizes, links = page.branch_totals(prose), page.branch_totals(page.linked)
-    blocks = page.branch_totals([1] * len(prose))
-    is_headline = [page.roles[owner] == Role.HEADLINE for owner in page.owners]
-    varies = [known[owner] is not UNIQUE and known[owner].content >= NOISE_BELOW for owner in page.owners]
-    headlines, own_headlines = page.branch_totals(is_headline), page.branch_totals(list(map(min, is_headline, varies)))
-    in_content = page.within([role in (Role.ARTICLE, Role.MAIN) for role in page.roles])
-    in_story = page.within([role == Role.ARTICLE and titled > 0 for role, titled in zip(page.roles, headlines)])
-    content_blocks = page.branch_totals([in_content[owner] for owner in page.owners])
-
-    def is_furniture(element: int) -> bool:
-        role = page.roles[element]
-        if role == Role.HEADER and (in_content[element] or own_headlines[element]):
-            return False
-        if role == Role.ARTICLE:
-            # By the HTML standard, an article inside another is something like a comment on it.
-            return in_story[element] and not headlines[element]
-        if role in (Role.FURNITURE, Role.HEADER):
-            # A form around the whole page, or a menu left unclosed, holds the article too.
-            wraps_content = not in_content[element] and content_blocks[element] == content_blocks[0] > 0
-            holds_most = sizes[element] > sizes[0] / 2 and content_blocks[element] == content_blocks[0]
-            return not (headlines[element] and (wraps_content or holds_most))
-        link_share = links[element] / max(1, links[element] + sizes[element])
-        is_menu = role == Role.CONTAINER and not in_content[element] and link_share >= MENU_LINK_SHARE
-        is_list = blocks[element] > 2 and link_share >= LIST_LINK_SHARE
-        return (is_menu or is_list) and sizes[element] < sizes[0] / 2 and not headlines[element]
-
-    marked = page.within([is_furniture(element) for element in page.elements])
-    # A box of nothing but furniture takes its subheading along.
-    dropped = page.branch_totals([marked[owner] for owner in page.owners])
-    others = page.branch_totals([not marked[owner] and page.roles[owner] != Role.HEADING for owner in page.owners])
-    is_box = [role in (Role.CONTAINER, Role.SECTION) for role in page.roles]
-    return page.within([marked[each] or (is_box[each] and dropped[each] > 0 == others[each]) for each in page.elements])
-
-
 def _main_branch(page: Page, weights: Sequence[float], headlines: Sequence[int]) -> int:
     """A credible declared article; else the story under the headline; else the smallest branch with the bulk."""
     totals, titled = page.branch_totals(weights), set()
@@ -217,12 +119,9 @@ def _story(page: Page, headline: int, weights: Sequence[float], totals: Sequence
     for owner, weight in zip(page.owners, body):
         held[holders[owner]] += weight
     bodies, largest = page.branch_totals(body), max(held.values())
-
-    def is_story(element: int) -> bool:
-        is_weighty = bodies[element] >= 0.9 * largest or bodies[element] >= max(largest / 2, ARTICLE_SHARE * bodies[0])
-        return is_weighty and _stands_alone(page, element, totals)
-
-    return next(filter(is_story, page.ancestry(headline)), 0)
+    enough = min(largest, max(largest / 2, ARTICLE_SHARE * bodies[0])) - _ROUNDING
+    weighty = (element for element in page.ancestry(headline) if bodies[element] >= enough)
+    return next((element for element in weighty if _stands_alone(page, element, totals)), 0)
 
 
 def _stands_alone(page: Page, element: int, totals: Sequence[float]) -> bool:
@@ -230,5 +129,5 @@ def _stands_alone(page: Page, element: int, totals: Sequence[float]) -> bool:
     parent, role = page.parents[element], page.roles[element]
     continuing = (*_RUNNING_TEXT, Role.SECTION) if role == Role.SECTION else _RUNNING_TEXT
     others = [child for child in page.children[parent] if totals[child] and child != element]
-    has_own_text = totals[parent] > totals[element] + sum(totals[child] for child in others) + 1e-6
+    has_own_text = totals[parent] > totals[element] + sum(totals[child] for child in others) + _ROUNDING
     return role not in _RUNNING_TEXT and not has_own_text and all(page.roles[each] not in continuing for each in others)

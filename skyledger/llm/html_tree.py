@@ -27,11 +27,13 @@ class Role(IntEnum):
     HEADER = 8
     FURNITURE = 9
     HIDDEN = 10
+    TABLE_PART = 11
 
 
 # HTML's block-level elements by role.
 BLOCK_ROLES = {
-    **dict.fromkeys("div center td th tr tbody thead tfoot table hgroup".split(), Role.CONTAINER),
+    **dict.fromkeys("div center table hgroup".split(), Role.CONTAINER),
+    **dict.fromkeys("thead tbody tfoot tr th td".split(), Role.TABLE_PART),
     **dict.fromkeys("p pre blockquote ul ol li dl dt dd figure figcaption caption address".split(), Role.PROSE),
     **dict.fromkeys("details summary".split(), Role.PROSE),
     **dict.fromkeys("h2 h3 h4 h5 h6".split(), Role.HEADING),

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from skyledger.llm.branches import NodeImportance, Page, main_blocks
+from skyledger.llm.branches import main_blocks
 from skyledger.llm.html_tree import Role, parse_page
+from skyledger.llm.page import NodeImportance, Page
 from skyledger.llm.runtime import prepare_workers
 from skyledger.llm.urls import url_host
 from skyledger.operators.joins import join_lookup
@@ -146,7 +147,7 @@ def _merged(host: bytes, html: bytes) -> dict[str, list]:
     nodes, seen = [_hash(host.hex(), 0)], Counter()
     children: dict[int, list[int]] = {nodes[0]: []}
     for parent, signature, role in zip(tree.parents[1:], tree.signatures[1:], tree.roles[1:]):
-        if role in (Role.CONTAINER, Role.SECTION):
+        if role in (Role.CONTAINER, Role.SECTION, Role.TABLE_PART):
             seen[parent, signature] += 1
             signature = f"{signature} {seen[parent, signature]}"
         nodes.append(node := _hash(signature, nodes[parent]))

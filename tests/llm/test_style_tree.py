@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from skyledger.llm.branches import Page, main_blocks
+from skyledger.llm.branches import main_blocks
 from skyledger.llm.html_tree import parse_page
+from skyledger.llm.page import Page
 from skyledger.llm.queries import main_texts
 from skyledger.llm.style_tree import extract_main_text, parse_pages, site_style_trees
 from tests.llm.corpus import frame, prose
@@ -100,9 +101,9 @@ def test_what_a_site_repeats_goes_although_no_markup_names_it(spark):
     assert all(legal in text for _, text in found[30:])
 
 
-def test_a_header_stays_if_its_headline_changes_from_page_to_page(spark):
-    stories = [(prose(number, 4), prose(-number, 40)) for number in range(1, 6)]
-    layout = "<header><h1>The site</h1></header><div><header><h1>{}</h1></header><p>{}</p></div>"
+def test_a_header_with_a_changing_headline_stays_and_so_does_the_top_row_of_a_table(spark):
+    stories = [(prose(number, 4), prose(-number, 40), "Year", str(number)) for number in range(1, 6)]
+    layout = "<header><h1>The site</h1></header><div><header><h1>{}</h1></header><p>{}<table><tr><th>{}<tr><td>{}"
     pages = frame(spark, "pages", [(1, "http://a.example", layout.format(*story)) for story in stories])
     assert rows_of(extract_main_text(pages), "text") == sorted(("\n".join(story),) for story in stories)
 
