@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_start
 from skyledger.operators.joins import join_lookup
-from skyledger.plans.progress import end_of_ingestion, merged_until, record_merge
+from skyledger.plans.progress import end_of_ingestion, merge_mark, merged_until
 from skyledger.plans.staging import StagingRules, latest_extras, load_readings, publish_staging, staging_rules
 from skyledger.plans.tables import CODE_DIMENSION, EXTRAS, FACT, MONTHLY, RAW, STAGING
 from skyledger.schemas import CODE_LOOKUP, EXTRA_MEASURES, HOUR_KEY, Table, doubles
@@ -95,17 +95,14 @@ def ingestion_times(target: Target, table: Table) -> DataFrame:
 def build_fact(target: Target) -> None:
     """Replace ``fact_weather_data`` from the target's staging view, its code dimension and any extras."""
     table = fact_table(target)
-    until = end_of_ingestion(ingestion_times(target, table))
+    marks = merge_mark(end_of_ingestion(ingestion_times(target, table))) | {DESCRIBED_BY: code_fingerprint(target)}
     readings = target.read(STAGING) if table == FACT else with_extras(target.read(STAGING), target.read(EXTRAS))
-    target.replace(table, describe_codes(readings, target.read(CODE_DIMENSION)))
-    target.set_property(FACT, DESCRIBED_BY, code_fingerprint(target))
-    record_merge(target, FACT, until)
+    target.replace(table, describe_codes(readings, target.read(CODE_DIMENSION)), properties=marks)
 
 
 def build_monthly(target: Target) -> None:
     """Replace ``dm_monthly_weather`` from the target's stored fact table."""
-    target.replace(MONTHLY, summarise_months(target.read(FACT)))
-    record_merge(target, MONTHLY, merged_until(target, FACT))
+    target.replace(MONTHLY, summarise_months(target.read(FACT)), properties=merge_mark(merged_until(target, FACT)))
 
 
 def build_models(target: Target, select: Collection[str] = MODELS, rules: StagingRules | None = None) -> None:

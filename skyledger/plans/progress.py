@@ -33,9 +33,14 @@ def merged_until(target: Target, table: Table) -> dt.datetime | None:
     return dt.datetime.fromisoformat(recorded) if recorded else None
 
 
+def merge_mark(until: dt.datetime | None) -> dict[str, str]:
+    """The property that makes ``merged_until`` return ``until``."""
+    return {MERGED_UNTIL: until.isoformat() if until else ""}
+
+
 def record_merge(target: Target, table: Table, until: dt.datetime | None) -> None:
     """Set what ``merged_until`` returns."""
-    target.set_property(table, MERGED_UNTIL, until.isoformat() if until else "")
+    target.set_property(table, MERGED_UNTIL, merge_mark(until)[MERGED_UNTIL])
 
 
 def append_for_merge(target: Target, table: Table, rows: DataFrame, key: Sequence[str]) -> int:

@@ -112,8 +112,10 @@ class Target:
         """Create ``table`` without rows, replacing an older one."""
         self.replace(table, no_rows(self.spark, table.columns))
 
-    def replace(self, table: Table, rows: DataFrame, layout: Layout | None = None) -> int:
-        """Create or replace ``table`` and return its row count. ``rows`` may be read from it."""
+    def replace(
+        self, table: Table, rows: DataFrame, layout: Layout | None = None, properties: dict[str, str] | None = None
+    ) -> int:
+        """Create or replace ``table``, with its ``properties``, and return its row count. ``rows`` may read it."""
         self.catalog.check_not_foreign(table.name)
         former = self._writable(table).layout if self.exists(table) else Layout()
         definition = Definition(
@@ -122,6 +124,7 @@ class Target:
             folder=new_edition(),
             dated_by=table.dated_by,
             layout=(layout or self.layout or former) if table.dated_by else UNPARTITIONED,
+            properties=properties or {},
         )
         count = self._write(table, definition, rows, definition.folder)
         self.catalog.put(table.name, definition)
@@ -172,8 +175,8 @@ class Target:
     def set_property(self, table: Table, key: str, value: str) -> None:
         """Keep a note with the table, such as how far it has been brought up to date."""
         definition = self._writable(table)
-        properties = definition.properties | {key: value}
-        self.catalog.put(table.name, dataclasses.replace(definition, properties=properties))
+        if (properties := definition.properties | {key: value}) != definition.properties:
+            self.catalog.put(table.name, dataclasses.replace(definition, properties=properties))
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The folders that ``table`` no longer reads. They may be deleted while no job or query is running."""
