@@ -111,8 +111,8 @@ def mix_sources(
     key, copies = unused_name(docs, "unit"), unused_name(docs, "copies")
     wanted = drawn.where("copies > 0").select(F.struct("origin", "unit").alias(key), F.col("copies").alias(copies))
     keyed = docs.withColumn(key, F.struct(*_unit_columns(id_col, source_col, text_col, seed)))
-    repeated = keyed.join(wanted, key).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
-    return repeated.drop(key, copies)
+    taken = join_lookup(keyed, materialise(wanted, "mix_copies"), [key], spread_by=id_col)
+    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(key, copies)
 
 
 def source_targets(sized: DataFrame, weights: Weights, budget_share: float, max_copies: int) -> DataFrame:

@@ -83,8 +83,15 @@ def drop_near_duplicates(
     )
     prints = docs.select(identity.alias("value"), simhash(text_col, shingle_words).alias("node"))
     key = unused_name(docs, "identity")
-    leaders = _with_group_leaders(prints, max_distance).where("value = leader").select(F.col("value").alias(key))
-    return docs.withColumn(key, identity).dropDuplicates([key]).join(leaders, key, "semi").drop(key)
+    identities = _with_group_leaders(prints, max_distance).groupBy(F.col("value").alias(key))
+    fates = identities.agg(F.bool_or(F.col("value") == F.col("leader")).alias("leads"), F.count("*").alias("rows"))
+    # The texts meet only the identities that have a row too many, which are usually a small share.
+    surplus = materialise(fates.where("NOT leads OR rows > 1"), "simhash_surplus")
+    keyed, repeated_leaders = docs.withColumn(key, identity), surplus.where("leads").select(key)
+    kept = join_lookup(keyed, surplus.select(key), [key], "anti", spread_by=id_col)
+    if not repeated_leaders.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated_leaders, key, "semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def block_masks(max_distance: int, fingerprints: int) -> list[int]:
