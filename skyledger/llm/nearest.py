@@ -25,6 +25,9 @@ from skyledger.llm.runtime import prepare_workers
 from skyledger.llm.vectors import is_usable
 
 _MATCHES = "query_id bigint, id bigint, score double, needed bigint"
+# Every block costs a copy of all rows and of their forests, so blocks are made smaller than their bound only to
+# occupy idle cores, and never smaller than this.
+MIN_BLOCK_QUERIES = 256
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class Search:
     target_recall: float = 0.97
     sample_queries: int = 128
     shard_rows: int = 16_384
-    block_queries: int = 1024
+    block_queries: int = 16_384
     seed: int = 0
 
 
@@ -135,7 +138,8 @@ def _nearest(
         pairs = table.group_by(["query_id", "id"], use_threads=False).aggregate([("score", "max"), ("needed", "min")])
         return pairs.rename_columns({"score_max": "score", "needed_min": "needed"})
 
-    matches = _cells(rows, queries, search).groupBy("shard", "block", "length").applyInArrow(search_cell, _MATCHES)
+    cells = _cells(rows, queries, search).groupBy("task", "shard", "block", "length")
+    matches = cells.applyInArrow(search_cell, _MATCHES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
@@ -143,14 +147,16 @@ def _nearest(
 def _cells(rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
     """Every shard's rows together with every block's queries, dealt out so that each cell can have a task."""
     shards = max(1, math.ceil(rows.count() / search.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / search.block_queries))
+    asked, cores = queries.count(), rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(asked / search.block_queries), min(math.ceil(cores / shards), asked // MIN_BLOCK_QUERIES))
     every_shard, every_block = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (shards, blocks))
     own_shard, own_block = (F.pmod(F.hash("id"), F.lit(count)) for count in (shards, blocks))
     indexed = rows.select("*", own_shard.alias("shard"), every_block.alias("block"), F.lit(False).alias("is_query"))
     asking = queries.select("*", every_shard.alias("shard"), own_block.alias("block"), F.lit(True).alias("is_query"))
-    # Cells are small to read but long to search, so their tasks must not be merged by size.
-    tasks = min(4 * shards * blocks, max(shards, 16 * rows.sparkSession.sparkContext.defaultParallelism))
-    return indexed.union(asking).withColumn("length", F.size("vector")).repartition(tasks, "shard", "block", "length")
+    # Cells are small to read but long to search, so they are dealt out in turn instead of by hash and size.
+    tasks = min(shards * blocks, max(shards, 16 * cores))
+    task = ((F.col("shard").cast("long") * blocks + F.col("block")) % tasks).cast("int")
+    return indexed.union(asking).withColumns({"task": task, "length": F.size("vector")}).repartitionById(tasks, "task")
 
 
 def _without_repeats(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
