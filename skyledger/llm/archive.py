@@ -93,9 +93,10 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
     responses = materialise(responses, "archived_responses")
     revisits = records("revisit", "refers_to string")
-    revisits = revisits.select(page_id, "record_type", F.col("refers_to").alias("record_id"))
-    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    resolved = join_lookup(materialise(revisits, "archived_revisits"), originals, ["record_id"], "left", "page_id")
+    revisits = materialise(revisits.select(page_id, "record_type", F.col("refers_to").alias("record_id")), "revisits")
+    revisited = responses.join(revisits.select("record_id").distinct(), "record_id", "semi")
+    originals = revisited.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    resolved = join_lookup(revisits, materialise(originals, "revisited_responses"), ["record_id"], "left", "page_id")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
 
 
