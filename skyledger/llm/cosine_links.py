@@ -69,8 +69,7 @@ def link_embeddings(
     axes = embeddings.sparkSession.sparkContext.broadcast(principal_axes(distinct))
     found = materialise(_compare_cells(_cells(distinct, axes, threshold), axes, threshold), "vector_links")
     degrees = found.groupBy("number").agg(F.sum("links").alias("links"))
-    members = join_lookup(usable, distinct, ["label", "vector"], spread_by="id")
-    members = materialise(members.select("id", "node", "copies", "number"), "vector_members")
+    members = materialise(_members(usable, distinct), "vector_members")
 
     edges = found.select("root", "node").union(members.select("node", "id")).toDF("a", "b").where("a != b")
     ids = members.select(F.col("id").alias("node"), F.col("id").alias("value")).distinct()
@@ -141,6 +140,14 @@ class Tiles:
         return left[i], right[j]
 
 
+def _members(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each row's ``id`` with its distinct vector's figures. Only copies have to find that by the vector itself."""
+    copied = materialise(distinct.where("copies > 1"), "copied_vectors")
+    sole = distinct.where("copies = 1").withColumn("id", F.col("node"))
+    members = sole.unionByName(join_lookup(rows, copied, ["label", "vector"], spread_by="id"))
+    return members.select("id", "node", "copies", "number")
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
     vectors = rescaled(vectors)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
