@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.names import unused_name
 from skyledger.operators.sizes import fits_broadcast, frequent_keys
 
 SALTS = 32
@@ -31,7 +32,8 @@ def join_lookup(
     hot = [row.key_hash for row in frequent.orderBy(F.desc("rows")).take(MAX_SALTED_KEYS)]
     if not hot:
         return rows.join(lookup, list(on), how)
+    salt = unused_name(rows.columns + lookup.columns, "_salt")
     salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)

@@ -73,6 +73,13 @@ def test_salted_lookup_join_equals_the_plain_join(spark, series, no_broadcast, m
     assert_same_result(join_lookup(series, lookup, ["location_id"], how), series.join(lookup, "location_id", how))
 
 
+def test_salting_leaves_columns_of_any_name_alone(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ABOVE", 3)
+    rows = spark.range(20).selectExpr("id", "id % 2 AS key", "'coarse' AS _salt")
+    lookup = spark.range(2).selectExpr("id AS key", "'fine' AS __SALT")
+    assert_same_result(join_lookup(rows, lookup, ["key"], spread_by="id"), rows.join(lookup, "key"))
+
+
 def test_only_hot_keys_are_copied_and_split(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(joins, "HOT_ABOVE", 2000)
     rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
