@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import cube
-from skyledger.llm.runtime import prepare_workers, unused_name
+from skyledger.llm.runtime import prepare_workers
 from skyledger.llm.words import word_count
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.names import unused_name
 from skyledger.operators.reuse import materialise
 
 BLOCK_UNITS = 4096
@@ -108,7 +109,7 @@ def mix_sources(
     """The mix itself: each row of ``docs``, with all its columns, as many times as ``plan_mix`` says."""
     sized = materialise(_sized(docs, id_col, source_col, text_col, seed).drop("id"), "mix_sizes")
     drawn = _draw(sized, source_targets(sized, weights, budget_share, max_copies))
-    key, copies = unused_name(docs, "unit"), unused_name(docs, "copies")
+    key, copies = unused_name(docs.columns, "unit"), unused_name(docs.columns, "copies")
     wanted = drawn.where("copies > 0").select(F.struct("origin", "unit").alias(key), F.col("copies").alias(copies))
     keyed = docs.withColumn(key, F.struct(*_unit_columns(id_col, source_col, text_col, seed)))
     taken = join_lookup(keyed, materialise(wanted, "mix_copies"), [key], spread_by=id_col)

@@ -42,14 +42,6 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     return table
 
 
-def unused_name(rows: DataFrame, wanted: str) -> str:
-    """``wanted``, with as many leading underscores as it takes to differ from every column of ``rows``."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted.lower() in taken:
-        wanted = f"_{wanted}"
-    return wanted
-
-
 def in_fold(id_col: str, folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of the id's text leaves ``remainder`` when divided by ``folds``; false for a null id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == remainder, F.lit(False))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of, ranges
 from skyledger.llm.graphs import Forest, smallest_reachable
-from skyledger.llm.runtime import prepare_workers, unused_name
+from skyledger.llm.runtime import prepare_workers
 from skyledger.llm.words import Words, words_by_slice
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.names import unused_name
 from skyledger.operators.reuse import materialise
 
 BITS = 64
@@ -82,7 +83,7 @@ def drop_near_duplicates(
         F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")
     )
     prints = docs.select(identity.alias("value"), simhash(text_col, shingle_words).alias("node"))
-    key = unused_name(docs, "identity")
+    key = unused_name(docs.columns, "identity")
     identities = _with_group_leaders(prints, max_distance).groupBy(F.col("value").alias(key))
     fates = identities.agg(F.bool_or(F.col("value") == F.col("leader")).alias("leads"), F.count("*").alias("rows"))
     # The texts meet only the identities that have a row too many, which are usually a small share.
