@@ -2,7 +2,8 @@
 
 Nodes are byte positions and each piece that occurs is an edge. A segmentation's probability is the product of its
 pieces', and the word's is the sum over all segmentations, which the forward recursion finds in log space. Words
-of equal length are processed together, as the columns of one array.
+of equal length are processed together, as the columns of one array. So are the stretches of long words, such as the
+paragraphs of a script without spaces.
 """
 
 from __future__ import annotations
@@ -16,13 +17,17 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from skyledger.llm.arrays import flat_bytes
+from skyledger.llm.arrays import flat_bytes, ranges
+from skyledger.llm.forward import Chain, edge_posteriors, forward
 from skyledger.llm.words import FOLD
 
 # The piece that ends a text. It has no bytes, so it is no edge of any lattice.
 END = b""
 WORD_MARK = "\u2581"
 POSITIONS_PER_PASS = 1 << 16
+STRETCH_BYTES = 128
+# Fills a word's first stretch from the front. No step of the trie takes it, and passing over it costs nothing.
+BLANK = -(1 << 40)
 
 
 class PieceModel:
@@ -38,6 +43,8 @@ class PieceModel:
         weights = dict.fromkeys([END, *(bytes([byte]) for byte in range(256))], least) | dict(weights)
         self.pieces = list(weights)
         self.log_probabilities = np.log(np.array(list(weights.values())) / sum(weights.values()))
+        self._reach = max(map(len, self.pieces))
+        self._stretch = max(STRETCH_BYTES, self._reach)
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> PieceModel:
@@ -68,21 +75,31 @@ class PieceModel:
         """The natural logarithm of each word's probability, summed over all its segmentations."""
         likelihoods = np.zeros(len(words))
         for numbers, edges in self._lattices(words):
-            likelihoods[numbers] = _forward(self._edge_scores[edges])[-1]
+            likelihoods[numbers] = forward(self._edge_scores[edges])[-1]
+        chain = self._chain(words)
+        likelihoods[chain.words[chain.is_last]] = chain.exits[chain.is_last, -1]
         return likelihoods
 
     def expected_counts(self, words: pa.Array, frequencies: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used when each word occurs with its frequency."""
-        counts = np.zeros(len(self._edge_scores))
-        for numbers, edges in self._lattices(words):
-            uses = _edge_posteriors(self._edge_scores[edges]) * frequencies[numbers]
-            counts += np.bincount(edges.ravel(), uses.ravel(), len(counts))
-        return counts[:-1]
+
+        def counted(numbers: np.ndarray, edges: np.ndarray, *ends: np.ndarray) -> np.ndarray:
+            uses = edge_posteriors(self._edge_scores[edges], *ends) * frequencies[numbers]
+            return np.bincount(edges.ravel(), uses.ravel(), len(self.pieces))[: len(self.pieces)]
+
+        counts = sum((counted(*lattices) for lattices in self._lattices(words)), np.zeros(len(self.pieces)))
+        chain, done = self._chain(words), 0
+        departures = chain.departures()
+        for numbers, edges in self._stretches(words):
+            part = slice(done, done + len(numbers))
+            counts += counted(numbers, edges, chain.entries[part].T, departures[part].T)
+            done = part.stop
+        return counts
 
     @cached_property
     def _edge_scores(self) -> np.ndarray:
-        """Log probabilities by piece number. One more number stands for no piece."""
-        return np.append(self.log_probabilities, -np.inf)
+        """Log probabilities by piece number. Two more numbers stand for no piece and for a blank."""
+        return np.append(self.log_probabilities, [-np.inf, 0.0])
 
     @cached_property
     def _trie(self) -> tuple[pd.Index, np.ndarray]:
@@ -100,15 +117,34 @@ class PieceModel:
         return pd.Index(list(steps)), np.array([ends.get(node, len(self.pieces)) for node in steps.values()], np.int32)
 
     def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of some words of one length, and their edges."""
+        """The positions of some short words of one length, and their edges."""
         data, offsets = flat_bytes(words)
         lengths = np.diff(offsets)
-        for length in np.unique(lengths[lengths > 0]):
+        for length in np.unique(lengths[(lengths > 0) & (lengths <= self._stretch)]):
             alike, per_pass = np.flatnonzero(lengths == length), max(1, POSITIONS_PER_PASS // length)
             for first in range(0, len(alike), per_pass):
                 numbers = alike[first : first + per_pass]
                 yield numbers, self._edges(data[offsets[numbers] + np.arange(length)[:, None]])
 
+    def _stretches(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some consecutive stretches of the long words: the positions of their words, and the edges ending in them."""
+        data, offsets = flat_bytes(words)
+        lengths = np.diff(offsets)
+        counts = np.where(lengths > self._stretch, -(-lengths // self._stretch), 0)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        starts = offsets[owners + 1] + self._stretch * ranges(-counts, counts)
+        per_pass = max(1, POSITIONS_PER_PASS // self._stretch)
+        for first in range(0, len(owners), per_pass):
+            numbers = owners[first : first + per_pass]
+            places = starts[first : first + per_pass] + np.arange(-self._reach, self._stretch)[:, None]
+            is_blank = places < offsets[numbers]
+            edges = self._edges(np.where(is_blank, BLANK, data.take(places, mode="clip").astype(np.int64)))
+            edges[:, 0][is_blank] = len(self.pieces) + 1
+            yield numbers, edges[self._reach :]
+
+    def _chain(self, words: pa.Array) -> Chain:
+        return Chain(((numbers, self._edge_scores[edges]) for numbers, edges in self._stretches(words)), self._reach)
+
     def _edges(self, letters: np.ndarray) -> np.ndarray:
         """``edges[t, d, w]`` is the piece of d + 1 bytes that ends with byte t of word w.
 
@@ -126,37 +162,3 @@ class PieceModel:
             layers[-1].ravel()[places] = piece_at[taken]
             unfinished = np.searchsorted(places, flat.size - words)
             places, nodes = places[:unfinished] + words, taken[:unfinished] + 1
-
-
-def _arrivals(totals: np.ndarray, scores: np.ndarray, end: int) -> np.ndarray:
-    """The log probability of reaching node ``end`` by each edge into it, shortest edge first."""
-    starts = totals[max(0, end - scores.shape[1]) : end][::-1]
-    return starts + scores[end - 1, : len(starts)]
-
-
-def _log_sum(terms: np.ndarray) -> np.ndarray:
-    """The logarithm of each column's sum of exponentials. The one call is quicker for few words, the five for many."""
-    if terms.shape[1] < 16:
-        return np.logaddexp.reduce(terms)
-    largest = terms.max(axis=0)
-    return largest + np.log(np.exp(terms - largest).sum(axis=0))
-
-
-def _forward(scores: np.ndarray) -> np.ndarray:
-    """``totals[t, w]`` is the log probability of the first t bytes of word w."""
-    totals = np.zeros((len(scores) + 1, scores.shape[2]))
-    for end in range(1, len(totals)):
-        totals[end] = _log_sum(_arrivals(totals, scores, end))
-    return totals
-
-
-def _edge_posteriors(scores: np.ndarray) -> np.ndarray:
-    """The probability that a word's segmentation uses each edge, passed back from the last node to the first."""
-    totals = _forward(scores)
-    visits, uses = np.zeros_like(totals), np.zeros_like(scores)
-    visits[-1] = 1
-    for end in range(len(scores), 0, -1):
-        shares = np.exp(_arrivals(totals, scores, end) - totals[end]) * visits[end]
-        uses[end - 1, : len(shares)] = shares
-        visits[end - len(shares) : end] += shares[::-1]
-    return uses

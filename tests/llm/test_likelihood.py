@@ -1,6 +1,7 @@
 """Lattice likelihoods against listing every segmentation, and whole-word scores against SQL."""
 
 import math
+import random
 from collections import Counter
 from collections.abc import Iterator
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import likelihood, settings
+from skyledger.llm import lattice, likelihood, settings
 from skyledger.llm.lattice import END, PieceModel
 from skyledger.llm.likelihood import score_texts
 from skyledger.llm.queries import lattice_likelihood
@@ -60,6 +61,27 @@ def test_a_very_long_word_does_not_underflow():
     assert found == pytest.approx(20_000 * math.log(marginal(b"z", MODEL)))
 
 
+@pytest.mark.parametrize("stretch", [1, 5, 7])
+def test_cutting_words_into_stretches_loses_no_segmentation(monkeypatch, stretch):
+    monkeypatch.setattr(lattice, "STRETCH_BYTES", stretch)
+    monkeypatch.setattr(lattice, "POSITIONS_PER_PASS", 15)
+    model = PieceModel(dict(zip(MODEL.pieces, np.exp(MODEL.log_probabilities))))
+    draw = random.Random(stretch)
+    drawn = (" " + "".join(draw.choices(["ka", "ka", "ta", "é", "z"], k=size % 8)) for size in range(30))
+    words = list(dict.fromkeys([*WORDS, b"z" * 40, *map(str.encode, drawn)]))
+    frequencies = np.arange(1, len(words) + 1)
+    likelihoods = [math.log(marginal(word, MODEL)) for word in words]
+    assert model.log_likelihoods(pa.array(words)) == pytest.approx(likelihoods, rel=1e-12)
+    counts = listed_counts(dict(zip(words, frequencies)))
+    assert model.expected_counts(pa.array(words), frequencies) == pytest.approx(counts)
+
+
+def test_the_expected_pieces_of_a_megabyte_without_spaces_cover_it_once():
+    word = b"kakata" * 170_000
+    counts = MODEL.expected_counts(pa.array([word]), np.ones(1))
+    assert counts @ list(map(len, MODEL.pieces)) == pytest.approx(len(word))
+
+
 def test_a_vocabulary_file_becomes_a_distribution_over_pieces_of_lower_case_words():
     model = PieceModel.from_sentencepiece(settings.tokenizer_file(settings.PIECE_VOCABULARY))
     assert np.exp(model.log_probabilities).sum() == pytest.approx(1)
