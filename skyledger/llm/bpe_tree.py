@@ -22,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 
+from skyledger.llm.splitting import split_text
+
 Ids = tuple[int, ...]
 
 # Each of an encoder's three memos holds at most so many keys, none longer than this.
@@ -73,7 +75,7 @@ class BytePairCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. Each match of the pattern is encoded by itself, and no token is special."""
-        pieces = self.pattern.findall(text, concurrent=False)
+        pieces = split_text(self.pattern, text)
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.intc)
 
     def encode_bytes(self, data: bytes) -> Ids:

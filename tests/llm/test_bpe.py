@@ -6,6 +6,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -15,6 +16,7 @@ from skyledger.llm import bpe_tree, settings
 from skyledger.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts
 from skyledger.llm.bpe_tree import BytePairCodec
 from skyledger.llm.queries import byte_pair_round_trip
+from skyledger.llm.splitting import split_text
 from tests.llm.corpus import frame
 from tests.support import rows_of
 
@@ -51,6 +53,21 @@ def test_long_runs_are_encoded_like_the_library(codec, expected_ids, unit):
     assert ids.tolist() == expected_ids(text) and codec.decode(pa.array(ids)) == text.encode()
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(kind):
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    expected = bytes(library.encode_ordinary(everything)).decode()
+    assert not set(split_text(regex.compile(kind), everything)) ^ set(expected)
+
+
+@pytest.mark.parametrize("character", ["\u088F", "\uA7CE", "\U00011de0", "\U000323b0"])
+def test_recently_assigned_characters_are_encoded_like_the_library(codec, expected_ids, character):
+    text = f"a{character}'s 1{character}'t {character}\uFFFF."
+    ids = codec.encode(text)
+    assert ids.tolist() == expected_ids(text) and codec.decode(pa.array(ids)) == text.encode()
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_windows_grow_far_enough_whatever_the_ranks(monkeypatch, seed):
     monkeypatch.setattr(bpe_tree, "MEMO_ENTRIES", 50)
