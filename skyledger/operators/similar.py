@@ -7,8 +7,8 @@ are never further apart than their courses. The search takes two passes:
    together, and each query is compared with the candidates around it on shifted copies of the curve. See Yao, Li and
    Kumar, "K Nearest Neighbor Queries and KNN-Joins in Large Relational Databases (Almost) for Free", ICDE 2010.
 2. Verify. Each query is compared with every candidate, however many, whose summary is near enough for it to beat
-   the guesses by more than the tolerance. These are found by descending a tree of bounding boxes, packed along one
-   curve. No box has more than ``FAN_OUT`` members however dense the courses are, and no candidate is copied.
+   the guesses by more than the tolerance. These are found by descending a tree of bounding boxes. No box has more
+   than ``FAN_OUT`` members however dense the courses are, and no candidate is copied.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import math
 import random
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ WAVES = tuple(f"wave_{k}" for k in range(5))
 SUMMARY = (*WAVES, "rest")
 BITS = 12
 FAN_OUT = 16
+PACKED_TOGETHER = FAN_OUT**4
 NEAREST_FIRST = ["distance", "match"]
 
 
@@ -122,9 +125,10 @@ class CourseSearch:
 def within_reach(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each probe's ``id`` with the ``number`` of every candidate whose ``summary`` is within ``reach`` of its own.
 
-    Candidates are numbered from 0, similar ones together. Every ``FAN_OUT`` consecutive ones have a box, every
+    Candidates are numbered from 0, similar ones together. Once packed, every ``FAN_OUT`` of them have a box, every
     ``FAN_OUT`` boxes a larger one, and so on. Probes descend, one join per level, into the boxes that they reach.
     """
+    candidates = materialise(_packed(candidates), "packed_courses")
     depth = max(1, math.ceil(math.log(candidates.count() + 1, FAN_OUT)))
     spans = F.explode(F.lit([FAN_OUT**level for level in range(1, depth)]).cast("array<bigint>"))
     corners = (F.struct(*(end(f"summary.{axis}").alias(axis) for axis in SUMMARY)) for end in (F.min, F.max))
@@ -136,11 +140,37 @@ def within_reach(probes: DataFrame, candidates: DataFrame) -> DataFrame:
         return F.expr(f"greatest(low.{axis} - summary.{axis}, summary.{axis} - high.{axis}, 0)")
 
     probes, first = probes.withColumn("number", F.lit(0).cast("bigint")), F.col("number") * FAN_OUT
-    for members in [*levels, candidates.selectExpr("number", "summary AS low", "summary AS high")]:
+    for members in [*levels, candidates.selectExpr("number", "given", "summary AS low", "summary AS high")]:
         opened = probes.withColumn("number", F.explode(F.sequence(first, first + FAN_OUT - 1)))
         met = join_lookup(opened, members, ["number"], spread_by="id")
         probes = met.where(add_up(gap(axis) ** 2 for axis in SUMMARY) <= F.col("reach") ** 2).drop("low", "high")
-    return probes.select("id", "number")
+    return probes.selectExpr("id", "given AS number")
+
+
+def _packed(candidates: DataFrame) -> DataFrame:
+    """Give the candidates a new ``number`` under which their boxes hardly overlap; the old one becomes ``given``.
+
+    A curve jumps, and a box across a jump is opened by most probes. So each block of ``PACKED_TOGETHER`` is
+    halved again and again, at the median of the axis along which the part varies most.
+    """
+
+    def pack(block: pa.Table) -> pa.Table:
+        block = block.sort_by("number")
+        points = np.column_stack([axis.to_numpy() for axis in block["summary"].flatten()])
+        order = places = np.arange(len(block))
+        span = PACKED_TOGETHER
+        while span > FAN_OUT:
+            parts, ordered = places // span, points[order]
+            sums, squares = (np.add.reduceat(ordered**power, places[::span]) for power in (1, 2))
+            widest = (squares - sums**2 / np.bincount(parts)[:, None]).argmax(axis=1)
+            order = order[np.lexsort((ordered[places, widest[parts]], parts))]
+            span //= 2
+        moved = block.take(order)
+        return pa.table({"number": block["number"], "given": moved["number"], "summary": moved["summary"]})
+
+    summary = ", ".join(f"{axis}: double" for axis in SUMMARY)
+    blocks = candidates.withColumn("block", floor_div(F.col("number"), PACKED_TOGETHER)).groupBy("block")
+    return blocks.applyInArrow(pack, f"number bigint, given bigint, summary struct<{summary}>")
 
 
 def _count_candidates_before(courses: DataFrame) -> DataFrame:

@@ -209,7 +209,8 @@ def test_neighbours_of_a_crowd_at_one_spot(spark):
 
 
 @pytest.mark.parametrize("factor, slack", [(1.0, 0.0), (1.25, 0.5)])
-def test_the_course_search_keeps_its_tolerance_however_poor_the_guesses(spark, factor, slack):
+def test_the_course_search_keeps_its_tolerance_however_poor_the_guesses(spark, monkeypatch, factor, slack):
+    monkeypatch.setattr(similar, "PACKED_TOGETHER", 256)
     draw = np.random.default_rng(8)
     walks = draw.normal(size=(700, 8)).cumsum(axis=1)
     walks[::50, 3] += 30
@@ -235,7 +236,7 @@ def test_the_search_among_clustered_courses_joins_about_linearly_many_rows(spark
         rows = pa.table({"id": np.arange(size), "course": list(courses), "is_query": np.arange(size) % 20 == 0})
         joined.append(0)
         CourseSearch(length=8, limit=50).nearest(spark.createDataFrame(rows), 5)
-    assert joined[1] < 25 * joined[0]
+    assert joined[1] < 14 * joined[0]
 
 
 def test_ridge_recovers_a_linear_rule(spark):
