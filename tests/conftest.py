@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.operators import dedupe, joins, skew
+from skyledger.operators import dedupe, joins, reuse, skew
 from skyledger.session import build_session
 from skyledger.warehouse import layout
 from skyledger.warehouse.layout import Layout
@@ -25,12 +25,14 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler or its concurrent collector.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
@@ -72,6 +74,17 @@ def target(open_target) -> Target:
     return open_target()
 
 
+@pytest.fixture
+def scratch_labels(spark, monkeypatch, tmp_path_factory):
+    """Gives the test a scratch folder of its own, and lists the labels of what lies in it."""
+    # A running session cannot change the real setting, so another one stands in for it.
+    stand_in, own = "skyledger.test.scratch", tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(reuse, "CHECKPOINT_SETTING", stand_in)
+    spark.conf.set(stand_in, str(own))
+    yield lambda: sorted(folder.name.rpartition("_")[0] for folder in own.glob("skyledger/*"))
+    spark.conf.unset(stand_in)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every lookup count as too large to broadcast."""

@@ -254,8 +254,8 @@ def test_logistic_fit_recovers_the_rate_of_each_bin(spark):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "one") != scratch_folder(spark, "one")
     written = materialise(spark.range(3), "numbers")
-    assert all(configured in path for path in written.inputFiles())
+    assert all(configured.removeprefix("file:") in path for path in written.inputFiles())
     assert rows_of(written) == [(0,), (1,), (2,)]
