@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.cli.commands import COMMANDS, MOUNTABLE
 from skyledger.cli.reports import REPORTS
+from skyledger.operators.reuse import releasing_intermediates
 from skyledger.plans.models import MODELS
 from skyledger.session import build_session
 from skyledger.sources.database import LOAD_MODES
@@ -87,9 +88,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         values["target"] = Target(spark, values["root"], values["target"], layout)
     run = COMMANDS[values["command"]]
     try:
-        result = run(**{key: values[key] for key in inspect.signature(run).parameters})
+        with releasing_intermediates():
+            _print(run(**{key: values[key] for key in inspect.signature(run).parameters}))
     except MissingTable as missing:
         raise SystemExit(f"{missing}; load, build or mount it first") from missing
+
+
+def _print(result: object) -> None:
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result is not None:

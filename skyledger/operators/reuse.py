@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that every executor can reach.
@@ -27,27 +30,49 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/skyledger/{label}_{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back: lineage is cut, and no executor holds them."""
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+def materialise(rows: DataFrame, label: str, keep: bool = False) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back: lineage is cut, and no executor holds them.
+
+    Inside ``releasing_intermediates`` they last until that block ends, unless they are a result to ``keep``.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    if not keep and (releases := _releases.get()):
+        releases.callback(_delete_written, rows.sparkSession, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """When the block ends, in whatever way, delete the folders that ``materialise`` wrote in it on this thread.
+
+    So the block must store or show all that it computes. Blocks nest, and each deletes only its own folders.
+    """
+    with ExitStack() as releases, _released_by(releases):
+        yield
 
 
 @contextmanager
 def materialised(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialise`` for the length of a ``with`` block, after which the folder made for it is deleted."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    written = _written(rows, path)
-    try:
+    with ExitStack() as releases:
+        with _released_by(releases):
+            written = materialise(rows, label)
         yield written
+
+
+@contextmanager
+def _released_by(releases: ExitStack) -> Iterator[None]:
+    outer = _releases.set(releases)
+    try:
+        yield
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        _releases.reset(outer)
 
 
-def _written(rows: DataFrame, new_folder: str) -> DataFrame:
-    rows.write.parquet(new_folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
+def _delete_written(spark: SparkSession, folder: str) -> None:
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
 
 
 @contextmanager

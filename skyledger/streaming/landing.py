@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import midnight
-from skyledger.operators.reuse import scratch_folder
+from skyledger.operators.reuse import releasing_intermediates, scratch_folder
 from skyledger.schemas import Table
 from skyledger.sources.landed import read_input
 from skyledger.warehouse.sandbox import sandbox
@@ -33,13 +33,19 @@ def drain(
 ) -> None:
     """Hand each batch of ``stream`` to ``store``, which keeps ``table`` current, until none is left.
 
-    A batch that fails is handed over again after the restart, so ``store`` must be repeatable.
+    A batch that fails is handed over again after the restart, so ``store`` must be repeatable. Its intermediate
+    results are deleted after each batch.
     """
+
+    def store_batch(batch: DataFrame, _: int) -> None:
+        with releasing_intermediates():
+            store(batch)
+
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", target.catalog.path(table.name, "stream"))
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, _: store(batch))
+        .foreachBatch(store_batch)
         .start()
     )
     query.awaitTermination()
