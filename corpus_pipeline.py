@@ -2,6 +2,7 @@
 
 Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where TABLES holds ``documents.parquet`` and OUTPUT
 is a new folder. Each stage's result is written to shared storage as Parquet and read again by the next.
+Whatever else a stage writes on the way is deleted as soon as its result is stored.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.runtime import read_table
 from skyledger.llm.stages import keep_known_languages, keep_one_of_each_group, mix_to_weights, tokenise
-from skyledger.operators.reuse import materialise
+from skyledger.operators.reuse import materialise, releasing_intermediates
 from skyledger.session import build_session
 
 STAGES = [
@@ -27,7 +28,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of every document in the mix, once for each time that the mix takes it."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        with releasing_intermediates():
+            docs = materialise(stage(spark, docs, sf_dir), name, keep=True)
     return docs
 
 
