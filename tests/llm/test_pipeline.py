@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 
 @pytest.mark.parametrize("folder, has_rows", [("awkward_corpus", True), ("empty_corpus", False)])
-def test_the_whole_run_takes_odd_tables(spark, request, folder, has_rows):
+def test_the_whole_run_takes_odd_tables(spark, request, scratch_labels, folder, has_rows):
     result = corpus_pipeline.run(spark, request.getfixturevalue(folder))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
     assert result.isEmpty() != has_rows and result.where("n_tokens = 0").isEmpty()
+    assert scratch_labels() == sorted(name for name, _ in corpus_pipeline.STAGES)
