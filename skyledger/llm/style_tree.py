@@ -55,10 +55,8 @@ def extract_main_text(
     never erase it, since importance is relative to the page's own best text. Other columns are ignored.
     """
     parsed = materialise(parse_pages(pages, id_col, url_col, html_col), "parsed_pages")
-    merged = parsed.where(F.col("layout").isNotNull())
-    layouts = merged.select("layout", F.explode("outline.node").alias("node")).distinct()
     figures = F.collect_list(F.struct("node", *NodeImportance._fields)).alias("site")
-    by_layout = layouts.join(site_style_trees(merged), "node").groupBy("layout").agg(figures)
+    by_layout = layout_nodes(parsed).groupBy("layout").agg(figures)
     mapped = join_lookup(parsed, materialise(by_layout, "layout_importance"), ["layout"], "left", spread_by="id")
 
     @F.arrow_udf("string")
@@ -124,6 +122,16 @@ def site_style_trees(parsed: DataFrame) -> DataFrame:
     return shared.join(entropies, "node", "left").withColumns(figures).drop("entropy")
 
 
+def layout_nodes(parsed: DataFrame) -> DataFrame:
+    """Each ``layout`` with those of its nodes that its site's tree has, and their figures.
+
+    A host's top nodes are in all its layouts, which may be as many as its pages, so such nodes are salted.
+    """
+    merged = parsed.where(F.col("layout").isNotNull())
+    layouts = merged.select("layout", F.explode("outline.node").alias("node")).distinct()
+    return join_lookup(layouts, materialise(site_style_trees(merged), "style_trees"), ["node"], spread_by="layout")
+
+
 def _distinct(values: Column) -> Column:
     """Like ``array_distinct``, which takes quadratic time for structs, but by sorting."""
 

@@ -33,3 +33,11 @@ def empty_corpus(tmp_path_factory) -> str:
 def corpus_dir(request) -> str:
     """Each of the three folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keeps small shuffle partitions apart, so that a test can see which rows would share a task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -3,6 +3,8 @@
 import html
 import math
 import re
+from collections import Counter
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from skyledger.llm.branches import main_blocks
 from skyledger.llm.html_tree import parse_page
 from skyledger.llm.page import Page
 from skyledger.llm.queries import main_texts
-from skyledger.llm.style_tree import extract_main_text, parse_pages, site_style_trees
+from skyledger.llm.style_tree import extract_main_text, layout_nodes, parse_pages, site_style_trees
 from tests.llm.corpus import frame, prose
 from tests.support import rows_of
 
@@ -115,6 +117,13 @@ def test_copies_of_a_page_do_not_erase_it_and_odd_rows_stay(spark, as_if_large):
     assert rows_of(extract_main_text(frame(spark, "pages", rows))) == expected
 
 
+def test_a_node_in_every_layout_of_a_host_is_joined_by_several_tasks(spark, as_if_large, unmerged_partitions):
+    names = ["".join(letters) for letters in product("ghijklmn", repeat=2)]
+    pages = frame(spark, "pages", [(1, "http://a.example", f"<div class={name}>text</div>") for name in names])
+    nodes = rows_of(layout_nodes(parse_pages(pages)).selectExpr("pages", "spark_partition_id() AS task"))
+    assert [pages for pages, _ in nodes] == [64] * 64 and max(Counter(nodes).values()) < 32
+
+
 def test_importances_are_the_entropies_worked_out_by_hand(spark):
     bodies = ["<p>same</p>", "<p>same</p>", "<p>same</p><h2>a</h2>", "<h2>b</h2><p>same</p>"]
     nodes = site_style_trees(parse_pages(frame(spark, "pages", [(1, "http://a.example", body) for body in bodies])))
