@@ -23,6 +23,7 @@ from skyledger.llm.arrays import as_matrix
 from skyledger.llm.hash_forest import HashForest
 from skyledger.llm.runtime import prepare_workers
 from skyledger.llm.vectors import is_usable
+from skyledger.operators.skew import by_crowding
 
 _MATCHES = "query_id bigint, id bigint, score double, needed bigint"
 # Every block costs a copy of all rows and of their forests, so blocks are made smaller than their bound only to
@@ -69,12 +70,12 @@ def nearest_by_inner_product(
     non-finite component. A pair of ids that occurs repeatedly counts once, with its best score. Other columns are
     ignored.
     """
-    effort = effort or measure_effort(embeddings, queries, k, id_col, vector_col, search)
+    rows, asked = (_usable(table, id_col, vector_col) for table in (embeddings, queries))
+    effort = effort or _least_effort(rows, asked, k, search)
 
     def through_forest(forest: HashForest, vectors: np.ndarray) -> Iterator[np.ndarray]:
         return forest.candidates(vectors, effort.entries)
 
-    rows, asked = (_usable(table, id_col, vector_col) for table in (embeddings, queries))
     nearest = _nearest(rows, asked, k, search, through_forest, measure=False)
     return nearest.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
@@ -88,11 +89,14 @@ def measure_effort(
     search: Search = Search(),
 ) -> Effort:
     """The least effort at which the forest finds ``search.target_recall`` of the sampled queries' true neighbours."""
+    rows, asked = (_usable(table, id_col, vector_col) for table in (embeddings, queries))
+    return _least_effort(rows, asked, k, search)
 
+
+def _least_effort(rows: DataFrame, asked: DataFrame, k: int, search: Search) -> Effort:
     def every_row(forest: HashForest, vectors: np.ndarray) -> Iterator[np.ndarray]:
         return (np.arange(forest.size) for _ in vectors)
 
-    rows, asked = (_usable(table, id_col, vector_col) for table in (embeddings, queries))
     sample = asked.orderBy(F.xxhash64(F.lit(search.seed), "id")).limit(search.sample_queries)
     needed = _nearest(rows, sample, k, search, every_row, measure=True).select("needed").toArrow()["needed"].to_numpy()
     # A row has one entry per tree, so this many entries are at least k rows beside the query's own.
@@ -104,8 +108,10 @@ def measure_effort(
 
 
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    return rows.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
+    """The rows that take part. All repeats of a row would share a cell, so very many are first reduced to one."""
+    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).dropna(subset="id")
+    thinned = by_crowding(rows, ["id"], lambda few: few, lambda many: many.distinct(), spread_by="vector")
+    return thinned.where(is_usable(F.col("vector")))
 
 
 def _nearest(

@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.llm import nearest
 from skyledger.llm.hash_forest import HashForest
 from skyledger.llm.nearest import Search, measure_effort, nearest_by_inner_product
 from skyledger.llm.queries import forest_neighbours
+from skyledger.operators import skew
 from tests.llm.corpus import frame
 from tests.support import rows_of
 
@@ -64,6 +66,21 @@ def test_ties_go_to_the_smaller_id_and_repeated_rows_count_once(spark):
     assert rows_of(found) == [(0, 1, 7, 4), (0, 2, 1, 2), (0, 3, 2, 2), (0, 4, 3, 2)]
 
 
+def test_the_many_repeats_of_one_row_never_reach_a_cell(spark, monkeypatch):
+    cells, make_cells = [], nearest._cells
+
+    def recorded(*arguments):
+        cells.append(make_cells(*arguments))
+        return cells[-1]
+
+    monkeypatch.setattr(skew, "CROWDED_ABOVE", 50)
+    monkeypatch.setattr(nearest, "_cells", recorded)
+    table = frame(spark, "embeddings", [(0, [1, 1])] * 500 + [(1, [2, 0]), (2, [0, 3]), (2, [0, 3])])
+    found = nearest_by_inner_product(table, table.where("vec_id < 2"), 2)
+    assert rows_of(found) == [(0, 1, 2, 3), (0, 2, 1, 2), (1, 1, 0, 2), (1, 2, 2, 0)]
+    assert rows_of(cells[-1].where("id = 0"), "is_query") == [(False,), (True,)]
+
+
 def test_a_row_is_a_candidate_from_exactly_the_effort_that_it_needs():
     vectors = np.random.default_rng(1).normal(size=(501, 8))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
