@@ -18,14 +18,19 @@ NOISE_BELOW = 0.4
 DOMINANT_SHARE = 0.6
 # A branch can be the article if it holds this share of the page's weight.
 ARTICLE_SHARE = 0.25
+# Fewer characters than this can be a label, such as an advert's line or a commenter's name.
+LABEL_BELOW = 200
+# So many short boxes side by side, each under a label, are a thread of comments.
+THREAD_FROM = 3
 
 _ROUNDING = 1e-6
 _HEADINGS = (Role.HEADING, Role.HEADLINE)
 _RUNNING_TEXT = (Role.PROSE, Role.NAMED_PROSE, *_HEADINGS)
+_BODY_TEXT = (Role.PROSE, Role.NAMED_PROSE, Role.TABLE_PART)
 
 
 def main_blocks(page: Page, site: Mapping[int, NodeImportance]) -> list[str]:
-    """The texts that remain, in page order, after all but the page's most important branch is removed."""
+    """The texts, in page order, of the page's most important branch and of those that continue it."""
     prose = [len(text) - linked for text, linked in zip(page.texts, page.linked)]
     known = [site.get(node, UNIQUE) for node in page.nodes]
     furniture = find_furniture(page, prose, [usual is not UNIQUE and usual.content >= NOISE_BELOW for usual in known])
@@ -40,6 +45,7 @@ def main_blocks(page: Page, site: Mapping[int, NodeImportance]) -> list[str]:
     wanted = page.within([element == branch for element in page.elements])
     if not any(wanted[headline] for headline in headlines) and (above := [each for each in headlines if each < branch]):
         wanted[above[-1]] = True
+    kept = _whole_article(page, branch, wanted, [size if weight else 0 for size, weight in zip(prose, weights)])
 
     def is_removed(element: int) -> bool:
         # A heading such as "Method", or a table's top row, may recur on all pages and still belong to each article.
@@ -47,7 +53,7 @@ def main_blocks(page: Page, site: Mapping[int, NodeImportance]) -> list[str]:
         return furniture[element] or (is_template[element] and not is_plain_text)
 
     removed = page.within([is_removed(element) for element in page.elements])
-    return [text for text, owner in zip(page.texts, page.owners) if wanted[owner] and not removed[owner]]
+    return [text for text, owner, keep in zip(page.texts, page.owners, kept) if keep and not removed[owner]]
 
 
 def composite_importance(page: Page, known: Sequence[NodeImportance], furniture: Sequence[bool]) -> list[float]:
@@ -131,3 +137,80 @@ def _stands_alone(page: Page, element: int, totals: Sequence[float]) -> bool:
     others = [child for child in page.children[parent] if totals[child] and child != element]
     has_own_text = totals[parent] > totals[element] + sum(totals[child] for child in others) + _ROUNDING
     return role not in _RUNNING_TEXT and not has_own_text and all(page.roles[each] not in continuing for each in others)
+
+
+def _whole_article(page: Page, branch: int, wanted: Sequence[bool], sizes: Sequence[int]) -> list[bool]:
+    """Per block, whether it is in a ``wanted`` element or in a branch that continues the main one.
+
+    ``sizes`` counts each block's important characters. All such text continues the article, unless the markup sets
+    it apart, or it is just a few labels before the article's start or after its end.
+    """
+    if all(wanted[owner] for owner, size in zip(page.owners, sizes) if size):
+        return [wanted[owner] for owner in page.owners]
+    path = {0, *page.ancestry(branch)}
+    apart = _set_apart(page, branch, path, sizes)
+    labels = _labels(page, branch, path, sizes)
+    blocks = [block for block, owner in enumerate(page.owners) if wanted[owner] or (sizes[block] and not apart[owner])]
+
+    def end(inwards: Sequence[int]) -> int:
+        fringe = list(takewhile(lambda block: labels[block] and not wanted[page.owners[block]], inwards))
+        return inwards[len(fringe) if sum(sizes[block] for block in fringe) < LABEL_BELOW else 0]
+
+    first, last = end(blocks), end(blocks[::-1])
+    outermost = {element for block in (first, last) for element in page.ancestry(page.owners[block])} - path
+    at_an_end = page.within([element in outermost for element in page.elements])
+    return [
+        wanted[owner] or ((first <= block <= last or at_an_end[owner]) and not apart[owner])
+        for block, owner in enumerate(page.owners)
+    ]
+
+
+def _labels(page: Page, branch: int, path: set[int], sizes: Sequence[int]) -> list[bool]:
+    """Per block, whether it is short and nothing in its markup ties it to the main branch, which ends ``path``."""
+    if page.roles[branch] == Role.ARTICLE:
+        return [size < LABEL_BELOW for size in sizes]
+    inside = page.within([element == branch for element in page.elements])
+    written_in = {page.roles[owner] for owner, size in zip(page.owners, sizes) if size and inside[owner]}
+
+    def is_other_column(element: int) -> bool:
+        is_beside = page.roles[element] == Role.TABLE_PART and element not in path and page.parents[element] in path
+        return is_beside and all(page.roles[child] != Role.TABLE_PART for child in page.children[element])
+
+    def continues(owner: int) -> bool:
+        if page.roles[owner] in _HEADINGS:
+            return page.roles[owner] == Role.HEADING and owner < branch and Role.HEADLINE not in written_in
+        return page.roles[owner] in _BODY_TEXT or written_in.isdisjoint(_BODY_TEXT)
+
+    aside = page.within([is_other_column(element) for element in page.elements])
+    return [size < LABEL_BELOW and (aside[owner] or not continues(owner)) for owner, size in zip(page.owners, sizes)]
+
+
+def _set_apart(page: Page, branch: int, path: set[int], sizes: Sequence[int]) -> list[bool]:
+    """Per element, whether it lies in another story, in a thread of comments or outside the declared main content."""
+    totals, blocks = page.branch_totals(sizes), page.branch_totals([1] * len(sizes))
+    headings = page.count_blocks([role in _HEADINGS for role in page.roles])
+    headlines = page.count_blocks([role == Role.HEADLINE for role in page.roles])
+    is_declared_story = page.roles[branch] == Role.ARTICLE and headlines[branch] > 0
+    openers: dict[int, int] = {}
+    for block, owner in enumerate(page.owners):
+        openers |= dict.fromkeys(takewhile(lambda element: element not in openers, page.ancestry(owner)), block)
+
+    def is_signed(element: int, opener: int) -> bool:
+        is_bare = page.roles[page.owners[opener]] not in (*_BODY_TEXT, *_HEADINGS)
+        return is_bare and len(page.texts[opener]) < LABEL_BELOW and blocks[element] > 1 and totals[element] > 0
+
+    signed = {element for element, opener in openers.items() if is_signed(element, opener)} - path
+    comments = set()
+    for parent in {page.parents[element] for element in signed}:
+        boxes = signed.intersection(page.children[parent])
+        if len(boxes) >= THREAD_FROM and sum(totals[box] for box in boxes) < LABEL_BELOW * len(boxes):
+            comments |= boxes
+
+    def is_other_story(element: int) -> bool:
+        is_story = page.roles[element] == Role.ARTICLE and element not in path and headings[element] > 0
+        return is_story and (is_declared_story or totals[element] < LABEL_BELOW)
+
+    scope = max((element for element in path if page.roles[element] == Role.MAIN), default=0)
+    in_scope = page.within([element == scope for element in page.elements])
+    foreign = page.within([element in comments or is_other_story(element) for element in page.elements])
+    return [other or not inside for other, inside in zip(foreign, in_scope)]

@@ -78,6 +78,38 @@ def test_a_page_alone_on_its_host_is_judged_by_its_markup(page):
     assert blocks_of(page) == STORY_BLOCKS
 
 
+@pytest.mark.parametrize(
+    "layout, sizes",
+    [
+        ("<div><div><h1>{}</h1><p>{}</div><div><p>{}</div><div><p>{}</div></div>", (1, 300, 350, 350)),
+        ("<div><div><p>{}</div><div><p>{}</div></div>", (650, 350)),
+        ("<div><h2>{}</h2></div><div><p>{}</div><div><p>{}</div><div><p>{}</div>", (9, 20, 5000, 8)),
+        ("<div><div><h1>{}</h1><p>{}</div></div><div class=ad>x</div><div><div><p>{}</div></div>", (1, 650, 350)),
+        ("<div><h1>{}</h1><p>{}</div><div>{}</div><div>{}</div><div>Buy now</div>", (1, 650, 20, 350)),
+        ("<div><h1>{}</h1>{}</div><div>{}</div>", (1, 650, 30)),
+        ("<div><h1>{}</h1><p>{}</div><div>" + "<div><p>{}</div>" * 9, (1, 650, *[40] * 9)),
+        ("<div><h1>{}</h1><p>{}</div><div><table><tr><td>{}<td>{}</table></div>", (1, 650, 4, 4)),
+        # The reader comments are made up for the test.
+        ("<div><h1>{}</h1><p>{}</div><div><p>{}</div>" + "<div><b>Name</b><p>A remark.</div>" * 30, (1, 650, 350)),
+        ("<article><h1>{}</h1><p>{}</article><article><p>{}</article><article><h2>x</h2>" + "x" * 300, (1, 300, 350)),
+        ("<main><div><h1>{}</h1><p>{}</div><div><p>{}</div></main><div><p>" + "x" * 300, (1, 650, 350)),
+        ("<table><tr><td><h1>{}</h1><p>{}<td><p>{}<tr><td><p>{}</table>", (1, 650, 350, 8)),
+    ],
+    ids=range(12),
+)
+def test_an_article_that_runs_over_several_containers_is_whole(layout, sizes):
+    blocks = [letter * size for letter, size in zip("abcdefghijk", sizes)]
+    assert blocks_of(layout.format(*blocks)) == blocks
+
+
+def test_the_branches_beside_an_article_stay_unless_the_site_repeats_them(spark):
+    stories = [[prose(f"{number} {part}", words) for part, words in enumerate((4, 50, 60, 60))] for number in range(9)]
+    legal = f"<div><p>{prose('legal', 60)}</div>"
+    layout = "<div><div><h1>{}</h1><p>{}</div><div><p>{}</div>" + legal + "<div><p>{}</div>" + legal
+    pages = frame(spark, "pages", [(1, "http://a.example", layout.format(*story)) for story in stories])
+    assert rows_of(extract_main_text(pages), "text") == sorted(("\n".join(story),) for story in stories)
+
+
 @pytest.mark.parametrize("unit", ["<div>", "<b>", "</p>", "<li><ul>", "<div><h1>kept</h1>", "<a href='", "<", "<!--"])
 def test_hostile_nesting_takes_linear_time(unit):
     assert blocks_of("<p>kept</p>" + unit * 30_000)[0] == "kept"
