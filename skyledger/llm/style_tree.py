@@ -15,11 +15,12 @@ from itertools import groupby
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.branches import main_blocks
+from skyledger.llm.furniture import find_furniture
 from skyledger.llm.html_tree import Role, parse_page
 from skyledger.llm.page import NodeImportance, Page
 from skyledger.llm.runtime import prepare_workers
@@ -31,6 +32,8 @@ from skyledger.operators.reuse import materialise
 MIN_PAGES = 2
 
 _PAGE_COLUMNS = [column.name for column in fields(Page)]
+_BLOCKS = pa.list_(pa.struct({"text": pa.int64(), "size": pa.int32()}))
+_NODE = pa.struct({"node": pa.int64(), "style": pa.int64(), "total": pa.int32(), "blocks": _BLOCKS})
 _PARSED = pa.struct(
     {
         "parents": pa.list_(pa.int32()),
@@ -39,7 +42,8 @@ _PARSED = pa.struct(
         "texts": pa.list_(pa.string()),
         "owners": pa.list_(pa.int32()),
         "linked": pa.list_(pa.int32()),
-        "outline": pa.list_(pa.struct({"node": pa.int64(), "style": pa.int64()})),
+        "outline": pa.list_(_NODE),
+        "wording": pa.int64(),
     }
 )
 
@@ -52,7 +56,7 @@ def extract_main_text(
     The text is the article's blocks in page order, joined by line feeds, with references decoded and white space
     turned into single spaces. It is empty for null html and for a page of nothing but furniture. A page without a
     host, or alone on it, is judged by its markup only. Repeated rows are repeated in the result; copies of a page
-    never erase it, since importance is relative to the page's own best text. Other columns are ignored.
+    count once in its host's tree, so they do not make its text a template. Other columns are ignored.
     """
     parsed = materialise(parse_pages(pages, id_col, url_col, html_col), "parsed_pages")
     figures = F.collect_list(F.struct("node", *NodeImportance._fields)).alias("site")
@@ -74,7 +78,9 @@ def extract_main_text(
 def parse_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Each page's ``id``, ``url``, tree and ``outline``: its distinct nodes, each with the style it has there.
 
-    Pages of one host with the same nodes share a ``layout``, which is null without a host.
+    A node also lists the hashes and sizes of its distinct ``blocks`` of text, and their ``total`` size. Pages of one
+    host with the same nodes share a ``layout``, which is null without a host, and those with the same text outside
+    their furniture share a ``wording``.
     """
     prepare_workers(pages.sparkSession)
 
@@ -94,8 +100,10 @@ def site_style_trees(parsed: DataFrame) -> DataFrame:
     ``presentation`` is the entropy of the node's styles, to the base of its m pages. ``content`` is 1 less the
     mean entropy of its blocks of text, weighted by length, where a block on k of the pages has entropy log k.
     That is taken to the base m + 1, so that a few pages which happen to agree do not yet make a template.
+    If the mean is lower when all pages weigh the same, that counts, so that near copies cannot prevail by length.
     """
-    styles = parsed.select(F.inline("outline")).groupBy("node", "style").agg(F.count("*").alias("k"))
+    outlines = parsed.select(F.inline("outline"))
+    styles = outlines.groupBy("node", "style").agg(F.count("*").alias("k"))
     pages = F.sum("k")
     nodes = styles.groupBy("node").agg(
         pages.alias("pages"),
@@ -103,15 +111,13 @@ def site_style_trees(parsed: DataFrame) -> DataFrame:
         (1 - F.try_divide(F.sum(F.col("k") * F.log("k")) / pages, F.log(pages))).alias("presentation"),
     )
 
-    def feature(text: Column, owner: Column) -> Column:
-        return F.struct(F.col("nodes")[owner].alias("node"), F.hash(text).alias("text"), F.length(text).alias("size"))
-
-    features = parsed.select(F.inline(_distinct(F.zip_with("texts", "owners", feature))))
-    spread = features.groupBy("node", "text", "size").agg(F.count("*").alias("k"))
-    weight = F.col("k") * F.col("size")
-    entropies = spread.groupBy("node").agg(
-        (F.sum(weight * F.log("k")) / F.sum(weight)).alias("entropy"), F.sum(weight).alias("characters")
+    blocks = outlines.select("node", "total", F.inline("blocks"))
+    spread = blocks.groupBy("node", "text", "size").agg(
+        F.count("*").alias("k"), F.sum(F.col("size") / F.col("total")).alias("page_shares")
     )
+    length = F.col("k") * F.col("size")
+    means = (F.sum(weight * F.log("k")) / F.sum(weight) for weight in (length, F.col("page_shares")))
+    entropies = spread.groupBy("node").agg(F.least(*means).alias("entropy"), F.sum(length).alias("characters"))
     # Rounded, so that the order in which sums were taken cannot tip a page's decisions.
     figures = {
         "presentation": F.round("presentation", 6),
@@ -129,16 +135,14 @@ def layout_nodes(parsed: DataFrame) -> DataFrame:
     """
     merged = parsed.where(F.col("layout").isNotNull())
     layouts = merged.select("layout", F.explode("outline.node").alias("node")).distinct()
-    return join_lookup(layouts, materialise(site_style_trees(merged), "style_trees"), ["node"], spread_by="layout")
-
-
-def _distinct(values: Column) -> Column:
-    """Like ``array_distinct``, which takes quadratic time for structs, but by sorting."""
+    trees = materialise(site_style_trees(_without_copies(merged)), "style_trees")
+    return join_lookup(layouts, trees, ["node"], spread_by="layout")
 
-    def without_repeats(ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, place: ~value.eqNullSafe(F.get(ordered, place - 1)))
 
-    return F.transform(F.array(F.sort_array(values)), without_repeats)[0]
+def _without_copies(parsed: DataFrame) -> DataFrame:
+    """Each style of a node once per wording, as an ``outline`` of its own, since copies may differ in markup."""
+    entries = parsed.select("wording", F.explode("outline").alias("entry"))
+    return entries.groupBy("wording", "entry.node", "entry.style").agg(F.array(F.min("entry")).alias("outline"))
 
 
 def _hash(text: str, seed: int) -> int:
@@ -161,5 +165,17 @@ def _merged(host: bytes, html: bytes) -> dict[str, list]:
         nodes.append(node := _hash(signature, nodes[parent]))
         children[nodes[parent]].append(node)
         children.setdefault(node, [])
-    outline = [(node, _hash(str([child for child, _ in groupby(run)]), 0)) for node, run in sorted(children.items())]
-    return vars(tree) | {"nodes": nodes, "outline": outline}
+    blocks: dict[int, dict[int, int]] = {node: {} for node in children}
+    for text, owner in zip(tree.texts, tree.owners):
+        blocks[nodes[owner]][_hash(text, 0)] = len(text)
+    styles = [(node, _hash(str([child for child, _ in groupby(run)]), 0)) for node, run in sorted(children.items())]
+    outline = [(node, style, sum(blocks[node].values()), list(blocks[node].items())) for node, style in styles]
+    page = Page(tree.parents, tree.roles, nodes, tree.texts, tree.owners, tree.linked)
+    return vars(tree) | {"nodes": nodes, "outline": outline, "wording": _wording(page)}
+
+
+def _wording(page: Page) -> int:
+    """A hash of a page's host and text. Furniture is left out, since adverts and menus change from copy to copy."""
+    prose = [len(text) - linked for text, linked in zip(page.texts, page.linked)]
+    furniture = find_furniture(page, prose, varies=[True] * len(page.nodes))
+    return _hash("\n".join(text for text, owner in zip(page.texts, page.owners) if not furniture[owner]), page.nodes[0])

@@ -149,6 +149,27 @@ def test_copies_of_a_page_do_not_erase_it_and_odd_rows_stay(spark, as_if_large):
     assert rows_of(extract_main_text(frame(spark, "pages", rows))) == expected
 
 
+@pytest.mark.parametrize("copies, differ_in", [(100, "nothing"), (270, "advert"), (270, "markup"), (100, "headline")])
+def test_copies_of_a_long_article_do_not_cost_its_site_the_bodies(spark, copies, differ_in):
+    def page(number: int) -> tuple[str, str]:
+        story, words = ("copied", 1000) if number < copies else (number, 50)
+        headline, body = prose(f"on {number if differ_in == 'headline' else story}", 4), prose(story, words)
+        advert = f"<div class=ad>Offer {number}</div>" if differ_in == "advert" else ""
+        name = "x" * number if differ_in == "markup" else "title"
+        return f"{advert}<article><h1 class='{name}'>{headline}</h1><div class=body><p>{body}", f"{headline}\n{body}"
+
+    site = [(number, f"http://a.example/{number}", *page(number)) for number in range(300)]
+    found = extract_main_text(frame(spark, "pages", [row[:3] for row in site]))
+    assert rows_of(found, "page_id", "text") == [(number, text) for number, _, _, text in site]
+
+
+def test_a_short_stub_on_most_pages_does_not_cost_the_others_their_bodies(spark):
+    stories = [(prose(f"on {number}", 4), prose(number, 200) if number < 5 else "More soon.") for number in range(30)]
+    layout = "<article><h1>{}</h1><div class=body><p>{}"
+    pages = frame(spark, "pages", [(1, "http://a.example", layout.format(*story)) for story in stories])
+    assert rows_of(extract_main_text(pages), "text") == sorted(("\n".join(story),) for story in stories)
+
+
 def test_a_node_in_every_layout_of_a_host_is_joined_by_several_tasks(spark, as_if_large, unmerged_partitions):
     names = ["".join(letters) for letters in product("ghijklmn", repeat=2)]
     pages = frame(spark, "pages", [(1, "http://a.example", f"<div class={name}>text</div>") for name in names])
