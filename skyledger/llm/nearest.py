@@ -33,7 +33,7 @@ MIN_BLOCK_QUERIES = 256
 
 @dataclass(frozen=True)
 class Search:
-    """The shape of the index and of the work. ``sample_queries`` bounds the sample that sets the effort."""
+    """The shape of the index and of the work. ``sample_queries`` bounds the distinct queries that set the effort."""
 
     trees: int = 64
     target_recall: float = 0.97
@@ -97,7 +97,9 @@ def _least_effort(rows: DataFrame, asked: DataFrame, k: int, search: Search) ->
     def every_row(forest: HashForest, vectors: np.ndarray) -> Iterator[np.ndarray]:
         return (np.arange(forest.size) for _ in vectors)
 
-    sample = asked.orderBy(F.xxhash64(F.lit(search.seed), "id")).limit(search.sample_queries)
+    # Repeats of an id sort together, and would fill the sample with a few queries.
+    distinct = asked.groupBy("id").agg(F.min("vector").alias("vector"))
+    sample = distinct.orderBy(F.xxhash64(F.lit(search.seed), "id")).limit(search.sample_queries)
     needed = _nearest(rows, sample, k, search, every_row, measure=True).select("needed").toArrow()["needed"].to_numpy()
     # A row has one entry per tree, so this many entries are at least k rows beside the query's own.
     least = (k + 1) * search.trees

@@ -59,6 +59,12 @@ def test_recall_holds_over_many_shards_and_blocks(spark, shape):
     assert shape != "clustered" or effort.entries < search.shard_rows / 4
 
 
+def test_repeated_queries_do_not_narrow_the_sample_that_sets_the_effort(spark):
+    vectors = list(enumerate(np.random.default_rng(2).normal(size=(1000, 16)).astype(np.float32).tolist()))
+    rows, once, repeated = (frame(spark, "embeddings", part) for part in (vectors, vectors[:200], vectors[:200] * 64))
+    assert measure_effort(rows, repeated, 10) == measure_effort(rows, once, 10)
+
+
 def test_ties_go_to_the_smaller_id_and_repeated_rows_count_once(spark):
     rows = [(id_, [1, 1]) for id_ in range(300)] + [(0, [1, 1]), (2, [1, 1]), (7, [3, 0]), (7, [2, 2]), (None, [9, 9])]
     table = frame(spark, "embeddings", rows)
