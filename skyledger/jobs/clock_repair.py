@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, day_start, elapsed, utc_year
+from skyledger.functions.times import HOUR, day_start, elapsed, utc_day, utc_year
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
+from skyledger.operators.sizes import fits_broadcast
 from skyledger.plans.progress import expect_deletions
 from skyledger.plans.tables import RAW
-from skyledger.quality.loads import LOAD_KEY, MIN_MATCHES, load_points, shifted_loads
+from skyledger.quality.loads import LOAD_KEY, MIN_MATCHES, comparable_rows, load_points, shifted_loads
 from skyledger.schemas import HOUR_KEY, LOCATIONS
 from skyledger.sources.landed import read_input
+from skyledger.warehouse.layout import Grouping
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
@@ -37,11 +39,12 @@ def loads_repeating(raw: DataFrame, faulty: DataFrame) -> DataFrame:
     """The later loads that repeat ``faulty`` ones hour for hour, and so have their ``timezone`` and ``shift_hours``.
 
     More than half of a load's points must match, and more than would match the faulty loads once repaired.
+    Only the rows of the faulty loads' days, and of the loads that match there, are compared and counted.
     """
-    points, point = load_points(raw), [*HOUR_KEY, "temperature_2m"]
+    point = [*HOUR_KEY, "temperature_2m"]
     instants = F.posexplode(F.array("date", _true_date())).alias("repaired", "date")
     sightings = (
-        join_lookup(points, faulty, LOAD_KEY)
+        join_lookup(comparable_rows(raw), faulty, LOAD_KEY)
         .select(*faulty.columns, "temperature_2m", instants)
         .groupBy(*point)
         .agg(
@@ -49,14 +52,18 @@ def loads_repeating(raw: DataFrame, faulty: DataFrame) -> DataFrame:
             F.max("repaired").alias("is_true"),
         )
     )
+    sightings, day = materialise(sightings, "sightings"), utc_day("date").alias("day")
+    days = materialise(sightings.select("location_id", day).distinct(), "faulty_days")
+    nearby = load_points(join_lookup(comparable_rows(raw).select("*", day), days, days.columns, "semi"))
     repeats = F.col("model.ingested_at") < F.col("ingested_at")
-    loads = points.join(sightings, point, "left").groupBy(*LOAD_KEY).agg(
-        F.count("*").alias("points"),
+    loads = nearby.join(sightings, point).groupBy(*LOAD_KEY).agg(
         F.count_if(repeats).alias("matches"),
         F.count_if(F.col("is_true") == 1).alias("true_matches"),
         F.min(F.when(repeats, F.col("model"))).alias("model"),
     )
-    alike = loads.where(f"matches >= {MIN_MATCHES} AND 2 * matches > points AND matches > true_matches")
+    loads = materialise(loads.where(f"matches >= {MIN_MATCHES} AND matches > true_matches"), "matching_loads")
+    points = load_points(join_lookup(raw, loads.select(*LOAD_KEY), LOAD_KEY, "semi")).groupBy(*LOAD_KEY).count()
+    alike = loads.join(points, LOAD_KEY).where(2 * F.col("matches") > F.col("count"))
     return alike.select(*LOAD_KEY, "model.timezone", "model.shift_hours").join(faulty, LOAD_KEY, "anti")
 
 
@@ -69,7 +76,7 @@ def faulty_loads(raw: DataFrame, locations: DataFrame) -> DataFrame:
     found = newest = materialise(local_clock_loads(raw, locations), "faulty_loads")
     while not newest.isEmpty():
         raw = join_lookup(raw, newest.select("location_id").distinct(), ["location_id"], "semi")
-        raw = materialise(load_points(raw), "suspect_points")
+        raw = materialise(comparable_rows(raw), "suspect_points")
         found = materialise(found.unionByName(loads_repeating(raw, found)), "faulty_loads")
         revealed = local_clock_loads(_repaired(raw, found), locations).join(found, LOAD_KEY, "anti")
         newest = materialise(revealed, "faulty_loads")
@@ -88,7 +95,8 @@ def repair_clocks(target: Target, locations: DataFrame) -> DataFrame:
     periods = target.periods_of(RAW, moved.withColumn("date", F.explode(F.array("date", _true_date()))))
     if periods:
         expect_deletions(target)
-        target.replace_periods(RAW, periods, _repaired(target.read(RAW, periods), loads))
+        grouping = Grouping.PARTITION if fits_broadcast(loads) else Grouping.NONE
+        target.replace_periods(RAW, periods, _repaired(target.read(RAW, periods), loads), grouping)
     return loads
 
 

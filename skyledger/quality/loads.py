@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, elapsed, midnight, slot
 from skyledger.functions.values import floor_div
 from skyledger.jobs.daily import LAG_DAYS, due_day
 from skyledger.operators.quantiles import quantile_of_large_groups
+from skyledger.operators.skew import by_crowding
 from skyledger.plans.staging import DEFAULT_RULES
 from skyledger.schemas import HOUR_KEY, LOCATIONS, WEATHER_DATA
 from skyledger.sources.landed import Inputs, read_input
@@ -19,6 +20,9 @@ LOAD_KEY = ["location_id", "ingested_at"]
 LATE_AFTER_HOURS = 72
 MAX_SHIFT_HOURS = 12
 MIN_MATCHES = 12
+REACH = MAX_SHIFT_HOURS * HOUR
+BLOCK_KEY = ["location_id", "block"]
+BLOCK_LENGTH = 16 * REACH
 
 
 def freshness(raw: DataFrame, locations: DataFrame, due: dt.date) -> DataFrame:
@@ -43,10 +47,15 @@ def freshness(raw: DataFrame, locations: DataFrame, due: dt.date) -> DataFrame:
     )
 
 
+def comparable_rows(raw: DataFrame) -> DataFrame:
+    """The load, instant and temperature of the raw rows that have an instant and a plausible temperature."""
+    usable = raw.where(f"location_id IS NOT NULL AND date IS NOT NULL AND {DEFAULT_RULES.plausible}")
+    return usable.select(*HOUR_KEY, "temperature_2m", "ingested_at")
+
+
 def load_points(raw: DataFrame) -> DataFrame:
     """What loads are compared by: the distinct pairs of instant and plausible temperature in each."""
-    usable = raw.where(f"date IS NOT NULL AND {DEFAULT_RULES.plausible}")
-    return usable.select(*HOUR_KEY, "temperature_2m", "ingested_at").distinct()
+    return comparable_rows(raw).distinct()
 
 
 def shifted_loads(raw: DataFrame, min_matches: int = MIN_MATCHES) -> DataFrame:
@@ -56,10 +65,14 @@ def shifted_loads(raw: DataFrame, min_matches: int = MIN_MATCHES) -> DataFrame:
     of its distinct points. Ties between shifts go to the smaller one.
     """
     shift = F.col("shift")
+    micros, seen_before = F.unix_micros("date"), F.col("first_seen") < F.col("ingested_at")
+    blocks = F.sequence(floor_div(micros - REACH, BLOCK_LENGTH), floor_div(micros + REACH, BLOCK_LENGTH))
+    filed = comparable_rows(raw).withColumn("block", F.explode(blocks))
     per_shift = (
-        _with_sightings(load_points(raw))
+        by_crowding(filed, BLOCK_KEY, _with_sightings_in_block, _with_sightings, spread_by="ingested_at")
+        .where((shift == 0) | seen_before)
         .groupBy(*LOAD_KEY, "shift")
-        .agg(F.count_if(F.col("first_seen") < F.col("ingested_at")).alias("matches"), F.count("*").alias("met"))
+        .agg(F.count_if(seen_before).alias("matches"), F.count("*").alias("met"))
     )
     # At shift 0 every point meets exactly one sighting, its own, which counts the load's points.
     loads = per_shift.groupBy(*LOAD_KEY).agg(
@@ -71,18 +84,38 @@ def shifted_loads(raw: DataFrame, min_matches: int = MIN_MATCHES) -> DataFrame:
     return loads.where((F.col("shift_hours") != 0) & (matched >= min_matches) & (2 * matched > F.col("points")))
 
 
-def _with_sightings(points: DataFrame) -> DataFrame:
+def _with_sightings_in_block(rows: DataFrame) -> DataFrame:
+    """``_with_sightings`` in one shuffle, which brings each ``block`` and the hours within its reach to one task."""
+    micros = F.unix_micros("date")
+    sightings = (
+        rows.repartition(*BLOCK_KEY)
+        .groupBy(*BLOCK_KEY, "temperature_2m", micros.alias("micros"))
+        .agg(F.collect_set("ingested_at").alias("loads"))
+    )
+    alike = Window.partitionBy(*BLOCK_KEY, "temperature_2m", F.pmod("micros", F.lit(HOUR))).orderBy("micros")
+    sighting = F.struct(F.col("micros").alias("seen_at"), F.array_min("loads").alias("first_seen"))
+    shift = floor_div(F.col("micros") - F.col("seen_at"), HOUR).cast("int")
+    return (
+        sightings.withColumn("near", F.collect_list(sighting).over(alike.rangeBetween(-REACH, REACH)))
+        .where(F.col("block") == floor_div(F.col("micros"), BLOCK_LENGTH))
+        .select("location_id", "micros", "near", F.explode("loads").alias("ingested_at"))
+        .select(*LOAD_KEY, "micros", F.inline("near"))
+        .select(*LOAD_KEY, shift.alias("shift"), "first_seen")
+    )
+
+
+def _with_sightings(rows: DataFrame) -> DataFrame:
     """Pair each point with the whole-hour ``shift``s at which its temperature occurs, and since when.
 
     All loads are first reduced to one sighting per hour and temperature, filed under the one or two
     stretches of time within its reach. A point thus meets a few dozen at most, however many loads there are.
     """
-    stretch_length, reach = 4 * MAX_SHIFT_HOURS * HOUR, MAX_SHIFT_HOURS * HOUR
-    micros = F.unix_micros("date")
+    stretch_length, micros = 4 * REACH, F.unix_micros("date")
+    points = rows.where(F.col("block") == slot("date", BLOCK_LENGTH)).drop("block").distinct()
     phase = F.pmod(micros, F.lit(HOUR)).alias("phase")
-    stretches = F.sequence(floor_div(micros - reach, stretch_length), floor_div(micros + reach, stretch_length))
+    stretches = F.sequence(floor_div(micros - REACH, stretch_length), floor_div(micros + REACH, stretch_length))
     sightings = (
-        points.groupBy(*HOUR_KEY, "temperature_2m")
+        rows.groupBy(*HOUR_KEY, "temperature_2m")
         .agg(F.min("ingested_at").alias("first_seen"))
         .select("*", phase, F.explode(stretches).alias("stretch"))
         .withColumnRenamed("date", "seen_at")
@@ -92,6 +125,7 @@ def _with_sightings(points: DataFrame) -> DataFrame:
         filed.join(sightings, ["location_id", "stretch", "temperature_2m", "phase"])
         .withColumn("shift", floor_div(elapsed("seen_at", "date"), HOUR).cast("int"))
         .where(F.abs("shift") <= MAX_SHIFT_HOURS)
+        .select(*LOAD_KEY, "shift", "first_seen")
     )
 
 

@@ -16,6 +16,8 @@ TUNING = {
     "spark.sql.sources.fileCompressionFactor": "12",
     # The default INT96 carries no statistics, so filters on stored timestamps could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task writes to several partitions at once, instead of first sorting all its rows by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "128",
     # Lets adaptive execution size the partitions of cached batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

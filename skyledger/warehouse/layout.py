@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ FILE_BYTES = 128 << 20
 # More shares would spare a small change little more, and every partition is an entry in the catalog.
 MAX_SHARES = 16
 SHARE_DIGITS = 100
+# A task that reaches into more partitions than these would leave too many small files.
+MAX_PARTITIONS_PER_TASK = 100
+
+
+class Grouping(Enum):
+    """How the rows that are to be written lie in their tasks. It decides about a shuffle, never about a result."""
+
+    NONE = "in no particular way"
+    SERIES = "in runs of a location's hours, as in landed files"
+    MONTH = "in ranges of UTC month and location"
+    PARTITION = "by the table's own partitions"
 
 
 @dataclass(frozen=True)
@@ -78,6 +90,17 @@ class Layout:
         first, last = int(start.strftime(pattern)), int(end.strftime(pattern))
         return (first, last) if self.shares == 1 else (first * SHARE_DIGITS, last * SHARE_DIGITS + self.shares - 1)
 
+    def needs_shuffle(self, grouping: Grouping) -> bool:
+        """Whether rows that lie like this have to be brought together before they are written."""
+        periods = PERIODS_PER_DECADE[self.grain]
+        reached = {
+            Grouping.NONE: math.inf,
+            Grouping.SERIES: periods * self.shares,
+            Grouping.MONTH: math.ceil(periods / PERIODS_PER_DECADE["month"]) * self.shares,
+            Grouping.PARTITION: 1,
+        }
+        return reached[grouping] > MAX_PARTITIONS_PER_TASK
+
     def distribute(self, rows: DataFrame, instant: str) -> DataFrame:
         """Add the partition column and bring together the rows of each file.
 

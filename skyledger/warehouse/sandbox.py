@@ -8,7 +8,7 @@ from skyledger.operators.reuse import scratch_folder
 from skyledger.schemas import INPUT_TABLES, Table
 from skyledger.sources.landed import input_path, read_input
 from skyledger.warehouse.files import Files
-from skyledger.warehouse.layout import Layout
+from skyledger.warehouse.layout import Grouping, Layout
 from skyledger.warehouse.target import Target
 
 
@@ -29,5 +29,5 @@ def sandbox(
     for table in mount:
         target.mount(table, input_path(data_dir, table))
     for table in copy:
-        target.replace(table, read_input(spark, data_dir, table))
+        target.replace(table, read_input(spark, data_dir, table), grouping=Grouping.SERIES)
     return target

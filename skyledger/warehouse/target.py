@@ -15,7 +15,7 @@ from skyledger.schemas import Table, to_ddl
 from skyledger.session import tune
 from skyledger.warehouse.catalog import Catalog, Definition, checked_name
 from skyledger.warehouse.files import is_edition, new_edition
-from skyledger.warehouse.layout import UNPARTITIONED, Layout
+from skyledger.warehouse.layout import UNPARTITIONED, Grouping, Layout
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ class Target:
     rows, and queries that are running keep their files. Nothing is deleted: see ``superseded_folders``.
 
     ``layout`` applies to the dated tables that get replaced; without it they keep the layout they have.
-    One job at a time may write to a table.
+    One job at a time may write to a table. A writer that names its rows' ``grouping`` may spare them a shuffle.
     """
 
     def __init__(
@@ -113,7 +113,12 @@ class Target:
         self.replace(table, no_rows(self.spark, table.columns))
 
     def replace(
-        self, table: Table, rows: DataFrame, layout: Layout | None = None, properties: dict[str, str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        properties: dict[str, str] | None = None,
+        grouping: Grouping = Grouping.NONE,
     ) -> int:
         """Create or replace ``table``, with its ``properties``, and return its row count. ``rows`` may read it."""
         self.catalog.check_not_foreign(table.name)
@@ -126,17 +131,19 @@ class Target:
             layout=(layout or self.layout or former) if table.dated_by else UNPARTITIONED,
             properties=properties or {},
         )
-        count = self._write(table, definition, rows, definition.folder)
+        count = self._write(table, definition, rows, definition.folder, grouping)
         self.catalog.put(table.name, definition)
         log.info("%s: replaced %s with %d rows", self.name, table.name, count)
         return count
 
-    def replace_periods(self, table: Table, periods: Collection[int], rows: DataFrame) -> None:
+    def replace_periods(
+        self, table: Table, periods: Collection[int], rows: DataFrame, grouping: Grouping = Grouping.NONE
+    ) -> None:
         """Make ``rows`` the content of ``periods``, all at once, and keep the others. ``rows`` may read them."""
         if not periods:
             return
         definition, folder = self._writable(table), new_edition()
-        count = self._write(table, definition, rows, folder)
+        count = self._write(table, definition, rows, folder, grouping)
         if not definition.layout.grain:
             changed = dataclasses.replace(definition, folder=folder)
         elif strays := self.catalog.periods_in(table.name, folder) - set(periods):
@@ -146,12 +153,12 @@ class Target:
         self.catalog.put(table.name, changed)
         log.info("%s: rewrote %d periods of %s with %d rows", self.name, len(periods), table.name, count)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
+    def append(self, table: Table, rows: DataFrame, grouping: Grouping = Grouping.NONE) -> int:
         """Add ``rows`` under the table's schema, creating the table if absent; return their number."""
         if not self.exists(table):
-            return self.replace(table, rows)
+            return self.replace(table, rows, grouping=grouping)
         entry, written = self.catalog.qualified(table.name), Observation()
-        _arrange(rows, table, self._writable(table), written).write.insertInto(entry)
+        _arrange(rows, table, self._writable(table), written, grouping).write.insertInto(entry)
         # A stream's batch belongs to a session of its own, whose writes this session does not hear of.
         self.spark.catalog.refreshTable(entry)
         log.info("%s: appended %d rows to %s", self.name, written.get["rows"], table.name)
@@ -203,9 +210,9 @@ class Target:
             raise PermissionError(f"{table.name} is read-only in target {self.name}")
         return definition
 
-    def _write(self, table: Table, definition: Definition, rows: DataFrame, folder: str) -> int:
+    def _write(self, table: Table, definition: Definition, rows: DataFrame, folder: str, grouping: Grouping) -> int:
         path, written = self.catalog.path(table.name, folder), Observation()
-        _arrange(rows, table, definition, written).write.parquet(path, partitionBy=definition.layout.column)
+        _arrange(rows, table, definition, written, grouping).write.parquet(path, partitionBy=definition.layout.column)
         return written.get["rows"]
 
 
@@ -214,12 +221,16 @@ def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{to_ddl(columns)}>>")))
 
 
-def _arrange(rows: DataFrame, table: Table, definition: Definition, written: Observation) -> DataFrame:
+def _arrange(
+    rows: DataFrame, table: Table, definition: Definition, written: Observation, grouping: Grouping
+) -> DataFrame:
     """``rows`` in the stored schema and layout. ``written`` counts them on their way to the files."""
     rows, layout = _conform(rows, table, definition), definition.layout
     count = F.count("*").alias("rows")
     if not layout.grain:
         return rows.observe(written, count)
+    if not layout.needs_shuffle(grouping):
+        return rows.withColumn(layout.column, layout.period(definition.dated_by)).observe(written, count)
     distributed = layout.distribute(rows, definition.dated_by).observe(written, count)
     return distributed.sortWithinPartitions(layout.column, "location_id", definition.dated_by)
 
