@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, SECOND, slot, utc_year
+from skyledger.functions.times import DAY, SECOND, elapsed, slot, utc_year
 from skyledger.functions.values import floor_div, nan_to_null
 from skyledger.jobs.backfill import SERIES_REJECTS
 from skyledger.operators.dedupe import keep_greatest
-from skyledger.operators.reuse import cached
-from skyledger.operators.sizes import stored_bytes
+from skyledger.operators.reuse import cached, materialised
+from skyledger.operators.sizes import fits_broadcast, stored_bytes
 from skyledger.plans.progress import expect_deletions
 from skyledger.plans.staging import DEFAULT_RULES, StagingRules, staging_rules
 from skyledger.plans.tables import RAW
@@ -21,12 +21,15 @@ from skyledger.quality.profile import completeness, ranked_temperatures
 from skyledger.schemas import ARCHIVE_SERIES, MEASURES, WEATHER_DATA, Table, doubles
 from skyledger.sources.landed import read_input
 from skyledger.sources.series import expand_series, sound_hourly_series, unsound_series
-from skyledger.warehouse.layout import Layout
+from skyledger.warehouse.layout import Grouping, Layout
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
 log = logging.getLogger(__name__)
 
+# One bit of a long integer stands for a day.
+DAYS_PER_MASK = 64
+
 QUALITY_CHECKS = Table(
     "raw_quality_checks",
     {
@@ -72,20 +75,46 @@ def reload_ranges(target: Target, series: DataFrame) -> None:
     """
     target.replace(SERIES_REJECTS, unsound_series(series))
     sound = sound_hourly_series(series)
-    with cached(_covered_days(sound)) as covered:
+    with cached(_covered_days(sound)) as covered, materialised(_day_masks(covered), "day_masks") as masks:
         periods = target.periods_of(RAW, covered.withColumnRenamed("covered_from", "date"))
         if not periods:
             return
-        stored = target.read(RAW, periods)
+        kept = _uncovered(target.read(RAW, periods), covered, masks)
+        reloaded = kept.unionByName(expand_series(sound), allowMissingColumns=True)
+        expect_deletions(target)
+        target.replace_periods(RAW, periods, reloaded, Grouping.SERIES)
+
+
+def _uncovered(stored: DataFrame, covered: DataFrame, masks: DataFrame) -> DataFrame:
+    """The rows outside the ``_covered_days``. If their ``masks`` can be broadcast, only partly covered days are joined.
+
+    All other rows are then kept or dropped where they lie.
+    """
+
+    def outside(rows: DataFrame) -> DataFrame:
         is_covered = (
-            (stored.location_id == covered.location_id)
-            & (slot(stored.date, DAY) == covered.day_number)
-            & (stored.date >= covered.covered_from)
-            & (stored.date < covered.covered_until)
+            (F.col("location_id") == F.col("covered_id"))
+            & (slot("date", DAY) == F.col("day_number"))
+            & (F.col("date") >= F.col("covered_from"))
+            & (F.col("date") < F.col("covered_until"))
         )
-        kept = stored.join(covered, is_covered, "anti")
-        expect_deletions(target)
-        target.replace_periods(RAW, periods, kept.unionByName(expand_series(sound), allowMissingColumns=True))
+        return rows.join(covered.withColumnRenamed("location_id", "covered_id"), is_covered, "anti")
+
+    if not fits_broadcast(masks):
+        return outside(stored)
+    day = slot("date", DAY)
+    numbered = stored.withColumn("mask_number", floor_div(day, DAYS_PER_MASK))
+    marked = numbered.join(F.broadcast(masks), ["location_id", "mask_number"], "left")
+    touched, whole = (F.getbit(mask, F.pmod(day, DAYS_PER_MASK).cast("int")).eqNullSafe(1) for mask in ("any", "whole"))
+    return marked.where(~touched).unionByName(outside(marked.where(touched & ~whole))).select(*stored.columns)
+
+
+def _day_masks(covered: DataFrame) -> DataFrame:
+    """Per location and run of days, one bit a day: whether a range covers ``any`` of it, and whether the ``whole``."""
+    bit = F.expr(f"shiftleft(1L, int(pmod(day_number, {DAYS_PER_MASK})))")
+    whole_bit = F.when(elapsed("covered_from", "covered_until") == DAY, bit)
+    runs = covered.groupBy("location_id", floor_div(F.col("day_number"), DAYS_PER_MASK).alias("mask_number"))
+    return runs.agg(F.bit_or(bit).alias("any"), F.bit_or(whole_bit).alias("whole"))
 
 
 def _covered_days(sound: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import DataFrame
 
-from skyledger.jobs import clock_repair
+from skyledger.jobs import clock_repair, raw_upkeep
 from skyledger.operators import skew
 from skyledger.plans.tables import RAW
 from skyledger.quality.loads import shifted_loads
-from skyledger.schemas import WEATHER_DATA
+from skyledger.schemas import ARCHIVE_SERIES, WEATHER_DATA
 from skyledger.warehouse import layout
 from skyledger.warehouse import target as targets
-from tests.support import assert_same_result, at, frame, raw_row, rows_of, spec_result
+from tests.support import assert_same_result, at, frame, raw_row, rows_of, series_row, spec_result
 
 
 def shuffles(rows: DataFrame) -> list[str]:
@@ -53,3 +53,18 @@ def test_shifts_are_found_across_blocks_with_one_shuffle_of_the_hours_and_two_of
     for limit in (skew.CROWDED_ABOVE, 700):
         monkeypatch.setattr(skew, "CROWDED_ABOVE", limit)
         assert rows_of(shifted_loads(raw)) == [(1, at("2025-02-01"), shift, 400, 400)]
+
+
+def test_a_reload_shuffles_only_for_its_join(writes_of, monkeypatch):
+    monkeypatch.setattr(layout.Layout, "distribute", lambda *_: pytest.fail("the rows were shuffled to be written"))
+    assert len(writes_of(raw_upkeep.range_reload, "reload_balance")[RAW.name]) == 2
+
+
+def test_a_reload_drops_whole_days_and_cuts_partly_covered_ones_at_the_hour(spark, target):
+    hours = [raw_row(at("1969-12-29", hour), 1.0, place) for hour in range(144) for place in (1, 2)]
+    target.replace(RAW, frame(spark, WEATHER_DATA, [*hours, raw_row(None)]))
+    raw_upkeep.reload_ranges(target, frame(spark, ARCHIVE_SERIES, [series_row(1, "1969-12-30T20:00", [9.0] * 60)]))
+    kept = target.read(RAW).where("temperature_2m = 1")
+    expected = [(at("1969-12-29", hour),) for hour in range(144) if not 44 <= hour < 104]
+    assert rows_of(kept.where("location_id = 1"), "date") == [(None,), *expected]
+    assert kept.where("location_id = 2").count() == 144
