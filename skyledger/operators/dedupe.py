@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, slot
+from skyledger.functions.times import DAY, month_start, slot
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
 from skyledger.operators.sizes import estimated_bytes
@@ -67,6 +67,31 @@ def keep_greatest_in_stretches(
     return keep_greatest(together, [series, "_stretch", time], precedence).drop("_stretch")
 
 
+def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample shows a key with more rows than a task should take."""
+    return not crowded_keys(rows, keys, ROWS_PER_TASK).isEmpty()
+
+
+def keep_greatest_in_ranges(
+    rows: DataFrame, period: Column, keys: Sequence[str], precedence: Sequence[str], values: Sequence[str] = ()
+) -> DataFrame:
+    """``keep_greatest`` per ``keys`` and ``values``, leaving each task a range of ``period`` and ``keys``.
+
+    ``period`` follows from the keys. Neighbouring rows stay together, so they compress well and can be stored by
+    period without another shuffle. If a key is crowded, the rivals are dropped in a shuffle of their own.
+    """
+    if is_crowded(rows, keys):
+        winners = keep_greatest(rows, [*keys, *values], precedence)
+        return winners.repartitionByRange(period, *keys, *values).sortWithinPartitions(*keys)
+    ranges = rows.withColumn("_period", period).repartitionByRange("_period", *keys)
+    return keep_greatest(ranges, [*keys, *values, "_period"], precedence).drop("_period")
+
+
+def keep_greatest_by_month(rows: DataFrame, series: str, time: str, precedence: Sequence[str]) -> DataFrame:
+    """``keep_greatest`` per time series and instant, leaving each task a range of UTC month and series."""
+    return keep_greatest_in_ranges(rows, month_start(time), [series, time], precedence)
+
+
 def later_copies(rows: DataFrame, id_column: str, same: Sequence[str]) -> DataFrame:
     """The rows that agree in the columns ``same`` with one of a lesser id, and the least as ``original_id``.
 

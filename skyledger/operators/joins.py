@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import month_start
 from skyledger.operators.names import unused_name
 from skyledger.operators.sizes import fits_broadcast, frequent_keys
 
@@ -37,3 +38,26 @@ def join_lookup(
     salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, salt], how).drop(salt)
+
+
+def paired_by_month(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The full join with ``right``, which has one row per ``key``: the key and the structs ``left`` and ``right``.
+
+    A join would scatter each series over all tasks. This leaves each task a range of the key, led by the UTC month
+    of its timestamp, so the pairs can be stored by period without another shuffle. Null keys match nothing.
+    """
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name))
+
+    months = {f"_month_{name}": month_start(name) for name, kind in left.select(*key).dtypes if kind == "timestamp"}
+    both = packed(left, "left").unionByName(packed(right, "right"), allowMissingColumns=True).withColumns(months)
+    is_left, has_key = F.col("left").isNotNull(), F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+    right_first = Window.partitionBy(*key, *months).orderBy("_is_left")
+    met = both.repartitionByRange(*months, *key).withColumn("_is_left", is_left).select(
+        "*",
+        F.first("right").over(right_first.rowsBetween(Window.unboundedPreceding, 0)).alias("_partner"),
+        F.lead("_is_left", default=False).over(right_first).alias("_is_taken"),
+    )
+    pairs = met.where(is_left | ~(has_key & F.col("_is_taken")))
+    return pairs.select(*key, "left", F.when(has_key, F.col("_partner")).otherwise(F.col("right")).alias("right"))

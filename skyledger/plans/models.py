@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_start
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.dedupe import keep_greatest_by_month
+from skyledger.operators.joins import join_lookup, paired_by_month
+from skyledger.operators.sizes import fits_broadcast
 from skyledger.plans.progress import end_of_ingestion, merge_mark, merged_until
 from skyledger.plans.staging import StagingRules, latest_extras, load_readings, publish_staging, staging_rules
 from skyledger.plans.tables import CODE_DIMENSION, EXTRAS, FACT, MONTHLY, RAW, STAGING
 from skyledger.schemas import CODE_LOOKUP, EXTRA_MEASURES, HOUR_KEY, Table, doubles
 from skyledger.sources.landed import Inputs
+from skyledger.warehouse.layout import Grouping
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
@@ -50,7 +53,8 @@ def describe_codes(readings: DataFrame, codes: DataFrame) -> DataFrame:
 
 def with_extras(hours: DataFrame, extras: DataFrame) -> DataFrame:
     """Add the cloud, wind and pressure of each hour's latest row in ``extras``; all null without one."""
-    return hours.join(latest_extras(extras), HOUR_KEY, "left")
+    pairs = paired_by_month(hours, latest_extras(extras, choose=keep_greatest_by_month), HOUR_KEY)
+    return pairs.where(F.col("left").isNotNull()).select(*HOUR_KEY, "left.*", "right.*")
 
 
 def summarise_months(readings: DataFrame) -> DataFrame:
@@ -92,12 +96,18 @@ def ingestion_times(target: Target, table: Table) -> DataFrame:
     return times.union(target.read(EXTRAS).select("ingested_at")) if EXTRA_MEASURES[0] in table.columns else times
 
 
+def fact_grouping(target: Target) -> Grouping:
+    """How readings that lay by month lie after ``describe_codes``: only a broadcast leaves them where they were."""
+    return Grouping.MONTH if fits_broadcast(target.read(CODE_DIMENSION)) else Grouping.NONE
+
+
 def build_fact(target: Target) -> None:
     """Replace ``fact_weather_data`` from the target's staging view, its code dimension and any extras."""
     table = fact_table(target)
     marks = merge_mark(end_of_ingestion(ingestion_times(target, table))) | {DESCRIBED_BY: code_fingerprint(target)}
     readings = target.read(STAGING) if table == FACT else with_extras(target.read(STAGING), target.read(EXTRAS))
-    target.replace(table, describe_codes(readings, target.read(CODE_DIMENSION)), properties=marks)
+    facts = describe_codes(readings, target.read(CODE_DIMENSION))
+    target.replace(table, facts, properties=marks, grouping=fact_grouping(target))
 
 
 def build_monthly(target: Target) -> None:

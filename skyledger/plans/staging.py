@@ -10,14 +10,15 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import DAY
 from skyledger.functions.values import nan_to_null
-from skyledger.operators.dedupe import keep_greatest_per_instant
+from skyledger.operators.dedupe import is_crowded, keep_greatest_per_instant
 from skyledger.plans.tables import FACT, RAW, RAW_NAMES, STAGING
 from skyledger.schemas import EXTRA_MEASURES, HOUR_KEY, WEATHER_DATA, WEATHER_EXTRAS
 from skyledger.sources.landed import Inputs, read_input
@@ -27,6 +28,9 @@ from skyledger.warehouse.target import Target
 PRECEDENCE = ("ingested_at", *RAW_NAMES)
 RULES_PROPERTY = "rules"
 
+# Keeps the greatest row per series and instant. All such plans give the same rows, but leave them in other tasks.
+Chooser = Callable[[DataFrame, str, str, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class StagingRules:
@@ -55,28 +59,30 @@ class StagingRules:
 DEFAULT_RULES = StagingRules()
 
 
-def clean_readings(raw: DataFrame, *columns: str, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
+def clean_readings(
+    raw: DataFrame, *columns: str, rules: StagingRules = DEFAULT_RULES, choose: Chooser = keep_greatest_per_instant
+) -> DataFrame:
     """One reading per ``location_id`` and ``date``, with the given ``columns``.
 
     ``columns`` are keys of ``RAW_NAMES`` or ``ingested_at``; without any, all are returned.
     """
-    return _latest(raw.where(rules.accepted), RAW_NAMES, columns or (*RAW_NAMES, "ingested_at"))
+    return _latest(raw.where(rules.accepted), RAW_NAMES, columns or (*RAW_NAMES, "ingested_at"), choose)
 
 
-def latest_extras(extras: DataFrame, *columns: str) -> DataFrame:
+def latest_extras(extras: DataFrame, *columns: str, choose: Chooser = keep_greatest_per_instant) -> DataFrame:
     """One row of cloud, wind and pressure values per location and hour, chosen like a reading."""
     dated = extras.where(F.col("date").isNotNull())
-    return _latest(dated, {name: name for name in EXTRA_MEASURES}, columns or EXTRA_MEASURES)
+    return _latest(dated, {name: name for name in EXTRA_MEASURES}, columns or EXTRA_MEASURES, choose)
 
 
-def _latest(rows: DataFrame, raw_names: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
+def _latest(rows: DataFrame, raw_names: Mapping[str, str], columns: Sequence[str], choose: Chooser) -> DataFrame:
     # Measures after the last one asked for only break ties between rows that agree in everything that is
     # returned, so they are neither read nor shuffled.
     names = list(raw_names)
     deciding = names[: max((names.index(name) + 1 for name in columns if name in raw_names), default=0)]
     values = (nan_to_null(raw_names[name]).alias(name) for name in deciding)
     candidates = rows.select(*HOUR_KEY, "ingested_at", *values)
-    winners = keep_greatest_per_instant(candidates, "location_id", "date", ["ingested_at", *deciding])
+    winners = choose(candidates, "location_id", "date", ["ingested_at", *deciding])
     return winners.select(*HOUR_KEY, *columns)
 
 
@@ -100,22 +106,28 @@ def load_extras(spark: SparkSession, inputs: Inputs, *columns: str) -> DataFrame
 def publish_staging(target: Target, rules: StagingRules = DEFAULT_RULES) -> None:
     """Publish the readings as the view ``stg_weather_data`` over the target's raw table.
 
-    A lasting view has to be SQL text, so this is ``clean_readings`` once more, from the same constants.
+    A lasting view has to be SQL text, so this is ``clean_readings`` once more, from the same constants. Its plan is
+    that of ``keep_greatest_by_month``, chosen for the raw table as it is now.
     """
     values = ", ".join(f"nanvl({raw}, NULL) AS {name}" for name, raw in RAW_NAMES.items())
     order = ", ".join(f"{name} DESC NULLS LAST" for name in PRECEDENCE)
+    by_month = "/*+ REPARTITION_BY_RANGE(utc_month, location_id, date) */"
+    early, late = ("", by_month) if is_crowded(target.read(RAW).where(rules.accepted), HOUR_KEY) else (by_month, "")
     target.publish_view(
         STAGING,
         f"""
         WITH accepted AS (
-            SELECT location_id, date, ingested_at, {values}
+            SELECT {early} location_id, date, ingested_at, {values},
+                trunc(date_from_unix_date(int(floor(unix_micros(date) / {DAY}))), 'month') AS utc_month
             FROM {{database}}.{RAW.name}
             WHERE {rules.accepted}
         ), ranked AS (
-            SELECT *, row_number() OVER (PARTITION BY location_id, date ORDER BY {order}) AS place
+            SELECT *, row_number() OVER (PARTITION BY location_id, date, utc_month ORDER BY {order}) AS place
             FROM accepted
+        ), winners AS (
+            SELECT {late} * FROM ranked WHERE place = 1
         )
-        SELECT {", ".join(STAGING.columns)} FROM ranked WHERE place = 1
+        SELECT {", ".join(STAGING.columns)} FROM winners
         """,
         {RULES_PROPERTY: json.dumps(dataclasses.asdict(rules), default=str)},
     )

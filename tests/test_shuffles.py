@@ -6,9 +6,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import DataFrame
 
-from skyledger.jobs import clock_repair, raw_upkeep
-from skyledger.operators import skew
-from skyledger.plans.tables import RAW
+from skyledger.jobs import clock_repair, direct, raw_upkeep
+from skyledger.operators import dedupe, skew
+from skyledger.operators.joins import paired_by_month
+from skyledger.plans.tables import FACT, RAW
 from skyledger.quality.loads import shifted_loads
 from skyledger.schemas import ARCHIVE_SERIES, WEATHER_DATA
 from skyledger.warehouse import layout
@@ -68,3 +69,25 @@ def test_a_reload_drops_whole_days_and_cuts_partly_covered_ones_at_the_hour(spar
     expected = [(at("1969-12-29", hour),) for hour in range(144) if not 44 <= hour < 104]
     assert rows_of(kept.where("location_id = 1"), "date") == [(None,), *expected]
     assert kept.where("location_id = 2").count() == 144
+
+
+def test_readings_meet_their_extras_and_are_stored_without_being_scattered(writes_of):
+    assert writes_of(direct.direct_feed_run, "facts_after_direct_feed")[FACT.name] == [["range"] * 3]
+
+
+def test_the_rivals_for_a_crowded_hour_are_dropped_before_they_meet_in_one_task(writes_of, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 1)
+    [written] = writes_of(direct.direct_feed_run, "facts_after_direct_feed")[FACT.name]
+    assert written.count("hash") == 2 and written[0] == "range"
+
+
+def test_pairing_by_month_equals_a_full_join_with_repeated_and_null_keys(spark):
+    january, february, march = at("2020-01-31", 23), at("2020-02-01"), at("2020-03-01")
+    left, right = (
+        frame(spark, WEATHER_DATA, [raw_row(date, base + place) for place, date in enumerate(dates)])
+        for base, dates in ((1.0, [january, january, february, None]), (11.0, [january, march, None]))
+    )
+    key = ["location_id", "date"]
+    paired, joined = paired_by_month(left, right, key), left.alias("left").join(right.alias("right"), key, "full")
+    columns = [*key, "left.temperature_2m AS old", "right.temperature_2m AS new"]
+    assert_same_result(paired.selectExpr(*columns), joined.selectExpr(*columns))
