@@ -44,14 +44,14 @@ QUALITY_CHECKS = Table(
 def delete_outliers(target: Target, rules: StagingRules = DEFAULT_RULES) -> None:
     """Delete the rows whose temperature is out of bounds; rows without a temperature stay.
 
-    Only periods that hold an outlier are rewritten.
+    Only periods that hold an outlier are rewritten, and their rows stream from file to file.
     """
     periods = target.periods_of(RAW, target.read(RAW).where(rules.outlier))
     if not periods:
         return
     if rules != staging_rules(target):
         expect_deletions(target)
-    target.replace_periods(RAW, periods, target.read(RAW, periods).where(~F.expr(rules.outlier)))
+    target.replace_periods(RAW, periods, target.read(RAW, periods).where(~F.expr(rules.outlier)), Grouping.PARTITION)
 
 
 def check_and_clean(target: Target, rules: StagingRules = DEFAULT_RULES) -> DataFrame:

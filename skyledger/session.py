@@ -10,6 +10,7 @@ TUNING = {
     # Hourly series compress to a few bytes a row. A split of the usual 128 MB would be gigabytes to sort,
     # and even a few megabytes of file or shuffle are worth several tasks.
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Otherwise the optimizer would take millions of rows for small enough to broadcast.

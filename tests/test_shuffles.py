@@ -91,3 +91,8 @@ def test_pairing_by_month_equals_a_full_join_with_repeated_and_null_keys(spark):
     paired, joined = paired_by_month(left, right, key), left.alias("left").join(right.alias("right"), key, "full")
     columns = [*key, "left.temperature_2m AS old", "right.temperature_2m AS new"]
     assert_same_result(paired.selectExpr(*columns), joined.selectExpr(*columns))
+
+
+def test_deleting_outliers_neither_shuffles_nor_sorts_the_other_rows(spark, writes_of):
+    assert writes_of(raw_upkeep.raw_quality_run, "quality_checks")[RAW.name] == [[], []]
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > layout.MAX_PARTITIONS_PER_TASK
