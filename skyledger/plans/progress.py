@@ -16,6 +16,7 @@ from skyledger.functions.times import aggregate_instant
 from skyledger.plans.tables import FACT, MONTHLY, RAW
 from skyledger.schemas import Table
 from skyledger.warehouse.changes import missing_rows
+from skyledger.warehouse.layout import Grouping
 from skyledger.warehouse.target import Target
 
 MERGED_UNTIL = "merged_until"
@@ -56,7 +57,7 @@ def append_for_merge(target: Target, table: Table, rows: DataFrame, key: Sequenc
     for reader, mark in marks:
         if earliest < mark:
             record_merge(target, reader, earliest)
-    return target.append(table, missing)
+    return target.append(table, missing, Grouping.SERIES if missing is rows else Grouping.NONE)
 
 
 def expect_deletions(target: Target) -> None:

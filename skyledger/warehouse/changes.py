@@ -20,13 +20,18 @@ Merge = Callable[[Column, Column], Column]
 def missing_rows(target: Target, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The rows whose ``key`` the table does not hold yet; None if the table exists and there are no ``rows``.
 
-    Only the key columns of the periods that ``rows`` fall into are read.
+    Only the key columns of the periods that ``rows`` fall into are read. If they share no value of the first key
+    column with ``rows``, as when no answer was loaded before, ``rows`` themselves are returned, unshuffled.
     """
     if not target.exists(table):
         return rows
     target.refresh(table)
     periods = target.periods_of(table, rows)
-    return rows.join(target.read(table, periods).select(*key), list(key), "anti") if periods else None
+    if not periods:
+        return None
+    stored = target.read(table, periods).select(*key)
+    shared = rows.select(key[0]).distinct().join(stored.select(key[0]).distinct(), key[0])
+    return rows if shared.isEmpty() else rows.join(stored, list(key), "anti")
 
 
 def append_missing(target: Target, table: Table, rows: DataFrame, key: Sequence[str]) -> int:

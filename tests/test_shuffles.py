@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import DataFrame
 
-from skyledger.jobs import clock_repair, direct, raw_upkeep
+from skyledger.jobs import clock_repair, daily, direct, raw_upkeep
 from skyledger.operators import dedupe, skew
 from skyledger.operators.joins import paired_by_month
 from skyledger.plans.tables import FACT, RAW
@@ -96,3 +96,7 @@ def test_pairing_by_month_equals_a_full_join_with_repeated_and_null_keys(spark):
 def test_deleting_outliers_neither_shuffles_nor_sorts_the_other_rows(spark, writes_of):
     assert writes_of(raw_upkeep.raw_quality_run, "quality_checks")[RAW.name] == [[], []]
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > layout.MAX_PARTITIONS_PER_TASK
+
+
+def test_a_catch_up_appends_new_answers_without_a_shuffle(writes_of):
+    assert writes_of(daily.daily_catch_up, "daily_rows")[RAW.name] == [[], []]
