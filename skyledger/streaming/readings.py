@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.daily import store_responses
 from skyledger.jobs.incremental import read_months, touched_months
+from skyledger.operators.dedupe import keep_greatest_by_month
 from skyledger.operators.reuse import cached
 from skyledger.plans.models import summarise_months
 from skyledger.plans.staging import PRECEDENCE, clean_readings, staging_rules
@@ -19,6 +20,7 @@ from skyledger.schemas import API_RESPONSES, HOUR_COLUMNS, HOUR_KEY, WEATHER_DAT
 from skyledger.sources.responses import check_daily_responses, hourly_rows
 from skyledger.streaming.landing import drain, read_stream, replay
 from skyledger.warehouse.changes import upsert
+from skyledger.warehouse.layout import Grouping
 from skyledger.warehouse.target import Target
 
 # Every column that decides between two rows of one hour is kept, so that a late row can be weighed against it.
@@ -46,7 +48,8 @@ def upsert_readings(target: Target, table: Table, raw: DataFrame) -> None:
         rivals = (F.struct(*(row[name].alias(name) for name in PRECEDENCE)) for row in (stored, arrived))
         return F.greatest(*rivals)
 
-    upsert(target, table, clean_readings(raw, rules=staging_rules(target)), HOUR_KEY, winner)
+    readings = clean_readings(raw, rules=staging_rules(target), choose=keep_greatest_by_month)
+    upsert(target, table, readings, HOUR_KEY, winner, Grouping.MONTH)
 
 
 def follow_responses(target: Target, folder: str) -> None:

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_start
+from skyledger.operators.joins import paired_by_month
 from skyledger.operators.reuse import materialised
 from skyledger.operators.sizes import fits_broadcast
 from skyledger.schemas import Table
+from skyledger.warehouse.layout import Grouping
 from skyledger.warehouse.target import Target
 
 Merge = Callable[[Column, Column], Column]
@@ -40,23 +42,32 @@ def append_missing(target: Target, table: Table, rows: DataFrame, key: Sequence[
     return 0 if missing is None else target.append(table, missing)
 
 
-def upsert(target: Target, table: Table, rows: DataFrame, key: Sequence[str], merge: Merge | None = None) -> DataFrame:
+def upsert(
+    target: Target,
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    merge: Merge | None = None,
+    grouping: Grouping = Grouping.NONE,
+) -> DataFrame:
     """Insert ``rows``, which have one row per ``key``, in place of stored rows with the same key.
 
     ``merge(stored, arrived)`` may decide otherwise. It gets the other columns of both rows as structs, the
-    first null for a new key, and returns a struct of the columns to set.
+    first null for a new key, and returns a struct of the columns to set. ``grouping`` is that of ``rows``.
 
     Only the periods that ``rows`` fall into are read and rewritten. Returns their new content.
     """
     if not target.exists(table):
-        target.replace(table, rows)
+        target.replace(table, rows, grouping=grouping)
         return target.read(table)
     # The rows are used several times, and once they are written their size is known.
     with materialised(rows, "upsert") as arrived:
         periods = target.periods_of(table, arrived)
         if periods:
             with _split_by_clash(target.read(table, periods), arrived, list(key), table) as (exposed, others):
-                target.replace_periods(table, periods, others.unionByName(_merged(exposed, arrived, list(key), merge)))
+                content = others.unionByName(_merged(exposed, arrived, list(key), merge))
+                by_month = merge is not None and table.dated_by in key
+                target.replace_periods(table, periods, content, Grouping.MONTH if by_month else Grouping.NONE)
     return target.read(table, periods)
 
 
@@ -88,13 +99,10 @@ def _merged(stored: DataFrame, arrived: DataFrame, key: list[str], merge: Merge
         kept = stored.join(arrived.select(*key), key, "anti")
         return kept.unionByName(arrived, allowMissingColumns=True).select(*stored.columns)
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name))
-
-    old, new = F.col("stored"), F.col("arrived")
-    pairs = packed(stored, "stored").join(packed(arrived, "arrived"), key, "full").withColumn("merged", merge(old, new))
+    old, new = F.col("left"), F.col("right")
+    pairs = paired_by_month(stored, arrived, key).withColumn("merged", merge(old, new))
     changes = {
         name: F.when(new.isNull(), old[name]).otherwise(F.col("merged")[name])
         for name in pairs.select("merged.*").columns
     }
-    return pairs.select("*", "stored.*").withColumns(changes).select(*stored.columns)
+    return pairs.select("*", "left.*").withColumns(changes).select(*stored.columns)

@@ -12,6 +12,7 @@ from skyledger.operators.joins import paired_by_month
 from skyledger.plans.tables import FACT, RAW
 from skyledger.quality.loads import shifted_loads
 from skyledger.schemas import ARCHIVE_SERIES, WEATHER_DATA
+from skyledger.streaming.readings import STREAMED_READINGS, stream_monthly_mart
 from skyledger.warehouse import layout
 from skyledger.warehouse import target as targets
 from tests.support import assert_same_result, at, frame, raw_row, rows_of, series_row, spec_result
@@ -100,3 +101,7 @@ def test_deleting_outliers_neither_shuffles_nor_sorts_the_other_rows(spark, writ
 
 def test_a_catch_up_appends_new_answers_without_a_shuffle(writes_of):
     assert writes_of(daily.daily_catch_up, "daily_rows")[RAW.name] == [[], []]
+
+
+def test_a_stream_batch_is_stored_from_the_shuffle_that_merges_it(writes_of):
+    assert writes_of(stream_monthly_mart, "monthly_weather")[STREAMED_READINGS.name] == [["range"], ["range"]]
