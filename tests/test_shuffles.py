@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import DataFrame
 
-from skyledger.jobs import clock_repair, daily, direct, raw_upkeep
+from skyledger.jobs import clock_repair, daily, direct, promotion, raw_upkeep
 from skyledger.operators import dedupe, skew
 from skyledger.operators.joins import paired_by_month
 from skyledger.plans.tables import FACT, RAW
@@ -105,3 +105,7 @@ def test_a_catch_up_appends_new_answers_without_a_shuffle(writes_of):
 
 def test_a_stream_batch_is_stored_from_the_shuffle_that_merges_it(writes_of):
     assert writes_of(stream_monthly_mart, "monthly_weather")[STREAMED_READINGS.name] == [["range"], ["range"]]
+
+
+def test_dev_and_prod_each_build_their_facts_in_one_shuffle(writes_of):
+    assert writes_of(promotion.dev_prod_diff, "dev_prod_diff")[FACT.name] == [["range"], ["range"]]
