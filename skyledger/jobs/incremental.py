@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_start, midnight, month_start, utc_day
 from skyledger.jobs.migration import fill_extra_fields
+from skyledger.operators.dedupe import keep_greatest_by_month
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialised
 from skyledger.plans import models
@@ -25,6 +26,7 @@ from skyledger.plans.staging import clean_readings, staging_rules
 from skyledger.plans.tables import CODE_DIMENSION, EXTRAS, FACT, MONTH_KEY, MONTHLY, RAW, STAGED_MEASURES
 from skyledger.schemas import CODE_LOOKUP, HOUR_KEY, Table
 from skyledger.warehouse.changes import upsert
+from skyledger.warehouse.layout import Grouping
 from skyledger.warehouse.sandbox import sandbox
 from skyledger.warehouse.target import Target
 
@@ -48,7 +50,7 @@ def merge_fact(target: Target, since: dt.datetime | None = None, until: dt.datet
     rules, table, codes = staging_rules(target), models.fact_table(target), models.code_fingerprint(target)
 
     def facts(raw: DataFrame) -> DataFrame:
-        readings = clean_readings(raw, *STAGED_MEASURES, rules=rules)
+        readings = clean_readings(raw, *STAGED_MEASURES, rules=rules, choose=keep_greatest_by_month)
         if table != FACT:
             readings = models.with_extras(readings, target.read(EXTRAS, target.periods_of(EXTRAS, raw)))
         return describe_codes(readings, target.read(CODE_DIMENSION))
@@ -66,7 +68,7 @@ def merge_fact(target: Target, since: dt.datetime | None = None, until: dt.datet
             record_merge(target, FACT, None)
         elif target.get_property(FACT, DESCRIBED_BY) != codes:
             _describe_again(target)
-    _bring_up_to_date(target, table, facts, update, since, until)
+    _bring_up_to_date(target, table, facts, update, since, until, models.fact_grouping(target))
     target.set_property(FACT, DESCRIBED_BY, codes)
 
 
@@ -113,6 +115,7 @@ def _bring_up_to_date(
     update: Callable[[Column], None],
     since: dt.datetime | None,
     until: dt.datetime | None,
+    grouping: Grouping = Grouping.NONE,
 ) -> None:
     """Build ``table`` from the raw table, or hand ``update`` the condition for the rows that it has not seen."""
     is_new, recorded = F.lit(True), merged_until(target, table)
@@ -124,7 +127,7 @@ def _bring_up_to_date(
     if until:
         is_new &= F.col("ingested_at") < until
     if not recorded:
-        target.replace(table, build(target.read(RAW).where(is_new)))
+        target.replace(table, build(target.read(RAW).where(is_new)), grouping=grouping)
     elif until:
         update(is_new)
     record_merge(target, table, until or recorded)

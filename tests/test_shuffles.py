@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import DataFrame
 
-from skyledger.jobs import clock_repair, daily, direct, promotion, raw_upkeep
+from skyledger.jobs import clock_repair, daily, direct, incremental, promotion, raw_upkeep
 from skyledger.operators import dedupe, skew
 from skyledger.operators.joins import paired_by_month
 from skyledger.plans.tables import FACT, RAW
@@ -109,3 +109,7 @@ def test_a_stream_batch_is_stored_from_the_shuffle_that_merges_it(writes_of):
 
 def test_dev_and_prod_each_build_their_facts_in_one_shuffle(writes_of):
     assert writes_of(promotion.dev_prod_diff, "dev_prod_diff")[FACT.name] == [["range"], ["range"]]
+
+
+def test_the_first_build_and_the_merge_are_stored_without_a_further_shuffle(writes_of):
+    assert writes_of(incremental.fact_incremental_merge, "merged_facts")[FACT.name] == [["range"], ["range"]]
