@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import midnight
 from skyledger.operators.courses import day_courses
+from skyledger.operators.dedupe import keep_greatest_by_day
 from skyledger.operators.similar import CourseSearch
 from skyledger.plans.staging import DEFAULT_RULES, load_readings
 from skyledger.sources.landed import Inputs
@@ -36,4 +37,4 @@ def find_analogs(readings: DataFrame, day: dt.date, count: int = 5, search: Cour
 
 def analog_days(spark: SparkSession, inputs: Inputs, day: dt.date = dt.date(2025, 4, 5)) -> DataFrame:
     """Five analogs for each location's ``day``."""
-    return find_analogs(load_readings(spark, inputs, "temperature"), day)
+    return find_analogs(load_readings(spark, inputs, "temperature", choose=keep_greatest_by_day), day)

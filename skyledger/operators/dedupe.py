@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, month_start, slot
+from skyledger.functions.times import DAY, month_start, slot, utc_day
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
 from skyledger.operators.sizes import estimated_bytes
@@ -92,6 +92,18 @@ def keep_greatest_by_month(rows: DataFrame, series: str, time: str, precedence:
     return keep_greatest_in_ranges(rows, month_start(time), [series, time], precedence)
 
 
+def keep_greatest_by_day(rows: DataFrame, series: str, time: str, precedence: Sequence[str]) -> DataFrame:
+    """``keep_greatest`` per time series and instant, in a shuffle that also serves a grouping by series and UTC day.
+
+    If a day is crowded, the rivals are dropped in a shuffle of their own.
+    """
+    day = utc_day(time)
+    if is_crowded(rows.withColumn("_day", day), [series, "_day"]):
+        return keep_greatest_per_instant(rows, series, time, precedence)
+    together = rows.repartition(series, day).withColumn("_day", day)
+    return keep_greatest(together, [series, "_day", time], precedence).drop("_day")
+
+
 def later_copies(rows: DataFrame, id_column: str, same: Sequence[str]) -> DataFrame:
     """The rows that agree in the columns ``same`` with one of a lesser id, and the least as ``original_id``.
 

@@ -127,6 +127,7 @@ def within_reach(probes: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Candidates are numbered from 0, similar ones together. Once packed, every ``FAN_OUT`` of them have a box, every
     ``FAN_OUT`` boxes a larger one, and so on. Probes descend, one join per level, into the boxes that they reach.
+    A probe enters a join once per box, not once per member.
     """
     candidates = materialise(_packed(candidates), "packed_courses")
     depth = max(1, math.ceil(math.log(candidates.count() + 1, FAN_OUT)))
@@ -139,10 +140,12 @@ def within_reach(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     def gap(axis: str) -> Column:
         return F.expr(f"greatest(low.{axis} - summary.{axis}, summary.{axis} - high.{axis}, 0)")
 
-    probes, first = probes.withColumn("number", F.lit(0).cast("bigint")), F.col("number") * FAN_OUT
+    # The root comes from a generator: the optimizer would turn a join on a constant key into a cross join.
+    probes = probes.withColumn("number", F.explode(F.array(F.lit(0).cast("bigint"))))
+    box = floor_div(F.col("number"), FAN_OUT)
     for members in [*levels, candidates.selectExpr("number", "given", "summary AS low", "summary AS high")]:
-        opened = probes.withColumn("number", F.explode(F.sequence(first, first + FAN_OUT - 1)))
-        met = join_lookup(opened, members, ["number"], spread_by="id")
+        opened = probes.withColumnRenamed("number", "box")
+        met = join_lookup(opened, members.withColumn("box", box), ["box"], spread_by="id").drop("box")
         probes = met.where(add_up(gap(axis) ** 2 for axis in SUMMARY) <= F.col("reach") ** 2).drop("low", "high")
     return probes.selectExpr("id", "given AS number")
 

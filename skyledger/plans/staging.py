@@ -87,7 +87,11 @@ def _latest(rows: DataFrame, raw_names: Mapping[str, str], columns: Sequence[str
 
 
 def load_readings(
-    spark: SparkSession, inputs: Inputs, *columns: str, days: tuple[dt.date, dt.date] | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *columns: str,
+    days: tuple[dt.date, dt.date] | None = None,
+    choose: Chooser = keep_greatest_per_instant,
 ) -> DataFrame:
     """``clean_readings`` of the raw table among ``inputs``, or of an inclusive range of its UTC ``days``.
 
@@ -95,7 +99,8 @@ def load_readings(
     """
     if isinstance(inputs, Target) and columns and set(columns) <= set(FACT.columns) and inputs.exists(FACT):
         return read_input(spark, inputs, FACT, days).select(*HOUR_KEY, *columns)
-    return clean_readings(read_input(spark, inputs, WEATHER_DATA, days), *columns, rules=staging_rules(inputs))
+    raw = read_input(spark, inputs, WEATHER_DATA, days)
+    return clean_readings(raw, *columns, rules=staging_rules(inputs), choose=choose)
 
 
 def load_extras(spark: SparkSession, inputs: Inputs, *columns: str) -> DataFrame:

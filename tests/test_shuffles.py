@@ -6,8 +6,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import DataFrame
 
+from skyledger.forecast.analogs import analog_days
 from skyledger.jobs import clock_repair, daily, direct, incremental, promotion, raw_upkeep
-from skyledger.operators import dedupe, skew
+from skyledger.operators import dedupe, similar, skew
 from skyledger.operators.joins import paired_by_month
 from skyledger.plans.tables import FACT, RAW
 from skyledger.quality.loads import shifted_loads
@@ -113,3 +114,25 @@ def test_dev_and_prod_each_build_their_facts_in_one_shuffle(writes_of):
 
 def test_the_first_build_and_the_merge_are_stored_without_a_further_shuffle(writes_of):
     assert writes_of(incremental.fact_incremental_merge, "merged_facts")[FACT.name] == [["range"], ["range"]]
+
+
+def test_analogs_take_one_shuffle_of_the_hours_and_send_a_probe_once_per_box(spark, awkward_dir, monkeypatch):
+    searched, sent, nearest, join = [], [], similar.CourseSearch.nearest, similar.join_lookup
+
+    def searching(search, courses, count):
+        searched.append(shuffles(courses))
+        return nearest(search, courses, count)
+
+    def joining(rows, *arguments, **options):
+        sent.append(rows.count())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(similar.CourseSearch, "nearest", searching)
+    analog_days(spark, awkward_dir)
+    assert searched == [["hash"]]
+
+    monkeypatch.setattr(similar, "join_lookup", joining)
+    summary = f"struct({', '.join(f'nullif(double(id), -1) AS {axis}' for axis in similar.SUMMARY)}) AS summary"
+    probes = spark.range(1).selectExpr("id", summary, "3D AS reach")
+    found = similar.within_reach(probes, spark.range(100).selectExpr("id AS number", summary))
+    assert rows_of(found) == [(0, 0), (0, 1)] and sent == [1, 1]
