@@ -136,3 +136,8 @@ def test_analogs_take_one_shuffle_of_the_hours_and_send_a_probe_once_per_box(spa
     probes = spark.range(1).selectExpr("id", summary, "3D AS reach")
     found = similar.within_reach(probes, spark.range(100).selectExpr("id AS number", summary))
     assert rows_of(found) == [(0, 0), (0, 1)] and sent == [1, 1]
+
+
+def test_the_daily_run_shuffles_its_hours_once(writes_of):
+    writes = writes_of(daily.daily_run, "monthly_weather_after_daily_load")
+    assert writes[RAW.name] == [[], []] and writes[FACT.name] == [["range"]]
