@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import DAY, SECOND, elapsed, slot, utc_year
 from skyledger.functions.values import floor_div, nan_to_null
 from skyledger.jobs.backfill import SERIES_REJECTS
-from skyledger.operators.dedupe import keep_greatest
+from skyledger.operators.dedupe import keep_greatest_in_ranges
 from skyledger.operators.reuse import cached, materialised
 from skyledger.operators.sizes import fits_broadcast, stored_bytes
 from skyledger.plans.progress import expect_deletions
 from skyledger.plans.staging import DEFAULT_RULES, StagingRules, staging_rules
 from skyledger.plans.tables import RAW
 from skyledger.quality.profile import completeness, ranked_temperatures
-from skyledger.schemas import ARCHIVE_SERIES, MEASURES, WEATHER_DATA, Table, doubles
+from skyledger.schemas import ARCHIVE_SERIES, HOUR_KEY, MEASURES, WEATHER_DATA, Table, doubles
 from skyledger.sources.landed import read_input
 from skyledger.sources.series import expand_series, sound_hourly_series, unsound_series
 from skyledger.warehouse.layout import Grouping, Layout
@@ -162,8 +162,9 @@ def compact_raw(target: Target, grain: str = "year") -> int:
     """
     raw = target.read(RAW)
     rows = raw.withColumns({name: nan_to_null(name) for name in MEASURES})
-    once = keep_greatest(rows, list(WEATHER_DATA.columns), [name for name in RAW.optional if name in raw.columns])
-    return target.replace(RAW, once, Layout.by(grain, stored_bytes(raw)))
+    layout, lineage = Layout.by(grain, stored_bytes(raw)), [name for name in RAW.optional if name in raw.columns]
+    once = keep_greatest_in_ranges(rows, layout.period("date"), [*HOUR_KEY, "ingested_at"], lineage, MEASURES)
+    return target.replace(RAW, once, layout, grouping=Grouping.PARTITION)
 
 
 def compaction_balance(before: DataFrame, after: DataFrame) -> DataFrame:

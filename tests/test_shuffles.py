@@ -141,3 +141,9 @@ def test_analogs_take_one_shuffle_of_the_hours_and_send_a_probe_once_per_box(spa
 def test_the_daily_run_shuffles_its_hours_once(writes_of):
     writes = writes_of(daily.daily_run, "monthly_weather_after_daily_load")
     assert writes[RAW.name] == [[], []] and writes[FACT.name] == [["range"]]
+
+
+@pytest.mark.parametrize("rows_per_task, expected", [(10**6, ["range"]), (1, ["range", "hash"])], ids=["even", "hot"])
+def test_compaction_shuffles_once_unless_a_row_is_crowded(writes_of, monkeypatch, rows_per_task, expected):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", rows_per_task)
+    assert writes_of(raw_upkeep.raw_compaction, "compaction_balance")[RAW.name] == [[], expected]
