@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_day
+from skyledger.operators.dedupe import keep_greatest_by_day
 from skyledger.operators.reuse import scratch_folder
 from skyledger.plans.staging import load_readings
 from skyledger.plans.tables import RAW_NAMES
@@ -96,5 +97,6 @@ def csv_extract_export(
 
 def hourly_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the readings in ``data_dir`` as documents to scratch storage and return the files read back."""
-    path = export_documents(load_readings(spark, data_dir, *RAW_NAMES), scratch_folder(spark, "export"))
+    readings = load_readings(spark, data_dir, *RAW_NAMES, choose=keep_greatest_by_day)
+    path = export_documents(readings, scratch_folder(spark, "export"))
     return spark.read.schema("location_id bigint, day date, hours bigint, document string").json(path)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from skyledger.forecast.analogs import analog_days
-from skyledger.jobs import clock_repair, daily, direct, incremental, promotion, raw_upkeep
+from skyledger.jobs import clock_repair, daily, direct, exports, incremental, promotion, raw_upkeep
 from skyledger.operators import dedupe, similar, skew
 from skyledger.operators.joins import paired_by_month
 from skyledger.plans.tables import FACT, RAW
@@ -147,3 +147,18 @@ def test_the_daily_run_shuffles_its_hours_once(writes_of):
 def test_compaction_shuffles_once_unless_a_row_is_crowded(writes_of, monkeypatch, rows_per_task, expected):
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", rows_per_task)
     assert writes_of(raw_upkeep.raw_compaction, "compaction_balance")[RAW.name] == [[], expected]
+
+
+@pytest.mark.parametrize("rows_per_task, expected", [(10**6, 1), (1, 2)], ids=["even", "hot"])
+def test_documents_take_one_shuffle_unless_a_day_is_crowded(spark, awkward_dir, monkeypatch, rows_per_task, expected):
+    planned, documents = [], exports.hourly_documents
+
+    def recording(readings):
+        planned.extend(shuffles(documents(readings)))
+        return documents(readings)
+
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(exports, "hourly_documents", recording)
+    exported = exports.hourly_json_export(spark, awkward_dir)
+    assert len(planned) == expected
+    assert_same_result(exported, documents(exports.load_readings(spark, awkward_dir)))
