@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import DAY, month_start, slot, utc_day
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.reuse import materialise
-from skyledger.operators.sizes import estimated_bytes
+from skyledger.operators.sizes import estimated_bytes, in_ranges, ranges_for, sampled_keys
 from skyledger.operators.skew import crowded_keys
 
 # Below this uncompressed size, a second shuffle costs less than the sample that it takes to avoid it.
@@ -72,19 +72,27 @@ def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not crowded_keys(rows, keys, ROWS_PER_TASK).isEmpty()
 
 
+def plan_ranges(rows: DataFrame, keys: Sequence[str]) -> tuple[int | None, bool]:
+    """The ``ranges_for`` all ``rows`` and whether a key ``is_crowded``, both from one sample."""
+    total, most = sampled_keys(rows, keys, ROWS_PER_TASK).agg(F.sum("rows"), F.max("rows")).first()
+    return ranges_for(rows.sparkSession, total or 0), (most or 0) > ROWS_PER_TASK
+
+
 def keep_greatest_in_ranges(
     rows: DataFrame, period: Column, keys: Sequence[str], precedence: Sequence[str], values: Sequence[str] = ()
 ) -> DataFrame:
     """``keep_greatest`` per ``keys`` and ``values``, leaving each task a range of ``period`` and ``keys``.
 
     ``period`` follows from the keys. Neighbouring rows stay together, so they compress well and can be stored by
-    period without another shuffle. If a key is crowded, the rivals are dropped in a shuffle of their own.
+    period without another shuffle. More rows get more ranges. If a key is crowded, the rivals are dropped in a
+    shuffle of their own.
     """
-    if is_crowded(rows, keys):
+    ranges, crowded = plan_ranges(rows, keys)
+    if crowded:
         winners = keep_greatest(rows, [*keys, *values], precedence)
-        return winners.repartitionByRange(period, *keys, *values).sortWithinPartitions(*keys)
-    ranges = rows.withColumn("_period", period).repartitionByRange("_period", *keys)
-    return keep_greatest(ranges, [*keys, *values, "_period"], precedence).drop("_period")
+        return in_ranges(winners, ranges, period, *keys, *values).sortWithinPartitions(*keys)
+    together = in_ranges(rows.withColumn("_period", period), ranges, "_period", *keys)
+    return keep_greatest(together, [*keys, *values, "_period"], precedence).drop("_period")
 
 
 def keep_greatest_by_month(rows: DataFrame, series: str, time: str, precedence: Sequence[str]) -> DataFrame:

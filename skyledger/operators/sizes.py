@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 # How many rows a sample holds of a key at the limit. With 100, estimates are good to about a tenth.
 SAMPLED_AT_LIMIT = 100
+# A task sorts this many hourly rows in under 200 MB, and so without spilling them to disk.
+ROWS_PER_RANGE = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,8 +42,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return count <= MAX_BROADCAST_ROWS and (measured or 0) <= MAX_BROADCAST_BYTES
 
 
-def frequent_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys that seem to have more than ``limit`` rows, with their estimated ``rows``, from a sample."""
+def sampled_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys in a sample, with their estimated ``rows``. Estimates and their sums are good from ``limit`` rows up."""
     fraction = min(1.0, SAMPLED_AT_LIMIT / limit)
     sample = rows.select(*keys).sample(fraction, seed=0)
-    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("rows")).where(F.col("rows") > limit)
+    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("rows"))
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that seem to have more than ``limit`` rows, with their estimated ``rows``, from a sample."""
+    return sampled_keys(rows, keys, limit).where(F.col("rows") > limit)
+
+
+def ranges_for(spark: SparkSession, row_count: float) -> int | None:
+    """How many ranges it takes to sort ``row_count`` rows in memory; None if the session's shuffles have enough.
+
+    Adaptive execution merges small ranges but never splits a large one, so their number has to grow with the rows.
+    """
+    ranges = math.ceil(row_count / ROWS_PER_RANGE)
+    return ranges if ranges > spark._jsparkSession.sessionState().conf().numShufflePartitions() else None
+
+
+def in_ranges(rows: DataFrame, ranges: int | None, *order: Column | str) -> DataFrame:
+    """Shuffle ``rows`` into that many ``ranges`` of ``order``; without a number, the session decides."""
+    return rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)

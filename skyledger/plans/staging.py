@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY
 from skyledger.functions.values import nan_to_null
-from skyledger.operators.dedupe import is_crowded, keep_greatest_per_instant
+from skyledger.operators.dedupe import keep_greatest_per_instant, plan_ranges
 from skyledger.plans.tables import FACT, RAW, RAW_NAMES, STAGING
 from skyledger.schemas import EXTRA_MEASURES, HOUR_KEY, WEATHER_DATA, WEATHER_EXTRAS
 from skyledger.sources.landed import Inputs, read_input
@@ -112,12 +112,14 @@ def publish_staging(target: Target, rules: StagingRules = DEFAULT_RULES) -> None
     """Publish the readings as the view ``stg_weather_data`` over the target's raw table.
 
     A lasting view has to be SQL text, so this is ``clean_readings`` once more, from the same constants. Its plan is
-    that of ``keep_greatest_by_month``, chosen for the raw table as it is now.
+    that of ``keep_greatest_by_month``, chosen and sized for the raw table as it is now.
     """
     values = ", ".join(f"nanvl({raw}, NULL) AS {name}" for name, raw in RAW_NAMES.items())
     order = ", ".join(f"{name} DESC NULLS LAST" for name in PRECEDENCE)
-    by_month = "/*+ REPARTITION_BY_RANGE(utc_month, location_id, date) */"
-    early, late = ("", by_month) if is_crowded(target.read(RAW).where(rules.accepted), HOUR_KEY) else (by_month, "")
+    ranges, crowded = plan_ranges(target.read(RAW).where(rules.accepted), HOUR_KEY)
+    number = f"{ranges}, " if ranges else ""
+    by_month = f"/*+ REPARTITION_BY_RANGE({number}utc_month, location_id, date) */"
+    early, late = ("", by_month) if crowded else (by_month, "")
     target.publish_view(
         STAGING,
         f"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from skyledger.forecast.analogs import analog_days
 from skyledger.jobs import clock_repair, daily, direct, exports, incremental, promotion, raw_upkeep
-from skyledger.operators import dedupe, similar, skew
+from skyledger.operators import dedupe, similar, sizes, skew
 from skyledger.operators.joins import paired_by_month
-from skyledger.plans.tables import FACT, RAW
+from skyledger.plans.staging import clean_readings, publish_staging
+from skyledger.plans.tables import FACT, RAW, STAGING
 from skyledger.quality.loads import shifted_loads
 from skyledger.schemas import ARCHIVE_SERIES, WEATHER_DATA
 from skyledger.streaming.readings import STREAMED_READINGS, stream_monthly_mart
@@ -24,6 +25,20 @@ def shuffles(rows: DataFrame) -> list[str]:
     return re.findall(r"Exchange (hash|range)partitioning", rows._jdf.queryExecution().executedPlan().toString())
 
 
+def range_counts(rows: DataFrame) -> list[int]:
+    """The number of ranges of each range shuffle, from the last to the first."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [int(count) for count in re.findall(r"Exchange rangepartitioning\(.*, (\d+)\), REPARTITION", plan)]
+
+
+@pytest.fixture
+def small_ranges(monkeypatch):
+    """Makes ten rows fill a range. The session's shuffles have eight partitions."""
+    monkeypatch.setattr(sizes, "ROWS_PER_RANGE", 10)
+    # With every row in the sample, the estimates are exact.
+    monkeypatch.setattr(sizes, "SAMPLED_AT_LIMIT", dedupe.ROWS_PER_TASK)
+
+
 @pytest.fixture
 def writes_of(spark, awkward_dir, monkeypatch):
     """Runs a job on yearly partitions, checks it against its statement, and lists each table's writes' shuffles."""
@@ -112,6 +127,21 @@ def test_dev_and_prod_each_build_their_facts_in_one_shuffle(writes_of):
     assert writes_of(promotion.dev_prod_diff, "dev_prod_diff")[FACT.name] == [["range"], ["range"]]
 
 
+@pytest.mark.parametrize("rows_per_task", [10**6, 1], ids=["even", "hot"])
+@pytest.mark.parametrize("hours, expected", [(10, 8), (60, 12), (180, 36)])
+def test_more_raw_rows_get_more_ranges_instead_of_larger_sorts(
+    spark, target, small_ranges, monkeypatch, rows_per_task, hours, expected
+):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", rows_per_task)
+    dates = [at("2020-01-30", hour) for hour in range(hours)]
+    raw = [raw_row(date, temperature) for date in dates for temperature in (1.0, 2.0, 99.0)]
+    target.replace(RAW, frame(spark, WEATHER_DATA, raw))
+    publish_staging(target)
+    for readings in (target.read(STAGING), clean_readings(target.read(RAW), choose=dedupe.keep_greatest_by_month)):
+        assert range_counts(readings) == [expected]
+        assert rows_of(readings, "date", "temperature") == [(date, 2.0) for date in dates]
+
+
 def test_the_first_build_and_the_merge_are_stored_without_a_further_shuffle(writes_of):
     assert writes_of(incremental.fact_incremental_merge, "merged_facts")[FACT.name] == [["range"], ["range"]]
 
