@@ -52,7 +52,7 @@ def merge_fact(target: Target, since: dt.datetime | None = None, until: dt.datet
     def facts(raw: DataFrame) -> DataFrame:
         readings = clean_readings(raw, *STAGED_MEASURES, rules=rules, choose=keep_greatest_by_month)
         if table != FACT:
-            readings = models.with_extras(readings, target.read(EXTRAS, target.periods_of(EXTRAS, raw)))
+            readings = models.with_extras(readings, target.read(EXTRAS, target.periods_of(EXTRAS, raw)), raw.count())
         return describe_codes(readings, target.read(CODE_DIMENSION))
 
     def update(is_new: Column) -> None:

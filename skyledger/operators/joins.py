@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_start
 from skyledger.operators.names import unused_name
-from skyledger.operators.sizes import fits_broadcast, frequent_keys
+from skyledger.operators.sizes import fits_broadcast, frequent_keys, in_ranges
 
 SALTS = 32
 HOT_ABOVE = 500_000
@@ -40,11 +40,12 @@ def join_lookup(
     return salted.join(copies, [*on, salt], how).drop(salt)
 
 
-def paired_by_month(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+def paired_by_month(left: DataFrame, right: DataFrame, key: Sequence[str], ranges: int | None = None) -> DataFrame:
     """The full join with ``right``, which has one row per ``key``: the key and the structs ``left`` and ``right``.
 
     A join would scatter each series over all tasks. This leaves each task a range of the key, led by the UTC month
     of its timestamp, so the pairs can be stored by period without another shuffle. Null keys match nothing.
+    ``ranges`` is as for ``in_ranges``.
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
@@ -54,7 +55,7 @@ def paired_by_month(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Da
     both = packed(left, "left").unionByName(packed(right, "right"), allowMissingColumns=True).withColumns(months)
     is_left, has_key = F.col("left").isNotNull(), F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
     right_first = Window.partitionBy(*key, *months).orderBy("_is_left")
-    met = both.repartitionByRange(*months, *key).withColumn("_is_left", is_left).select(
+    met = in_ranges(both, ranges, *months, *key).withColumn("_is_left", is_left).select(
         "*",
         F.first("right").over(right_first.rowsBetween(Window.unboundedPreceding, 0)).alias("_partner"),
         F.lead("_is_left", default=False).over(right_first).alias("_is_taken"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import month_start
 from skyledger.operators.dedupe import keep_greatest_by_month
 from skyledger.operators.joins import join_lookup, paired_by_month
-from skyledger.operators.sizes import fits_broadcast
+from skyledger.operators.sizes import fits_broadcast, ranges_for
 from skyledger.plans.progress import end_of_ingestion, merge_mark, merged_until
 from skyledger.plans.staging import StagingRules, latest_extras, load_readings, publish_staging, staging_rules
 from skyledger.plans.tables import CODE_DIMENSION, EXTRAS, FACT, MONTHLY, RAW, STAGING
@@ -51,9 +51,13 @@ def describe_codes(readings: DataFrame, codes: DataFrame) -> DataFrame:
     return join_lookup(readings, keyed, ["weather_code"], "left").select(*readings.columns, "code", "description")
 
 
-def with_extras(hours: DataFrame, extras: DataFrame) -> DataFrame:
-    """Add the cloud, wind and pressure of each hour's latest row in ``extras``; all null without one."""
-    pairs = paired_by_month(hours, latest_extras(extras, choose=keep_greatest_by_month), HOUR_KEY)
+def with_extras(hours: DataFrame, extras: DataFrame, expected_hours: int = 0) -> DataFrame:
+    """Add the cloud, wind and pressure of each hour's latest row in ``extras``; all null without one.
+
+    ``expected_hours`` only sizes the shuffle, so the number of raw rows, which is cheap to count, will do.
+    """
+    ranges = ranges_for(hours.sparkSession, expected_hours + extras.count())
+    pairs = paired_by_month(hours, latest_extras(extras, choose=keep_greatest_by_month), HOUR_KEY, ranges)
     return pairs.where(F.col("left").isNotNull()).select(*HOUR_KEY, "left.*", "right.*")
 
 
@@ -105,7 +109,9 @@ def build_fact(target: Target) -> None:
     """Replace ``fact_weather_data`` from the target's staging view, its code dimension and any extras."""
     table = fact_table(target)
     marks = merge_mark(end_of_ingestion(ingestion_times(target, table))) | {DESCRIBED_BY: code_fingerprint(target)}
-    readings = target.read(STAGING) if table == FACT else with_extras(target.read(STAGING), target.read(EXTRAS))
+    readings = target.read(STAGING)
+    if table != FACT:
+        readings = with_extras(readings, target.read(EXTRAS), target.read(RAW).count())
     facts = describe_codes(readings, target.read(CODE_DIMENSION))
     target.replace(table, facts, properties=marks, grouping=fact_grouping(target))
 

@@ -11,13 +11,14 @@ from skyledger.jobs import clock_repair, daily, direct, exports, incremental, pr
 from skyledger.operators import dedupe, similar, sizes, skew
 from skyledger.operators.joins import paired_by_month
 from skyledger.plans.staging import clean_readings, publish_staging
-from skyledger.plans.tables import FACT, RAW, STAGING
+from skyledger.plans.tables import EXTRAS, FACT, MONTHLY, RAW, STAGING
 from skyledger.quality.loads import shifted_loads
-from skyledger.schemas import ARCHIVE_SERIES, WEATHER_DATA
+from skyledger.schemas import API_RESPONSES, ARCHIVE_SERIES, CODE_LOOKUP, WEATHER_DATA, WEATHER_EXTRAS
+from skyledger.sources.code_list import standard_code_list
 from skyledger.streaming.readings import STREAMED_READINGS, stream_monthly_mart
 from skyledger.warehouse import layout
 from skyledger.warehouse import target as targets
-from tests.support import assert_same_result, at, frame, raw_row, rows_of, series_row, spec_result
+from tests.support import assert_same_result, at, frame, raw_row, response_row, rows_of, series_row, spec_result
 
 
 def shuffles(rows: DataFrame) -> list[str]:
@@ -173,6 +174,30 @@ def test_the_daily_run_shuffles_its_hours_once(writes_of):
     assert writes[RAW.name] == [[], []] and writes[FACT.name] == [["range"]]
 
 
+@pytest.mark.parametrize("has_extras, expected", [(False, [13]), (True, [25, 13, 12])], ids=["plain", "extras"])
+def test_the_daily_run_sizes_all_its_ranges_for_the_stored_and_the_appended_rows(
+    spark, target, small_ranges, monkeypatch, has_extras, expected
+):
+    planned, arrange = {}, targets._arrange
+
+    def recording(rows, table, *arguments):
+        planned[table.name] = range_counts(rows)
+        return arrange(rows, table, *arguments)
+
+    stored = [raw_row(at("2025-03-30", hour), cloudcover=float(hour)) for hour in range(120)]
+    target.replace(CODE_LOOKUP, standard_code_list(spark))
+    target.replace(RAW, frame(spark, WEATHER_DATA, stored))
+    if has_extras:
+        target.replace(EXTRAS, frame(spark, WEATHER_EXTRAS, stored))
+    monkeypatch.setattr(targets, "_arrange", recording)
+    daily.run_daily(target, frame(spark, API_RESPONSES, [response_row(1)]), at("2025-04-09").date())
+    assert planned[FACT.name] == expected
+    assert rows_of(target.read(MONTHLY), "date_month", "hours") == [(at("2025-03-01"), 48), (at("2025-04-01"), 75)]
+    if has_extras:
+        clouded = target.read(FACT).where("cloudcover IS NOT NULL")
+        assert rows_of(clouded, "date", "cloudcover") == [(row["date"], row["cloudcover"]) for row in stored]
+
+
 @pytest.mark.parametrize("rows_per_task, expected", [(10**6, ["range"]), (1, ["range", "hash"])], ids=["even", "hot"])
 def test_compaction_shuffles_once_unless_a_row_is_crowded(writes_of, monkeypatch, rows_per_task, expected):
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", rows_per_task)
